@@ -81,7 +81,7 @@ def normalize_dates(df: DataFrame, column: str, out: str | None = None) -> DataF
     with en dashes fails), then ``yyyy-M-d`` is read; impossible dates are null."""
     out = out or f"{column}_date"
     cleaned = F.trim(F.regexp_replace(F.col(column), r"[^\x00-\x7F]", ""))
-    parsed = F.when(cleaned.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_date(cleaned, F.lit("yyyy-M-d")))
+    parsed = F.when(cleaned.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_date(cleaned, "yyyy-M-d"))
     return df.withColumn(out, parsed).withColumn(f"{out}_valid", F.col(out).isNotNull())
 
 
@@ -134,3 +134,13 @@ def validate_periods(periods: DataFrame, start_text: str, end_text: str, as_of:
               .withColumn("whole_months", F.when(F.col("error").isNull(), months))
               .withColumn("warn_long", F.coalesce(F.add_months("start_date", 13) <= F.col("end_date"), F.lit(False))
                           & F.col("error").isNull()))
+
+
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """Timestamp truncated to its UTC hour, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
