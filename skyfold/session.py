@@ -57,3 +57,43 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     """
     path = f"{shared_dir(spark)}/skyfold/{job}"
     return f"{path}/run-{uuid.uuid4().hex[:12]}" if fresh else path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers.
+
+    Jobs with pandas steps pickle functions by reference, so executors need
+    the package. When it is not installed on the cluster, a zip of it is
+    written once per application under the shared folder and added with
+    ``addPyFile``; executors fetch it from the driver.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{job_dir(spark, 'pyfiles')}/{app}/skyfold.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
