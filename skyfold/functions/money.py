@@ -12,13 +12,17 @@ SUM_TYPE = T.DecimalType(38, 10)
 # values would make Spark drop scale; narrowing first keeps all 10 decimals.
 WORK_TYPE = T.DecimalType(30, 10)
 
-ZERO = F.lit(0).cast(SUM_TYPE)
+
+
+def zero() -> Column:
+    """Exact zero of the sum type."""
+    return F.lit(0).cast(SUM_TYPE)
 
 
 def money_sum(c: Column | str) -> Column:
     """Exact sum with nulls as 0; 0 (not null) for a group of nulls."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.sum(c), ZERO).cast(SUM_TYPE)
+    return F.coalesce(F.sum(c), zero()).cast(SUM_TYPE)
 
 
 def narrow(c: Column | str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold.functions.dates import calendar_months
-from skyfold.functions.money import SUM_TYPE, ZERO, money_sum, narrow, negate
+from skyfold.functions.money import SUM_TYPE, zero, money_sum, narrow, negate
 
 COST_MEASURES = ("amortized_cost", "unblended_cost", "usage_quantity")
 REFUND_SERIES = "Refunds/Credits"
@@ -41,7 +41,7 @@ def cost_cells(lines: DataFrame, measure: str = "amortized_cost", by: Sequence[s
 def refund_of(amount: Column | str) -> Column:
     """``-amount`` when the summed amount is negative, else 0."""
     amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.when(amount < 0, negate(amount)).otherwise(ZERO)
+    return F.when(amount < 0, negate(amount)).otherwise(zero())
 
 
 def with_refund(cells: DataFrame, amount: str = "amortized_cost") -> DataFrame:
@@ -83,8 +83,8 @@ def monthly_net_totals(cells: DataFrame, keep_refund_only: bool = False) -> Data
     """
     is_charge = F.col("cost") >= 0
     totals = (cells.groupBy("month")
-                   .agg(money_sum(F.when(is_charge, F.col("cost")).otherwise(ZERO)).alias("charges"),
-                        money_sum(F.when(~is_charge, F.col("cost")).otherwise(ZERO)).alias("refunds"),
+                   .agg(money_sum(F.when(is_charge, F.col("cost")).otherwise(zero())).alias("charges"),
+                        money_sum(F.when(~is_charge, F.col("cost")).otherwise(zero())).alias("refunds"),
                         money_sum("cost").alias("net"),
                         F.count_if(is_charge).alias("_charge_cells")))
     if not keep_refund_only:
@@ -194,7 +194,7 @@ def stacked_offsets(series: DataFrame, ranked: DataFrame, label_above: float = 5
                    .select("month", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("rank")))
     grid = (months.join(cells.select("month", "rank", "cost"), ["month", "rank"], "left")
                   .join(ranked.select("rank", "category"), "rank")
-                  .withColumn("cost", F.coalesce(F.col("cost"), ZERO)))
+                  .withColumn("cost", F.coalesce(F.col("cost"), zero())))
     below = Window.partitionBy("month").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
     bottom = F.coalesce(F.sum(narrow("cost")).over(below), F.lit(0)).cast(SUM_TYPE)
     return (grid.withColumn("bottom", bottom)

@@ -87,3 +87,18 @@ def explode_json_parameters(df: DataFrame, column: str = "parameters", key: str
     non-object text gives no rows; a repeated name keeps its last value."""
     members = F.from_json(F.col(column), "map<string,string>")
     return df.select(key, F.explode(members).alias("param_key", "param_value"))
+
+
+def union_service_lists(lists: DataFrame) -> DataFrame:
+    """Concatenate named service lists ``(origin, list_position, services)``
+    into one catalog, keeping each entry's origin, its order
+    ``(list_position, item_position)`` and duplicates."""
+    return lists.select("origin", "list_position",
+                        F.posexplode("services").alias("item_position", "service")) \
+                .withColumn("item_position", F.col("item_position").cast("int"))
+
+
+def distinct_service_map(catalog: DataFrame) -> DataFrame:
+    """One row per service with the origin of the last list naming it."""
+    order = F.struct(F.col("list_position"), F.col("item_position"))
+    return catalog.groupBy("service").agg(F.max_by("origin", order).alias("origin"))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyfold.functions.money import SUM_TYPE, WORK_TYPE, ZERO
+from skyfold.functions.money import SUM_TYPE, WORK_TYPE, zero
 
 NO_NAME = "(no service)"
 
@@ -46,7 +46,7 @@ def month_category_pivot(series: DataFrame, ranked: DataFrame) -> DataFrame:
     ranks = [r["rank"] for r in order]
     cells = series.join(ranked.select("category", "rank"), series["category"].eqNullSafe(ranked["category"]))
     wide = cells.groupBy("month").pivot("rank", ranks).agg(F.sum("cost"))
-    columns = [F.coalesce(F.col(f"`{r['rank']}`"), ZERO).alias(r["category"] if r["category"] is not None else NO_NAME)
+    columns = [F.coalesce(F.col(f"`{r['rank']}`"), zero()).alias(r["category"] if r["category"] is not None else NO_NAME)
                for r in order]
     return wide.select("month", *columns)
 
@@ -57,7 +57,7 @@ def account_period_pivot(folded: DataFrame, months: list[str], by: tuple[str, ..
     ``November 2024`` with a ``Total`` first; gaps 0."""
     wide = folded.groupBy(*by).pivot("month", months).agg(F.sum("cost"))
     labels = [dt.datetime.strptime(m, "%Y-%m").strftime("%B %Y") for m in months]
-    filled = [F.coalesce(F.col(f"`{m}`"), ZERO) for m in months]
+    filled = [F.coalesce(F.col(f"`{m}`"), zero()) for m in months]
     total = F.lit(0).cast(WORK_TYPE)
     for c in filled:
         total = (total + c.cast(WORK_TYPE)).cast(WORK_TYPE)

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyfold.functions.money import ZERO, minus, money_sum
+from skyfold.functions.money import zero, minus, money_sum
 from skyfold.operators.lines import with_usage_month, within_period
 
 LATE_AFTER = dt.timedelta(hours=48)
@@ -63,7 +63,7 @@ def as_of_snapshot(lines: DataFrame, as_of: dt.datetime, start: dt.date, end: dt
                    .where(F.col("_final") | F.col("_known")))
     cells = with_usage_month(within_period(ranked, start, end))
     def cond(flag: str, c: str) -> Column:
-        return F.when(F.col(flag), F.col(c)).otherwise(ZERO)
+        return F.when(F.col(flag), F.col(c)).otherwise(zero())
 
     out = (cells.groupBy("month", "service")
                 .agg(money_sum(cond("_known", "amortized_cost")).alias("amortized_cost"),

@@ -127,8 +127,10 @@ PUSH_REFS = ("refs/heads/main", "refs/heads/develop")
 PULL_REQUEST_BASES = ("refs/heads/main",)
 
 
-def ci_build_dispatch(events: DataFrame, jobs: Sequence[BuildJob] = BUILD_JOBS) -> DataFrame:
-    """One row per event and build job it starts (an event may start two)."""
+def ci_build_dispatch(events: DataFrame, jobs: Sequence[BuildJob] = BUILD_JOBS,
+                      keep: Sequence[str] = ()) -> DataFrame:
+    """One row per event and build job it starts (an event may start two);
+    ``keep`` names event columns to carry along."""
     event, ref = F.col("event"), F.col("ref")
     triggered = (((event == "push") & ref.isin(*PUSH_REFS))
                  | ((event == "pull_request") & F.col("base_ref").isin(*PULL_REQUEST_BASES))
@@ -146,8 +148,8 @@ def ci_build_dispatch(events: DataFrame, jobs: Sequence[BuildJob] = BUILD_JOBS)
                               F.struct(F.lit(job.name).alias("job"), F.lit(job.instance_size).alias("instance_size"),
                                        F.lit(job.project_name).alias("project_name"))))
     return (events.where(F.coalesce(triggered, F.lit(False)))
-                  .select("event_id", F.explode(F.array_compact(F.array(*started))).alias("j"))
-                  .select("event_id", "j.job", "j.instance_size", "j.project_name"))
+                  .select("event_id", *keep, F.explode(F.array_compact(F.array(*started))).alias("j"))
+                  .select("event_id", "j.job", "j.instance_size", "j.project_name", *keep))
 
 
 def image_lifecycle_expiry(images: DataFrame, keep: int = 10) -> DataFrame:

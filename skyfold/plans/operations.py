@@ -150,3 +150,9 @@ def log_retention(spark: SparkSession, tables_dir: str, as_of: dt.datetime = RET
     root = output_dir or job_dir(spark, "log_retention")
     logs.where(F.col("ts") >= rules.retention_cutoff(as_of, retention)).write.mode("overwrite").parquet(f"{root}/kept")
     return rules.log_retention(logs, as_of, retention)
+
+
+def probe_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile latency per target."""
+    from skyfold.streaming.health import latency_percentiles
+    return latency_percentiles(read_table(spark, tables_dir, "probes").dropDuplicates(["probe_id"]))
