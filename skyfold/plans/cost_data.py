@@ -105,3 +105,122 @@ def validate_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                            F.col("period_end").cast("string").alias("end_text"),
                            F.to_date("fetched_at").alias("as_of")).distinct()
     return validate_periods(periods, "start_text", "end_text", "as_of")
+
+
+CURATED_LINES_SQL = """
+SELECT line_id, account_id, line_type, service, CAST(timezone('UTC', usage_start) AS DATE) AS usage_date,
+       strftime(CAST(timezone('UTC', usage_start) AS DATE), '%Y-%m') AS usage_month, billed_at,
+       unblended_cost, amortized_cost, usage_quantity, resource_id
+FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY billed_at DESC) AS rn FROM cost_lines)
+WHERE rn = 1"""
+
+FLAT_COST_RESPONSES_SQL = """
+WITH pages AS (
+    SELECT DISTINCT ON (request_id, page) * FROM cost_responses ORDER BY request_id, page
+),
+good AS (
+    SELECT request_id, page, request_kind, account_id, body::JSON AS j FROM pages
+    WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.ResultsByTime') = 'ARRAY'
+),
+results AS (
+    SELECT request_id, page, request_kind, account_id, i AS result_index,
+           json_extract(j, '$.ResultsByTime[' || i || ']') AS r
+    FROM good, range(CAST(json_array_length(j, '$.ResultsByTime') AS BIGINT)) t(i)
+),
+groups AS (
+    SELECT *, g AS group_index, json_extract(r, '$.Groups[' || g || ']') AS grp
+    FROM results, range(CAST(COALESCE(json_array_length(r, '$.Groups'), 0) AS BIGINT)) t(g)
+)
+SELECT request_id, page, CAST(result_index AS INTEGER) AS result_index, CAST(group_index AS INTEGER) AS group_index,
+       CASE WHEN request_kind = 'service_account' THEN json_extract_string(grp, '$.Keys[1]') ELSE account_id END
+           AS account_id,
+       TRY_CAST(json_extract_string(r, '$.TimePeriod.Start') AS DATE) AS period_start,
+       TRY_CAST(json_extract_string(r, '$.TimePeriod.End') AS DATE) AS period_end,
+       json_extract_string(grp, '$.Keys[0]') AS service,
+       TRY_CAST(json_extract_string(grp, '$.Metrics.AmortizedCost.Amount') AS DECIMAL(38,10)) AS amortized_cost,
+       TRY_CAST(json_extract_string(grp, '$.Metrics.UnblendedCost.Amount') AS DECIMAL(38,10)) AS unblended_cost,
+       TRY_CAST(json_extract_string(grp, '$.Metrics.UsageQuantity.Amount') AS DECIMAL(38,10)) AS usage_quantity,
+       json_extract_string(grp, '$.Metrics.UnblendedCost.Unit') AS unit
+FROM groups"""
+
+EXPORT_QUALITY_SQL = """
+WITH rows AS (
+    SELECT strftime(CAST(timezone('UTC', usage_start) AS DATE), '%Y-%m') AS month, line_id, billed_at,
+           (epoch_us(billed_at) - epoch_us(usage_end)) > 172800000000 AS late,
+           service IS NULL AS null_service, amortized_cost IS NULL AS null_amortized,
+           usage_quantity IS NULL AS null_quantity
+    FROM cost_lines
+),
+per_line AS (
+    SELECT month, line_id, COUNT(*) AS n, COUNT(DISTINCT billed_at) AS versions FROM rows GROUP BY 1, 2
+),
+lines AS (
+    SELECT month, COUNT(*) AS lines, SUM(n - versions) AS repeated_rows,
+           COUNT(*) FILTER (WHERE versions > 1) AS restated_lines
+    FROM per_line GROUP BY month
+),
+flags AS (
+    SELECT month, COUNT(*) AS rows, COUNT(*) FILTER (WHERE late) AS late_rows,
+           COUNT(*) FILTER (WHERE null_service) AS null_service,
+           COUNT(*) FILTER (WHERE null_amortized) AS null_amortized,
+           COUNT(*) FILTER (WHERE null_quantity) AS null_quantity
+    FROM rows GROUP BY month
+)
+SELECT f.month, f.rows::BIGINT AS rows, l.lines::BIGINT AS lines, l.repeated_rows::BIGINT AS repeated_rows,
+       l.restated_lines::BIGINT AS restated_lines, f.late_rows::BIGINT AS late_rows,
+       f.null_service::BIGINT AS null_service, f.null_amortized::BIGINT AS null_amortized,
+       f.null_quantity::BIGINT AS null_quantity
+FROM flags f JOIN lines l ON f.month = l.month"""
+
+AS_OF_SNAPSHOT_SQL = """
+WITH known AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY billed_at DESC) AS rn
+                   FROM cost_lines WHERE billed_at <= TIMESTAMPTZ '2026-01-05 00:00:00+00') WHERE rn = 1
+),
+final AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY billed_at DESC) AS rn
+                   FROM cost_lines) WHERE rn = 1
+),
+tagged AS (
+    SELECT month, service, amortized_cost AS a, unblended_cost AS u, NULL::DECIMAL(28,10) AS f FROM (
+        SELECT *, strftime(CAST(timezone('UTC', usage_start) AS DATE), '%Y-%m') AS month FROM known
+        WHERE CAST(timezone('UTC', usage_start) AS DATE) >= DATE '2025-07-01'
+          AND CAST(timezone('UTC', usage_start) AS DATE) < DATE '2026-01-01')
+    UNION ALL
+    SELECT month, service, NULL, NULL, unblended_cost FROM (
+        SELECT *, strftime(CAST(timezone('UTC', usage_start) AS DATE), '%Y-%m') AS month FROM final
+        WHERE CAST(timezone('UTC', usage_start) AS DATE) >= DATE '2025-07-01'
+          AND CAST(timezone('UTC', usage_start) AS DATE) < DATE '2026-01-01')
+)
+SELECT month, service, COALESCE(SUM(a), 0)::DECIMAL(38,10) AS amortized_cost,
+       COALESCE(SUM(u), 0)::DECIMAL(38,10) AS unblended_cost,
+       COALESCE(SUM(f), 0)::DECIMAL(38,10) AS final_unblended,
+       (COALESCE(SUM(f), 0) - COALESCE(SUM(u), 0))::DECIMAL(38,10) AS change
+FROM tagged GROUP BY month, service"""
+
+COST_BY_PROJECT_TAG_SQL = """
+WITH current_lines AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY billed_at DESC) AS rn
+                   FROM cost_lines) WHERE rn = 1
+)
+SELECT strftime(CAST(timezone('UTC', usage_start) AS DATE), '%Y-%m') AS month,
+       list_filter(tags, lambda t: lower(trim(t.key)) = 'project')[1].value AS project,
+       COALESCE(SUM(unblended_cost), 0)::DECIMAL(38,10) AS cost, COUNT(*) AS lines
+FROM current_lines GROUP BY 1, 2"""
+
+EXACT_DISTINCT_RESOURCES_SQL = """
+SELECT strftime(CAST(timezone('UTC', usage_start) AS DATE), '%Y-%m') AS month, service,
+       COUNT(DISTINCT resource_id) AS resources
+FROM cost_lines GROUP BY 1, 2"""
+
+REPORT_LOCATIONS_SQL = """
+WITH periods AS (SELECT DISTINCT period_start, period_end FROM cost_responses),
+shown AS (
+    SELECT *, CASE WHEN day(period_end) = 1 THEN CAST(period_end - INTERVAL 1 DAY AS DATE) ELSE period_end END
+           AS display_end
+    FROM periods
+)
+SELECT period_start, period_end, display_end, strftime(display_end, '%Y/%m') AS directory,
+       strftime(period_start, '%Y-%m-%d') || '_to_' || strftime(period_end, '%Y-%m-%d') AS file_period,
+       '_' || strftime(period_start, '%Y%m') || '_to_' || strftime(period_end, '%Y%m') AS range_suffix
+FROM shown"""

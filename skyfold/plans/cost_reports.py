@@ -12,6 +12,7 @@ from skyfold.functions.money import SUM_TYPE, kpi_label, refund_label, whole_dol
 from skyfold.operators import costs, ranking
 from skyfold.operators.pivots import service_month_pivot
 from skyfold.plans.common import END, START, period_lines
+from skyfold.plans.sql_common import AMORTIZED_CELLS_SQL, CURRENT_PERIOD_LINES_SQL, ORG_CELLS_SQL, TOP_NINE_SQL
 from skyfold.session import job_dir
 from skyfold.sinks.reports import (ORGANIZATION, partition_schema, period_label, read_partitioned,
                                    directory_date, write_report_bundle)
@@ -211,3 +212,124 @@ def write_partitioned_report(spark: SparkSession, tables_dir: str, start=START,
                             scope=ORGANIZATION, year=f"{shown:%Y}", month_dir=f"{shown:%m}",
                             period=period_label(start_d, end_d))
     return back.select("scope", "year", "month_dir", "period", *[f.name for f in WRITTEN_SCHEMA.fields])
+
+
+MONTHLY_CHARGES_SQL = "WITH " + AMORTIZED_CELLS_SQL + """
+SELECT month, service, cost AS charges FROM cells WHERE cost >= 0"""
+
+MONTHLY_REFUNDS_SQL = "WITH " + AMORTIZED_CELLS_SQL + """
+SELECT month, 'Refunds/Credits' AS category, SUM(cost)::DECIMAL(38,10) AS refunds
+FROM cells WHERE cost < 0 GROUP BY month"""
+
+SPLIT_CHARGES_REFUNDS_SQL = "WITH " + AMORTIZED_CELLS_SQL + """
+SELECT month, service, cost, CASE WHEN cost >= 0 THEN 'charge' ELSE 'refund' END AS kind FROM cells"""
+
+MONTHLY_NET_TOTALS_SQL = "WITH " + AMORTIZED_CELLS_SQL + """
+SELECT month,
+       COALESCE(SUM(cost) FILTER (WHERE cost >= 0), 0)::DECIMAL(38,10) AS charges,
+       COALESCE(SUM(cost) FILTER (WHERE cost < 0), 0)::DECIMAL(38,10) AS refunds,
+       SUM(cost)::DECIMAL(38,10) AS net
+FROM cells GROUP BY month HAVING COUNT(*) FILTER (WHERE cost >= 0) > 0"""
+
+ALIGNED_MONTHLY_REFUNDS_SQL = "WITH " + AMORTIZED_CELLS_SQL + """
+SELECT month,
+       COALESCE(SUM(cost) FILTER (WHERE cost >= 0), 0)::DECIMAL(38,10) AS charges,
+       COALESCE(SUM(cost) FILTER (WHERE cost < 0), 0)::DECIMAL(38,10) AS refunds,
+       SUM(cost)::DECIMAL(38,10) AS net
+FROM cells GROUP BY month"""
+
+SERVICE_SUMMARY_WITH_TOTAL_SQL = "WITH " + ORG_CELLS_SQL + """,
+services AS (
+    SELECT service, SUM(amortized_cost)::DECIMAL(38,10) AS amortized_cost,
+           SUM(CASE WHEN amortized_cost < 0 THEN -amortized_cost ELSE 0 END)::DECIMAL(38,10) AS refund,
+           SUM(unblended_cost)::DECIMAL(38,10) AS unblended_cost
+    FROM org_cells GROUP BY service
+),
+ranked AS (
+    SELECT CAST(row_number() OVER (ORDER BY amortized_cost DESC, service ASC NULLS FIRST) AS INTEGER) AS rank,
+           service, false AS is_total, amortized_cost, refund, unblended_cost
+    FROM services
+)
+SELECT * FROM ranked
+UNION ALL
+SELECT CAST(COUNT(*) + 1 AS INTEGER), 'TOTAL', true, SUM(amortized_cost)::DECIMAL(38,10),
+       SUM(refund)::DECIMAL(38,10), SUM(unblended_cost)::DECIMAL(38,10)
+FROM ranked HAVING COUNT(*) > 0"""
+
+COST_KPIS_SQL = "WITH " + CURRENT_PERIOD_LINES_SQL + """
+SELECT COALESCE(SUM(amortized_cost), 0)::DECIMAL(38,10) AS total_cost, 6 AS months,
+       CAST(COALESCE(SUM(amortized_cost), 0) AS DOUBLE) / 6 AS average_monthly_cost,
+       (COUNT(DISTINCT service) + MAX(CASE WHEN service IS NULL THEN 1 ELSE 0 END))::BIGINT AS services
+FROM period_lines"""
+
+ACCOUNT_KPIS_SQL = "WITH " + CURRENT_PERIOD_LINES_SQL + """
+SELECT account_id, COALESCE(SUM(unblended_cost), 0)::DECIMAL(38,10) AS total_cost,
+       COUNT(DISTINCT month) AS months,
+       CAST(COALESCE(SUM(unblended_cost), 0) AS DOUBLE) / COUNT(DISTINCT month) AS average_monthly_cost,
+       (COUNT(DISTINCT service) + MAX(CASE WHEN service IS NULL THEN 1 ELSE 0 END))::BIGINT AS services
+FROM period_lines GROUP BY account_id"""
+
+ORG_COST_REPORT_SQL = "WITH " + ORG_CELLS_SQL + """
+SELECT month,
+       greatest(CAST(month || '-01' AS DATE), DATE '2025-07-01') AS start_date,
+       least(CAST(CAST(month || '-01' AS DATE) + INTERVAL 1 MONTH AS DATE), DATE '2026-01-01') AS end_date,
+       service, amortized_cost, unblended_cost, usage_quantity,
+       CASE WHEN amortized_cost < 0 THEN -amortized_cost ELSE 0 END::DECIMAL(38,10) AS refund
+FROM org_cells"""
+
+ACCOUNT_COST_REPORTS_SQL = "WITH " + CURRENT_PERIOD_LINES_SQL + """,
+cells AS (
+    SELECT account_id, month, service,
+           COALESCE(SUM(amortized_cost), 0)::DECIMAL(38,10) AS amortized_cost,
+           COALESCE(SUM(unblended_cost), 0)::DECIMAL(38,10) AS unblended_cost,
+           COALESCE(SUM(usage_quantity), 0)::DECIMAL(38,10) AS usage_quantity
+    FROM period_lines GROUP BY 1, 2, 3
+),
+directory AS (SELECT DISTINCT account_id, account_name FROM accounts)
+SELECT c.account_id, COALESCE(d.account_name, 'Account ' || c.account_id) AS account_name, month,
+       greatest(CAST(month || '-01' AS DATE), DATE '2025-07-01') AS start_date,
+       least(CAST(CAST(month || '-01' AS DATE) + INTERVAL 1 MONTH AS DATE), DATE '2026-01-01') AS end_date,
+       service, amortized_cost, unblended_cost, usage_quantity,
+       CASE WHEN amortized_cost < 0 THEN -amortized_cost ELSE 0 END::DECIMAL(38,10) AS refund
+FROM cells c LEFT JOIN directory d ON c.account_id = d.account_id"""
+
+WRITTEN_ORG_REPORT_SQL = "WITH " + ORG_CELLS_SQL + """
+SELECT 'organization_summary' AS scope, '2025' AS year, '12' AS month_dir,
+       '2025-07-01_to_2026-01-01' AS period, month, service, amortized_cost, unblended_cost, usage_quantity
+FROM org_cells"""
+
+TOP_SERVICES_WITH_OTHERS_SQL = "WITH " + TOP_NINE_SQL + """
+SELECT month, category, cost FROM series"""
+
+RANK_CATEGORIES_SQL = "WITH " + TOP_NINE_SQL + """
+SELECT category, total, rank FROM categories"""
+
+STACKED_OFFSETS_SQL = "WITH " + TOP_NINE_SQL + """,
+months AS (SELECT DISTINCT month FROM series),
+grid AS (
+    SELECT m.month, c.category, c.rank, COALESCE(s.cost, 0)::DECIMAL(38,10) AS cost
+    FROM months m CROSS JOIN categories c
+    LEFT JOIN series s ON s.month = m.month AND s.category IS NOT DISTINCT FROM c.category
+)
+SELECT month, category, cost,
+       COALESCE(SUM(cost) OVER (PARTITION BY month ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                0)::DECIMAL(38,10) AS bottom,
+       (COALESCE(SUM(cost) OVER (PARTITION BY month ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                 0) + cost / 2)::DECIMAL(38,10) AS middle,
+       cost > 50 AS show_label
+FROM grid"""
+
+CURRENCY_LABELS_SQL = "WITH " + CURRENT_PERIOD_LINES_SQL + """,
+totals AS (SELECT service, COALESCE(SUM(amortized_cost), 0)::DECIMAL(38,10) AS total FROM period_lines GROUP BY service)
+SELECT service, round_even(total, 2)::DECIMAL(38,2) AS amount,
+       '$' || format('{:,.2f}', round_even(total, 2)::DECIMAL(38,2)) AS kpi_label,
+       '-$' || format('{:,.2f}', abs(round_even(total, 2)::DECIMAL(38,2))) AS refund_label,
+       '$' || format('{:,}', trunc(total)::BIGINT) AS whole_label
+FROM totals"""
+
+MONTH_LABELS_SQL = """
+SELECT DISTINCT date_trunc('month', CAST(timezone('UTC', usage_start) AS DATE))::DATE AS month_start,
+       strftime(CAST(timezone('UTC', usage_start) AS DATE), '%Y-%m') AS month,
+       strftime(CAST(timezone('UTC', usage_start) AS DATE), '%B %Y') AS long_label,
+       strftime(CAST(timezone('UTC', usage_start) AS DATE), '%b %Y') AS short_label
+FROM cost_lines"""

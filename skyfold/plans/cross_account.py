@@ -14,6 +14,7 @@ from skyfold.functions.money import money_sum
 from skyfold.operators import costs, ranking
 from skyfold.operators.lines import within_period
 from skyfold.plans.common import END, START, period_lines
+from skyfold.plans.sql_common import CURRENT_PERIOD_LINES_SQL, FOLDED_SQL
 from skyfold.session import job_dir
 from skyfold.sinks.reports import write_report_bundle
 from skyfold.sources.accounts import BARE, account_directory, attach_account_names
@@ -126,3 +127,78 @@ def distinct_accounts(spark: SparkSession, tables_dir: str, start=START, end=END
 def account_directory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean account directory with the ``Account {id}`` fallback name."""
     return account_directory(read_table(spark, tables_dir, "accounts"))
+
+
+MONTHLY_COST_BY_ACCOUNT_SERVICE_SQL = "WITH " + CURRENT_PERIOD_LINES_SQL + """
+SELECT month, service, account_id, COALESCE(SUM(unblended_cost), 0)::DECIMAL(38,10) AS cost, currency AS unit
+FROM period_lines GROUP BY month, service, account_id, currency"""
+
+CROSS_ACCOUNT_REPORT_SQL = "WITH " + FOLDED_SQL + """
+SELECT f.month, f.service, f.account_id, COALESCE(d.account_name, f.account_id) AS account_name, f.cost, f.unit
+FROM folded f LEFT JOIN directory d ON f.account_id = d.account_id"""
+
+ACCOUNT_TOP_SERVICES_SQL = "WITH " + CURRENT_PERIOD_LINES_SQL + """,
+totals AS (
+    SELECT account_id, service, COALESCE(SUM(unblended_cost), 0)::DECIMAL(38,10) AS total,
+           row_number() OVER (PARTITION BY account_id
+                              ORDER BY COALESCE(SUM(unblended_cost), 0) DESC, service ASC NULLS FIRST) AS r
+    FROM period_lines GROUP BY account_id, service
+)
+SELECT account_id, CASE WHEN r <= 8 THEN service ELSE 'Other' END AS service, SUM(total)::DECIMAL(38,10) AS cost
+FROM totals GROUP BY 1, 2"""
+
+TOP_SERVICES_SQL = "WITH " + FOLDED_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY SUM(cost) DESC, service ASC NULLS FIRST) AS INTEGER) AS rank,
+       service, SUM(cost)::DECIMAL(38,10) AS cost
+FROM folded GROUP BY service
+QUALIFY rank <= 5"""
+
+TOP_SERVICE_SHARES_SQL = "WITH " + FOLDED_SQL + """,
+top AS (
+    SELECT service, SUM(cost)::DECIMAL(38,10) AS cost,
+           row_number() OVER (ORDER BY SUM(cost) DESC, service ASC NULLS FIRST) AS rank
+    FROM folded GROUP BY service QUALIFY rank <= 5
+)
+SELECT service, cost,
+       CASE WHEN SUM(cost) OVER () = 0 THEN NULL
+            ELSE CAST(round(cost * 100 / SUM(cost) OVER (), 1) AS DOUBLE) END AS share_pct
+FROM top"""
+
+RANK_ACCOUNTS_SQL = "WITH " + FOLDED_SQL + """,
+totals AS (SELECT account_id, SUM(cost)::DECIMAL(38,10) AS total_cost FROM by_account GROUP BY account_id)
+SELECT CAST(row_number() OVER (ORDER BY t.total_cost DESC, t.account_id) AS INTEGER) AS rank, t.account_id,
+       COALESCE(d.account_name, t.account_id) AS account_name, t.total_cost
+FROM totals t LEFT JOIN directory d ON t.account_id = d.account_id"""
+
+PORTFOLIO_KPIS_SQL = "WITH " + FOLDED_SQL + """
+SELECT COALESCE(SUM(cost), 0)::DECIMAL(38,10) AS total_cost, COUNT(DISTINCT month) AS months,
+       CASE WHEN COUNT(DISTINCT month) > 0 THEN CAST(SUM(cost) AS DOUBLE) / COUNT(DISTINCT month) ELSE 0.0 END
+           AS average_monthly_cost,
+       COUNT(DISTINCT account_id) AS accounts,
+       (COUNT(DISTINCT service) + COALESCE(MAX(CASE WHEN service IS NULL THEN 1 ELSE 0 END), 0))::BIGINT AS services
+FROM folded"""
+
+SIGNIFICANT_SEGMENTS_SQL = "WITH " + CURRENT_PERIOD_LINES_SQL + """,
+cells AS (
+    SELECT account_id, month, service, COALESCE(SUM(unblended_cost), 0)::DECIMAL(38,10) AS cost
+    FROM period_lines GROUP BY 1, 2, 3
+),
+totals AS (SELECT *, SUM(cost) OVER (PARTITION BY account_id, month)::DECIMAL(38,10) AS month_total FROM cells),
+peaks AS (SELECT *, MAX(month_total) OVER (PARTITION BY account_id) AS peak FROM totals)
+SELECT account_id, month, service, cost, month_total, peak,
+       peak > 0 AND cost * 20 > peak AS over_5pct, peak > 0 AND cost * 10 > peak AS over_10pct
+FROM peaks"""
+
+DISTINCT_ACCOUNTS_SQL = """
+WITH ids AS (
+    SELECT DISTINCT account_id FROM cost_lines
+    WHERE CAST(timezone('UTC', usage_start) AS DATE) >= DATE '2025-07-01'
+      AND CAST(timezone('UTC', usage_start) AS DATE) < DATE '2026-01-01'
+),
+directory AS (SELECT DISTINCT account_id, account_name FROM accounts)
+SELECT i.account_id, COALESCE(d.account_name, i.account_id) AS account_name
+FROM ids i LEFT JOIN directory d ON i.account_id = d.account_id"""
+
+ACCOUNT_DIRECTORY_SQL = """
+SELECT DISTINCT account_id, COALESCE(account_name, 'Account ' || account_id) AS account_name, status
+FROM accounts"""

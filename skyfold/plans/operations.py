@@ -156,3 +156,240 @@ def probe_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame
     """Approximate median and 95th percentile latency per target."""
     from skyfold.streaming.health import latency_percentiles
     return latency_percentiles(read_table(spark, tables_dir, "probes").dropDuplicates(["probe_id"]))
+
+
+STACKS_BY_TAG_SQL = """
+SELECT resource_arn, name FROM resources
+WHERE kind = 'stack' AND len(list_filter(tags, lambda t: t.key = 'Project' AND t.value = 'atlas')) > 0"""
+
+RUNNING_INSTANCES_BY_TAG_SQL = """
+SELECT resource_arn, private_ip FROM resources
+WHERE kind = 'instance' AND state = 'running'
+  AND len(list_filter(tags, lambda t: t.key = 'Project' AND t.value = 'atlas')) > 0"""
+
+HTTPS_LISTENERS_BY_TAG_SQL = """
+WITH tagged AS (
+    SELECT t.tag.value AS domain, resource_arn, position
+    FROM (SELECT resource_arn, position, unnest(tags) AS tag FROM resources WHERE kind = 'load_balancer') t
+    WHERE t.tag.key = 'Domain_name' AND t.tag.value IS NOT NULL
+),
+first AS (SELECT domain, arg_min(resource_arn, position) AS balancer_arn FROM tagged GROUP BY domain),
+domains AS (
+    SELECT domain, balancer_arn FROM first
+    UNION ALL
+    SELECT 'nowhere.example.com', NULL WHERE 'nowhere.example.com' NOT IN (SELECT domain FROM first)
+),
+listeners AS (SELECT parent_arn, resource_arn AS listener_arn FROM resources WHERE kind = 'listener' AND protocol = 'HTTPS')
+SELECT d.domain, d.balancer_arn, l.listener_arn,
+       CASE WHEN d.balancer_arn IS NULL THEN 'no_balancer' WHEN l.listener_arn IS NULL THEN 'no_https_listener'
+            ELSE 'found' END AS outcome
+FROM domains d LEFT JOIN listeners l ON l.parent_arn = d.balancer_arn"""
+
+RESOLVE_STACK_OUTPUTS_SQL = """
+WITH wanted AS (SELECT * FROM (VALUES ('ServiceUrl'), ('ListenerArn')) w(output_key)),
+pairs AS (
+    SELECT s.resource_arn, w.output_key, list_filter(s.outputs, lambda o: o.key = w.output_key)[1].value AS value
+    FROM resources s CROSS JOIN wanted w WHERE s.kind = 'stack'
+)
+SELECT resource_arn, output_key, value,
+       CASE WHEN value IS NULL THEN 'missing' WHEN value = '' THEN 'empty' ELSE 'ok' END AS status
+FROM pairs"""
+
+RESOURCE_ROOT_STACK_SQL = """
+WITH RECURSIVE nodes AS (
+    SELECT r.resource_arn, r.kind, p.resource_arn AS parent FROM resources r
+    LEFT JOIN resources p ON r.parent_arn = p.resource_arn
+),
+walk(start, node, depth) AS (
+    SELECT resource_arn, resource_arn, 0 FROM nodes
+    UNION ALL
+    SELECT w.start, n.parent, w.depth + 1 FROM walk w JOIN nodes n ON n.resource_arn = w.node
+    WHERE n.parent IS NOT NULL AND w.depth < (SELECT COUNT(*) FROM nodes)
+),
+ends AS (
+    SELECT w.start, w.node, w.depth FROM walk w JOIN nodes n ON n.resource_arn = w.node WHERE n.parent IS NULL
+)
+SELECT n.resource_arn, n.kind, e.node AS root_arn, CAST(e.depth AS INTEGER) AS depth
+FROM nodes n LEFT JOIN ends e ON e.start = n.resource_arn"""
+
+DEPLOY_REQUEST_EXPANSION_SQL = """
+WITH catalog AS (
+    SELECT * FROM (VALUES ('auth-core', 1), ('billing-core', 2), ('api-gateway', 3), ('chat-relay', 4),
+        ('file-gateway', 5), ('report-worker', 6), ('notifier', 7), ('search-indexer', 8), ('admin-portal', 9),
+        ('metrics-agent', 10)) c(name, position)
+),
+parsed AS (
+    SELECT *, string_split(resource_name, '-') AS parts FROM deployments
+),
+named AS (
+    SELECT *, parts[1] AS product, parts[2] AS project, parts[3] AS domain, parts[4] AS env,
+           array_to_string(parts[5:], '-') AS ec2number
+    FROM parsed
+),
+valid AS (
+    SELECT * FROM named
+    WHERE len(parts) >= 5 AND product <> '' AND project <> '' AND domain <> '' AND env <> ''
+      AND ec2number <> '' AND COALESCE(service, '') <> ''
+),
+expanded AS (
+    SELECT v.request_id, c.name AS service, CAST(c.position AS INTEGER) AS position, v.env, v.ec2number,
+           v.docker_tag, v.git_ref
+    FROM valid v JOIN catalog c ON v.service = 'all'
+    UNION ALL
+    SELECT request_id, service, NULL, env, ec2number, docker_tag, git_ref FROM valid WHERE service <> 'all'
+)
+SELECT request_id, service, position, env AS environment, ec2number,
+       service || '-' || env || '-stack' AS stack_name,
+       CASE WHEN ends_with(service, '-core') THEN service || '-template.yaml' ELSE service || '.yaml' END AS template,
+       CASE WHEN COALESCE(docker_tag, '') <> '' THEN docker_tag
+            WHEN regexp_full_match(COALESCE(git_ref, ''), '[0-9a-f]{40}') THEN substr(git_ref, 1, 8)
+            WHEN COALESCE(git_ref, '') <> '' THEN git_ref ELSE 'latest' END AS image_tag
+FROM expanded"""
+
+VALIDATE_REQUIRED_FIELDS_SQL = """
+SELECT request_id,
+       array_to_string(list_filter([CASE WHEN COALESCE(resource_name, '') = '' THEN 'resource_name' END,
+                                    CASE WHEN COALESCE(service, '') = '' THEN 'service' END], lambda x: x IS NOT NULL),
+                       ', ') AS missing,
+       CASE WHEN COALESCE(resource_name, '') = '' OR COALESCE(service, '') = '' THEN 400 ELSE 200 END AS status
+FROM deployments"""
+
+EXPLODE_JSON_PARAMETERS_SQL = """
+WITH objects AS (
+    SELECT request_id, parameters::JSON AS j FROM deployments
+    WHERE json_valid(parameters) AND json_type(parameters) = 'OBJECT'
+),
+members AS (SELECT request_id, j, unnest(json_keys(j)) AS param_key FROM objects)
+SELECT DISTINCT request_id, param_key,
+       CASE WHEN json_type(j, '$."' || param_key || '"') = 'NULL' THEN NULL
+            ELSE json_extract_string(j, '$."' || param_key || '"') END AS param_value
+FROM members"""
+
+CI_BUILD_DISPATCH_SQL = """
+WITH events AS (SELECT DISTINCT ON (event_id) * FROM ci_events),
+triggered AS (
+    SELECT *, COALESCE(environment, 'dev') AS env FROM events
+    WHERE (event = 'push' AND ref IN ('refs/heads/main', 'refs/heads/develop'))
+       OR (event = 'pull_request' AND base_ref = 'refs/heads/main')
+       OR event = 'workflow_dispatch'
+)
+SELECT event_id, 'dev-build' AS job, 'small' AS instance_size, 'myProject-dev' AS project_name FROM triggered
+WHERE ref = 'refs/heads/develop' OR (event = 'workflow_dispatch' AND env = 'dev')
+UNION ALL
+SELECT event_id, 'prod-build', 'large', 'myProject-prod' FROM triggered
+WHERE ref = 'refs/heads/main' OR (event = 'workflow_dispatch' AND env = 'prod')
+UNION ALL
+SELECT event_id, 'test-build', 'medium', 'myProject-test' FROM triggered
+WHERE event = 'workflow_dispatch' AND env = 'test'"""
+
+FILTER_WEBHOOK_EVENTS_SQL = """
+WITH events AS (SELECT DISTINCT ON (event_id) * FROM ci_events)
+SELECT event_id, repository,
+       CASE WHEN event = 'push' AND regexp_matches(base_ref, '^refs/heads/main$') THEN 1 ELSE 2 END AS "group"
+FROM events
+WHERE COALESCE(event = 'push' AND regexp_matches(base_ref, '^refs/heads/main$'), false)
+   OR COALESCE(event = 'workflow_job' AND action = 'queued', false)"""
+
+IMAGE_LIFECYCLE_EXPIRY_SQL = """
+WITH tagged AS (
+    SELECT digest, repository,
+           CAST(row_number() OVER (PARTITION BY repository ORDER BY pushed_at DESC, digest) AS INTEGER) AS rank
+    FROM images WHERE COALESCE(len(tags), 0) > 0
+)
+SELECT digest, repository, rank, CASE WHEN rank <= 10 THEN 'keep' ELSE 'expire' END AS action FROM tagged
+UNION ALL
+SELECT digest, repository, NULL, 'untouched' FROM images WHERE COALESCE(len(tags), 0) = 0"""
+
+# Dotted IPv4 address check and its two allowed /24 ranges.
+_IPV4_SQL = ("regexp_full_match(COALESCE(source_ip, ''), "
+             "'(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){3}')")
+_ALLOWED_SQL = (f"({_IPV4_SQL} AND (starts_with(source_ip, '192.0.2.') OR starts_with(source_ip, '198.51.100.')))")
+
+APPLY_IP_ALLOWLIST_SQL = f"""
+WITH requests_once AS (SELECT DISTINCT ON (request_id) * FROM requests)
+SELECT request_id, source_ip, {_ALLOWED_SQL} AS allowed,
+       CASE WHEN NOT {_IPV4_SQL} THEN 'invalid_address' WHEN {_ALLOWED_SQL} THEN 'allowed'
+            ELSE 'outside_ranges' END AS reason
+FROM requests_once"""
+
+ROUTE_REQUESTS_SQL = """
+WITH requests_once AS (SELECT DISTINCT ON (request_id) *, split_part(path, '?', 1) AS p FROM requests)
+SELECT request_id,
+       CASE WHEN regexp_full_match(p, '/pki/.*') THEN 'file-retrieval'
+            WHEN p = '/chat/health' THEN 'chat-app'
+            WHEN regexp_full_match(p, '/chat/.*') THEN 'chat-app' ELSE 'fixed-404' END AS target,
+       CASE WHEN regexp_full_match(p, '/pki/.*') THEN 1 WHEN p = '/chat/health' THEN 10
+            WHEN regexp_full_match(p, '/chat/.*') THEN 101 END AS priority,
+       CASE WHEN NOT (regexp_full_match(p, '/pki/.*') OR regexp_full_match(p, '/chat/.*')) THEN 404 END AS status
+FROM requests_once"""
+
+# Key derivation of the download endpoints.
+_PLAIN_KEY_SQL = "regexp_replace(path, '^/+', '')"
+_DECODED_KEY_SQL = f"url_decode(replace({_PLAIN_KEY_SQL}, '+', ' '))"
+
+REQUEST_OBJECT_KEYS_SQL = f"""
+WITH requests_once AS (
+    SELECT DISTINCT ON (request_id) *, list_filter(string_split(path, '/'), lambda s: s <> '') AS segs FROM requests
+),
+keyed AS (
+    SELECT *, CASE WHEN len(segs) >= 3 AND segs[1] = 'pki'
+                   THEN 'root-folder/pki/' || segs[2] || '/' || segs[3] END AS project_key
+    FROM requests_once
+)
+SELECT request_id, path, {_PLAIN_KEY_SQL} AS plain_key,
+       regexp_replace({_PLAIN_KEY_SQL}, '^pki/', '') AS strip_prefix_key,
+       {_DECODED_KEY_SQL} AS decoded_key, project_key,
+       CASE WHEN project_key IS NULL THEN 400 ELSE 200 END AS project_status
+FROM keyed"""
+
+CLASSIFY_CONTENT_TYPES_SQL = """
+WITH named AS (
+    SELECT key, regexp_extract(key, '[^/]*$') AS file_name FROM objects
+),
+typed AS (
+    SELECT *, CASE WHEN contains(file_name, '.') THEN lower(regexp_extract(file_name, '[^.]*$')) END AS ext FROM named
+)
+SELECT key, file_name, 'application/x-x509-ca-cert' AS ca_rule_type,
+       CASE WHEN ends_with(file_name, '.pem') THEN 'application/x-pem-file' ELSE 'application/x-x509-ca-cert' END
+           AS pem_rule_type,
+       CASE ext WHEN 'pem' THEN 'application/x-pem-file' WHEN 'crt' THEN 'application/x-x509-ca-cert'
+                WHEN 'yaml' THEN 'application/yaml' WHEN 'json' THEN 'application/json' WHEN 'txt' THEN 'text/plain'
+                WHEN 'zip' THEN 'application/zip' WHEN 'gz' THEN 'application/gzip' WHEN 'png' THEN 'image/png'
+                WHEN 'pdf' THEN 'application/pdf' ELSE 'application/octet-stream' END AS extension_rule_type,
+       'attachment; filename="' || file_name || '"' AS attachment,
+       'inline; filename="' || file_name || '"' AS inline
+FROM typed"""
+
+_DOWNLOADS_SQL = f"""
+WITH requests_once AS (SELECT DISTINCT ON (request_id) * FROM requests),
+resolved AS (
+    SELECT *, {_ALLOWED_SQL} AS allowed, {_DECODED_KEY_SQL} AS object_key FROM requests_once
+),
+looked AS (
+    SELECT r.*, o.key AS found_key, o.content, o.size_bytes,
+           CASE WHEN NOT r.allowed THEN 403 WHEN COALESCE(r.object_key, '') = '' THEN 400
+                WHEN o.key IS NULL THEN 404 ELSE 200 END AS status
+    FROM resolved r LEFT JOIN objects o ON r.allowed AND r.object_key <> '' AND o.key = r.object_key
+)"""
+
+FILE_DOWNLOAD_SERVICE_SQL = _DOWNLOADS_SQL + """
+SELECT request_id, status, object_key,
+       CASE WHEN status = 200 THEN regexp_extract(object_key, '[^/]*$') END AS file_name,
+       CASE WHEN status = 200 THEN CASE WHEN ends_with(regexp_extract(object_key, '[^/]*$'), '.pem')
+            THEN 'application/x-pem-file' ELSE 'application/x-x509-ca-cert' END END AS content_type,
+       CASE WHEN status = 200 THEN 'attachment; filename="' || regexp_extract(object_key, '[^/]*$') || '"' END
+           AS disposition,
+       CASE WHEN status = 200 THEN base64(content) END AS body
+FROM looked"""
+
+DOWNLOAD_OUTCOMES_HOURLY_SQL = _DOWNLOADS_SQL + """
+SELECT make_timestamp(epoch_us(date_trunc('hour', timezone('UTC', ts)))) AS hour, status, COUNT(*) AS requests,
+       SUM(CASE WHEN status = 200 THEN size_bytes ELSE 0 END)::BIGINT AS bytes
+FROM looked GROUP BY 1, 2"""
+
+LOG_RETENTION_SQL = """
+WITH logs AS (SELECT DISTINCT ON (event_id) * FROM log_records)
+SELECT log_group, COUNT(*) FILTER (WHERE ts >= TIMESTAMPTZ '2026-06-24 00:00:00+00') AS kept,
+       COUNT(*) FILTER (WHERE ts < TIMESTAMPTZ '2026-06-24 00:00:00+00') AS expired,
+       MIN(ts) FILTER (WHERE ts >= TIMESTAMPTZ '2026-06-24 00:00:00+00') AS oldest_kept
+FROM logs GROUP BY log_group"""

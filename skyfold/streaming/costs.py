@@ -108,3 +108,14 @@ def cost_lines_stream_monthly(spark: SparkSession, tables_dir: str, output_dir:
     versions = spark.read.schema(schema).parquet(table)
     last = versions.agg(F.max("batch_id")).first()[0]
     return versions.where(F.col("batch_id") == last).select(*MONTHLY_COLUMNS)
+
+
+MONTHLY_CURRENT_COST_SQL = """
+WITH current_lines AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY billed_at DESC) AS rn
+                   FROM cost_lines) WHERE rn = 1
+)
+SELECT account_id, strftime(CAST(timezone('UTC', usage_start) AS DATE), '%Y-%m') AS month, service,
+       COALESCE(SUM(unblended_cost), 0)::DECIMAL(38,10) AS unblended_cost,
+       COALESCE(SUM(amortized_cost), 0)::DECIMAL(38,10) AS amortized_cost, COUNT(*) AS lines
+FROM current_lines GROUP BY 1, 2, 3"""

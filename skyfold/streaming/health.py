@@ -134,3 +134,24 @@ def latency_percentiles(probes: DataFrame, percentages=(0.5, 0.95), accuracy: in
     return (timed.groupBy("target")
                  .agg(F.count(F.lit(1)).alias("probes"), q.alias("_q"))
                  .select("target", "probes", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
+
+
+HEALTH_CHANGES_SQL = """
+WITH probes_once AS (SELECT DISTINCT ON (probe_id) * FROM probes),
+scored AS (
+    SELECT target, ts, probe_id, COALESCE(http_status = 200 AND latency_s <= 5, false) AS ok FROM probes_once
+),
+runs AS (
+    SELECT *, SUM(CASE WHEN prev_ok IS NULL OR prev_ok <> ok THEN 1 ELSE 0 END)
+               OVER (PARTITION BY target ORDER BY ts, probe_id) AS run
+    FROM (SELECT *, lag(ok) OVER (PARTITION BY target ORDER BY ts, probe_id) AS prev_ok FROM scored)
+),
+triggers AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY target, run ORDER BY ts, probe_id) AS pos FROM runs)
+    WHERE pos = CASE WHEN ok THEN 2 ELSE 3 END
+),
+changes AS (
+    SELECT *, lag(ok) OVER (PARTITION BY target ORDER BY run) AS prev_trigger FROM triggers
+)
+SELECT target, ts, probe_id, CASE WHEN ok THEN 'healthy' ELSE 'unhealthy' END AS state
+FROM changes WHERE prev_trigger IS NULL OR prev_trigger <> ok"""

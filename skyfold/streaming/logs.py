@@ -26,3 +26,8 @@ def log_tail_stream(spark: SparkSession, tables_dir: str, group: str = TAIL_GROU
     out = tail.select("event_id", "log_stream", "ts", "message")
     run_to_files(out, f"{root}/tail", f"{root}/checkpoint")
     return spark.read.schema(out.schema).parquet(f"{root}/tail")
+
+
+LOG_TAIL_SQL = """
+SELECT DISTINCT ON (event_id) event_id, log_stream, ts, message FROM log_records
+WHERE log_group = '/svc/chat-relay' AND ts >= TIMESTAMPTZ '2026-06-30 11:00:00+00'"""

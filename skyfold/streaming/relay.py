@@ -191,3 +191,39 @@ def socket_sessions(spark: SparkSession, tables_dir: str, output_dir: str | None
 def latest_versions(versions: DataFrame, key: str) -> DataFrame:
     newest = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
     return versions.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n", "batch_id")
+
+
+CONSUMED_MESSAGES_SQL = """
+SELECT DISTINCT ON (event_id) event_id, '/queue/' || CASE WHEN COALESCE(queue, '') <> '' THEN queue ELSE 'websocket' END
+       AS queue, CASE WHEN COALESCE(body, '') = '' THEN 'empty' ELSE 'received' END AS status
+FROM socket_events WHERE kind = 'message'"""
+
+CHAT_RECORDS_SQL = """
+WITH messages AS (
+    SELECT DISTINCT ON (event_id) * FROM socket_events
+    WHERE kind = 'message' AND json_valid(body) AND json_type(body) = 'OBJECT'
+)
+SELECT event_id, 'user' AS type,
+       CASE WHEN json_type(body, '$.text') IS NULL OR json_type(body, '$.text') = 'NULL' THEN NULL
+            WHEN json_type(body, '$.text') = 'VARCHAR' THEN json_extract_string(body, '$.text')
+            ELSE CAST(json_extract(body, '$.text') AS VARCHAR) END AS text,
+       CASE WHEN json_type(body, '$.user') = 'VARCHAR' AND json_extract_string(body, '$.user') <> ''
+            THEN json_extract_string(body, '$.user') ELSE 'Anonymous' END AS "user",
+       ts AS timestamp
+FROM messages"""
+
+SYSTEM_RECORDS_SQL = """
+SELECT DISTINCT ON (event_id) event_id, socket_id,
+       CASE WHEN kind = 'connect' THEN 'system' ELSE 'disconnect' END AS type,
+       CASE WHEN kind = 'connect' THEN 'Welcome to chat-server! Connected via ' || transport
+            ELSE 'Client disconnected: ' || socket_id || ', Reason: ' || COALESCE(reason, 'unknown') END AS text,
+       ts AS timestamp
+FROM socket_events WHERE kind IN ('connect', 'disconnect')"""
+
+SOCKET_SESSIONS_SQL = """
+WITH events AS (SELECT DISTINCT ON (event_id) * FROM socket_events)
+SELECT socket_id, COUNT(*) FILTER (WHERE kind = 'connect') AS connects,
+       COUNT(*) FILTER (WHERE kind = 'message') AS messages,
+       COUNT(*) FILTER (WHERE kind = 'disconnect') AS disconnects, MIN(ts) AS first_ts, MAX(ts) AS last_ts,
+       arg_max(reason, (ts, event_id)) FILTER (WHERE kind = 'disconnect') AS last_reason
+FROM events GROUP BY socket_id"""
