@@ -14,8 +14,8 @@ from skyfold.operators.pivots import service_month_pivot
 from skyfold.plans.common import END, START, period_lines
 from skyfold.plans.sql_common import AMORTIZED_CELLS_SQL, CURRENT_PERIOD_LINES_SQL, ORG_CELLS_SQL, TOP_NINE_SQL
 from skyfold.session import job_dir
-from skyfold.sinks.reports import (ORGANIZATION, partition_schema, period_label, read_partitioned,
-                                   directory_date, write_report_bundle)
+from skyfold.sinks.reports import (ORGANIZATION, directory_date, partition_schema, period_label, read_partitioned,
+                                   stage, write_report_bundle)
 from skyfold.sources.accounts import attach_account_names
 from skyfold.sources.tables import read_table
 from skyfold.functions.dates import utc_date
@@ -185,11 +185,9 @@ def account_cost_reports(spark: SparkSession, tables_dir: str, start=START, end=
     rows = attach_account_names(costs.with_refund(costs.with_month_bounds(cells, start_d, end_d)),
                                 read_table(spark, tables_dir, "accounts"))
     root = output_dir or job_dir(spark, "account_cost_reports")
-    write_report_bundle({"details": rows.select(*ACCOUNT_COLUMNS)}, root, F.col("account_id"), start_d, end_d, fmt)
-    shown = directory_date(end_d)
-    details = read_partitioned(spark, f"{root}/details", partition_schema(ACCOUNT_ROWS_SCHEMA), fmt,
-                               year=f"{shown:%Y}", month_dir=f"{shown:%m}", period=period_label(start_d, end_d))
-    return details.select(*ACCOUNT_COLUMNS)
+    staged = stage(rows.select(*ACCOUNT_COLUMNS), f"{root}/staged/{period_label(start_d, end_d)}", fmt)
+    write_report_bundle({"details": staged}, root, F.col("account_id"), start_d, end_d, fmt)
+    return staged
 
 
 WRITTEN_SCHEMA = T.StructType([

@@ -40,10 +40,21 @@ def with_report_partitions(df: DataFrame, scope: Column | str, start: dt.date, e
               .withColumn("period", F.lit(period_label(start, end))))
 
 
-def write_partitioned(df: DataFrame, path: str, partitions=PARTITIONS, fmt: str = "parquet") -> str:
-    """Write ``df`` partitioned, replacing only the partitions it holds."""
+def write_partitioned(df: DataFrame, path: str, partitions=PARTITIONS, fmt: str = "parquet",
+                      cluster_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` partitioned, replacing only the partitions it holds.
+
+    ``cluster_by`` first gathers rows of equal keys into one task, so a
+    report with many small partitions (one per account) gets one file per
+    partition instead of one per task and partition.
+    """
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}")
+    if cluster_by:
+        # An explicit count keeps adaptive execution from merging the write
+        # into one task that would open every partition's file in turn.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(tasks, *cluster_by)
     writer = (df.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(*partitions))
@@ -74,8 +85,19 @@ def partition_schema(data: T.StructType) -> T.StructType:
 def write_report_bundle(tables: dict[str, DataFrame], root: str, scope: Column | str,
                         start: dt.date, end: dt.date, fmt: str = "parquet") -> dict[str, str]:
     """Write each named sheet of a report under ``{root}/{sheet}`` with the
-    report partitions. Returns the sheet paths."""
+    report partitions. A per-row scope (one report per account) is clustered
+    by scope first. Returns the sheet paths."""
     paths = {}
+    cluster = () if isinstance(scope, str) else ("scope",)
     for sheet, table in tables.items():
-        paths[sheet] = write_partitioned(with_report_partitions(table, scope, start, end), f"{root}/{sheet}", fmt=fmt)
+        paths[sheet] = write_partitioned(with_report_partitions(table, scope, start, end), f"{root}/{sheet}",
+                                         fmt=fmt, cluster_by=cluster)
     return paths
+
+
+def stage(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` to ``path`` and return it read back with its schema: a cut
+    in the lineage, so later writes and reads reuse the work done once."""
+    schema = df.schema
+    df.write.mode("overwrite").format(fmt).save(path)
+    return df.sparkSession.read.schema(schema).format(fmt).load(path)
