@@ -93,11 +93,11 @@ def health_transitions(probes: DataFrame, healthy_after: int = HEALTHY_AFTER,
 
 
 def target_health_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                         dedup_within: str | None = None) -> DataFrame:
+                         dedup_within: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Follow probe results as a stream and record every health change."""
     ship_package(spark)
     root = output_root(spark, "target_health_stream", output_dir)
-    probes = dedupe(read_table_stream(spark, tables_dir, "probes"), "probe_id", "ts", dedup_within)
+    probes = dedupe(read_table_stream(spark, tables_dir, "probes", max_files_per_trigger), "probe_id", "ts", dedup_within)
     run_to_files(health_transitions(probes), f"{root}/changes", f"{root}/checkpoint")
     return spark.read.schema(CHANGES).parquet(f"{root}/changes")
 

@@ -57,7 +57,8 @@ def _messages(df: DataFrame) -> DataFrame:
 
 
 def message_relay_stream(spark: SparkSession, tables_dir: str, environment: str = "dev",
-                         output_dir: str | None = None, dedup_within: str | None = None) -> DataFrame:
+                         output_dir: str | None = None, dedup_within: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Relay chat messages to queue folders.
 
     Reads socket events as a stream, counts redelivered events once, writes
@@ -66,7 +67,8 @@ def message_relay_stream(spark: SparkSession, tables_dir: str, environment: str
     relayed messages read back.
     """
     root = output_root(spark, "message_relay_stream", output_dir)
-    events = dedupe(_messages(read_table_stream(spark, tables_dir, "socket_events")), "event_id", "ts", dedup_within)
+    stream = read_table_stream(spark, tables_dir, "socket_events", max_files_per_trigger)
+    events = dedupe(_messages(stream), "event_id", "ts", dedup_within)
     enriched = enrich_messages(events, environment)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -168,7 +170,7 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 
 def socket_sessions(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                    dedup_within: str | None = None) -> DataFrame:
+                    dedup_within: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Session table per socket, kept up to date as events stream in.
 
     The aggregation runs in update mode: each micro-batch writes only the
@@ -176,8 +178,8 @@ def socket_sessions(spark: SparkSession, tables_dir: str, output_dir: str | None
     latest version of each socket.
     """
     root = output_root(spark, "socket_sessions", output_dir)
-    events = dedupe(read_table_stream(spark, tables_dir, "socket_events"), "event_id", "ts", dedup_within)
-    summary = session_summary(events)
+    stream = read_table_stream(spark, tables_dir, "socket_events", max_files_per_trigger)
+    summary = session_summary(dedupe(stream, "event_id", "ts", dedup_within))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{root}/versions", batch_id)
