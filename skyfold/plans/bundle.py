@@ -58,10 +58,11 @@ def report_sheets(base: DataFrame, accounts: DataFrame, start, end, n: int = 9,
 
 
 def report_bundle_export(spark: SparkSession, tables_dir: str, start=START, end=END, fmt: str = "parquet",
-                         output_dir: str | None = None) -> DataFrame:
+                         output_dir: str | None = None,
+        curated_dir: str | None = None) -> DataFrame:
     """Write every report sheet of the period as a named table of one bundle
     and return the bundle's index: sheet name, rows written and location."""
-    lines, start_d, end_d = period_lines(spark, tables_dir, start, end)
+    lines, start_d, end_d = period_lines(spark, tables_dir, start, end, curated_dir)
     base = (lines.groupBy("account_id", "month", "service", F.col("currency").alias("unit"))
                  .agg(*[money_sum(m).alias(m) for m in MEASURES]))
     root = output_dir or job_dir(spark, "report_bundle_export")

@@ -5,17 +5,56 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyfold.functions.dates import check_period
 from skyfold.operators.lines import report_lines
-from skyfold.sources.tables import read_table
+from skyfold.session import job_dir
+from skyfold.sinks.reports import stage
+from skyfold.operators.lines import within_period
+from skyfold.operators.pivots import period_months
+from skyfold.sources.tables import SCHEMAS, read_table
 
 # Default report period: the second half of 2025, end exclusive.
 START = dt.date(2025, 7, 1)
 END = dt.date(2026, 1, 1)
 
 
-def period_lines(spark: SparkSession, tables_dir: str, start=START, end=END) -> tuple[DataFrame, dt.date, dt.date]:
-    """Current cost lines of the period with their usage month."""
+# The curated line table: every delivered column plus the UTC usage date,
+# partitioned by usage month.
+CURATED_SCHEMA = T.StructType(
+    list(SCHEMAS["cost_lines"].fields)
+    + [T.StructField("usage_date", T.DateType()), T.StructField("usage_month", T.StringType())])
+
+
+def read_curated_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(CURATED_SCHEMA).parquet(path)
+
+
+def period_lines(spark: SparkSession, tables_dir: str, start=START, end=END,
+                 curated_dir: str | None = None) -> tuple[DataFrame, dt.date, dt.date]:
+    """Current cost lines of the period with their usage month.
+
+    From the raw export (``tables_dir``) the current versions are chosen with
+    one shuffle on ``line_id``. With ``curated_dir`` (written by the curation
+    job) the period selects month folders and Parquet row groups instead, and
+    no shuffle is needed.
+    """
     start_d, end_d = check_period(start, end)
-    return report_lines(read_table(spark, tables_dir, "cost_lines"), start_d, end_d), start_d, end_d
+    if curated_dir is None:
+        return report_lines(read_table(spark, tables_dir, "cost_lines"), start_d, end_d), start_d, end_d
+    curated = read_curated_lines(spark, curated_dir).where(F.col("usage_month").isin(period_months(start_d, end_d)))
+    lines = within_period(curated, start_d, end_d).withColumnRenamed("usage_month", "month")
+    return lines, start_d, end_d
+
+
+def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a small aggregate once under the shared folder and read it back.
+
+    Jobs that use one aggregate several ways (a ranking joined back to its
+    cells, a grid of months and categories) then compute the line
+    deduplication and its shuffle exactly once, whatever the optimizer can
+    reuse.
+    """
+    return stage(df, f"{job_dir(spark, 'staged', fresh=True)}/{name}")

@@ -17,40 +17,32 @@ from skyfold.functions.dates import check_period
 from skyfold.session import job_dir
 from skyfold.sinks.reports import write_partitioned
 from skyfold.sources import cost_responses as responses
-from skyfold.sources.tables import MONEY, read_table
+from skyfold.sources.tables import read_table
+from skyfold.plans.common import read_curated_lines
 
 CURATED_COLUMNS = ["line_id", "account_id", "line_type", "service", "usage_date", "usage_month", "billed_at",
                    "unblended_cost", "amortized_cost", "usage_quantity", "resource_id"]
-CURATED_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()), T.StructField("account_id", T.StringType()),
-    T.StructField("line_type", T.StringType()), T.StructField("service", T.StringType()),
-    T.StructField("usage_date", T.DateType()), T.StructField("billed_at", T.TimestampType()),
-    T.StructField("unblended_cost", MONEY), T.StructField("amortized_cost", MONEY),
-    T.StructField("usage_quantity", MONEY), T.StructField("resource_id", T.StringType()),
-    T.StructField("usage_month", T.StringType()),
-])
 
 
 def curate_lines(lines: DataFrame) -> DataFrame:
-    """Current version of every line with its UTC usage date and month."""
-    return (with_usage_month(current_lines(lines))
-            .withColumnRenamed("month", "usage_month")
-            .select(*CURATED_COLUMNS))
+    """Current version of every line with its UTC usage date and month; every
+    delivered column is kept so that all reports can read the curated table."""
+    return with_usage_month(current_lines(lines)).withColumnRenamed("month", "usage_month")
 
 
 def cost_lines_curation(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Curate the raw export into current line items partitioned by usage
     month. The write replaces the months it holds, so a rerun over the same
     input gives the same table, and re-delivered or restated lines replace
-    their earlier versions. Returns the curated table read back."""
+    their earlier versions. Returns the curated table read back.
+
+    Reports can then read it with :func:`skyfold.plans.common.period_lines`
+    (``curated_dir``): the period prunes whole month folders and no
+    deduplication shuffle is needed.
+    """
     root = output_dir or job_dir(spark, "cost_lines_curation")
     write_partitioned(curate_lines(read_table(spark, tables_dir, "cost_lines")), root, ("usage_month",))
-    return spark.read.schema(CURATED_SCHEMA).parquet(root).select(*CURATED_COLUMNS)
-
-
-def read_curated_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The curated table, for reports that prune by usage month."""
-    return spark.read.schema(CURATED_SCHEMA).parquet(path)
+    return read_curated_lines(spark, root).select(*CURATED_COLUMNS)
 
 
 def cost_response_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from skyfold.functions.dates import month_labels
 from skyfold.functions.money import SUM_TYPE, kpi_label, refund_label, whole_dollar_label, money_sum
 from skyfold.operators import costs, ranking
 from skyfold.operators.pivots import service_month_pivot
-from skyfold.plans.common import END, START, period_lines
+from skyfold.plans.common import END, START, period_lines, staged
 from skyfold.plans.sql_common import AMORTIZED_CELLS_SQL, CURRENT_PERIOD_LINES_SQL, ORG_CELLS_SQL, TOP_NINE_SQL
 from skyfold.session import job_dir
 from skyfold.sinks.reports import (ORGANIZATION, directory_date, partition_schema, period_label, read_partitioned,
@@ -21,82 +21,99 @@ from skyfold.sources.tables import read_table
 from skyfold.functions.dates import utc_date
 
 
-def _amortized_cells(spark, tables_dir, start, end):
-    lines, _, _ = period_lines(spark, tables_dir, start, end)
+def _amortized_cells(spark, tables_dir, start, end, curated_dir=None):
+    lines, _, _ = period_lines(spark, tables_dir, start, end, curated_dir)
     return costs.cost_cells(lines, "amortized_cost")
 
 
-def monthly_charges(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+def _chart_series(spark, tables_dir, start, end, n, curated_dir=None):
+    """Top-``n`` chart series, written once: rankings and grids reuse it."""
+    series = ranking.top_services_with_others(_amortized_cells(spark, tables_dir, start, end, curated_dir), n)
+    return staged(spark, series, "chart_series")
+
+
+def monthly_charges(spark: SparkSession, tables_dir: str, start=START, end=END,
+                    curated_dir: str | None = None) -> DataFrame:
     """Non-negative amortized cost per month and service (the charge side of
     the stacked monthly chart)."""
-    return costs.monthly_charges(_amortized_cells(spark, tables_dir, start, end))
+    return costs.monthly_charges(_amortized_cells(spark, tables_dir, start, end, curated_dir))
 
 
-def monthly_refunds(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+def monthly_refunds(spark: SparkSession, tables_dir: str, start=START, end=END,
+                    curated_dir: str | None = None) -> DataFrame:
     """All negative month-service cells summed per month as one series."""
-    return costs.monthly_refunds(_amortized_cells(spark, tables_dir, start, end))
+    return costs.monthly_refunds(_amortized_cells(spark, tables_dir, start, end, curated_dir))
 
 
-def split_charges_refunds(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+def split_charges_refunds(spark: SparkSession, tables_dir: str, start=START, end=END,
+                          curated_dir: str | None = None) -> DataFrame:
     """Every month-service cell labelled charge or refund by its summed sign."""
-    return costs.split_charges_refunds(_amortized_cells(spark, tables_dir, start, end))
+    return costs.split_charges_refunds(_amortized_cells(spark, tables_dir, start, end, curated_dir))
 
 
-def monthly_net_totals(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+def monthly_net_totals(spark: SparkSession, tables_dir: str, start=START, end=END,
+                       curated_dir: str | None = None) -> DataFrame:
     """Charges, refunds and net per month, without months holding only refunds."""
-    return costs.monthly_net_totals(_amortized_cells(spark, tables_dir, start, end))
+    return costs.monthly_net_totals(_amortized_cells(spark, tables_dir, start, end, curated_dir))
 
 
-def align_monthly_refunds(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+def align_monthly_refunds(spark: SparkSession, tables_dir: str, start=START, end=END,
+                          curated_dir: str | None = None) -> DataFrame:
     """Charges, refunds and net per month, keeping months holding only refunds."""
-    return costs.monthly_net_totals(_amortized_cells(spark, tables_dir, start, end), keep_refund_only=True)
+    return costs.monthly_net_totals(_amortized_cells(spark, tables_dir, start, end, curated_dir), keep_refund_only=True)
 
 
-def _org_cells(spark, tables_dir, start, end):
-    lines, start_d, end_d = period_lines(spark, tables_dir, start, end)
+def _org_cells(spark, tables_dir, start, end, curated_dir=None):
+    lines, start_d, end_d = period_lines(spark, tables_dir, start, end, curated_dir)
     return costs.monthly_service_cost(lines), start_d, end_d
 
 
-def service_summary_with_total(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+def service_summary_with_total(spark: SparkSession, tables_dir: str, start=START, end=END,
+                               curated_dir: str | None = None) -> DataFrame:
     """Service summary sheet with its TOTAL row last."""
-    cells, _, _ = _org_cells(spark, tables_dir, start, end)
+    cells, _, _ = _org_cells(spark, tables_dir, start, end, curated_dir)
     return costs.service_summary_with_total(cells)
 
 
-def cost_kpis(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+def cost_kpis(spark: SparkSession, tables_dir: str, start=START, end=END,
+              curated_dir: str | None = None) -> DataFrame:
     """Total net amortized cost, average per calendar month, distinct services."""
-    lines, start_d, end_d = period_lines(spark, tables_dir, start, end)
+    lines, start_d, end_d = period_lines(spark, tables_dir, start, end, curated_dir)
     return costs.cost_kpis(lines, start_d, end_d)
 
 
-def account_kpis(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+def account_kpis(spark: SparkSession, tables_dir: str, start=START, end=END,
+                 curated_dir: str | None = None) -> DataFrame:
     """Per account: total unblended cost, average over months with data,
     distinct services."""
-    lines, _, _ = period_lines(spark, tables_dir, start, end)
+    lines, _, _ = period_lines(spark, tables_dir, start, end, curated_dir)
     return costs.account_kpis(lines)
 
 
-def top_services_with_others(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 9) -> DataFrame:
+def top_services_with_others(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 9,
+                             curated_dir: str | None = None) -> DataFrame:
     """Monthly charges of the top ``n`` services, the rest as Others."""
-    series = ranking.top_services_with_others(_amortized_cells(spark, tables_dir, start, end), n)
-    return series.select("month", "category", "cost")
+    return _chart_series(spark, tables_dir, start, end, n, curated_dir).select("month", "category", "cost")
 
 
-def rank_categories(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 9) -> DataFrame:
+def rank_categories(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 9,
+                    curated_dir: str | None = None) -> DataFrame:
     """Chart categories by total charges, Others last."""
-    series = ranking.top_services_with_others(_amortized_cells(spark, tables_dir, start, end), n)
+    series = _chart_series(spark, tables_dir, start, end, n, curated_dir)
     return ranking.rank_categories(series).select("category", "total", "rank")
 
 
-def stacked_offsets(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 9) -> DataFrame:
+def stacked_offsets(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 9,
+                    curated_dir: str | None = None) -> DataFrame:
     """Stacking positions of the monthly chart: cost below each category and
     the label midpoint, for every month and category."""
-    series = ranking.top_services_with_others(_amortized_cells(spark, tables_dir, start, end), n)
-    ranked = ranking.rank_categories(series)
+    series = _chart_series(spark, tables_dir, start, end, n, curated_dir)
+    ranked = staged(spark, ranking.rank_categories(series), "categories")
     return costs.stacked_offsets(series.select("month", "category", "cost"), ranked).drop("rank")
 
 
-def month_category_pivot(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 9) -> DataFrame:
+def month_category_pivot(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 9,
+                         curated_dir: str | None = None) -> DataFrame:
     """Chart table: one row per month, one column per category in ranked
     order (top ``n`` services then Others), gaps 0.
 
@@ -104,14 +121,15 @@ def month_category_pivot(spark: SparkSession, tables_dir: str, start=START, end=
     are fetched to the driver; everything else stays distributed.
     """
     from skyfold.operators.pivots import month_category_pivot as pivot
-    series = ranking.top_services_with_others(_amortized_cells(spark, tables_dir, start, end), n).persist()
+    series = _chart_series(spark, tables_dir, start, end, n, curated_dir)
     ranked = ranking.rank_categories(series)
     return pivot(series, ranked)
 
 
-def currency_labels(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+def currency_labels(spark: SparkSession, tables_dir: str, start=START, end=END,
+                    curated_dir: str | None = None) -> DataFrame:
     """Dollar labels of each service's amortized total as the reports print them."""
-    lines, _, _ = period_lines(spark, tables_dir, start, end)
+    lines, _, _ = period_lines(spark, tables_dir, start, end, curated_dir)
     totals = lines.groupBy("service").agg(money_sum("amortized_cost").alias("total"))
     amount = F.bround(F.col("total"), 2).cast(T.DecimalType(38, 2))
     return totals.select("service", amount.alias("amount"),
@@ -147,7 +165,8 @@ def organization_report(cells: DataFrame, start, end) -> DataFrame:
 
 
 def org_cost_report(spark: SparkSession, tables_dir: str, start=START, end=END, fmt: str = "parquet",
-                    output_dir: str | None = None) -> DataFrame:
+                    output_dir: str | None = None,
+        curated_dir: str | None = None) -> DataFrame:
     """Organization cost report for a period.
 
     Rejects a bad period, writes the detail rows, the service summary (with
@@ -158,7 +177,7 @@ def org_cost_report(spark: SparkSession, tables_dir: str, start=START, end=END,
     The detail table is written first and the other sheets are derived from
     the written copy, so the line scan and its shuffle run once.
     """
-    cells, start_d, end_d = _org_cells(spark, tables_dir, start, end)
+    cells, start_d, end_d = _org_cells(spark, tables_dir, start, end, curated_dir)
     root = output_dir or job_dir(spark, "org_cost_report")
     write_report_bundle({"details": organization_report(cells, start_d, end_d)}, root, ORGANIZATION,
                         start_d, end_d, fmt)
@@ -172,7 +191,8 @@ def org_cost_report(spark: SparkSession, tables_dir: str, start=START, end=END,
 
 
 def account_cost_reports(spark: SparkSession, tables_dir: str, start=START, end=END, fmt: str = "parquet",
-                         output_dir: str | None = None) -> DataFrame:
+                         output_dir: str | None = None,
+        curated_dir: str | None = None) -> DataFrame:
     """Per-account cost reports for every account in one pass.
 
     The account id is part of every grouping key, and the write is
@@ -180,7 +200,7 @@ def account_cost_reports(spark: SparkSession, tables_dir: str, start=START, end=
     (``{account_id}/YYYY/MM``) from a single job; a rerun replaces each
     account's partition of that period.
     """
-    lines, start_d, end_d = period_lines(spark, tables_dir, start, end)
+    lines, start_d, end_d = period_lines(spark, tables_dir, start, end, curated_dir)
     cells = costs.monthly_service_cost(lines, by=("account_id",))
     rows = attach_account_names(costs.with_refund(costs.with_month_bounds(cells, start_d, end_d)),
                                 read_table(spark, tables_dir, "accounts"))
@@ -197,11 +217,12 @@ WRITTEN_SCHEMA = T.StructType([
 
 
 def write_partitioned_report(spark: SparkSession, tables_dir: str, start=START, end=END, fmt: str = "parquet",
-                             output_dir: str | None = None) -> DataFrame:
+                             output_dir: str | None = None,
+        curated_dir: str | None = None) -> DataFrame:
     """Write the organization monthly service table partitioned by scope,
     year, month and period, replacing only this period's partition, and read
     the folder back with a declared schema."""
-    cells, start_d, end_d = _org_cells(spark, tables_dir, start, end)
+    cells, start_d, end_d = _org_cells(spark, tables_dir, start, end, curated_dir)
     root = output_dir or job_dir(spark, "write_partitioned_report")
     write_report_bundle({"monthly": cells.select(*[f.name for f in WRITTEN_SCHEMA.fields])}, root,
                         ORGANIZATION, start_d, end_d, fmt)

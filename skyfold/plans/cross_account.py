@@ -9,11 +9,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.functions.dates import utc_date, whole_months, utc_midnight, check_period
+from skyfold.functions.dates import check_period, whole_months
 from skyfold.functions.money import money_sum
 from skyfold.operators import costs, ranking
 from skyfold.operators.lines import within_period
-from skyfold.plans.common import END, START, period_lines
+from skyfold.plans.common import END, START, period_lines, staged
 from skyfold.plans.sql_common import CURRENT_PERIOD_LINES_SQL, FOLDED_SQL
 from skyfold.session import job_dir
 from skyfold.sinks.reports import write_report_bundle
@@ -23,21 +23,23 @@ from skyfold.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def _by_account_service(spark, tables_dir, start, end):
-    lines, start_d, end_d = period_lines(spark, tables_dir, start, end)
+def _by_account_service(spark, tables_dir, start, end, curated_dir=None):
+    lines, start_d, end_d = period_lines(spark, tables_dir, start, end, curated_dir)
     cells = (lines.groupBy("month", "service", "account_id", F.col("currency").alias("unit"))
                   .agg(money_sum("unblended_cost").alias("cost")))
     return cells, start_d, end_d
 
 
-def monthly_cost_by_account_service(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+def monthly_cost_by_account_service(spark: SparkSession, tables_dir: str, start=START, end=END,
+                                    curated_dir: str | None = None) -> DataFrame:
     """Monthly unblended cost per service and account with its currency as unit."""
-    cells, _, _ = _by_account_service(spark, tables_dir, start, end)
+    cells, _, _ = _by_account_service(spark, tables_dir, start, end, curated_dir)
     return cells.select("month", "service", "account_id", "cost", "unit")
 
 
-def _folded(spark, tables_dir, start, end, n):
-    cells, start_d, end_d = _by_account_service(spark, tables_dir, start, end)
+def _folded(spark, tables_dir, start, end, n, curated_dir=None):
+    cells, start_d, end_d = _by_account_service(spark, tables_dir, start, end, curated_dir)
+    cells = staged(spark, cells, "account_service_cells")
     return ranking.fold_services(cells, n=n, keep_refunds=True), start_d, end_d
 
 
@@ -47,7 +49,8 @@ def cross_account_report_rows(folded: DataFrame, accounts: DataFrame) -> DataFra
 
 
 def cross_account_cost_report(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 8, k: int = 5,
-                              fmt: str = "parquet", output_dir: str | None = None) -> DataFrame:
+                              fmt: str = "parquet", output_dir: str | None = None,
+        curated_dir: str | None = None) -> DataFrame:
     """Cross-account report: monthly unblended cost per folded service label
     and account, with names.
 
@@ -60,7 +63,7 @@ def cross_account_cost_report(spark: SparkSession, tables_dir: str, start=START,
     months = whole_months(start_d, end_d)
     if months > 12:
         log.warning("report period spans %d whole months, more than 12", months)
-    folded, _, _ = _folded(spark, tables_dir, start_d, end_d, n)
+    folded, _, _ = _folded(spark, tables_dir, start_d, end_d, n, curated_dir)
     rows = cross_account_report_rows(folded, read_table(spark, tables_dir, "accounts"))
     root = output_dir or job_dir(spark, "cross_account_cost_report")
     scope = "cross_account"
@@ -75,42 +78,48 @@ def cross_account_cost_report(spark: SparkSession, tables_dir: str, start=START,
     return back
 
 
-def account_top_services(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 8) -> DataFrame:
+def account_top_services(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 8,
+                         curated_dir: str | None = None) -> DataFrame:
     """Per account, its ``n`` largest services by unblended cost, rest as Other."""
-    cells, _, _ = _by_account_service(spark, tables_dir, start, end)
+    cells, _, _ = _by_account_service(spark, tables_dir, start, end, curated_dir)
     return ranking.account_top_services(cells, n)
 
 
-def top_services(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 8, k: int = 5) -> DataFrame:
+def top_services(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 8, k: int = 5,
+                 curated_dir: str | None = None) -> DataFrame:
     """The ``k`` highest folded labels across all accounts, ranked."""
-    folded, _, _ = _folded(spark, tables_dir, start, end, n)
+    folded, _, _ = _folded(spark, tables_dir, start, end, n, curated_dir)
     return ranking.top_labels(folded, k)
 
 
-def top_service_shares(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 8, k: int = 5) -> DataFrame:
+def top_service_shares(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 8, k: int = 5,
+                       curated_dir: str | None = None) -> DataFrame:
     """Share of each top label in the sum of the top ``k``, in percent."""
-    folded, _, _ = _folded(spark, tables_dir, start, end, n)
+    folded, _, _ = _folded(spark, tables_dir, start, end, n, curated_dir)
     return ranking.shares_of_top(ranking.top_labels(folded, k)).select("service", "cost", "share_pct")
 
 
-def rank_accounts(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+def rank_accounts(spark: SparkSession, tables_dir: str, start=START, end=END,
+                  curated_dir: str | None = None) -> DataFrame:
     """Accounts ranked by total unblended cost, with names (bare id fallback)."""
-    cells, _, _ = _by_account_service(spark, tables_dir, start, end)
+    cells, _, _ = _by_account_service(spark, tables_dir, start, end, curated_dir)
     totals = cells.groupBy("account_id").agg(money_sum("cost").alias("total_cost"))
     named = attach_account_names(totals, read_table(spark, tables_dir, "accounts"), fallback=BARE)
     return ranking.rank_accounts(named).select("rank", "account_id", "account_name", "total_cost")
 
 
-def portfolio_kpis(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 8) -> DataFrame:
+def portfolio_kpis(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 8,
+                   curated_dir: str | None = None) -> DataFrame:
     """Total, average per month with data, accounts and folded labels."""
-    folded, _, _ = _folded(spark, tables_dir, start, end, n)
+    folded, _, _ = _folded(spark, tables_dir, start, end, n, curated_dir)
     return costs.portfolio_kpis(folded)
 
 
-def significant_segments(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+def significant_segments(spark: SparkSession, tables_dir: str, start=START, end=END,
+                         curated_dir: str | None = None) -> DataFrame:
     """Per account report, cells above 5 % and 10 % of the account's largest
     monthly total."""
-    lines, _, _ = period_lines(spark, tables_dir, start, end)
+    lines, _, _ = period_lines(spark, tables_dir, start, end, curated_dir)
     cells = costs.cost_cells(lines, "unblended_cost", by=("account_id",))
     return costs.significant_segments(cells).select(
         "account_id", "month", "service", "cost", "month_total", "peak", "over_5pct", "over_10pct")
