@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyfold.operators import deploy, downloads, inventory, rules
 from skyfold.session import job_dir
-from skyfold.sources.tables import read_table
+from skyfold.sources.tables import copies_once, read_table
 
 # Deployable services in catalog order; a request for 'all' deploys each.
 SERVICE_CATALOG = (
@@ -86,18 +86,20 @@ def explode_json_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deploy.explode_json_parameters(_deployments(spark, tables_dir))
 
 
-def _ci_events(spark, tables_dir):
-    return read_table(spark, tables_dir, "ci_events").dropDuplicates(["event_id"])
+def _ci_events(spark, tables_dir, *columns):
+    return copies_once(read_table(spark, tables_dir, "ci_events"), *columns)
 
 
 def ci_build_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build jobs started by each source-control event."""
-    return rules.ci_build_dispatch(_ci_events(spark, tables_dir))
+    return rules.ci_build_dispatch(_ci_events(spark, tables_dir, "event_id", "event", "ref", "base_ref",
+                                              "environment"))
 
 
 def filter_webhook_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Webhook events that start the build runners, with the group passed."""
-    return rules.filter_webhook_events(_ci_events(spark, tables_dir)).select("event_id", "repository", "group")
+    events = _ci_events(spark, tables_dir, "event_id", "event", "action", "base_ref", "repository")
+    return rules.filter_webhook_events(events).select("event_id", "repository", "group")
 
 
 def image_lifecycle_expiry(spark: SparkSession, tables_dir: str, keep: int = 10) -> DataFrame:
@@ -105,23 +107,23 @@ def image_lifecycle_expiry(spark: SparkSession, tables_dir: str, keep: int = 10)
     return rules.image_lifecycle_expiry(read_table(spark, tables_dir, "images"), keep)
 
 
-def _requests(spark, tables_dir):
-    return read_table(spark, tables_dir, "requests").dropDuplicates(["request_id"])
+def _requests(spark, tables_dir, *columns):
+    return copies_once(read_table(spark, tables_dir, "requests"), *columns)
 
 
 def apply_ip_allowlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request allowed or denied by the API's source-address policy."""
-    return rules.apply_ip_allowlist(_requests(spark, tables_dir))
+    return rules.apply_ip_allowlist(_requests(spark, tables_dir, "request_id", "source_ip"))
 
 
 def route_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request's target under the load balancer's path rules."""
-    return rules.route_requests(_requests(spark, tables_dir))
+    return rules.route_requests(_requests(spark, tables_dir, "request_id", "path"))
 
 
 def request_object_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Object key of each request path under the four path conventions."""
-    return downloads.request_object_keys(_requests(spark, tables_dir))
+    return downloads.request_object_keys(_requests(spark, tables_dir, "request_id", "path"))
 
 
 def classify_content_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,12 +133,14 @@ def classify_content_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_download_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk answers of the file download service."""
-    return downloads.download_responses(_requests(spark, tables_dir), read_table(spark, tables_dir, "objects"))
+    return downloads.download_responses(_requests(spark, tables_dir, "request_id", "path", "source_ip"),
+                                        read_table(spark, tables_dir, "objects"))
 
 
 def download_outcomes_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly request and byte counts per download status."""
-    return downloads.download_outcomes_hourly(_requests(spark, tables_dir), read_table(spark, tables_dir, "objects"))
+    return downloads.download_outcomes_hourly(_requests(spark, tables_dir, "request_id", "ts", "path", "source_ip"),
+                                              read_table(spark, tables_dir, "objects"))
 
 
 RETENTION_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -146,7 +150,7 @@ def log_retention(spark: SparkSession, tables_dir: str, as_of: dt.datetime = RET
                   retention: dt.timedelta = rules.RETENTION, output_dir: str | None = None) -> DataFrame:
     """Seven-day retention per log group: counts kept and expired. The kept
     events are written as the new stored log table (expired ones removed)."""
-    logs = read_table(spark, tables_dir, "log_records").dropDuplicates(["event_id"])
+    logs = copies_once(read_table(spark, tables_dir, "log_records"))
     root = output_dir or job_dir(spark, "log_retention")
     logs.where(F.col("ts") >= rules.retention_cutoff(as_of, retention)).write.mode("overwrite").parquet(f"{root}/kept")
     return rules.log_retention(logs, as_of, retention)
@@ -155,7 +159,7 @@ def log_retention(spark: SparkSession, tables_dir: str, as_of: dt.datetime = RET
 def probe_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 95th percentile latency per target."""
     from skyfold.streaming.health import latency_percentiles
-    return latency_percentiles(read_table(spark, tables_dir, "probes").dropDuplicates(["probe_id"]))
+    return latency_percentiles(copies_once(read_table(spark, tables_dir, "probes"), "probe_id", "target", "latency_s"))
 
 
 STACKS_BY_TAG_SQL = """

@@ -118,3 +118,11 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def copies_once(df: DataFrame, *columns: str) -> DataFrame:
+    """Drop redelivered copies of a table whose rows sharing an id are
+    identical (the export promises this for requests, events, probes and log
+    records). A distinct over just the needed columns is then exact, plans as
+    a hash aggregate that combines map-side, and needs no sort."""
+    return (df.select(*columns) if columns else df).distinct()
