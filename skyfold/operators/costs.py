@@ -177,27 +177,38 @@ def significant_segments(cells: DataFrame, by: Sequence[str] = ("account_id",),
     return out
 
 
-def stacked_offsets(series: DataFrame, ranked: DataFrame, label_above: float = 50) -> DataFrame:
-    """Stacking positions of a monthly chart.
-
-    ``series`` is ``(month, category, cost)`` and ``ranked`` is ``(category,
-    rank)``. Every month with data gets every category (cost 0 when absent);
-    ``bottom`` is the cost of the categories ranked before it in the month and
-    ``middle`` the label position. Both inputs are small aggregates.
+def stacked_offsets(series: DataFrame, ranked: DataFrame, label_above: float = 50,
+                    by: tuple[str, ...] = ()) -> DataFrame:
+    """Stacking positions of a monthly chart (one chart per ``by``).
+
+    ``series`` is ``(*by, month, category, cost)`` and ``ranked`` is ``(*by,
+    category, rank)``. Every month with data gets every category (cost 0 when
+    absent); ``bottom`` is the cost of the categories ranked before it in the
+    month and ``middle`` the label position. Both inputs are small aggregates.
     """
-    cells = series.join(ranked.select("category", "rank"),
-                        series["category"].eqNullSafe(ranked["category"])).drop(ranked["category"])
+    r = ranked.select(*by, F.col("category").alias("_category"), "rank")
+    cond = series["category"].eqNullSafe(r["_category"])
+    for c in by:
+        cond = cond & (series[c] == r[c])
+    cells = series.join(r, cond).select(*[series[c] for c in by], "month", "rank", "cost")
     # Every ranked category holds at least one cell, so the largest rank seen
-    # is the number of categories.
-    months = (cells.withColumn("_k", F.max("rank").over(Window.partitionBy()))
-                   .groupBy("month").agg(F.max("_k").alias("_k"))
-                   .select("month", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("rank")))
-    grid = (months.join(cells.select("month", "rank", "cost"), ["month", "rank"], "left")
-                  .join(ranked.select("rank", "category"), "rank")
+    # in a chart is its number of categories.
+    months = (cells.withColumn("_k", F.max("rank").over(Window.partitionBy(*by)))
+                   .groupBy(*by, "month").agg(F.max("_k").alias("_k"))
+                   .select(*by, "month", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("rank")))
+    grid = (months.join(cells, [*by, "month", "rank"], "left")
+                  .join(r.withColumnRenamed("_category", "category"), [*by, "rank"])
                   .withColumn("cost", F.coalesce(F.col("cost"), zero())))
-    below = Window.partitionBy("month").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
+    below = Window.partitionBy(*by, "month").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
     bottom = F.coalesce(F.sum(narrow("cost")).over(below), F.lit(0)).cast(SUM_TYPE)
     return (grid.withColumn("bottom", bottom)
                 .withColumn("middle", (narrow("bottom") + narrow("cost") / F.lit(2)).cast(SUM_TYPE))
                 .withColumn("show_label", F.col("cost") > F.lit(label_above))
-                .select("month", "category", "cost", "bottom", "middle", "show_label", "rank"))
+                .select(*by, "month", "category", "cost", "bottom", "middle", "show_label", "rank"))
+
+
+def align_monthly_refunds(cells: DataFrame) -> DataFrame:
+    """Refunds of each month beside its charges, 0 where a side is absent,
+    months holding only refunds kept. One conditional aggregation does what a
+    full outer join of the two monthly series would."""
+    return monthly_net_totals(cells, keep_refund_only=True)

@@ -81,11 +81,15 @@ def expand_service_requests(requests: DataFrame, catalog: Sequence[str], all_wor
                     .drop("_svc"))
 
 
-def explode_json_parameters(df: DataFrame, column: str = "parameters", key: str = "request_id") -> DataFrame:
+def explode_json_parameters(df: DataFrame, column: str = "parameters", key: str = "request_id",
+                            name: str | None = None) -> DataFrame:
     """One row per member of a JSON object: name and value as text (strings
     unquoted, other values as JSON text, JSON null as null). Null, invalid or
-    non-object text gives no rows; a repeated name keeps its last value."""
+    non-object text gives no rows; a repeated name keeps its last value. With
+    ``name`` only that member is returned (when present)."""
     members = F.from_json(F.col(column), "map<string,string>")
+    if name is not None:
+        members = F.map_filter(members, lambda k, v: k == F.lit(name))
     return df.select(key, F.explode(members).alias("param_key", "param_value"))
 
 

@@ -12,9 +12,17 @@ from skyfold.functions.dates import utc_hour
 from skyfold.operators.rules import ALLOWED_RANGES, ip_policy
 
 
-def _resolved(requests: DataFrame, allowed_ranges: Sequence[str]) -> DataFrame:
+KEY_MODES = {
+    "plain": paths.plain_key,
+    "strip_prefix": paths.strip_prefix_key,
+    "decoded": paths.decoded_key,
+    "project": paths.project_key,
+}
+
+
+def _resolved(requests: DataFrame, allowed_ranges: Sequence[str], mode: str = "decoded") -> DataFrame:
     allowed, _ = ip_policy(F.col("source_ip"), allowed_ranges)
-    key = paths.decoded_key(F.col("path"))
+    key = KEY_MODES[mode](F.col("path"))
     lookup = F.when(allowed & (key != ""), key)
     return requests.withColumn("_allowed", allowed).withColumn("object_key", key).withColumn("_lookup", lookup)
 
@@ -27,18 +35,20 @@ def _status(found) -> F.Column:
 
 
 def download_responses(requests: DataFrame, objects: DataFrame,
-                       allowed_ranges: Sequence[str] = ALLOWED_RANGES) -> DataFrame:
+                       allowed_ranges: Sequence[str] = ALLOWED_RANGES, mode: str = "decoded") -> DataFrame:
     """Status, headers and base64 body of each request.
 
-    403 when the source address is not allowed, 400 for an empty key, 404 when
-    no object has the key, else 200 with file name, content type (PEM for
-    ``.pem``, else CA certificate), attachment disposition and body.
+    403 when the source address is not allowed, 400 for an empty key (or, in
+    ``project`` mode, a path with too few segments), 404 when no object has
+    the key, else 200 with file name, content type (PEM for ``.pem``, else CA
+    certificate), attachment disposition and body. ``mode`` picks the path
+    convention of :data:`KEY_MODES`.
 
     Bodies are encoded once per object before the join, not once per request.
     Only allowed, non-empty keys take part in the lookup; a very popular
     object is a hot join key, which adaptive execution splits across tasks.
     """
-    reqs = _resolved(requests, allowed_ranges)
+    reqs = _resolved(requests, allowed_ranges, mode)
     objs = objects.select(F.col("key").alias("_key"), paths.base64_one_line(F.col("content")).alias("_body"))
     joined = reqs.join(objs, reqs["_lookup"] == objs["_key"], "left")
     status = _status(F.col("_key").isNotNull())

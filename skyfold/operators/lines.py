@@ -52,3 +52,11 @@ def report_lines(lines: DataFrame, start, end) -> DataFrame:
     """
     start_d, end_d = check_period(start, end)
     return with_usage_month(within_period(current_lines(lines), start_d, end_d))
+
+
+def filter_cost_scope(lines: DataFrame, start, end, account_id: str | None = None) -> DataFrame:
+    """Raw lines of ``[start, end)``, optionally of one account; both
+    conditions reach the Parquet reader."""
+    start_d, end_d = check_period(start, end)
+    scoped = within_period(lines, start_d, end_d)
+    return scoped if account_id is None else scoped.where(F.col("account_id") == account_id)

@@ -64,8 +64,13 @@ def _nested(doc, *path):
     return node
 
 
-def extract_manifest(content: bytes | None) -> tuple[int, str | None, str | None, bool, str | None]:
-    """``(status, repository, tag, dss_test_only, error)`` of one manifest."""
+def extract_manifest(content: bytes | None, strict: bool = False) -> tuple[int, str | None, str | None, bool, str | None]:
+    """``(status, repository, tag, dss_test_only, error)`` of one manifest.
+
+    Lenient by default: an empty document or one whose top level is not a
+    mapping gives nulls and false with status 200. ``strict`` rejects those
+    with 500 as well, as the earlier manifest handlers did.
+    """
     import yaml
     try:
         text = bytes(content or b"").decode("utf-8")
@@ -77,6 +82,8 @@ def extract_manifest(content: bytes | None) -> tuple[int, str | None, str | None
         problem = getattr(exc, "problem", None) or str(exc).splitlines()[0]
         return 500, None, None, False, f"not valid YAML: {problem}"
     if not isinstance(doc, dict):
+        if strict:
+            return 500, None, None, False, "document is not a mapping"
         return 200, None, None, False, None
     meta = doc.get("metadata")
     repository = render_scalar(meta.get("repository")) if isinstance(meta, dict) else None
@@ -85,9 +92,9 @@ def extract_manifest(content: bytes | None) -> tuple[int, str | None, str | None
     return 200, repository, tag, isinstance(suite, str) and suite == FULL_SUITE, None
 
 
-def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _extract_batches(batches: Iterator[pd.DataFrame], strict: bool = False) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [extract_manifest(c) for c in batch["content"]]
+        rows = [extract_manifest(c, strict) for c in batch["content"]]
         out = pd.DataFrame(rows, columns=["status", "repository", "tag", "dss_test_only", "error"])
         out.insert(0, "key", batch["key"].values)
         out["status"] = out["status"].astype("int32")
@@ -99,6 +106,8 @@ def manifest_objects(objects: DataFrame, prefix: str = "manifests/", suffix: str
     return objects.where(F.col("key").startswith(prefix) & F.col("key").endswith(suffix))
 
 
-def extract_manifests(objects: DataFrame) -> DataFrame:
+def extract_manifests(objects: DataFrame, strict: bool = False) -> DataFrame:
     """One row per manifest object with status 200 or 500 and the fields."""
-    return objects.select("key", "content").mapInPandas(_extract_batches, EXTRACTED)
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _extract_batches(batches, strict)
+    return objects.select("key", "content").mapInPandas(extract, EXTRACTED)

@@ -21,40 +21,46 @@ def by_total_then_name(total: str, name: str) -> list[Column]:
     return [F.col(total).desc(), F.col(name).asc_nulls_first()]
 
 
-def rank_services(cells: DataFrame, measure: str = "cost", key: str = "service") -> DataFrame:
-    """``(service, total, rank)`` over all cells, rank 1 the highest total."""
-    totals = cells.groupBy(key).agg(money_sum(measure).alias("total"))
-    order = Window.orderBy(*by_total_then_name("total", key))
+def rank_services(cells: DataFrame, measure: str = "cost", key: str = "service",
+                  by: tuple[str, ...] = ()) -> DataFrame:
+    """``(*by, service, total, rank)``, rank 1 the highest total, per ``by``
+    (for example per account) or over all cells."""
+    totals = cells.groupBy(*by, key).agg(money_sum(measure).alias("total"))
+    order = Window.partitionBy(*by).orderBy(*by_total_then_name("total", key))
     return totals.withColumn("rank", F.row_number().over(order))
 
 
-def _apply_labels(cells: DataFrame, labels: DataFrame, key: str = "service") -> DataFrame:
-    joined = cells.join(labels, cells[key].eqNullSafe(labels["_service"]))
-    return joined.drop("_service")
+def _apply_labels(cells: DataFrame, labels: DataFrame, key: str = "service", by: tuple[str, ...] = ()) -> DataFrame:
+    cond = cells[key].eqNullSafe(labels["_service"])
+    for c in by:
+        cond = cond & (cells[c] == labels[f"_{c}"])
+    joined = cells.join(labels, cond)
+    return joined.drop("_service", *[f"_{c}" for c in by])
 
 
-def top_services_with_others(cells: DataFrame, n: int = 9, other: str = OTHERS) -> DataFrame:
+def top_services_with_others(cells: DataFrame, n: int = 9, other: str = OTHERS, by: tuple[str, ...] = ()) -> DataFrame:
     """Monthly charges of the ``n`` services with the highest charges; the rest
-    summed as ``other``. Negative cells are left out entirely.
+    summed as ``other``. Negative cells are left out entirely. With ``by``
+    (such as ``("account_id",)``) every report gets its own top ``n``.
 
-    Returns ``(month, category, cost, is_other)``.
+    Returns ``(*by, month, category, cost, is_other)``.
     """
     charges = cells.where(F.col("cost") >= 0)
-    ranked = rank_services(charges)
-    labels = ranked.select(F.col("service").alias("_service"),
+    ranked = rank_services(charges, by=by)
+    labels = ranked.select(*[F.col(c).alias(f"_{c}") for c in by], F.col("service").alias("_service"),
                            F.when(F.col("rank") <= n, F.col("service")).otherwise(F.lit(other)).alias("category"),
                            (F.col("rank") > n).alias("is_other"))
-    return (_apply_labels(charges, labels)
-            .groupBy("month", "category", "is_other")
+    return (_apply_labels(charges, labels, by=by)
+            .groupBy(*by, "month", "category", "is_other")
             .agg(money_sum("cost").alias("cost")))
 
 
-def rank_categories(series: DataFrame) -> DataFrame:
+def rank_categories(series: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Order chart categories by total, highest first and ties by name, with
-    the remainder category always last. ``series`` is the output of
-    :func:`top_services_with_others`."""
-    totals = series.groupBy("category", "is_other").agg(money_sum("cost").alias("total"))
-    order = Window.orderBy(F.col("is_other").asc(), *by_total_then_name("total", "category"))
+    the remainder category always last (per ``by``). ``series`` is the output
+    of :func:`top_services_with_others`."""
+    totals = series.groupBy(*by, "category", "is_other").agg(money_sum("cost").alias("total"))
+    order = Window.partitionBy(*by).orderBy(F.col("is_other").asc(), *by_total_then_name("total", "category"))
     return totals.withColumn("rank", F.row_number().over(order).cast("int"))
 
 

@@ -23,20 +23,62 @@ from skyfold.functions.network import in_any_cidr, ipv4_to_long
 ALLOWED_RANGES = ("192.0.2.0/24", "198.51.100.0/24")
 
 
-def ip_policy(source_ip: Column, allowed_ranges: Sequence[str] = ALLOWED_RANGES) -> tuple[Column, Column]:
-    """``(allowed, reason)`` under "allow every caller, deny callers outside
-    the ranges"; a Deny wins and no matching Allow means denied. Only an exact
-    dotted IPv4 address can be inside a range, so anything else is denied."""
+@dataclass(frozen=True)
+class IpStatement:
+    """One statement of a source-address policy: ``effect`` is ``Allow`` or
+    ``Deny``; ``cidrs`` None means unconditional; ``negated`` turns an
+    ``IpAddress`` condition into ``NotIpAddress``."""
+    effect: str
+    cidrs: tuple[str, ...] | None = None
+    negated: bool = False
+
+
+# Allow every caller, and deny callers whose address is not in the ranges.
+API_POLICY = (IpStatement("Allow"), IpStatement("Deny", ALLOWED_RANGES, negated=True))
+
+
+def policy_allows(ip_long: Column, statements: Sequence[IpStatement] = API_POLICY) -> Column:
+    """True when some Allow statement matches and no Deny statement does. An
+    address that is not a valid IPv4 address lies in no range."""
+    def matches(st: IpStatement) -> Column:
+        if st.cidrs is None:
+            return F.lit(True)
+        inside = in_any_cidr(ip_long, st.cidrs)
+        return ~inside if st.negated else inside
+
+    allow, deny = F.lit(False), F.lit(False)
+    for st in statements:
+        if st.effect == "Allow":
+            allow = allow | matches(st)
+        elif st.effect == "Deny":
+            deny = deny | matches(st)
+        else:
+            raise ValueError(f"unknown effect {st.effect!r}")
+    return allow & ~deny
+
+
+def ip_policy(source_ip: Column, allowed_ranges: Sequence[str] = ALLOWED_RANGES,
+              statements: Sequence[IpStatement] | None = None) -> tuple[Column, Column]:
+    """``(allowed, reason)`` of a source address under a policy (by default:
+    allow every caller, deny callers outside ``allowed_ranges``); a Deny wins
+    and no matching Allow means denied. Only an exact dotted IPv4 address can
+    be inside a range, so anything else is denied."""
+    if statements is None:
+        statements = (IpStatement("Allow"), IpStatement("Deny", tuple(allowed_ranges), negated=True))
     ip = ipv4_to_long(source_ip)
-    inside = in_any_cidr(ip, allowed_ranges)
-    reason = (F.when(ip.isNull(), F.lit("invalid_address"))
-               .when(~inside, F.lit("outside_ranges"))
-               .otherwise(F.lit("allowed")))
-    return inside, reason
-
-
-def apply_ip_allowlist(requests: DataFrame, allowed_ranges: Sequence[str] = ALLOWED_RANGES) -> DataFrame:
-    allowed, reason = ip_policy(F.col("source_ip"), allowed_ranges)
+    allowed = policy_allows(ip, statements)
+    reason = (F.when(allowed, F.lit("allowed"))
+               .when(ip.isNull(), F.lit("invalid_address"))
+               .otherwise(F.lit("outside_ranges")))
+    return allowed, reason
+
+
+def apply_ip_allowlist(requests: DataFrame, allowed_ranges: Sequence[str] = ALLOWED_RANGES,
+                       statements: Sequence[IpStatement] | None = None) -> DataFrame:
+    """Mark each request allowed or denied with the reason. A small constant
+    policy compiles to one expression; a policy with very many ranges would
+    instead be joined on the masked network prefix."""
+    allowed, reason = ip_policy(F.col("source_ip"), allowed_ranges, statements)
     return requests.select("request_id", "source_ip", allowed.alias("allowed"), reason.alias("reason"))
 
 

@@ -82,3 +82,12 @@ def flatten_cost_responses(good_pages: DataFrame) -> DataFrame:
         _amount(metrics, "UsageQuantity").alias("usage_quantity"),
         F.try_element_at(metrics, F.lit("UnblendedCost")).getField("Unit").alias("unit"),
     )
+
+
+def flatten_service_account_responses(good_pages: DataFrame) -> DataFrame:
+    """Answers grouped by service and account as the cross-account report's
+    base table: ``(service, account_id, period, cost, unit)`` with the
+    unblended amount as cost and the period start as ``YYYY-MM``."""
+    flat = flatten_cost_responses(good_pages.where(F.col("request_kind") == "service_account"))
+    return flat.select("service", "account_id", F.date_format("period_start", "yyyy-MM").alias("period"),
+                       F.col("unblended_cost").alias("cost"), "unit")

@@ -94,11 +94,14 @@ def classify_consumed(messages: DataFrame) -> DataFrame:
 
 
 def consume_messages(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                     dedup_within: str | None = None) -> DataFrame:
-    """Consume relayed messages and classify each as received or empty."""
+                     dedup_within: str | None = None, queue: str | None = None) -> DataFrame:
+    """Consume relayed messages and classify each as received or empty; with
+    ``queue`` (such as ``/queue/websocket``) only that queue is consumed."""
     root = output_root(spark, "consume_messages", output_dir)
     events = dedupe(_messages(read_table_stream(spark, tables_dir, "socket_events")), "event_id", "ts", dedup_within)
     out = classify_consumed(events)
+    if queue is not None:
+        out = out.where(F.col("queue") == queue)
     run_to_files(out, f"{root}/consumed", f"{root}/checkpoint")
     return spark.read.schema(out.schema).parquet(f"{root}/consumed")
 

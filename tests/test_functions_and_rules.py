@@ -163,3 +163,30 @@ def test_lifecycle_keeps_newest_tagged(spark):
     assert got["d11"] == (1, "keep") and got["tie"] == (2, "keep")
     assert got["d02"] == (11, "expire") and got["u1"] == (None, "untouched") and got["u2"] == (None, "untouched")
     assert sum(1 for v in got.values() if v[1] == "keep") == 10
+
+
+def test_deny_only_policy_denies_everyone(spark):
+    df = spark.createDataFrame([(1, "192.0.2.1"), (2, "10.0.0.1")], "request_id long, source_ip string")
+    deny_only = (rules.IpStatement("Deny", ("10.0.0.0/8",)),)
+    got = {r.request_id: r.allowed for r in rules.apply_ip_allowlist(df, statements=deny_only).collect()}
+    assert got == {1: False, 2: False}
+    allow_some = (rules.IpStatement("Allow", ("192.0.2.0/24",)), rules.IpStatement("Deny", ("192.0.2.128/25",)))
+    df2 = spark.createDataFrame([(1, "192.0.2.1"), (2, "192.0.2.200"), (3, "192.0.2.127")],
+                                "request_id long, source_ip string")
+    got = {r.request_id: r.allowed for r in rules.apply_ip_allowlist(df2, statements=allow_some).collect()}
+    assert got == {1: True, 2: False, 3: True}
+
+
+def test_one_named_parameter(spark):
+    df = spark.createDataFrame([(1, '{"ENV": "dev", "DEBUG": "true"}'), (2, "{}")], "request_id long, parameters string")
+    got = [(r.request_id, r.param_key, r.param_value) for r in deploy.explode_json_parameters(df, name="ENV").collect()]
+    assert got == [(1, "ENV", "dev")]
+
+
+def test_project_mode_downloads(spark):
+    objects = table(spark, "objects", [("root-folder/pki/p/e", "pki-store", 1, ts("2025-01-01T00:00:00"), b"x")])
+    requests = table(spark, "requests", [
+        (1, ts("2026-01-01T00:00:00"), "GET", "/pki/p/e/extra", "192.0.2.1", "ua"),
+        (2, ts("2026-01-01T00:00:00"), "GET", "/pki/p", "192.0.2.1", "ua")])
+    got = {r.request_id: r.status for r in download_responses(requests, objects, mode="project").collect()}
+    assert got == {1: 200, 2: 400}

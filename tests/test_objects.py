@@ -33,6 +33,12 @@ def test_manifest_cases(text, expected):
     assert extract_manifest(text) == expected
 
 
+def test_strict_mode_rejects_documents_that_are_not_mappings():
+    assert extract_manifest(b"", strict=True)[0] == 500
+    assert extract_manifest(b"- a\n- b\n", strict=True)[0] == 500
+    assert extract_manifest(b"metadata: text\n", strict=True) == (200, None, None, False, None)
+
+
 def test_broken_manifests_are_500():
     status, repo, tag, flag, error = extract_manifest(b"metadata: [unclosed\n")
     assert (status, repo, tag, flag) == (500, None, None, False) and error.startswith("not valid YAML")
@@ -81,3 +87,18 @@ def test_certificates_agree_with_openssl(spark, scale):
                 fields["notAfter"].replace("  ", " ")
         else:
             assert r.subject is None and r.fingerprint is None
+
+
+def test_scan_objects_reads_a_folder(spark, tmp_path):
+    from skyfold.sources.objects import scan_objects
+    root = tmp_path / "build-manifests"
+    (root / "manifests" / "p").mkdir(parents=True)
+    (root / "manifests" / "p" / "run-1.yaml").write_bytes(b"metadata:\n  repository: r\n  tag: 1.10\n")
+    (root / "manifests" / "p" / "bad.yaml").write_bytes(b"\xff\xfe")
+    got = {r.key: r for r in scan_objects(spark, str(root)).collect()}
+    assert set(got) == {"manifests/p/run-1.yaml", "manifests/p/bad.yaml"}
+    assert got["manifests/p/run-1.yaml"].bucket == "build-manifests"
+    assert got["manifests/p/run-1.yaml"].text.startswith("metadata") and got["manifests/p/bad.yaml"].text is None
+    from skyfold.operators.manifests import extract_manifests
+    extracted = {r.key: (r.status, r.tag) for r in extract_manifests(scan_objects(spark, str(root))).collect()}
+    assert extracted == {"manifests/p/run-1.yaml": (200, "1.1"), "manifests/p/bad.yaml": (500, None)}
