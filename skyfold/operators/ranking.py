@@ -122,3 +122,15 @@ def rank_accounts(totals: DataFrame, ascending: bool = False) -> DataFrame:
     first = F.col("total_cost").asc() if ascending else F.col("total_cost").desc()
     order = Window.orderBy(first, F.col("account_id").asc())
     return totals.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
+def account_monthly_top_services(cells: DataFrame, n: int = 8, other: str = OTHER) -> DataFrame:
+    """Monthly cells ``(account_id, month, service, cost)`` relabelled by each
+    account's own top ``n`` services over the period (the rest as ``other``)
+    and re-summed per account, month and label."""
+    ranked = rank_services(cells, by=("account_id",))
+    labels = ranked.select(F.col("account_id").alias("_account_id"), F.col("service").alias("_service"),
+                           F.when(F.col("rank") <= n, F.col("service")).otherwise(F.lit(other)).alias("label"))
+    return (_apply_labels(cells, labels, by=("account_id",))
+            .groupBy("account_id", "month", F.col("label").alias("service"))
+            .agg(money_sum("cost").alias("cost")))

@@ -352,3 +352,40 @@ SELECT DISTINCT date_trunc('month', CAST(timezone('UTC', usage_start) AS DATE)):
        strftime(CAST(timezone('UTC', usage_start) AS DATE), '%B %Y') AS long_label,
        strftime(CAST(timezone('UTC', usage_start) AS DATE), '%b %Y') AS short_label
 FROM cost_lines"""
+
+
+def service_month_pivot_job(spark: SparkSession, tables_dir: str, start=START, end=END,
+                            curated_dir: str | None = None) -> DataFrame:
+    """The organization's service-by-month breakdown sheet: one column per
+    month of the period headed ``YYYY-MM (Total Amortized Cost ($))``, months
+    without cost left empty."""
+    cells, start_d, end_d = _org_cells(spark, tables_dir, start, end, curated_dir)
+    return service_month_pivot(cells, start_d, end_d)
+
+
+def all_account_reports(spark: SparkSession, tables_dir: str, start=START, end=END, account_id: str | None = None,
+                        n: int = 9, curated_dir: str | None = None) -> dict[str, DataFrame]:
+    """Detail rows, chart series (each account's own top ``n`` plus Others)
+    and KPIs for every account, or for one.
+
+    One plan serves all accounts: the account id is part of every grouping,
+    ranking and window key, so no job runs per account. With ``account_id``
+    the filter reaches the line scan.
+    """
+    lines, start_d, end_d = period_lines(spark, tables_dir, start, end, curated_dir)
+    if account_id is not None:
+        lines = lines.where(F.col("account_id") == account_id)
+    cells = staged(spark, costs.monthly_service_cost(lines, by=("account_id",)), "account_cells")
+    details = attach_account_names(costs.with_refund(costs.with_month_bounds(cells, start_d, end_d)),
+                                   read_table(spark, tables_dir, "accounts")).select(*ACCOUNT_COLUMNS)
+    amortized = cells.select("account_id", "month", "service", F.col("amortized_cost").alias("cost"))
+    series = ranking.top_services_with_others(amortized, n, by=("account_id",))
+    kpis = costs.cost_kpis(cells, start_d, end_d, by=("account_id",))
+    return {"details": details, "chart_series": series.drop("is_other"), "kpis": kpis}
+
+
+def account_chart_series(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 9,
+                         curated_dir: str | None = None) -> DataFrame:
+    """Each account's monthly chart series: its own top ``n`` services by
+    charges plus Others, from :func:`all_account_reports`."""
+    return all_account_reports(spark, tables_dir, start, end, n=n, curated_dir=curated_dir)["chart_series"]

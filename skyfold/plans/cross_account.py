@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyfold.functions.dates import check_period, whole_months
 from skyfold.functions.money import money_sum
 from skyfold.operators import costs, ranking
+from skyfold.operators.pivots import account_period_pivot, period_months
 from skyfold.operators.lines import within_period
 from skyfold.plans.common import END, START, period_lines, staged
 from skyfold.plans.sql_common import CURRENT_PERIOD_LINES_SQL, FOLDED_SQL
@@ -211,3 +212,23 @@ FROM ids i LEFT JOIN directory d ON i.account_id = d.account_id"""
 ACCOUNT_DIRECTORY_SQL = """
 SELECT DISTINCT account_id, COALESCE(account_name, 'Account ' || account_id) AS account_name, status
 FROM accounts"""
+
+
+def account_service_pivot(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 8,
+                          curated_dir: str | None = None) -> DataFrame:
+    """Per account, service by month: each account's own top ``n`` services
+    plus Other, a ``Total`` column first and one column per month of the
+    period labelled like ``November 2025``; gaps 0."""
+    cells, start_d, end_d = _by_account_service(spark, tables_dir, start, end, curated_dir)
+    monthly = ranking.account_monthly_top_services(
+        cells.groupBy("account_id", "month", "service").agg(money_sum("cost").alias("cost")), n)
+    return account_period_pivot(monthly, period_months(start_d, end_d), by=("account_id", "service"))
+
+
+def account_month_pivot(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 8,
+                        curated_dir: str | None = None) -> DataFrame:
+    """Account by month for the cross-account summary, keyed by id with the
+    name carried (accounts sharing a name stay apart); ``Total`` first."""
+    folded, start_d, end_d = _folded(spark, tables_dir, start, end, n, curated_dir)
+    named = attach_account_names(folded, read_table(spark, tables_dir, "accounts"), fallback=BARE)
+    return account_period_pivot(named, period_months(start_d, end_d), by=("account_id", "account_name"))
