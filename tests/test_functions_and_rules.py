@@ -190,3 +190,18 @@ def test_project_mode_downloads(spark):
         (2, ts("2026-01-01T00:00:00"), "GET", "/pki/p", "192.0.2.1", "ua")])
     got = {r.request_id: r.status for r in download_responses(requests, objects, mode="project").collect()}
     assert got == {1: 200, 2: 400}
+
+
+def test_split_numbering_equals_one_window(spark):
+    from pyspark.sql import Window
+    from skyfold.operators.ranking import row_number_split
+    base = ts("2026-01-01T00:00:00")
+    rows = [(f"sha{i:05d}", "hot" if i % 3 else f"r{i % 7}", [f"t{i}"], base + dt.timedelta(minutes=(i * 37) % 500), 1)
+            for i in range(3000)]
+    images = table(spark, "images", rows)
+    split = row_number_split(images, "repository", "pushed_at", "digest", rows_per_task=100)
+    window = Window.partitionBy("repository").orderBy(F.col("pushed_at").desc(), F.col("digest").asc())
+    plain = images.withColumn("row_number", F.row_number().over(window))
+    got = {r.digest: r.row_number for r in split.collect()}
+    want = {r.digest: r.row_number for r in plain.collect()}
+    assert got == want
