@@ -7,18 +7,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from skyfold.functions.dates import report_locations, validate_periods
+from skyfold.functions.dates import check_period, report_locations, validate_periods
 from skyfold.operators import quality
 from skyfold.operators.lines import current_lines, with_usage_month
-from skyfold.plans.common import END, START
-from skyfold.functions.dates import check_period
+from skyfold.plans.common import END, START, read_curated_lines
 from skyfold.session import job_dir
 from skyfold.sinks.reports import write_partitioned
 from skyfold.sources import cost_responses as responses
 from skyfold.sources.tables import read_table
-from skyfold.plans.common import read_curated_lines
 
 CURATED_COLUMNS = ["line_id", "account_id", "line_type", "service", "usage_date", "usage_month", "billed_at",
                    "unblended_cost", "amortized_cost", "usage_quantity", "resource_id"]

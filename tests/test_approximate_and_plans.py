@@ -5,7 +5,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from skyfold.plans import cost_data, cost_reports, operations
 from skyfold.plans.cost_data import EXACT_DISTINCT_RESOURCES_SQL
