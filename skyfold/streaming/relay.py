@@ -69,8 +69,18 @@ def message_relay_stream(spark: SparkSession, tables_dir: str, environment: str
     root = output_root(spark, "message_relay_stream", output_dir)
     stream = read_table_stream(spark, tables_dir, "socket_events", max_files_per_trigger)
     events = dedupe(_messages(stream), "event_id", "ts", dedup_within)
-    enriched = enrich_messages(events, environment)
+    route_to_queues(enrich_messages(events, environment), root)
+    schema = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("queue", T.StringType()),
+                           T.StructField("payload", T.StringType()), T.StructField("queue_name", T.StringType()),
+                           T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(f"{root}/queues").select("event_id", "queue", "payload")
+
 
+def route_to_queues(enriched: DataFrame, root: str, once: bool = True) -> None:
+    """Write each accepted payload under ``{root}/queues/queue_name=...`` and
+    each rejected body with its reason under ``{root}/rejected``, one
+    idempotent write per micro-batch, with progress in ``{root}/checkpoint``.
+    ``enriched`` is the output of :func:`enrich_messages` (stream or batch)."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         write_batch(batch.where(F.col("reason").isNull()).select("event_id", "queue", "payload", "queue_name"),
@@ -79,11 +89,10 @@ def message_relay_stream(spark: SparkSession, tables_dir: str, environment: str
                     f"{root}/rejected", batch_id)
         batch.unpersist()
 
-    run_batches(enriched, f"{root}/checkpoint", handle)
-    schema = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("queue", T.StringType()),
-                           T.StructField("payload", T.StringType()), T.StructField("queue_name", T.StringType()),
-                           T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(f"{root}/queues").select("event_id", "queue", "payload")
+    if enriched.isStreaming:
+        run_batches(enriched, f"{root}/checkpoint", handle, once=once)
+    else:
+        handle(enriched, 0)
 
 
 def classify_consumed(messages: DataFrame) -> DataFrame:
