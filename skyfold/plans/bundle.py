@@ -65,7 +65,7 @@ def report_bundle_export(spark: SparkSession, tables_dir: str, start=START, end=
     lines, start_d, end_d = period_lines(spark, tables_dir, start, end, curated_dir)
     base = (lines.groupBy("account_id", "month", "service", F.col("currency").alias("unit"))
                  .agg(*[money_sum(m).alias(m) for m in MEASURES]))
-    root = output_dir or job_dir(spark, "report_bundle_export")
+    root = output_dir or job_dir(spark, "report_bundle_export", source=tables_dir)
     scope = "bundle"
     write_report_bundle({"raw_data": base}, root, scope, start_d, end_d, fmt)
     shown = directory_date(end_d)

@@ -37,7 +37,7 @@ def cost_lines_curation(spark: SparkSession, tables_dir: str, output_dir: str |
     (``curated_dir``): the period prunes whole month folders and no
     deduplication shuffle is needed.
     """
-    root = output_dir or job_dir(spark, "cost_lines_curation")
+    root = output_dir or job_dir(spark, "cost_lines_curation", source=tables_dir)
     write_partitioned(curate_lines(read_table(spark, tables_dir, "cost_lines")), root, ("usage_month",))
     return read_curated_lines(spark, root).select(*CURATED_COLUMNS)
 
@@ -48,7 +48,7 @@ def cost_response_ingest(spark: SparkSession, tables_dir: str, output_dir: str |
     Both are written; the flat table is returned read back."""
     good, bad = responses.split_pages(read_table(spark, tables_dir, "cost_responses"))
     flat = responses.flatten_cost_responses(good)
-    root = output_dir or job_dir(spark, "cost_response_ingest")
+    root = output_dir or job_dir(spark, "cost_response_ingest", source=tables_dir)
     flat.write.mode("overwrite").parquet(f"{root}/flat")
     bad.write.mode("overwrite").parquet(f"{root}/quarantine")
     return spark.read.schema(flat.schema).parquet(f"{root}/flat").select(*responses.FLAT_COLUMNS)

@@ -178,7 +178,7 @@ def org_cost_report(spark: SparkSession, tables_dir: str, start=START, end=END,
     the written copy, so the line scan and its shuffle run once.
     """
     cells, start_d, end_d = _org_cells(spark, tables_dir, start, end, curated_dir)
-    root = output_dir or job_dir(spark, "org_cost_report")
+    root = output_dir or job_dir(spark, "org_cost_report", source=tables_dir)
     write_report_bundle({"details": organization_report(cells, start_d, end_d)}, root, ORGANIZATION,
                         start_d, end_d, fmt)
     shown = directory_date(end_d)
@@ -204,7 +204,7 @@ def account_cost_reports(spark: SparkSession, tables_dir: str, start=START, end=
     cells = costs.monthly_service_cost(lines, by=("account_id",))
     rows = attach_account_names(costs.with_refund(costs.with_month_bounds(cells, start_d, end_d)),
                                 read_table(spark, tables_dir, "accounts"))
-    root = output_dir or job_dir(spark, "account_cost_reports")
+    root = output_dir or job_dir(spark, "account_cost_reports", source=tables_dir)
     staged = stage(rows.select(*ACCOUNT_COLUMNS), f"{root}/staged/{period_label(start_d, end_d)}", fmt)
     write_report_bundle({"details": staged}, root, F.col("account_id"), start_d, end_d, fmt)
     return staged
@@ -223,7 +223,7 @@ def write_partitioned_report(spark: SparkSession, tables_dir: str, start=START,
     year, month and period, replacing only this period's partition, and read
     the folder back with a declared schema."""
     cells, start_d, end_d = _org_cells(spark, tables_dir, start, end, curated_dir)
-    root = output_dir or job_dir(spark, "write_partitioned_report")
+    root = output_dir or job_dir(spark, "write_partitioned_report", source=tables_dir)
     write_report_bundle({"monthly": cells.select(*[f.name for f in WRITTEN_SCHEMA.fields])}, root,
                         ORGANIZATION, start_d, end_d, fmt)
     shown = directory_date(end_d)

@@ -66,7 +66,7 @@ def cross_account_cost_report(spark: SparkSession, tables_dir: str, start=START,
         log.warning("report period spans %d whole months, more than 12", months)
     folded, _, _ = _folded(spark, tables_dir, start_d, end_d, n, curated_dir)
     rows = cross_account_report_rows(folded, read_table(spark, tables_dir, "accounts"))
-    root = output_dir or job_dir(spark, "cross_account_cost_report")
+    root = output_dir or job_dir(spark, "cross_account_cost_report", source=tables_dir)
     scope = "cross_account"
     write_report_bundle({"monthly_by_account": rows}, root, scope, start_d, end_d, fmt)
     from skyfold.sinks.reports import directory_date, partition_schema, period_label, read_partitioned

@@ -19,7 +19,7 @@ def manifest_catalog_job(spark: SparkSession, tables_dir: str, output_dir: str |
     ship_package(spark)
     objects = manifests.manifest_objects(read_table(spark, tables_dir, "objects"))
     extracted = manifests.extract_manifests(objects)
-    root = output_dir or job_dir(spark, "manifest_catalog_job")
+    root = output_dir or job_dir(spark, "manifest_catalog_job", source=tables_dir)
     extracted.write.mode("overwrite").parquet(f"{root}/extracted")
     back = spark.read.schema(manifests.EXTRACTED).parquet(f"{root}/extracted")
     back.where(F.col("status") == 500).select("key", "error").write.mode("overwrite").parquet(f"{root}/rejects")

@@ -63,7 +63,7 @@ def deploy_request_expansion(spark: SparkSession, tables_dir: str, catalog=SERVI
     reason = (F.when(~F.col("name_valid"), F.lit("bad resource name"))
                .when(~has_service, F.lit("missing service")))
     checked = parsed.withColumn("reason", reason)
-    root = output_dir or job_dir(spark, "deploy_request_expansion")
+    root = output_dir or job_dir(spark, "deploy_request_expansion", source=tables_dir)
     checked.where(F.col("reason").isNotNull()).select("request_id", "resource_name", "service", "reason") \
         .write.mode("overwrite").parquet(f"{root}/rejected")
     valid = deploy.expand_service_requests(checked.where(F.col("reason").isNull()), catalog)
@@ -151,7 +151,7 @@ def log_retention(spark: SparkSession, tables_dir: str, as_of: dt.datetime = RET
     """Seven-day retention per log group: counts kept and expired. The kept
     events are written as the new stored log table (expired ones removed)."""
     logs = copies_once(read_table(spark, tables_dir, "log_records"))
-    root = output_dir or job_dir(spark, "log_retention")
+    root = output_dir or job_dir(spark, "log_retention", source=tables_dir)
     logs.where(F.col("ts") >= rules.retention_cutoff(as_of, retention)).write.mode("overwrite").parquet(f"{root}/kept")
     return rules.log_retention(logs, as_of, retention)
 

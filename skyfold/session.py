@@ -7,6 +7,7 @@ else ``spark.checkpoint.dir``. Nothing here falls back to a machine-local path.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,14 +52,18 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
+def job_dir(spark: SparkSession, job: str, fresh: bool = False, source: str | None = None) -> str:
     """Folder of one job under the shared root.
 
     With ``fresh`` a new sub-folder is taken for this run (used for streams whose
     checkpoint belongs to a single run); otherwise the path is stable so that a
-    rerun replaces its own earlier output.
+    rerun replaces its own earlier output. ``source`` (the input location)
+    gives each input its own stable folder, so runs over different inputs
+    never mix their partitions.
     """
     path = f"{shared_dir(spark)}/skyfold/{job}"
+    if source is not None:
+        path = f"{path}/src-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
     return f"{path}/run-{uuid.uuid4().hex[:12]}" if fresh else path
 
 

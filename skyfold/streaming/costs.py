@@ -1,29 +1,27 @@
 """Monthly cost per account and service kept current as billing lines stream
 in, restatements included.
 
-Each line's current version (latest ``billed_at``) lives in the state store,
-keyed by ``line_id``. When a newer version arrives the stream emits a
-retraction of the old version's cell and an insertion into the new one, so a
-superseded version counts nowhere and a late line counts in its usage month.
-Each micro-batch folds its deltas into the previous monthly table and writes
-the result as a new version; replaying a batch rewrites the same version.
+A streaming aggregation keyed by ``line_id`` keeps every version of a line
+in the state store (usually one or two), each tagged with the time of the
+micro-batch it arrived in. For every line a batch touches, the current
+version is the one with the latest ``billed_at``, and the version that was
+current before the batch is the latest among those that arrived earlier. The
+batch emits a retraction of the old version's cell and an insertion into the
+new one, so a superseded version counts nowhere and a late line counts in its
+usage month. Each micro-batch folds its deltas into the previous monthly table
+and writes the result as a new version; replaying a batch rewrites the same
+version. Everything runs in the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from skyfold.functions.money import SUM_TYPE, money_sum
+from skyfold.functions.money import SUM_TYPE, money_sum, negate, zero
 from skyfold.operators.lines import with_usage_month
-from skyfold.session import ship_package
-from skyfold.sources.tables import MONEY, read_table_stream
+from skyfold.sources.tables import read_table_stream
 from skyfold.streaming.runner import output_root, run_batches
 
 DELTAS = T.StructType([
@@ -31,41 +29,43 @@ DELTAS = T.StructType([
     T.StructField("service", T.StringType()), T.StructField("unblended_cost", SUM_TYPE),
     T.StructField("amortized_cost", SUM_TYPE), T.StructField("lines", T.LongType()),
 ])
-VERSION = T.StructType([
-    T.StructField("billed_at", T.TimestampType()), T.StructField("account_id", T.StringType()),
-    T.StructField("month", T.StringType()), T.StructField("service", T.StringType()),
-    T.StructField("unblended_cost", MONEY), T.StructField("amortized_cost", MONEY),
-])
 MONTHLY_COLUMNS = [f.name for f in DELTAS.fields]
-ZERO = Decimal(0)
-
-
-def _amount(value) -> Decimal:
-    return ZERO if value is None or (isinstance(value, float) and pd.isna(value)) else Decimal(value)
-
-
-def _delta_rows(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["billed_at"].idxmax()]
-    out = []
-    if state.exists:
-        old = state.get
-        if pd.Timestamp(old[0]) >= newest["billed_at"]:
-            return
-        out.append((old[1], old[2], old[3], -_amount(old[4]), -_amount(old[5]), -1))
-    out.append((newest["account_id"], newest["month"], newest["service"],
-                _amount(newest["unblended_cost"]), _amount(newest["amortized_cost"]), 1))
-    state.update((newest["billed_at"], newest["account_id"], newest["month"], newest["service"],
-                  newest["unblended_cost"], newest["amortized_cost"]))
-    yield pd.DataFrame(out, columns=MONTHLY_COLUMNS)
 
 
-def line_deltas(lines: DataFrame) -> DataFrame:
-    """Signed cell deltas of version changes (stream or batch input)."""
-    versions = with_usage_month(lines).select("line_id", "billed_at", "account_id", "month", "service",
-                                              "unblended_cost", "amortized_cost")
-    return versions.groupBy("line_id").applyInPandasWithState(
-        _delta_rows, DELTAS, VERSION, "append", GroupStateTimeout.NoTimeout)
+def line_versions(lines: DataFrame) -> DataFrame:
+    """Every version of each line with its arrival time (stream: the
+    micro-batch time, stored in the offset log so a replay sees the same)."""
+    version = F.struct(F.col("billed_at"), F.col("arrived"), F.col("account_id"),
+                       F.col("month"), F.col("service"), F.col("unblended_cost"), F.col("amortized_cost"))
+    return (with_usage_month(lines)
+            .withColumn("arrived", F.current_timestamp())
+            .groupBy("line_id")
+            .agg(F.collect_list(version).alias("versions")))
+
+
+def _cell(v: Column, sign: int) -> Column:
+    def amount(c: str) -> Column:
+        value = F.coalesce(v[c].cast(SUM_TYPE), zero())
+        return value if sign > 0 else negate(value)
+    return F.struct(v["account_id"].alias("account_id"), v["month"].alias("month"), v["service"].alias("service"),
+                    amount("unblended_cost").alias("unblended_cost"),
+                    amount("amortized_cost").alias("amortized_cost"), F.lit(sign).cast("long").alias("lines"))
+
+
+def version_deltas(touched: DataFrame) -> DataFrame:
+    """Signed cell deltas of the lines a batch touched (``line_id,
+    versions``): ``+current``, and ``-previous`` when an earlier batch had
+    counted another version."""
+    versions = F.col("versions")
+    now = F.array_max(F.transform(versions, lambda v: v["arrived"]))
+    current = F.array_max(versions)
+    earlier = F.array_max(F.filter(versions, lambda v: v["arrived"] < now))
+    changed = earlier.isNull() | (earlier["billed_at"] != current["billed_at"])
+    cells = F.when(earlier.isNull(), F.array(_cell(current, 1))) \
+             .otherwise(F.array(_cell(earlier, -1), _cell(current, 1)))
+    return (touched.where(changed)
+                   .select(F.explode(cells).alias("d"))
+                   .select("d.*"))
 
 
 def fold_deltas(monthly: DataFrame | None, deltas: DataFrame) -> DataFrame:
@@ -82,7 +82,6 @@ def cost_lines_stream_monthly(spark: SparkSession, tables_dir: str, output_dir:
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the billing export and keep the monthly table current; returns
     the latest version of the table."""
-    ship_package(spark)
     root = output_root(spark, "cost_lines_stream_monthly", output_dir)
     table = f"{root}/monthly"
     schema = T.StructType(DELTAS.fields + [T.StructField("batch_id", T.LongType())])
@@ -99,12 +98,12 @@ def cost_lines_stream_monthly(spark: SparkSession, tables_dir: str, output_dir:
         return None if last is None else versions.where(F.col("batch_id") == last)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        folded = fold_deltas(previous(batch_id), batch)
+        folded = fold_deltas(previous(batch_id), version_deltas(batch))
         (folded.withColumn("batch_id", F.lit(batch_id).cast("long"))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("batch_id").parquet(table))
 
-    run_batches(line_deltas(lines), f"{root}/checkpoint", handle)
+    run_batches(line_versions(lines), f"{root}/checkpoint", handle, output_mode="update")
     versions = spark.read.schema(schema).parquet(table)
     last = versions.agg(F.max("batch_id")).first()[0]
     return versions.where(F.col("batch_id") == last).select(*MONTHLY_COLUMNS)
