@@ -19,7 +19,9 @@ def export_quality(lines: DataFrame, late_after: dt.timedelta = LATE_AFTER) -> D
     lines, late arrivals and null counts, over all raw rows.
 
     Rows equal in ``(line_id, billed_at)`` are identical copies, so counting
-    is done in three small aggregation steps: per version, per line, per month.
+    is done in three aggregation steps: per version, per line, per month. The
+    rows are clustered on ``line_id`` once; both keyed steps then run inside
+    that partitioning, so the export crosses the network a single time.
     """
     late_micros = int(late_after.total_seconds() * 1_000_000)
     rows = with_usage_month(lines).select(
@@ -29,7 +31,7 @@ def export_quality(lines: DataFrame, late_after: dt.timedelta = LATE_AFTER) -> D
         F.col("amortized_cost").isNull().cast("long").alias("null_amortized"),
         F.col("usage_quantity").isNull().cast("long").alias("null_quantity"))
     flags = ["late", "null_service", "null_amortized", "null_quantity"]
-    versions = (rows.groupBy("month", "line_id", "billed_at")
+    versions = (rows.repartition("line_id").groupBy("month", "line_id", "billed_at")
                     .agg(F.count(F.lit(1)).alias("rows"), *[F.sum(f).alias(f) for f in flags]))
     per_line = (versions.groupBy("month", "line_id")
                         .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("versions"),
