@@ -389,3 +389,22 @@ def account_chart_series(spark: SparkSession, tables_dir: str, start=START, end=
     """Each account's monthly chart series: its own top ``n`` services by
     charges plus Others, from :func:`all_account_reports`."""
     return all_account_reports(spark, tables_dir, start, end, n=n, curated_dir=curated_dir)["chart_series"]
+
+
+def monthly_chart_series(spark: SparkSession, tables_dir: str, start=START, end=END, n: int = 9,
+                         curated_dir: str | None = None) -> DataFrame:
+    """The stacked monthly chart as drawn: charges of the top ``n`` services
+    and Others (``kind`` charge) and the Refunds/Credits series with its sign
+    (``kind`` refund). The month-service cells are computed once."""
+    cells = staged(spark, _amortized_cells(spark, tables_dir, start, end, curated_dir), "amortized_cells")
+    charges = ranking.top_services_with_others(cells, n).select("month", "category", "cost",
+                                                                F.lit("charge").alias("kind"))
+    refunds = costs.monthly_refunds(cells).select("month", "category", F.col("refunds").alias("cost"),
+                                                  F.lit("refund").alias("kind"))
+    return charges.unionByName(refunds)
+
+
+MONTHLY_CHART_SERIES_SQL = "WITH " + TOP_NINE_SQL + """
+SELECT month, category, cost, 'charge' AS kind FROM series
+UNION ALL
+SELECT month, 'Refunds/Credits', SUM(cost)::DECIMAL(38,10), 'refund' FROM cells WHERE cost < 0 GROUP BY month"""

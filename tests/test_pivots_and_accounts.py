@@ -52,3 +52,26 @@ def test_every_account_gets_its_own_chart(spark):
     one = cost_reports.all_account_reports(spark, folder, account_id=series.first().account_id)
     assert one["kpis"].count() == 1
     assert {r.account_id for r in one["details"].collect()} == {series.first().account_id}
+
+
+def test_chart_series_adds_up_to_the_net_totals(spark):
+    folder = tables("odd")
+    series = cost_reports.monthly_chart_series(spark, folder)
+    by_month = {r.month: r.total for r in series.groupBy("month").agg(F.sum("cost").alias("total")).collect()}
+    aligned = {r.month: r.net for r in cost_reports.align_monthly_refunds(spark, folder).collect()}
+    assert by_month == aligned
+    assert {r.kind for r in series.collect()} == {"charge", "refund"}
+
+
+def test_report_bundle_sheets(spark):
+    from skyfold.plans import bundle
+    index = {r.sheet: r for r in bundle.report_bundle_export(spark, tables("odd")).collect()}
+    assert set(index) == {"raw_data", "service_details", "service_summary", "monthly_breakdown", "chart_series",
+                          "account_services", "account_summary", "monthly_by_account", "top_services",
+                          "portfolio_summary"}
+    assert index["top_services"].rows == 5
+    summary = spark.read.parquet(index["portfolio_summary"].path)
+    assert {r.Metric for r in summary.collect()} == {"total_cost", "months", "average_monthly_cost", "accounts",
+                                                     "services"}
+    details = spark.read.parquet(index["service_details"].path)
+    assert details.count() == cost_reports.org_cost_report(spark, tables("odd")).count()

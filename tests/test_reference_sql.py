@@ -28,6 +28,7 @@ CASES = {
     "stacked_offsets": (cost_reports.stacked_offsets, cost_reports.STACKED_OFFSETS_SQL),
     "currency_labels": (cost_reports.currency_labels, cost_reports.CURRENCY_LABELS_SQL),
     "month_labels": (cost_reports.month_labels_of_usage, cost_reports.MONTH_LABELS_SQL),
+    "monthly_chart_series": (cost_reports.monthly_chart_series, cost_reports.MONTHLY_CHART_SERIES_SQL),
     "monthly_cost_by_account_service": (cross_account.monthly_cost_by_account_service,
                                         cross_account.MONTHLY_COST_BY_ACCOUNT_SERVICE_SQL),
     "cross_account_cost_report": (cross_account.cross_account_cost_report, cross_account.CROSS_ACCOUNT_REPORT_SQL),
