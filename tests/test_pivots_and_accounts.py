@@ -75,3 +75,14 @@ def test_report_bundle_sheets(spark):
                                                      "services"}
     details = spark.read.parquet(index["service_details"].path)
     assert details.count() == cost_reports.org_cost_report(spark, tables("odd")).count()
+
+
+def test_month_category_pivot_round_trips_to_the_series(spark):
+    folder = tables("odd")
+    wide = cost_reports.month_category_pivot(spark, folder)
+    ranked = [r.category for r in cost_reports.rank_categories(spark, folder).orderBy("rank").collect()]
+    assert wide.columns == ["month", *ranked]
+    long = {(r.month, r.category): r.cost for r in cost_reports.top_services_with_others(spark, folder).collect()}
+    for row in wide.collect():
+        for category in ranked:
+            assert row[category] == long.get((row.month, category), Decimal(0))

@@ -118,3 +118,17 @@ def test_chat_user_falls_back_to_anonymous(spark):
             (4, "s", ts("2026-03-01T00:00:03"), "message", "websocket", None, '"just text"', None)]
     got = {r.event_id: (r.text, r.user) for r in relay.chat_records(table(spark, "socket_events", rows)).collect()}
     assert got == {1: ("hi", "Anonymous"), 2: ("5", " bo "), 3: (None, "Anonymous")}
+
+
+def test_build_notifications_one_per_started_job(spark):
+    from skyfold.operators.rules import ci_build_dispatch
+    from skyfold.streaming.notifications import build_notifications
+    folder = tables("odd")
+    sent = build_notifications(spark, folder).collect()
+    events = read_table(spark, folder, "ci_events").dropDuplicates(["event_id"])
+    started = {(r.event_id, r.job) for r in ci_build_dispatch(events).collect()}
+    assert {(r.event_id, r.job) for r in sent} == started and len(sent) == len(started)
+    for r in sent:
+        body = json.loads(r.body)
+        assert body["type"] == "notification" and body["from"] == "build-bot" and body["text"].startswith(r.job)
+        assert r.destination == "/queue/build-notifications" and r.headers == {"persistent": "true"}
