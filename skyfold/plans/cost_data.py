@@ -13,7 +13,7 @@ from skyfold.operators import quality
 from skyfold.operators.lines import current_lines, with_usage_month
 from skyfold.plans.common import END, START, read_curated_lines
 from skyfold.session import job_dir
-from skyfold.sinks.reports import write_partitioned
+from skyfold.sinks.reports import stage, write_partitioned
 from skyfold.sources import cost_responses as responses
 from skyfold.sources.tables import read_table
 
@@ -42,6 +42,37 @@ def cost_lines_curation(spark: SparkSession, tables_dir: str, output_dir: str |
     return read_curated_lines(spark, root).select(*CURATED_COLUMNS)
 
 
+def update_curated_lines(spark: SparkSession, curated_dir: str, delivery: DataFrame) -> list[str]:
+    """Merge a new delivery of raw lines into the curated table.
+
+    Only the new rows are deduplicated with a shuffle. The curated table is
+    read for three columns to find earlier versions of the delivered line
+    ids; then only the month folders that lose a superseded version or gain a
+    new one are rebuilt (staged, then written with dynamic overwrite). A
+    delivered version older than the curated one changes nothing. Returns the
+    months rewritten (a short list: months are the table's partitions).
+    """
+    new = curate_lines(delivery)
+    known = (read_curated_lines(spark, curated_dir)
+             .select("line_id", F.col("billed_at").alias("_known_at"), F.col("usage_month").alias("_known_month"))
+             .join(new.select("line_id"), "line_id", "left_semi"))
+    compared = new.join(known, "line_id", "left")
+    winners = compared.where(F.col("_known_at").isNull() | (F.col("billed_at") > F.col("_known_at")))
+    moves = winners.select("line_id", "usage_month", "_known_month")
+    months_rows = (moves.select(F.col("usage_month").alias("m"))
+                   .union(moves.where(F.col("_known_month").isNotNull()).select(F.col("_known_month").alias("m")))
+                   .distinct().collect())
+    months = sorted(r.m for r in months_rows)
+    if not months:
+        return []
+    kept = (read_curated_lines(spark, curated_dir).where(F.col("usage_month").isin(months))
+            .join(moves.select("line_id"), "line_id", "left_anti"))
+    rebuilt = kept.unionByName(winners.drop("_known_at", "_known_month"))
+    staged_months = stage(rebuilt, f"{job_dir(spark, 'curation_merge', fresh=True)}/months")
+    write_partitioned(staged_months, curated_dir, ("usage_month",))
+    return months
+
+
 def cost_response_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten saved answer pages into one table of period, service and
     account amounts; unreadable pages go to a quarantine table with a reason.
