@@ -132,3 +132,16 @@ def test_build_notifications_one_per_started_job(spark):
         body = json.loads(r.body)
         assert body["type"] == "notification" and body["from"] == "build-bot" and body["text"].startswith(r.job)
         assert r.destination == "/queue/build-notifications" and r.headers == {"persistent": "true"}
+
+
+def test_webhook_filter_runs_on_a_stream(spark, tmp_path):
+    from skyfold.operators.rules import filter_webhook_events
+    from skyfold.sources.tables import read_table_stream
+    from skyfold.streaming.runner import dedupe, run_to_files
+    folder = tables("odd")
+    stream = dedupe(read_table_stream(spark, folder, "ci_events"), "event_id")
+    out = filter_webhook_events(stream).select("event_id", "repository", "group")
+    run_to_files(out, str(tmp_path / "kept"), str(tmp_path / "ck"))
+    got = sorted(map(tuple, spark.read.parquet(str(tmp_path / "kept")).collect()))
+    batch = filter_webhook_events(read_table(spark, folder, "ci_events").dropDuplicates(["event_id"]))
+    assert got == sorted(map(tuple, batch.select("event_id", "repository", "group").collect()))
