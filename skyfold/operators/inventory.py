@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,8 +47,7 @@ def https_listeners_by_tag(resources: DataFrame, extra_domains: Sequence[str] =
                        .select(F.col("tag.value").alias("domain"), "resource_arn", "position"))
     first = tagged.groupBy("domain").agg(F.min_by("resource_arn", "position").alias("balancer_arn"))
     if extra_domains:
-        spark = SparkSession.getActiveSession()
-        wanted = spark.createDataFrame([(d,) for d in extra_domains], "domain string")
+        wanted = resources.sparkSession.createDataFrame([(d,) for d in extra_domains], "domain string")
         first = first.join(wanted, "domain", "full")
     listeners = (resources.where((F.col("kind") == "listener") & (F.col("protocol") == protocol))
                           .select(F.col("parent_arn").alias("balancer_arn"), F.col("resource_arn").alias("listener_arn")))
