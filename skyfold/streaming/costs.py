@@ -81,10 +81,16 @@ def fold_deltas(monthly: DataFrame | None, deltas: DataFrame) -> DataFrame:
 def cost_lines_stream_monthly(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the billing export and keep the monthly table current; returns
-    the latest version of the table."""
+    the latest version of the table.
+
+    Each table version records the time of the batch that wrote it; a batch
+    whose time does not come after the previous version's stops the stream
+    rather than miss a retraction.
+    """
     root = output_root(spark, "cost_lines_stream_monthly", output_dir)
     table = f"{root}/monthly"
-    schema = T.StructType(DELTAS.fields + [T.StructField("batch_id", T.LongType())])
+    schema = T.StructType(DELTAS.fields + [T.StructField("batch_time", T.TimestampType()),
+                                           T.StructField("batch_id", T.LongType())])
     lines = read_table_stream(spark, tables_dir, "cost_lines", max_files_per_trigger)
 
     def previous(batch_id: int) -> DataFrame | None:
@@ -98,10 +104,21 @@ def cost_lines_stream_monthly(spark: SparkSession, tables_dir: str, output_dir:
         return None if last is None else versions.where(F.col("batch_id") == last)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        folded = fold_deltas(previous(batch_id), version_deltas(batch))
-        (folded.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        batch.persist()
+        now = batch.select(F.max(F.array_max(F.transform("versions", lambda v: v["arrived"])))).first()[0]
+        if now is None:
+            batch.unpersist()
+            return
+        before = previous(batch_id)
+        if before is not None:
+            last_time = before.select(F.max("batch_time")).first()[0]
+            if last_time is not None and last_time >= now:
+                raise RuntimeError(f"micro-batch {batch_id} has the time of an earlier batch ({now})")
+        folded = fold_deltas(before, version_deltas(batch))
+        (folded.withColumn("batch_time", F.lit(now)).withColumn("batch_id", F.lit(batch_id).cast("long"))
                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("batch_id").parquet(table))
+        batch.unpersist()
 
     run_batches(line_versions(lines), f"{root}/checkpoint", handle, output_mode="update")
     versions = spark.read.schema(schema).parquet(table)
