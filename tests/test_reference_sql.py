@@ -80,3 +80,16 @@ def test_matches_reference_sql(spark, name, scale):
     job, sql = CASES[name]
     folder = tables(scale)
     assert_same(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("name", ["monthly_charges", "org_cost_report", "month_labels", "cost_export_quality",
+                                  "cost_as_of_snapshot", "cross_account_cost_report"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, name):
+    job, sql = CASES[name]
+    folder = tables("odd")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(job(spark, folder), folder, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
