@@ -1,8 +1,9 @@
 """Ingest of saved cost-service answer pages.
 
 Each saved page holds ``ResultsByTime[]`` of ``TimePeriod{Start,End}`` and
-``Groups[]{Keys[], Metrics{name: {Amount, Unit}}}``. Pages are parsed with a
-fixed schema, flattened to one row per period and group, and pages of one
+``Groups[]{Keys[], Metrics{name: {Amount, Unit}}}``. Each body is parsed once
+into a variant and read by fixed paths and types (the schema below documents
+the shape), flattened to one row per period and group, and pages of one
 request are simply concatenated (a group repeated across pages is kept).
 Unreadable pages are set aside with a reason instead of failing the job.
 """
@@ -35,9 +36,8 @@ FLAT_COLUMNS = ["request_id", "page", "result_index", "group_index", "account_id
                 "service", "amortized_cost", "unblended_cost", "usage_quantity", "unit"]
 
 
-def page_problem(body) -> F.Column:
+def page_problem(body, parsed) -> F.Column:
     """Why a page cannot be read, or null for a good page."""
-    parsed = F.try_parse_json(body)
     results = F.try_variant_get(parsed, "$.ResultsByTime", "array<variant>")
     return (F.when(body.isNull() | (F.trim(body) == ""), F.lit("empty body"))
              .when(parsed.isNull(), F.lit("not valid JSON"))
@@ -45,42 +45,51 @@ def page_problem(body) -> F.Column:
 
 
 def split_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Exact repeated pages once, then ``(good, quarantined)``; quarantined
+    """Exact repeated pages once, then ``(good, quarantined)``. Each body is
+    parsed once, into ``_parsed`` (a variant) on the good pages; quarantined
     rows carry ``request_id``, ``page`` and ``reason``."""
     unique = pages.dropDuplicates(["request_id", "page"])
-    checked = unique.withColumn("reason", page_problem(F.col("body")))
-    good = checked.where(F.col("reason").isNull()).drop("reason")
+    checked = (unique.withColumn("_parsed", F.try_parse_json(F.col("body")))
+                     .withColumn("reason", page_problem(F.col("body"), F.col("_parsed"))))
+    good = checked.where(F.col("reason").isNull()).drop("reason", "body")
     bad = checked.where(F.col("reason").isNotNull()).select("request_id", "page", "reason")
     return good, bad
 
 
-def _amount(metrics, name: str) -> F.Column:
-    return F.try_element_at(metrics, F.lit(name)).getField("Amount").try_cast(SUM_TYPE)
+def _get(v, path: str, ddl: str = "string") -> F.Column:
+    return F.try_variant_get(v, path, ddl)
 
 
 def flatten_cost_responses(good_pages: DataFrame) -> DataFrame:
     """One row per page, result and group, with exact decimal amounts (null
     when a metric is absent). ``service`` is the first key; ``account_id`` is
     the second key for service-and-account answers, else the page's account
-    (null for the whole organization)."""
-    parsed = good_pages.withColumn("_body", F.from_json("body", BODY))
-    results = parsed.select("request_id", "page", "request_kind", "account_id",
-                            F.posexplode("_body.ResultsByTime").alias("result_index", "result"))
-    groups = results.select("*", F.posexplode("result.Groups").alias("group_index", "group"))
-    keys, metrics = F.col("group.Keys"), F.col("group.Metrics")
+    (null for the whole organization). Fields are read from the parsed
+    variant, so a malformed entry only nulls its own fields."""
+    results = good_pages.select(
+        "request_id", "page", "request_kind", "account_id",
+        F.posexplode(_get(F.col("_parsed"), "$.ResultsByTime", "array<variant>")).alias("result_index", "result"))
+    groups = results.select(
+        "*", F.posexplode(_get(F.col("result"), "$.Groups", "array<variant>")).alias("group_index", "group"))
+    r, g = F.col("result"), F.col("group")
+    keys = _get(g, "$.Keys", "array<string>")
+
+    def amount(metric: str) -> F.Column:
+        return _get(g, f"$.Metrics.{metric}.Amount").try_cast(SUM_TYPE)
+
     return groups.select(
         "request_id", "page",
         F.col("result_index").cast("int").alias("result_index"),
         F.col("group_index").cast("int").alias("group_index"),
         F.when(F.col("request_kind") == "service_account", F.get(keys, 1))
          .otherwise(F.col("account_id")).alias("account_id"),
-        F.try_to_date(F.col("result.TimePeriod.Start"), "yyyy-MM-dd").alias("period_start"),
-        F.try_to_date(F.col("result.TimePeriod.End"), "yyyy-MM-dd").alias("period_end"),
+        F.try_to_date(_get(r, "$.TimePeriod.Start"), "yyyy-MM-dd").alias("period_start"),
+        F.try_to_date(_get(r, "$.TimePeriod.End"), "yyyy-MM-dd").alias("period_end"),
         F.get(keys, 0).alias("service"),
-        _amount(metrics, "AmortizedCost").alias("amortized_cost"),
-        _amount(metrics, "UnblendedCost").alias("unblended_cost"),
-        _amount(metrics, "UsageQuantity").alias("usage_quantity"),
-        F.try_element_at(metrics, F.lit("UnblendedCost")).getField("Unit").alias("unit"),
+        amount("AmortizedCost").alias("amortized_cost"),
+        amount("UnblendedCost").alias("unblended_cost"),
+        amount("UsageQuantity").alias("usage_quantity"),
+        _get(g, "$.Metrics.UnblendedCost.Unit").alias("unit"),
     )
 
 
