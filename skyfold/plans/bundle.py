@@ -9,6 +9,8 @@ and its shuffle run once however many sheets there are.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,12 +77,15 @@ def report_bundle_export(spark: SparkSession, tables_dir: str, start=START, end=
     sheets = report_sheets(written, read_table(spark, tables_dir, "accounts"), start_d, end_d)
     paths = write_report_bundle(sheets, root, scope, start_d, end_d, fmt)
     paths = {"raw_data": f"{root}/raw_data", **paths}
-    index = []
-    for sheet, path in paths.items():
+    def written_rows(item: tuple[str, str]) -> tuple[str, int, str]:
+        sheet, path = item
         table = spark.read.format(fmt).load(path)
         for column, value in parts.items():
             table = table.where(F.col(column) == value)
-        index.append((sheet, table.count(), path))
+        return sheet, table.count(), path
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        index = list(pool.map(written_rows, paths.items()))
     schema = T.StructType([T.StructField("sheet", T.StringType()), T.StructField("rows", T.LongType()),
                            T.StructField("path", T.StringType())])
     return spark.createDataFrame(index, schema)

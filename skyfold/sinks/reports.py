@@ -11,6 +11,7 @@ period and scope alone.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,16 +84,22 @@ def partition_schema(data: T.StructType) -> T.StructType:
 
 
 def write_report_bundle(tables: dict[str, DataFrame], root: str, scope: Column | str,
-                        start: dt.date, end: dt.date, fmt: str = "parquet") -> dict[str, str]:
+                        start: dt.date, end: dt.date, fmt: str = "parquet", parallel: int = 4) -> dict[str, str]:
     """Write each named sheet of a report under ``{root}/{sheet}`` with the
     report partitions. A per-row scope (one report per account) is clustered
-    by scope first. Returns the sheet paths."""
-    paths = {}
+    by scope first. Sheets are small and independent, so up to ``parallel``
+    of them are written as concurrent Spark jobs. Returns the sheet paths."""
     cluster = () if isinstance(scope, str) else ("scope",)
-    for sheet, table in tables.items():
-        paths[sheet] = write_partitioned(with_report_partitions(table, scope, start, end), f"{root}/{sheet}",
-                                         fmt=fmt, cluster_by=cluster)
-    return paths
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str]:
+        sheet, table = item
+        return sheet, write_partitioned(with_report_partitions(table, scope, start, end), f"{root}/{sheet}",
+                                        fmt=fmt, cluster_by=cluster)
+
+    if len(tables) <= 1 or parallel <= 1:
+        return dict(map(write, tables.items()))
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return dict(pool.map(write, tables.items()))
 
 
 def stage(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
