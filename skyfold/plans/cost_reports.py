@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyfold.functions.dates import month_labels
-from skyfold.functions.money import SUM_TYPE, kpi_label, refund_label, whole_dollar_label, money_sum
+from skyfold.functions.dates import month_labels, utc_date
+from skyfold.functions.money import SUM_TYPE, kpi_label, money_sum, refund_label, whole_dollar_label
 from skyfold.operators import costs, ranking
+from skyfold.operators.pivots import month_category_pivot as category_pivot
 from skyfold.operators.pivots import service_month_pivot
 from skyfold.plans.common import END, START, period_lines, staged
 from skyfold.plans.sql_common import AMORTIZED_CELLS_SQL, CURRENT_PERIOD_LINES_SQL, ORG_CELLS_SQL, TOP_NINE_SQL
@@ -18,7 +19,6 @@ from skyfold.sinks.reports import (ORGANIZATION, directory_date, partition_schem
                                    stage, write_report_bundle)
 from skyfold.sources.accounts import attach_account_names
 from skyfold.sources.tables import read_table
-from skyfold.functions.dates import utc_date
 
 
 def _amortized_cells(spark, tables_dir, start, end, curated_dir=None):
@@ -120,10 +120,9 @@ def month_category_pivot(spark: SparkSession, tables_dir: str, start=START, end=
     The category names become column headings, so they (at most ``n + 1``)
     are fetched to the driver; everything else stays distributed.
     """
-    from skyfold.operators.pivots import month_category_pivot as pivot
     series = _chart_series(spark, tables_dir, start, end, n, curated_dir)
     ranked = ranking.rank_categories(series)
-    return pivot(series, ranked)
+    return category_pivot(series, ranked)
 
 
 def currency_labels(spark: SparkSession, tables_dir: str, start=START, end=END,
