@@ -52,3 +52,36 @@ def test_cells_equal_brute_force(spark, drawn, copies):
     lines = report_lines(cost_lines(spark, rows), START, END)
     got = {(r.month, r.service): r.cost for r in costs.cost_cells(lines).collect()}
     assert got == brute_force(unique)
+
+
+def _current_totals(versions):
+    latest = {}
+    for v in versions:
+        if v[0] not in latest or v[1] > latest[v[0]][1]:
+            latest[v[0]] = v
+    cells = defaultdict(lambda: [Decimal(0), 0])
+    for line_id, billed, account, service, day, cost, missing in latest.values():
+        cell = cells[(account, day[:7], service)]
+        cell[0] += Decimal(cost)
+        cell[1] += 1
+    return {k: (v[0], v[1]) for k, v in cells.items()}
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(version, min_size=1, max_size=12), st.integers(1, 3), st.randoms(use_true_random=False))
+def test_stream_of_versions_equals_current_totals(spark, tmp_path_factory, drawn, files, rnd):
+    from skyfold.streaming.costs import cost_lines_stream_monthly
+    versions = {}
+    for v in drawn:
+        versions.setdefault((v[0], v[1]), v)
+    unique = list(versions.values())
+    rnd.shuffle(unique)                                  # versions arrive in any order
+    folder = tmp_path_factory.mktemp("stream")
+    for i in range(files):
+        part = unique[i::files]
+        if part:
+            rows = [cost_line(a, acc, s, d, c, billed=b) for a, b, acc, s, d, c, _ in part]
+            cost_lines(spark, rows).coalesce(1).write.mode("append").parquet(str(folder / "cost_lines.parquet"))
+    got = cost_lines_stream_monthly(spark, str(folder), output_dir=str(folder / "out"), max_files_per_trigger=1)
+    cells = {(r.account_id, r.month, r.service): (r.unblended_cost, r.lines) for r in got.collect()}
+    assert cells == _current_totals(unique)
