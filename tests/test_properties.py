@@ -85,3 +85,24 @@ def test_stream_of_versions_equals_current_totals(spark, tmp_path_factory, drawn
     got = cost_lines_stream_monthly(spark, str(folder), output_dir=str(folder / "out"), max_files_per_trigger=1)
     cells = {(r.account_id, r.month, r.service): (r.unblended_cost, r.lines) for r in got.collect()}
     assert cells == _current_totals(unique)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["t1", "t2"]), st.sampled_from([(200, 0.1), (200, 6.0), (503, 0.2),
+                                                                          (None, None)])),
+                min_size=1, max_size=30),
+       st.integers(1, 3))
+def test_health_stream_equals_run_based_changes(spark, tmp_path_factory, outcomes, files):
+    from skyfold.sources.tables import SCHEMAS, read_table
+    from skyfold.streaming.health import health_transitions_by_runs, target_health_stream
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(i + 1, target, base + dt.timedelta(minutes=i), status, latency)
+            for i, (target, (status, latency)) in enumerate(outcomes)]
+    folder = tmp_path_factory.mktemp("probes")
+    size = -(-len(rows) // files)
+    for start in range(0, len(rows), size):
+        spark.createDataFrame(rows[start:start + size], SCHEMAS["probes"]).coalesce(1) \
+            .write.mode("append").parquet(str(folder / "probes.parquet"))
+    streamed = target_health_stream(spark, str(folder), output_dir=str(folder / "out"), max_files_per_trigger=1)
+    batch = health_transitions_by_runs(read_table(spark, str(folder), "probes"))
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
