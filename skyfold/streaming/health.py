@@ -9,7 +9,8 @@ The stream keeps ``(state, run kind, run length, last probe)`` per target in
 the state store, so consecutive runs continue across micro-batches and a
 restart from the checkpoint repeats no change. Within a batch a target's
 probes are taken in ``(ts, probe_id)`` order; a probe older than the last one
-already seen for its target is ignored.
+already seen for its target cannot change the past and is recorded apart
+(``kind`` ``late``) instead of being applied.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ CHANGES = T.StructType([
     T.StructField("target", T.StringType()), T.StructField("ts", T.TimestampType()),
     T.StructField("probe_id", T.LongType()), T.StructField("state", T.StringType()),
 ])
+RECORDS = T.StructType(CHANGES.fields + [T.StructField("kind", T.StringType())])
 STATE = T.StructType([
     T.StructField("state", T.StringType()), T.StructField("run_pass", T.BooleanType()),
     T.StructField("run_len", T.LongType()), T.StructField("last_ts", T.TimestampType()),
@@ -48,11 +50,14 @@ def passed(http_status: Column, latency_s: Column, max_latency: float = MAX_LATE
 def _advance(target, probes: pd.DataFrame, state: tuple, healthy_after: int, unhealthy_after: int):
     current, run_pass, run_len, last_ts, last_id = state
     probes = probes.sort_values(["ts", "probe_id"], kind="stable")
+    changes = []
     if last_ts is not None:
         last_ts = pd.Timestamp(last_ts)
         ts = probes["ts"]
-        probes = probes[(ts > last_ts) | ((ts == last_ts) & (probes["probe_id"] > last_id))]
-    changes = []
+        fresh = (ts > last_ts) | ((ts == last_ts) & (probes["probe_id"] > last_id))
+        for late_ts, late_id in zip(probes.loc[~fresh, "ts"], probes.loc[~fresh, "probe_id"]):
+            changes.append((target, late_ts, int(late_id), None, "late"))
+        probes = probes[fresh]
     for ts, probe_id, ok in zip(probes["ts"], probes["probe_id"], probes["ok"]):
         ok = bool(ok)
         if ok == run_pass:
@@ -61,10 +66,10 @@ def _advance(target, probes: pd.DataFrame, state: tuple, healthy_after: int, unh
             run_pass, run_len = ok, 1
         if ok and run_len >= healthy_after and current != "healthy":
             current = "healthy"
-            changes.append((target, ts, int(probe_id), current))
+            changes.append((target, ts, int(probe_id), current, "change"))
         elif not ok and run_len >= unhealthy_after and current != "unhealthy":
             current = "unhealthy"
-            changes.append((target, ts, int(probe_id), current))
+            changes.append((target, ts, int(probe_id), current, "change"))
         last_ts, last_id = ts, int(probe_id)
     return changes, (current, run_pass, run_len, last_ts, last_id)
 
@@ -80,16 +85,17 @@ def _state_function(healthy_after: int, unhealthy_after: int):
             prior = ("initial", None, 0, None, None)
         changes, after = _advance(target, probes, prior, healthy_after, unhealthy_after)
         state.update(after)
-        yield pd.DataFrame(changes, columns=[f.name for f in CHANGES.fields])
+        yield pd.DataFrame(changes, columns=[f.name for f in RECORDS.fields])
     return step
 
 
 def health_transitions(probes: DataFrame, healthy_after: int = HEALTHY_AFTER,
                        unhealthy_after: int = UNHEALTHY_AFTER) -> DataFrame:
-    """State changes per target (stream or batch input)."""
+    """State changes per target (stream or batch input), with ``kind``
+    ``change``, plus probes that arrived too late to apply (``late``)."""
     scored = probes.select("target", "ts", "probe_id", passed(F.col("http_status"), F.col("latency_s")).alias("ok"))
     return scored.groupBy("target").applyInPandasWithState(
-        _state_function(healthy_after, unhealthy_after), CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
+        _state_function(healthy_after, unhealthy_after), RECORDS, STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def target_health_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
@@ -98,8 +104,9 @@ def target_health_stream(spark: SparkSession, tables_dir: str, output_dir: str |
     ship_package(spark)
     root = output_root(spark, "target_health_stream", output_dir)
     probes = dedupe(read_table_stream(spark, tables_dir, "probes", max_files_per_trigger), "probe_id", "ts", dedup_within)
-    run_to_files(health_transitions(probes), f"{root}/changes", f"{root}/checkpoint")
-    return spark.read.schema(CHANGES).parquet(f"{root}/changes")
+    run_to_files(health_transitions(probes), f"{root}/records", f"{root}/checkpoint", partition_by=("kind",))
+    records = spark.read.schema(RECORDS).parquet(f"{root}/records")
+    return records.where(F.col("kind") == "change").select(*[f.name for f in CHANGES.fields])
 
 
 def health_transitions_by_runs(probes: DataFrame, healthy_after: int = HEALTHY_AFTER,

@@ -145,3 +145,13 @@ def test_webhook_filter_runs_on_a_stream(spark, tmp_path):
     got = sorted(map(tuple, spark.read.parquet(str(tmp_path / "kept")).collect()))
     batch = filter_webhook_events(read_table(spark, folder, "ci_events").dropDuplicates(["event_id"]))
     assert got == sorted(map(tuple, batch.select("event_id", "repository", "group").collect()))
+
+
+def test_late_probe_is_recorded_apart(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    append_file(spark, src, "probes", [probe(i, True) for i in (1, 2, 3)])
+    append_file(spark, src, "probes", [probe(4, False, minute=0)])     # older than every probe seen
+    got = health.target_health_stream(spark, src, output_dir=out, max_files_per_trigger=1)
+    assert [(r.probe_id, r.state) for r in got.collect()] == [(2, "healthy")]
+    late = spark.read.parquet(f"{out}/records").where("kind = 'late'").collect()
+    assert [r.probe_id for r in late] == [4]
