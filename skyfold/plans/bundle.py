@@ -21,7 +21,7 @@ from skyfold.operators.pivots import service_month_pivot
 from skyfold.plans.common import END, START, period_lines
 from skyfold.plans.cost_reports import organization_report
 from skyfold.session import job_dir
-from skyfold.sinks.reports import (directory_date, partition_schema, period_label, read_partitioned,
+from skyfold.sinks.reports import (CSV_OPTIONS, directory_date, partition_schema, period_label, read_partitioned,
                                    write_report_bundle)
 from skyfold.sources.accounts import BARE, attach_account_names
 from skyfold.sources.tables import read_table
@@ -79,7 +79,8 @@ def report_bundle_export(spark: SparkSession, tables_dir: str, start=START, end=
     paths = {"raw_data": f"{root}/raw_data", **paths}
     def written_rows(item: tuple[str, str]) -> tuple[str, int, str]:
         sheet, path = item
-        table = spark.read.format(fmt).load(path)
+        reader = spark.read.format(fmt)
+        table = (reader.options(**CSV_OPTIONS) if fmt == "csv" else reader).load(path)
         for column, value in parts.items():
             table = table.where(F.col(column) == value)
         return sheet, table.count(), path

@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 ORGANIZATION = "organization_summary"
 PARTITIONS = ("scope", "year", "month_dir", "period")
 FORMATS = ("parquet", "json", "csv")
+# CSV keeps values exactly: Spark would otherwise trim spaces around values
+# on write, and names such as a service with a trailing space must survive.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def directory_date(end: dt.date) -> dt.date:
@@ -60,7 +63,7 @@ def write_partitioned(df: DataFrame, path: str, partitions=PARTITIONS, fmt: str
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(*partitions))
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.options(**CSV_OPTIONS)
     writer.format(fmt).save(path)
     return path
 
@@ -71,7 +74,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, fmt:
     strings, so ids keep their leading zeros), pruned to the given partitions."""
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.options(**CSV_OPTIONS)
     df = reader.load(path)
     for column, value in partition_values.items():
         df = df.where(F.col(column) == F.lit(value))

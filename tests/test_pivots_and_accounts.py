@@ -86,3 +86,25 @@ def test_month_category_pivot_round_trips_to_the_series(spark):
     for row in wide.collect():
         for category in ranked:
             assert row[category] == long.get((row.month, category), Decimal(0))
+
+
+def test_report_formats_round_trip(spark, tmp_path):
+    folder = tables("odd")
+    parquet = sorted(map(tuple, cost_reports.write_partitioned_report(
+        spark, folder, output_dir=str(tmp_path / "p")).collect()), key=repr)
+    for fmt in ("json", "csv"):
+        other = cost_reports.write_partitioned_report(spark, folder, fmt=fmt, output_dir=str(tmp_path / fmt))
+        assert sorted(map(tuple, other.collect()), key=repr) == parquet
+    again = cost_reports.write_partitioned_report(spark, folder, output_dir=str(tmp_path / "p"))
+    assert sorted(map(tuple, again.collect()), key=repr) == parquet
+
+
+def test_account_reports_keep_leading_zeros(spark, tmp_path):
+    from .builders import cost_line, cost_lines
+    from skyfold.sinks.reports import write_report_bundle, partition_schema, read_partitioned
+    import datetime as dt
+    rows = cost_lines(spark, [cost_line(1, "000000000007", "db", "2025-08-03", 3)]).select("account_id", "service")
+    root = str(tmp_path / "r")
+    write_report_bundle({"d": rows}, root, F.col("account_id"), dt.date(2025, 7, 1), dt.date(2025, 9, 1))
+    back = read_partitioned(spark, f"{root}/d", partition_schema(rows.schema))
+    assert [r.scope for r in back.collect()] == ["000000000007"]
