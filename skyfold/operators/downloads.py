@@ -27,6 +27,17 @@ def _resolved(requests: DataFrame, allowed_ranges: Sequence[str], mode: str = "d
     return requests.withColumn("_allowed", allowed).withColumn("object_key", key).withColumn("_lookup", lookup)
 
 
+def _lookup(reqs: DataFrame, objs: DataFrame) -> DataFrame:
+    """Left lookup of objects by ``_lookup`` key. Requests without a key
+    (denied or empty) skip the join: null keys would all hash to one shuffle
+    partition, so they are passed around it and added back."""
+    keyed = reqs.where(F.col("_lookup").isNotNull()).join(objs, F.col("_lookup") == F.col("_key"), "left")
+    unkeyed = reqs.where(F.col("_lookup").isNull())
+    for field in objs.schema.fields:
+        unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return keyed.unionByName(unkeyed)
+
+
 def _status(found) -> F.Column:
     return (F.when(~F.col("_allowed"), F.lit(403))
              .when(F.col("object_key").isNull() | (F.col("object_key") == ""), F.lit(400))
@@ -50,7 +61,7 @@ def download_responses(requests: DataFrame, objects: DataFrame,
     """
     reqs = _resolved(requests, allowed_ranges, mode)
     objs = objects.select(F.col("key").alias("_key"), paths.base64_one_line(F.col("content")).alias("_body"))
-    joined = reqs.join(objs, reqs["_lookup"] == objs["_key"], "left")
+    joined = _lookup(reqs, objs)
     status = _status(F.col("_key").isNotNull())
     ok = status == 200
     name = paths.file_name(F.col("object_key"))
@@ -68,7 +79,7 @@ def download_outcomes_hourly(requests: DataFrame, objects: DataFrame,
     sizes take part in the lookup, so no object body is read."""
     reqs = _resolved(requests, allowed_ranges)
     objs = objects.select(F.col("key").alias("_key"), F.col("size_bytes").alias("_size"))
-    joined = reqs.join(objs, reqs["_lookup"] == objs["_key"], "left")
+    joined = _lookup(reqs, objs)
     status = _status(F.col("_key").isNotNull())
     hour = utc_hour("ts")
     return (joined.select(hour.alias("hour"), status.alias("status"),

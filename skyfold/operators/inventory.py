@@ -92,7 +92,9 @@ def resource_root_stack(resources: DataFrame, work_dir: str) -> DataFrame:
     spark = resources.sparkSession
     nodes = resources.select("resource_arn", "kind", "parent_arn")
     known = nodes.select(F.col("resource_arn").alias("_p"))
-    linked = nodes.join(known, nodes["parent_arn"] == known["_p"], "left")
+    linked = (nodes.where(F.col("parent_arn").isNotNull())
+                   .join(known, F.col("parent_arn") == F.col("_p"), "left")
+                   .unionByName(nodes.where(F.col("parent_arn").isNull()).withColumn("_p", F.lit(None).cast("string"))))
     terminal = F.col("_p").isNull()
     state = linked.select(
         "resource_arn",
@@ -107,7 +109,13 @@ def resource_root_stack(resources: DataFrame, work_dir: str) -> DataFrame:
     pending = state.where(F.col("root_arn").isNull()).count()
     while pending:
         m = state.select(*[F.col(c).alias(f"m_{c}") for c in ("resource_arn", "anc", "dist", "root_arn", "depth")])
-        step = state.join(m, state["anc"] == m["m_resource_arn"], "left")
+        # Only unresolved resources follow their pointer; resolved ones (null
+        # pointer) pass around the join instead of piling into one partition.
+        moving = state.where(F.col("anc").isNotNull()).join(m, F.col("anc") == F.col("m_resource_arn"), "left")
+        settled = state.where(F.col("anc").isNull())
+        for c in m.columns:
+            settled = settled.withColumn(c, F.lit(None).cast(m.schema[c].dataType))
+        step = moving.unionByName(settled)
         resolved_now = F.col("root_arn").isNull() & F.col("m_root_arn").isNotNull()
         still = F.col("root_arn").isNull() & F.col("m_root_arn").isNull()
         nxt = step.select(
