@@ -205,3 +205,16 @@ def test_split_numbering_equals_one_window(spark):
     got = {r.digest: r.row_number for r in split.collect()}
     want = {r.digest: r.row_number for r in plain.collect()}
     assert got == want
+
+
+def test_root_stack_walk_handles_cycles_and_dangling_parents(spark, tmp_path):
+    from skyfold.operators.inventory import resource_root_stack
+    captured = ts("2026-06-30T00:00:00")
+    links = {"stack": None, "lb": "stack", "listener": "lb", "orphan": "gone", "a": "b", "b": "a", "into": "a",
+             "deep5": "deep4", "deep4": "deep3", "deep3": "deep2", "deep2": "deep1", "deep1": "stack"}
+    rows = [(arn, "x", arn, None, None, parent, None, i, [], None, captured) for i, (arn, parent) in enumerate(links.items())]
+    got = {r.resource_arn: (r.root_arn, r.depth)
+           for r in resource_root_stack(table(spark, "resources", rows), str(tmp_path)).collect()}
+    assert got["stack"] == ("stack", 0) and got["listener"] == ("stack", 2) and got["orphan"] == ("orphan", 0)
+    assert got["deep5"] == ("stack", 6)
+    assert got["a"] == (None, None) and got["b"] == (None, None) and got["into"] == (None, None)
