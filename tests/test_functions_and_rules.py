@@ -216,5 +216,5 @@ def test_root_stack_walk_handles_cycles_and_dangling_parents(spark, tmp_path):
     got = {r.resource_arn: (r.root_arn, r.depth)
            for r in resource_root_stack(table(spark, "resources", rows), str(tmp_path)).collect()}
     assert got["stack"] == ("stack", 0) and got["listener"] == ("stack", 2) and got["orphan"] == ("orphan", 0)
-    assert got["deep5"] == ("stack", 6)
+    assert got["deep5"] == ("stack", 5)
     assert got["a"] == (None, None) and got["b"] == (None, None) and got["into"] == (None, None)
