@@ -149,7 +149,10 @@ def row_number_split(df: DataFrame, group: str, newest: str, tie: str, rows_per_
     """
     t = F.unix_micros(F.col(newest))
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    hot = df.join(sizes.where(F.col("_n") > rows_per_task), group)
+    # At most (rows / rows_per_task) groups are hot, so the hot-group tables
+    # below are small by construction and are broadcast: joining them by
+    # shuffle would send a hot group to one task again.
+    hot = df.join(F.broadcast(sizes.where(F.col("_n") > rows_per_task)), group)
     quantiles = F.percentile_approx(t, F.lit([i / 64 for i in range(1, 64)]), 10000)
     step = F.greatest(F.lit(1), (F.lit(64) / F.ceil(F.col("_n") / F.lit(rows_per_task))).cast("int"))
     cuts = (hot.groupBy(group, "_n").agg(quantiles.alias("_q"))
@@ -157,7 +160,7 @@ def row_number_split(df: DataFrame, group: str, newest: str, tie: str, rows_per_
     # A row's bucket is the number of cut points at or after its time: 0 for
     # the newest rows, increasing toward the oldest.
     bounds = F.coalesce(F.col("_bounds"), F.array().cast("array<bigint>"))
-    rows = (df.join(cuts, group, "left")
+    rows = (df.join(F.broadcast(cuts), group, "left")
               .withColumn("_bucket", F.size(F.filter(bounds, lambda q: q >= t)))
               .drop("_bounds"))
     local = Window.partitionBy(group, "_bucket").orderBy(F.col(newest).desc(), F.col(tie).asc())
