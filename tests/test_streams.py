@@ -155,3 +155,11 @@ def test_late_probe_is_recorded_apart(spark, tmp_path):
     assert [(r.probe_id, r.state) for r in got.collect()] == [(2, "healthy")]
     late = spark.read.parquet(f"{out}/records").where("kind = 'late'").collect()
     assert [r.probe_id for r in late] == [4]
+
+
+def test_repeated_member_keeps_last_value(spark):
+    # Made-up chat bodies for the test.
+    rows = [(1, "s", ts("2026-03-01T00:00:00"), "message", "websocket", None, '{"n":1,"n":2,"socketId":"x"}', None)]
+    got = relay.enrich_messages(table(spark, "socket_events", rows)).collect()
+    assert json.loads(got[0].payload) == {"n": 2, "socketId": "s", "environment": "dev",
+                                          "timestamp": "2026-03-01T00:00:00.000Z"}
