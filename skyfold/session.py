@@ -21,7 +21,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # JSON payloads that repeat a member name keep its last value, as the chat
     # clients' JavaScript parser does, instead of failing to parse.
     "spark.sql.variant.allowDuplicateKeys": "true",
