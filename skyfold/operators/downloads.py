@@ -28,14 +28,19 @@ def _resolved(requests: DataFrame, allowed_ranges: Sequence[str], mode: str = "d
 
 
 def _lookup(reqs: DataFrame, objs: DataFrame) -> DataFrame:
-    """Left lookup of objects by ``_lookup`` key. Requests without a key
-    (denied or empty) skip the join: null keys would all hash to one shuffle
-    partition, so they are passed around it and added back."""
-    keyed = reqs.where(F.col("_lookup").isNotNull()).join(objs, F.col("_lookup") == F.col("_key"), "left")
-    unkeyed = reqs.where(F.col("_lookup").isNull())
-    for field in objs.schema.fields:
-        unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return keyed.unionByName(unkeyed)
+    """Left lookup of objects by ``_lookup`` key.
+
+    Requests without a key (denied or empty) would all hash to one shuffle
+    partition. They are salted instead: the join key becomes the request id
+    with a ``salted`` flag that no object row carries, so they spread evenly
+    and can never match, in one pass over the requests.
+    """
+    salted = F.col("_lookup").isNull()
+    left = (reqs.withColumn("_salted", salted)
+                .withColumn("_join_key", F.coalesce(F.col("_lookup"), F.col("request_id").cast("string"))))
+    right = objs.withColumn("_obj_salted", F.lit(False))
+    cond = (left["_join_key"] == right["_key"]) & (left["_salted"] == right["_obj_salted"])
+    return left.join(right, cond, "left").drop("_salted", "_join_key", "_obj_salted")
 
 
 def _status(found) -> F.Column:
