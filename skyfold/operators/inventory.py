@@ -72,6 +72,18 @@ def resolve_stack_outputs(resources: DataFrame, wanted: Sequence[str]) -> DataFr
     return keyed.select("resource_arn", "output_key", value.alias("value"), status.alias("status"))
 
 
+def salted_left_join(left: DataFrame, right: DataFrame, key: str, right_key: str, unique: str) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``key == right_key``. Rows with a
+    null key (roots, resolved resources) would all hash to one partition; they
+    join on their own ``unique`` value with a flag no right row carries, so
+    they spread evenly and match nothing."""
+    salted = F.col(key).isNull()
+    l2 = left.withColumn("_salted", salted).withColumn("_jk", F.coalesce(F.col(key), F.col(unique)))
+    r2 = right.withColumn("_r_salted", F.lit(False))
+    cond = (l2["_jk"] == r2[right_key]) & (l2["_salted"] == r2["_r_salted"])
+    return l2.join(r2, cond, "left").drop("_salted", "_jk", "_r_salted")
+
+
 STATE = T.StructType([
     T.StructField("resource_arn", T.StringType()), T.StructField("anc", T.StringType()),
     T.StructField("dist", T.IntegerType()), T.StructField("root_arn", T.StringType()),
@@ -92,9 +104,7 @@ def resource_root_stack(resources: DataFrame, work_dir: str) -> DataFrame:
     spark = resources.sparkSession
     nodes = resources.select("resource_arn", "kind", "parent_arn")
     known = nodes.select(F.col("resource_arn").alias("_p"))
-    linked = (nodes.where(F.col("parent_arn").isNotNull())
-                   .join(known, F.col("parent_arn") == F.col("_p"), "left")
-                   .unionByName(nodes.where(F.col("parent_arn").isNull()).withColumn("_p", F.lit(None).cast("string"))))
+    linked = salted_left_join(nodes, known, "parent_arn", "_p", "resource_arn")
     terminal = F.col("_p").isNull()
     state = linked.select(
         "resource_arn",
@@ -109,13 +119,7 @@ def resource_root_stack(resources: DataFrame, work_dir: str) -> DataFrame:
     pending = state.where(F.col("root_arn").isNull()).count()
     while pending:
         m = state.select(*[F.col(c).alias(f"m_{c}") for c in ("resource_arn", "anc", "dist", "root_arn", "depth")])
-        # Only unresolved resources follow their pointer; resolved ones (null
-        # pointer) pass around the join instead of piling into one partition.
-        moving = state.where(F.col("anc").isNotNull()).join(m, F.col("anc") == F.col("m_resource_arn"), "left")
-        settled = state.where(F.col("anc").isNull())
-        for c in m.columns:
-            settled = settled.withColumn(c, F.lit(None).cast(m.schema[c].dataType))
-        step = moving.unionByName(settled)
+        step = salted_left_join(state, m, "anc", "m_resource_arn", "resource_arn")
         resolved_now = F.col("root_arn").isNull() & F.col("m_root_arn").isNotNull()
         still = F.col("root_arn").isNull() & F.col("m_root_arn").isNull()
         nxt = step.select(
