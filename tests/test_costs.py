@@ -119,3 +119,32 @@ def test_empty_input_gives_no_total_row(spark):
     assert costs.service_summary_with_total(costs.monthly_service_cost(empty)).count() == 0
     kpis = costs.cost_kpis(empty, HAND_START, HAND_END).first()
     assert (kpis.total_cost, kpis.services) == (d(0), 0)
+
+
+def test_scope_filter_reaches_one_account(spark):
+    from skyfold.operators.lines import filter_cost_scope
+    raw = cost_lines(spark, hand_worked_rows(with_odd_rows=False))
+    scoped = filter_cost_scope(raw, HAND_START, HAND_END, account_id="B")
+    assert sorted(r.line_id for r in scoped.collect()) == [3, 5, 6, 8]
+    assert filter_cost_scope(raw, HAND_START, HAND_END).count() == 9
+
+
+def test_service_account_answers_flatten(spark):
+    from skyfold.sources.cost_responses import flatten_service_account_responses, split_pages
+    from skyfold.sources.tables import SCHEMAS
+    import datetime as dt
+    import json
+    # Made-up saved answer pages for the test.
+    body = json.dumps({"ResultsByTime": [{"TimePeriod": {"Start": "2025-11-01", "End": "2025-12-01"},
+                                          "Groups": [{"Keys": ["db", "000000000007"],
+                                                      "Metrics": {"UnblendedCost": {"Amount": "1.50", "Unit": "USD"}}}]}]})
+    pages = spark.createDataFrame(
+        [(1, 1, "service_account", None, dt.date(2025, 11, 1), dt.date(2025, 12, 1), None, body),
+         (2, 1, "service", "111111111111", dt.date(2025, 11, 1), dt.date(2025, 12, 1), None, body),
+         (3, 1, "service", None, dt.date(2025, 11, 1), dt.date(2025, 12, 1), None, '{"ResultsByTime": ')],
+        SCHEMAS["cost_responses"])
+    good, bad = split_pages(pages)
+    assert [r.request_id for r in bad.collect()] == [3]
+    rows = flatten_service_account_responses(good).collect()
+    assert [(r.service, r.account_id, r.period, r.cost, r.unit) for r in rows] == [
+        ("db", "000000000007", "2025-11", d("1.5"), "USD")]
