@@ -102,3 +102,18 @@ def test_scan_objects_reads_a_folder(spark, tmp_path):
     from skyfold.operators.manifests import extract_manifests
     extracted = {r.key: (r.status, r.tag) for r in extract_manifests(scan_objects(spark, str(root))).collect()}
     assert extracted == {"manifests/p/run-1.yaml": (200, "1.1"), "manifests/p/bad.yaml": (500, None)}
+
+
+def test_crlf_and_chained_certificates_read_the_first_block(spark):
+    from skyfold.operators.certificates import certificate_inventory
+    from skyfold.sources.tables import SCHEMAS
+    stored = read_table(spark, tables("sf0.001"), "objects").where("key like 'pki/%.pem'").collect()
+    good = next(bytes(r.content) for r in stored if bytes(r.content).count(b"BEGIN CERTIFICATE") == 1)
+    other = next(bytes(r.content) for r in stored if bytes(r.content) != good)
+    variants = [("a.pem", good), ("crlf.pem", good.replace(b"\n", b"\r\n")), ("chain.crt", good + other),
+                ("broken.pem", good.replace(b"M", b"#", 3))]
+    rows = [(f"pki/p/e/{k}", "pki-store", len(v), None, v) for k, v in variants]
+    got = {r.key.rsplit("/", 1)[1]: r for r in certificate_inventory(spark.createDataFrame(rows, SCHEMAS["objects"])).collect()}
+    assert got["a.pem"].status == 200
+    assert got["crlf.pem"].fingerprint == got["a.pem"].fingerprint == got["chain.crt"].fingerprint
+    assert got["broken.pem"].status == 500 and got["broken.pem"].fingerprint is None
