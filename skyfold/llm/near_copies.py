@@ -36,7 +36,7 @@ from skyfold.llm.shingles import mix, shingle_sets
 #: Sizes of sets fall into ranges that grow by this factor.
 _RANGE = 1.5
 #: Shingles that one search task holds, about.
-BLOCK_SHINGLES = 250_000
+BLOCK_SHINGLES = 100_000
 
 
 def _cuts(upper: int, percent: int) -> tuple[int, int]:
@@ -177,7 +177,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, block_shingl
                      F.when(F.col("n_parts") == 1, F.struct(F.lit(-1).alias("c"), F.lit(0).alias("i"), shared.alias("j")))
                      .otherwise(F.struct(F.col("component").alias("c"), F.least("part", "other").alias("i"),
                                          F.greatest("part", "other").cast("long").alias("j"))).alias("cell")))
-    links = (cells.join(docs, "doc").select("cell", "node", "part", "across", "text")
+    # The hint keeps one plan at every size: ids in shared blocks grow with the documents.
+    links = (cells.hint("merge").join(docs, "doc").select("cell", "node", "part", "across", "text")
              .groupBy("cell").applyInArrow(_search(words, percent), "a long, b long"))
 
     groups = connected_components(links)
