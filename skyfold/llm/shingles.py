@@ -16,9 +16,10 @@ _ODD = np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 #: A random value for each byte; white space counts 0, capitals as small letters.
-_BYTE = _RNG.integers(1, 2**63, 256, np.uint64)
+_CASED = _RNG.integers(1, 2**63, 256, np.uint64)
+_CASED[_SPACE] = 0
+_BYTE = _CASED.copy()
 _BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
-_BYTE[_SPACE] = 0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = _RNG.integers(1, 2**63, 64, np.uint64) | _ODD
 
@@ -40,9 +41,11 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds, np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
 
 
-def word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+def word_hashes(texts: pa.Array, fold: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
     """For each text: hashes of its words, and their first and last byte
-    (exclusive) relative to the text, and the text's length in bytes."""
+    (exclusive) relative to the text, and the text's length in bytes. Capitals
+    count as small letters unless ``fold`` is off."""
+    value = _BYTE if fold else _CASED
     bounds, data = _buffers(texts)
     first = 0
     while first < len(texts):
@@ -61,7 +64,7 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
             span = np.diff(np.append(begin, len(run)))
             at = np.arange(begin[0], len(run)) - np.repeat(begin, span)
             powers = np.cumprod(np.concatenate([[_ODD], np.full(int(at.max()), _BASE)]), dtype=np.uint64)
-            hashes = mix(np.add.reduceat(_BYTE[run[begin[0]:]] * powers[at], begin - begin[0]))
+            hashes = mix(np.add.reduceat(value[run[begin[0]:]] * powers[at], begin - begin[0]))
             letters = np.add.reduceat(inside[begin[0]:], begin - begin[0], dtype=np.int64)
         else:
             hashes, letters = np.zeros(0, np.uint64), np.zeros(0, np.int64)
