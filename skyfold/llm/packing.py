@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyfold.llm.common import read, written
-from skyfold.llm.shingles import word_hashes
+from skyfold.llm.shingles import CASED, word_hashes
 
 #: Tokens of a sequence, of the longest piece, and of a bucket, about.
 SEQUENCE, PIECE, BUCKET = 2048, 256, 8_000_000
@@ -71,7 +71,7 @@ class WordIds:
         for first in range(0, len(texts), 200):
             part = texts.slice(first, 200)
             plain = part.to_pylist()
-            spans = [(h, a, b) for h, a, b, _ in word_hashes(part, fold=False)]
+            spans = [(h, a, b) for h, a, b, _ in word_hashes(part, CASED)]
             hashes = np.concatenate([h for h, *_ in spans])
             distinct, where = np.unique(hashes, return_index=True)
             old = np.searchsorted(self.known, distinct)

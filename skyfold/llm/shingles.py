@@ -13,13 +13,15 @@ import pyarrow as pa
 
 _RNG = np.random.default_rng(20_24)
 _ODD = np.uint64(1)
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-#: A random value for each byte; white space counts 0, capitals as small letters.
-_CASED = _RNG.integers(1, 2**63, 256, np.uint64)
-_CASED[_SPACE] = 0
-_BYTE = _CASED.copy()
-_BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
+#: A random value for each byte; bytes between words count 0.
+CASED = _RNG.integers(1, 2**63, 256, np.uint64)
+CASED[[0x20, *range(0x09, 0x0E)]] = 0
+#: The same with capitals as small letters.
+FOLDED = CASED.copy()
+FOLDED[ord("A"):ord("Z") + 1] = FOLDED[ord("a"):ord("z") + 1]
+#: The same with ASCII signs and digits between words.
+LETTERS = FOLDED.copy()
+LETTERS[[i for i in range(128) if not chr(i).isalpha()]] = 0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = _RNG.integers(1, 2**63, 64, np.uint64) | _ODD
 
@@ -41,11 +43,10 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds, np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
 
 
-def word_hashes(texts: pa.Array, fold: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+def word_hashes(texts: pa.Array, value: np.ndarray = FOLDED, prefix: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
     """For each text: hashes of its words, and their first and last byte
-    (exclusive) relative to the text, and the text's length in bytes. Capitals
-    count as small letters unless ``fold`` is off."""
-    value = _BYTE if fold else _CASED
+    (exclusive) relative to the text, and the text's length in bytes. ``value``
+    says what counts as a word; only a word's first ``prefix`` bytes count."""
     bounds, data = _buffers(texts)
     first = 0
     while first < len(texts):
@@ -54,7 +55,7 @@ def word_hashes(texts: pa.Array, fold: bool = True) -> Iterator[tuple[np.ndarray
         base = int(bounds[first])
         run = data[base:int(bounds[last])]
         edges = bounds[first:last + 1] - base
-        inside = ~_SPACE[run]
+        inside = value[run] != 0
         starts = inside.copy()
         starts[1:] &= ~inside[:-1]
         cuts = edges[:-1][edges[:-1] < len(run)]
@@ -63,7 +64,9 @@ def word_hashes(texts: pa.Array, fold: bool = True) -> Iterator[tuple[np.ndarray
         if len(begin):
             span = np.diff(np.append(begin, len(run)))
             at = np.arange(begin[0], len(run)) - np.repeat(begin, span)
-            powers = np.cumprod(np.concatenate([[_ODD], np.full(int(at.max()), _BASE)]), dtype=np.uint64)
+            longest = int(at.max())
+            powers = np.cumprod(np.concatenate([[_ODD], np.full(longest, _BASE)]), dtype=np.uint64)
+            powers[prefix or longest + 1:] = 0
             hashes = mix(np.add.reduceat(value[run[begin[0]:]] * powers[at], begin - begin[0]))
             letters = np.add.reduceat(inside[begin[0]:], begin - begin[0], dtype=np.int64)
         else:
