@@ -28,13 +28,14 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def source_weights(tokens: DataFrame, repeats: float = REPEATS, entropy: float | None = None) -> DataFrame:
+def source_weights(tokens: DataFrame, repeats: float = REPEATS, entropy: float | None = None, keep_all: bool = False) -> DataFrame:
     """``source``, ``tokens``, ``weight`` for a table of ``source``, ``tokens``.
 
     Without ``entropy``, the smallest exponent at which no source is repeated
     more than ``repeats`` times in a corpus of the same size; with it (0 to 1,
     as a share of the highest possible), the exponent that gives this entropy
-    or the nearest one between 0 and 1. The table has one row per source.
+    or the nearest one between 0 and 1. With ``keep_all``, repeats count against
+    the source that is repeated least. The table has one row per source.
     """
     all_of = F.sum("tokens").over(Window.partitionBy())
     shares = tokens.where("tokens > 0").withColumn("share", F.col("tokens") / all_of)
@@ -44,7 +45,8 @@ def source_weights(tokens: DataFrame, repeats: float = REPEATS, entropy: float |
 
     def too_flat(exponent: Column) -> Column:
         if entropy is None:  # the rarest source is repeated most
-            return F.pow(F.array_min("shares"), exponent - 1) / total(exponent) > repeats
+            least = F.pow(F.array_max("shares"), exponent - 1) if keep_all else total(exponent)
+            return F.pow(F.array_min("shares"), exponent - 1) / least > repeats
         whole = total(exponent)
         bits = F.aggregate("shares", F.lit(0.0), lambda a, s: a - F.pow(s, exponent) / whole * F.ln(F.pow(s, exponent) / whole))
         return bits > entropy * F.ln(F.size("shares").cast("double"))
@@ -63,9 +65,10 @@ def source_weights(tokens: DataFrame, repeats: float = REPEATS, entropy: float |
 
 
 def mix_sources(docs: DataFrame, repeats: float = REPEATS, entropy: float | None = None, budget: int | None = None,
-                block_tokens: int = BLOCK_TOKENS, seed: int = 0) -> DataFrame:
+                keep_all: bool = False, block_tokens: int = BLOCK_TOKENS, seed: int = 0) -> DataFrame:
     """Deal out documents (``doc_id``, ``text``, ``source``) so that sources have
-    their target weights in ``budget`` tokens (default: as many as there are).
+    their target weights in ``budget`` tokens (default: as many as there are;
+    with ``keep_all``: as many as it takes to leave no document out).
 
     Returns ``doc_id``, ``source``, ``pass`` (from 0), ``tokens`` and
     ``position``, the share of its source's budget that comes before the
@@ -76,8 +79,9 @@ def mix_sources(docs: DataFrame, repeats: float = REPEATS, entropy: float | None
     """
     sized = written(docs.select(F.col("doc_id").cast("long"), F.coalesce("source", F.lit("")).alias("source"),
                                 count_words(F.col("text")).alias("tokens")), "sizes")
-    weights = source_weights(sized.groupBy("source").agg(F.sum("tokens").alias("tokens")), repeats, entropy)
-    whole = F.lit(budget) if budget else F.sum("tokens").over(Window.partitionBy())
+    weights = source_weights(sized.groupBy("source").agg(F.sum("tokens").alias("tokens")), repeats, entropy, keep_all)
+    needed = F.max(F.col("tokens") / F.col("weight")) if keep_all else F.sum("tokens")
+    whole = F.lit(budget) if budget else needed.over(Window.partitionBy())
     plan = weights.select("source", F.ceil(F.col("tokens") / block_tokens).alias("n_blocks"), (F.col("weight") * whole).alias("budget"),
                           (F.col("weight") * whole / F.col("tokens")).alias("passes"))
     plan = written(plan, "budgets")

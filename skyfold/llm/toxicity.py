@@ -142,6 +142,14 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_score(model), "doc_id long, score double")
 
 
+def without_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
+    """The documents whose ``text`` scores below ``threshold``, as they are."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(batch.column("text")) < threshold))
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents with a model that never saw a quarter of the labels:
     those rows are ``held_out`` to measure it on."""

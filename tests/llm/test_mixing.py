@@ -36,3 +36,11 @@ def test_budgets_are_met_by_whole_passes(spark):
     assert max(times["small"].values()) - min(times["small"].values()) <= 1
     assert max(times["small"].values()) <= 4 and set(times[""]) == {2001, 2002} and times["big"][2000] == 1
     assert mix_sources(df.limit(0)).count() == 0
+
+
+def test_keeping_all_repeats_only_small_sources(spark):
+    rows = [(i, "a b c d", "big") for i in range(400)] + [(1000 + i, "a b", "small") for i in range(50)]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), repeats=1.5, keep_all=True).collect()
+    times = Counter(r.doc_id for r in found)
+    assert all(times[i] == 1 for i in range(400))
+    assert {times[1000 + i] for i in range(50)} == {1, 2} and sum(times[1000 + i] for i in range(50)) in (75, 76)
