@@ -12,6 +12,7 @@ from their token counts, so the mixture holds across tasks without a serial run.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyfold.llm.common import read, written
-from skyfold.llm.shingles import CASED, word_hashes
+from skyfold.llm.shingles import word_hashes
 
 #: Tokens of a sequence, of the longest piece, and of a bucket, about.
 SEQUENCE, PIECE, BUCKET = 2048, 256, 8_000_000
@@ -34,11 +35,19 @@ REMEMBERED = 2_000_000
 _WORKER: dict[str, WordIds] = {}
 
 
+#: Latin words with signs behind them, the bulk of most texts, and how the
+#: tokenizer writes their bytes (unprintable ones from 256 on).
+_PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([.,!?;:]*)")
+_BYTES = {b: 256 + i for i, b in enumerate((*range(0x21), *range(0x7F, 0xA1), 0xAD))}
+
+
 class WordIds:
     """Token ids of texts, each distinct word tokenized once.
 
-    The tokenizer never joins tokens across white space, so a text's ids are
-    those of its words in a row.
+    The tokenizer ignores case and never joins tokens across white space or
+    between letters and signs, so a text's ids are those of its words in a row,
+    and a plain word's are those of its letters and of the signs behind them.
+    Texts that hold the tokenizer's special strings are tokenized whole.
     """
 
     def __init__(self, path: str):
@@ -46,8 +55,22 @@ class WordIds:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.letters = Tokenizer(self.tokenizer.model)  # without the steps that plain words don't need
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+        self.signs: dict[str, list[int]] = {"": []}
         self._forget()
 
+    def _tokenize(self, words: list[str]) -> list[list[int]]:
+        split = [_PLAIN.fullmatch(w.lower()) for w in words]
+        stems = list(dict.fromkeys(m[1] for m in split if m))
+        coded = self.letters.encode_batch([w.encode().decode("latin-1").translate(_BYTES) for w in stems], add_special_tokens=False)
+        ids = dict(zip(stems, (x.ids for x in coded)))
+        rest = iter(self.tokenizer.encode_batch([w for w, m in zip(words, split) if not m], add_special_tokens=False))
+        for m in split:
+            if m and m[2] not in self.signs:
+                self.signs[m[2]] = self.tokenizer.encode(m[2], add_special_tokens=False).ids
+        return [ids[m[1]] + self.signs[m[2]] if m else next(rest).ids for m in split]
+
     def _forget(self) -> None:
         self.known, self.at = np.zeros(0, np.uint64), np.zeros((0, 2), np.int64)
         self.ids, self.n_ids = np.zeros(1 << 16, np.uint32), 0
@@ -55,7 +78,7 @@ class WordIds:
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         if len(self.known) + len(words) > REMEMBERED:
             self._forget()
-        found = [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        found = self._tokenize(words)
         lengths = np.array([len(x) for x in found], np.int64)
         flat = np.fromiter((i for x in found for i in x), np.uint32, lengths.sum())
         if self.n_ids + len(flat) > len(self.ids):
@@ -71,7 +94,7 @@ class WordIds:
         for first in range(0, len(texts), 200):
             part = texts.slice(first, 200)
             plain = part.to_pylist()
-            spans = [(h, a, b) for h, a, b, _ in word_hashes(part, CASED)]
+            spans = [(h, a, b) for h, a, b, _ in word_hashes(part)]
             hashes = np.concatenate([h for h, *_ in spans])
             distinct, where = np.unique(hashes, return_index=True)
             old = np.searchsorted(self.known, distinct)
@@ -83,16 +106,20 @@ class WordIds:
             if new.any():
                 ends = np.cumsum([len(h) for h, *_ in spans])
                 words, raw, last = [], b"", -1
-                for i in where[new][order := np.argsort(where[new])].tolist():
-                    text = int(np.searchsorted(ends, i, "right"))
+                at = where[new][order := np.argsort(where[new])]
+                of = np.searchsorted(ends, at, "right")
+                inside = at - ends[of] + np.array([len(h) for h, *_ in spans])[of]
+                for text, k in zip(of.tolist(), inside.tolist()):
                     if text != last:
                         raw, last = plain[text].encode(), text
-                    k = i - int(ends[text]) + len(spans[text][0])
                     words.append(raw[spans[text][1][k]:spans[text][2][k]].decode())
                 fresh = distinct[new][order]
                 rank = np.argsort(fresh)
                 self._learn(fresh[rank], [words[i] for i in rank])
-            for h, *_ in spans:
+            for (h, *_), text in zip(spans, plain):
+                if text and self.special.search(text):
+                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+                    continue
                 at = self.at[np.searchsorted(self.known, h)].reshape(-1, 2)
                 total = int(at[:, 1].sum())
                 step = np.arange(total) - np.repeat(np.cumsum(at[:, 1]) - at[:, 1], at[:, 1])
@@ -132,21 +159,21 @@ def fill(lengths: list[int], sources: list[int], shares: np.ndarray, credit: np.
     credit, left, sequence = credit.astype(float), len(lengths), 0
     waiting = np.array([bool(q) for q in queues])
     while left:
-        room, fits = size, waiting.copy()
-        credit += shares * size
-        while fits.any():
-            source = int(np.argmax(np.where(fits, credit, -np.inf)))
+        room, credit = size, credit + shares * size
+        turn = np.where(waiting, credit, -np.inf)  # sources that may still send to this sequence
+        while turn[source := int(turn.argmax())] > -np.inf:
             queue = queues[source]
             at = bisect_right(queue, (room, 1)) - 1
             if at < 0:
-                fits[source] = False
+                turn[source] = -np.inf
                 continue
             length, i = queue.pop(at)
             yield -i, sequence, size - room
-            room -= length
+            room, left = room - length, left - 1
             credit[source] -= length
-            left -= 1
-            fits[source] = waiting[source] = bool(queue)
+            turn[source] -= length
+            if not queue:
+                turn[source], waiting[source] = -np.inf, False
         sequence += 1
 
 
