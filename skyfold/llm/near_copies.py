@@ -22,6 +22,7 @@ import heapq
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -35,37 +36,50 @@ from skyfold.llm.shingles import mix, shingle_sets
 
 #: Sizes of sets fall into ranges that grow by this factor.
 _RANGE = 1.5
+#: Documents that common shingles are taken from, chosen by a hash of their ids,
+#: and in how many of them a shingle is common. Results don't depend on these.
+SAMPLE_ROWS, COMMON_IN = 8000, 5
 #: Shingles that one search task holds, about.
 BLOCK_SHINGLES = 100_000
 
 
-def _cuts(upper: int, percent: int) -> tuple[int, int]:
+@cache
+def _cuts(lower: int, upper: int, percent: int) -> tuple[int, int]:
     """Largest difference of two sets of at most ``upper`` shingles that are
-    similar enough, and how many pieces may be empty without losing a pair."""
-    differ = 2 * upper * (100 - percent) // (100 + percent)
-    return differ, 1 + differ // 16
-
-
-def pieces(shingles: np.ndarray, percent: int) -> np.ndarray:
+    similar enough, and how many pieces may be empty without losing a pair:
+    more than chance leaves empty in sets that pair with ``lower`` shingles."""
+    differ, spare = 2 * upper * (100 - percent) // (100 + percent), 1
+    while True:
+        n = differ + 1 + spare
+        empty = n * math.exp(-lower * percent / 100 / n)
+        if spare > empty + 5 * math.sqrt(empty) or n >= upper:
+            return differ, spare
+        spare += 1
+
+
+def pieces(shingles: np.ndarray, percent: int, common: np.ndarray = np.zeros(0, np.uint64)) -> np.ndarray:
     """Keys of which two similar, unequal sets share at least one.
 
     A pair is cut as the range of its larger set says, so a set also cuts
-    itself for the ranges above that can hold a partner. Empty pieces say
-    nothing and are left out; sets with more of them than planned for share a
-    key of their own.
+    itself for the ranges above that can hold a partner. Pieces that are empty
+    or hold only ``common`` shingles say little and are left out; sets with more
+    of them than planned for keep them, and share a key of their own. So any
+    choice of common shingles finds the same pairs.
     """
     size, keys = len(shingles), []
+    rare = np.concatenate([[0], np.cumsum(np.searchsorted(common, shingles) == np.searchsorted(common, shingles, "right"))])
     level = int(math.log(size, _RANGE)) if size else 0
     while size and 100 * size >= percent * math.ceil(_RANGE**level):
-        differ, spare = _cuts(math.ceil(_RANGE**(level + 1)) - 1, percent)
+        differ, spare = _cuts(math.ceil(_RANGE**level), math.ceil(_RANGE**(level + 1)) - 1, percent)
         if differ:
             n = differ + 1 + spare
             edges = (np.arange(1, n, dtype=np.uint64) * np.uint64(2**64 // n))
             at = np.concatenate([[0], np.searchsorted(shingles, edges), [size]])
             sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)])
-            full = np.flatnonzero(np.diff(at))
+            telling = np.diff(rare[at]) > 0
+            full = np.flatnonzero(telling if n - telling.sum() <= spare else np.diff(at) > 0)
             keys.append(mix((sums[at[full + 1]] - sums[at[full]]) ^ mix(full.astype(np.uint64) + np.uint64(level << 32))))
-            if n - len(full) > spare:
+            if n - telling.sum() > spare:
                 keys.append(mix(np.array([(level << 32) + 2**31], np.uint64)))
         level += 1
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
@@ -112,7 +126,20 @@ def overlapping(sets: list[np.ndarray], percent: int, parts: np.ndarray | None =
             index.setdefault(h, []).append(place)
 
 
-def _describe(words: int, percent: int):
+def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
+    """Shingles that many of a sample of ``docs`` (``doc``, ``text``) hold, ascending."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 500):
+                found = [np.zeros(0, np.uint64), *shingle_sets(batch.column(0).slice(first, 500), words)]
+                yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64))], ["shingle"])
+
+    ids = docs.select("doc").orderBy(F.xxhash64("doc"), "doc").limit(SAMPLE_ROWS).distinct()
+    held = docs.join(F.broadcast(ids), "doc").select("text").mapInArrow(run, "shingle long").groupBy("shingle").count()
+    return np.sort(held.where(F.col("count") >= COMMON_IN).select("shingle").toArrow().column(0).to_numpy().astype(np.int64).view(np.uint64))
+
+
+def _describe(words: int, percent: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal sets of one task need their pieces once
         for batch in batches:
@@ -123,7 +150,7 @@ def _describe(words: int, percent: int):
                     node = int(mix(np.array([mix(found).sum(dtype=np.uint64) + np.uint64(len(found))])).view(np.int64)[0])
                     sizes.append(len(found))
                     nodes.append(node if len(found) else None)
-                    keys.append([] if node in seen else pieces(found, percent))
+                    keys.append([] if node in seen else pieces(found, percent, common))
                     seen.add(node)
                 yield pa.record_batch([part.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                                        pa.array(keys, pa.list_(pa.int64()))], ["doc", "n_shingles", "node", "keys"])
@@ -157,7 +184,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, block_shingl
     rows link like any equal texts. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
-    sets = written(docs.mapInArrow(_describe(words, percent), "doc long, n_shingles long, node long, keys array<long>"), "sets")
+    sets = written(docs.mapInArrow(_describe(words, percent, common_shingles(docs, words)), "doc long, n_shingles long, node long, keys array<long>"), "sets")
 
     # The first node of each shared piece stands for the others.
     keyed = sets.select("node", F.explode("keys").alias("key"))

@@ -71,7 +71,8 @@ def test_similar_sets_share_a_piece():
         b = np.unique(np.concatenate([a[drop:], rng.integers(0, 2**64, int(rng.integers(0, 1 + size // 10)), np.uint64)]))
         both = len(np.intersect1d(a, b))
         if 100 * both >= percent * len(np.union1d(a, b)) and both < max(len(a), len(b)):
-            assert set(pieces(a, percent)) & set(pieces(b, percent))
+            for common in (a[:0], a[::2], a):
+                assert set(pieces(a, percent, common)) & set(pieces(b, percent, common))
 
 
 def test_search_counts_overlap_exactly():
