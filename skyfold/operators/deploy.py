@@ -40,7 +40,7 @@ def validate_required_fields(df: DataFrame, required: Sequence[str], key: str =
                      F.when(missing == "", F.lit(200)).otherwise(F.lit(400)).alias("status"))
 
 
-HEX40 = r"^[0-9a-f]{40}$"
+HEX40 = r"^[0-9a-f]{40}\z"
 
 
 def derive_image_tag(docker_tag: Column, git_ref: Column, always_cut: bool = False) -> Column:

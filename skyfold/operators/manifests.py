@@ -81,6 +81,8 @@ def extract_manifest(content: bytes | None, strict: bool = False) -> tuple[int,
     except yaml.YAMLError as exc:
         problem = getattr(exc, "problem", None) or str(exc).splitlines()[0]
         return 500, None, None, False, f"not valid YAML: {problem}"
+    except (ValueError, TypeError, OverflowError, RecursionError) as exc:  # such as the date 2024-02-30
+        return 500, None, None, False, f"not a valid value: {exc}"
     if not isinstance(doc, dict):
         if strict:
             return 500, None, None, False, "document is not a mapping"

@@ -43,13 +43,15 @@ def top_services_with_others(cells: DataFrame, n: int = 9, other: str = OTHERS,
     summed as ``other``. Negative cells are left out entirely. With ``by``
     (such as ``("account_id",)``) every report gets its own top ``n``.
 
+    A service that is itself named ``other`` counts to the rest.
+
     Returns ``(*by, month, category, cost, is_other)``.
     """
     charges = cells.where(F.col("cost") >= 0)
     ranked = rank_services(charges, by=by)
     labels = ranked.select(*[F.col(c).alias(f"_{c}") for c in by], F.col("service").alias("_service"),
                            F.when(F.col("rank") <= n, F.col("service")).otherwise(F.lit(other)).alias("category"),
-                           (F.col("rank") > n).alias("is_other"))
+                           ((F.col("rank") > n) | F.coalesce(F.col("service") == other, F.lit(False))).alias("is_other"))
     return (_apply_labels(charges, labels, by=by)
             .groupBy(*by, "month", "category", "is_other")
             .agg(money_sum("cost").alias("cost")))

@@ -43,7 +43,7 @@ service_rank AS (
     FROM charges GROUP BY service
 ),
 series AS (
-    SELECT c.month, CASE WHEN s.r <= 9 THEN c.service ELSE 'Others' END AS category, s.r > 9 AS is_other,
+    SELECT c.month, CASE WHEN s.r <= 9 THEN c.service ELSE 'Others' END AS category, s.r > 9 OR coalesce(c.service = 'Others', false) AS is_other,
            SUM(c.cost)::DECIMAL(38,10) AS cost
     FROM charges c JOIN service_rank s ON c.service IS NOT DISTINCT FROM s.service
     GROUP BY 1, 2, 3

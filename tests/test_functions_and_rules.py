@@ -218,3 +218,22 @@ def test_root_stack_walk_handles_cycles_and_dangling_parents(spark, tmp_path):
     assert got["stack"] == ("stack", 0) and got["listener"] == ("stack", 2) and got["orphan"] == ("orphan", 0)
     assert got["deep5"] == ("stack", 5)
     assert got["a"] == (None, None) and got["b"] == (None, None) and got["into"] == (None, None)
+
+
+def test_a_service_named_others_joins_the_rest(spark):
+    from skyfold.operators.ranking import rank_categories, top_services_with_others
+    cells = spark.createDataFrame([("2025-07", "Others", 9), ("2025-07", "A", 5), ("2025-07", "B", 1)], "month string, service string, cost int")
+    series = top_services_with_others(cells.withColumn("cost", cells.cost.cast("decimal(28,10)")), n=2)
+    assert {(r.category, int(r.cost), r.is_other) for r in series.collect()} == {("Others", 10, True), ("A", 5, False)}
+    assert {(r.category, r["rank"]) for r in rank_categories(series).collect()} == {("A", 1), ("Others", 2)}
+
+
+def test_an_address_must_match_whole(spark):
+    from skyfold.functions.network import IPV4_PATTERN
+    found = spark.createDataFrame([("192.0.2.1",), ("192.0.2.1\n",)], "ip string").where(f"ip rlike r'{IPV4_PATTERN}'")
+    assert found.count() == 1
+
+
+def test_an_impossible_date_in_a_manifest_is_reported():
+    from skyfold.operators.manifests import extract_manifest
+    assert extract_manifest(b"metadata: {tag: 2024-02-30}")[0] == 500
