@@ -159,7 +159,7 @@ def certificate_fields(der: pd.Series) -> pd.DataFrame:
             rows.append((None, None, None, None))
     out = pd.DataFrame(rows, columns=["subject", "issuer", "valid_from", "valid_to"])
     for c in ("valid_from", "valid_to"):
-        out[c] = pd.to_datetime(out[c], utc=True)
+        out[c] = pd.Series(list(out[c]), dtype="datetime64[us, UTC]")  # reaches the year 9999
     return out
 
 

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyfold.functions.json_text import json_members
+
 RESOURCE_FIELDS = ("product", "project", "domain", "environment", "ec2number")
 
 
@@ -87,7 +89,7 @@ def explode_json_parameters(df: DataFrame, column: str = "parameters", key: str
     unquoted, other values as JSON text, JSON null as null). Null, invalid or
     non-object text gives no rows; a repeated name keeps its last value. With
     ``name`` only that member is returned (when present)."""
-    members = F.from_json(F.col(column), "map<string,string>")
+    members = json_members(F.col(column))
     if name is not None:
         members = F.map_filter(members, lambda k, v: k == F.lit(name))
     return df.select(key, F.explode(members).alias("param_key", "param_value"))

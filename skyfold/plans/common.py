@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyfold.functions.dates import check_period
-from skyfold.operators.lines import report_lines
-from skyfold.session import job_dir
-from skyfold.sinks.reports import stage
-from skyfold.operators.lines import within_period
+from skyfold.operators.lines import report_lines, within_period
 from skyfold.operators.pivots import period_months
+from skyfold.session import job_dir
+from skyfold.sinks.reports import stage, write_partitioned
 from skyfold.sources.tables import SCHEMAS, read_table
 
 # Default report period: the second half of 2025, end exclusive.
@@ -29,7 +28,21 @@ CURATED_SCHEMA = T.StructType(
 
 
 def read_curated_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CURATED_SCHEMA).parquet(path)
+    """The curated lines, without the marks that :func:`write_curated_lines` leaves."""
+    marked = T.StructType([*CURATED_SCHEMA.fields, T.StructField("month_mark", T.BooleanType())])
+    return spark.read.schema(marked).parquet(path).where(F.col("month_mark").isNull()).drop("month_mark")
+
+
+def write_curated_lines(lines: DataFrame, path: str, months: list[str]) -> None:
+    """Write lines by usage month, replacing the months they hold and ``months``.
+
+    Each of ``months`` also gets one row that only marks it, so a month that has
+    lost its last line is replaced like any other. Rows are spread by month and
+    size, so a month has few files.
+    """
+    marks = lines.sparkSession.createDataFrame([(m, True) for m in months], "usage_month string, month_mark boolean")
+    rows = lines.hint("rebalance", F.col("usage_month")).unionByName(marks, allowMissingColumns=True)
+    write_partitioned(rows, path, ("usage_month",))
 
 
 def period_lines(spark: SparkSession, tables_dir: str, start=START, end=END,

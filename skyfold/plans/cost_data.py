@@ -5,15 +5,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.functions.dates import check_period, report_locations, validate_periods
 from skyfold.operators import quality
 from skyfold.operators.lines import current_lines, with_usage_month
-from skyfold.plans.common import END, START, read_curated_lines
+from skyfold.plans.common import END, START, read_curated_lines, write_curated_lines
 from skyfold.session import job_dir
-from skyfold.sinks.reports import stage, write_partitioned
+from skyfold.sinks.reports import stage
 from skyfold.sources import cost_responses as responses
 from skyfold.sources.tables import read_table
 
@@ -29,16 +30,22 @@ def curate_lines(lines: DataFrame) -> DataFrame:
 
 def cost_lines_curation(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Curate the raw export into current line items partitioned by usage
-    month. The write replaces the months it holds, so a rerun over the same
-    input gives the same table, and re-delivered or restated lines replace
-    their earlier versions. Returns the curated table read back.
+    month. The write replaces every month of the table, so a rerun over the
+    same input gives the same table, and re-delivered or restated lines replace
+    their earlier versions, also in a month that loses its last line. Returns the curated table read back.
 
     Reports can then read it with :func:`skyfold.plans.common.period_lines`
     (``curated_dir``): the period prunes whole month folders and no
     deduplication shuffle is needed.
     """
     root = output_dir or job_dir(spark, "cost_lines_curation", source=tables_dir)
-    write_partitioned(curate_lines(read_table(spark, tables_dir, "cost_lines")), root, ("usage_month",))
+    try:
+        months = [r.usage_month for r in read_curated_lines(spark, root).select("usage_month").distinct().collect()]
+    except AnalysisException as missing:  # the first run
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        months = []
+    write_curated_lines(curate_lines(read_table(spark, tables_dir, "cost_lines")), root, months)
     return read_curated_lines(spark, root).select(*CURATED_COLUMNS)
 
 
@@ -69,7 +76,7 @@ def update_curated_lines(spark: SparkSession, curated_dir: str, delivery: DataFr
             .join(moves.select("line_id"), "line_id", "left_anti"))
     rebuilt = kept.unionByName(winners.drop("_known_at", "_known_month"))
     staged_months = stage(rebuilt, f"{job_dir(spark, 'curation_merge', fresh=True)}/months")
-    write_partitioned(staged_months, curated_dir, ("usage_month",))
+    write_curated_lines(staged_months, curated_dir, months)
     return months
 
 

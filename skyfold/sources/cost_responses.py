@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyfold.functions.json_text import json_value
 from skyfold.functions.money import SUM_TYPE
 
 METRIC = T.StructType([T.StructField("Amount", T.StringType()), T.StructField("Unit", T.StringType())])
@@ -49,7 +50,7 @@ def split_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed once, into ``_parsed`` (a variant) on the good pages; quarantined
     rows carry ``request_id``, ``page`` and ``reason``."""
     unique = pages.dropDuplicates(["request_id", "page"])
-    checked = (unique.withColumn("_parsed", F.try_parse_json(F.col("body")))
+    checked = (unique.withColumn("_parsed", json_value(F.col("body")))
                      .withColumn("reason", page_problem(F.col("body"), F.col("_parsed"))))
     good = checked.where(F.col("reason").isNull()).drop("reason", "body")
     bad = checked.where(F.col("reason").isNotNull()).select("request_id", "page", "reason")

@@ -5,131 +5,88 @@ a timeout included, is a failure. A target starts ``initial``, turns
 ``healthy`` at its second consecutive pass and ``unhealthy`` at its third
 consecutive failure, and each change is reported once.
 
-The stream keeps ``(state, run kind, run length, last probe)`` per target in
-the state store, so consecutive runs continue across micro-batches and a
-restart from the checkpoint repeats no change. Within a batch a target's
-probes are taken in ``(ts, probe_id)`` order; a probe older than the last one
-already seen for its target cannot change the past and is recorded apart
-(``kind`` ``late``) instead of being applied.
+The stream stores every probe and works out anew the changes of the targets
+that a micro-batch touches, so a late probe counts at its own time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from skyfold.session import ship_package
 from skyfold.sources.tables import read_table_stream
-from skyfold.streaming.runner import dedupe, output_root, run_to_files
+from skyfold.streaming.runner import output_root, run_batches, write_batch
 
 HEALTHY_AFTER = 2
 UNHEALTHY_AFTER = 3
 MAX_LATENCY_S = 5.0
 
-CHANGES = T.StructType([
-    T.StructField("target", T.StringType()), T.StructField("ts", T.TimestampType()),
-    T.StructField("probe_id", T.LongType()), T.StructField("state", T.StringType()),
-])
-RECORDS = T.StructType(CHANGES.fields + [T.StructField("kind", T.StringType())])
-STATE = T.StructType([
-    T.StructField("state", T.StringType()), T.StructField("run_pass", T.BooleanType()),
-    T.StructField("run_len", T.LongType()), T.StructField("last_ts", T.TimestampType()),
-    T.StructField("last_id", T.LongType()),
-])
+PROBES = "target string, ts timestamp, probe_id long, http_status int, latency_s double, batch_id long"
+CHANGES = "target string, ts timestamp, probe_id long, state string, batch_id long"
 
 
 def passed(http_status: Column, latency_s: Column, max_latency: float = MAX_LATENCY_S) -> Column:
     return F.coalesce((http_status == 200) & (latency_s <= max_latency), F.lit(False))
 
 
-def _advance(target, probes: pd.DataFrame, state: tuple, healthy_after: int, unhealthy_after: int):
-    current, run_pass, run_len, last_ts, last_id = state
-    probes = probes.sort_values(["ts", "probe_id"], kind="stable")
-    changes = []
-    if last_ts is not None:
-        last_ts = pd.Timestamp(last_ts)
-        ts = probes["ts"]
-        fresh = (ts > last_ts) | ((ts == last_ts) & (probes["probe_id"] > last_id))
-        for late_ts, late_id in zip(probes.loc[~fresh, "ts"], probes.loc[~fresh, "probe_id"]):
-            changes.append((target, late_ts, int(late_id), None, "late"))
-        probes = probes[fresh]
-    for ts, probe_id, ok in zip(probes["ts"], probes["probe_id"], probes["ok"]):
-        ok = bool(ok)
-        if ok == run_pass:
-            run_len += 1
-        else:
-            run_pass, run_len = ok, 1
-        if ok and run_len >= healthy_after and current != "healthy":
-            current = "healthy"
-            changes.append((target, ts, int(probe_id), current, "change"))
-        elif not ok and run_len >= unhealthy_after and current != "unhealthy":
-            current = "unhealthy"
-            changes.append((target, ts, int(probe_id), current, "change"))
-        last_ts, last_id = ts, int(probe_id)
-    return changes, (current, run_pass, run_len, last_ts, last_id)
-
-
-def _state_function(healthy_after: int, unhealthy_after: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (target,) = key
-        probes = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            s = state.get
-            prior = (s[0], s[1], int(s[2]), s[3], s[4])
-        else:
-            prior = ("initial", None, 0, None, None)
-        changes, after = _advance(target, probes, prior, healthy_after, unhealthy_after)
-        state.update(after)
-        yield pd.DataFrame(changes, columns=[f.name for f in RECORDS.fields])
-    return step
-
-
 def health_transitions(probes: DataFrame, healthy_after: int = HEALTHY_AFTER,
                        unhealthy_after: int = UNHEALTHY_AFTER) -> DataFrame:
-    """State changes per target (stream or batch input), with ``kind``
-    ``change``, plus probes that arrived too late to apply (``late``)."""
-    scored = probes.select("target", "ts", "probe_id", passed(F.col("http_status"), F.col("latency_s")).alias("ok"))
-    return scored.groupBy("target").applyInPandasWithState(
-        _state_function(healthy_after, unhealthy_after), RECORDS, STATE, "append", GroupStateTimeout.NoTimeout)
+    """State changes per target: ``target``, ``ts``, ``probe_id``, ``state``.
 
-
-def target_health_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                         dedup_within: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Follow probe results as a stream and record every health change."""
-    ship_package(spark)
-    root = output_root(spark, "target_health_stream", output_dir)
-    probes = dedupe(read_table_stream(spark, tables_dir, "probes", max_files_per_trigger), "probe_id", "ts", dedup_within)
-    run_to_files(health_transitions(probes), f"{root}/records", f"{root}/checkpoint", partition_by=("kind",))
-    records = spark.read.schema(RECORDS).parquet(f"{root}/records")
-    return records.where(F.col("kind") == "change").select(*[f.name for f in CHANGES.fields])
+    Probes form runs of equal outcome. A run long enough to qualify changes the
+    state unless the previous qualifying run had the same outcome; the change
+    happens at the run's qualifying probe. Runs are first formed within each
+    target's days and then joined across them, so the whole history of a busy
+    target is never ordered in one task.
+    """
+    day = F.floor(F.unix_micros("ts") / 86_400_000_000)
+    scored = probes.select("target", "ts", "probe_id", day.alias("day"),
+                           passed(F.col("http_status"), F.col("latency_s")).alias("ok"))
+    in_day = Window.partitionBy("target", "day").orderBy("ts", "probe_id")
+    in_piece = Window.partitionBy("target", "day", "piece").orderBy("ts", "probe_id")
+    changed = F.coalesce(F.col("ok") != F.lag("ok").over(in_day), F.lit(True)).cast("int")
+    place = F.when(F.col("pos") <= max(healthy_after, unhealthy_after), F.struct("ts", "probe_id"))
+    pieces = (scored.withColumn("changed", changed).withColumn("piece", F.sum("changed").over(in_day))
+                    .withColumn("pos", F.row_number().over(in_piece))
+                    .groupBy("target", "day", "piece", "ok")
+                    .agg(F.count(F.lit(1)).alias("length"), F.sort_array(F.collect_list(place)).alias("first")))
+
+    across = Window.partitionBy("target").orderBy("day", "piece")
+    in_run = Window.partitionBy("target", "run").orderBy("day", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    need = F.when(F.col("ok"), F.lit(healthy_after)).otherwise(F.lit(unhealthy_after))
+    continued = F.coalesce(F.col("ok") != F.lag("ok").over(across), F.lit(True)).cast("int")
+    triggers = (pieces.withColumn("changed", continued).withColumn("run", F.sum("changed").over(across))
+                      .withColumn("left", need - F.coalesce(F.sum("length").over(in_run), F.lit(0)))
+                      .where("left > 0 and length >= left")
+                      .withColumn("at", F.get("first", F.col("left").cast("int") - 1)))
+    before = F.lag("ok").over(Window.partitionBy("target").orderBy("run"))
+    return (triggers.withColumn("before", before).where("before is null or before <> ok")
+                    .select("target", "at.ts", "at.probe_id", F.when(F.col("ok"), "healthy").otherwise("unhealthy").alias("state")))
 
 
-def health_transitions_by_runs(probes: DataFrame, healthy_after: int = HEALTHY_AFTER,
-                               unhealthy_after: int = UNHEALTHY_AFTER) -> DataFrame:
-    """The same changes computed over a stored table with window functions.
+def target_health_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow probe results as a stream and record every health change.
 
-    Probes form runs of equal outcome. A run long enough to qualify (2 passes
-    or 3 failures) changes the state unless the previous qualifying run had
-    the same outcome; the change happens at the run's qualifying probe.
+    Each micro-batch adds its probes to ``probes`` and writes all changes of its
+    targets to ``changes``; a target's latest batch holds. Redelivered probes
+    count once.
     """
-    by_target = Window.partitionBy("target").orderBy("ts", "probe_id")
-    scored = probes.select("target", "ts", "probe_id", passed(F.col("http_status"), F.col("latency_s")).alias("ok"))
-    runs = (scored.withColumn("_new", F.coalesce(F.col("ok") != F.lag("ok").over(by_target), F.lit(True)))
-                  .withColumn("run", F.sum(F.col("_new").cast("int")).over(by_target)))
-    in_run = Window.partitionBy("target", "run").orderBy("ts", "probe_id")
-    need = F.when(F.col("ok"), F.lit(healthy_after)).otherwise(F.lit(unhealthy_after))
-    triggers = (runs.withColumn("pos", F.row_number().over(in_run))
-                    .where(F.col("pos") == need))
-    by_run = Window.partitionBy("target").orderBy("run")
-    changes = triggers.withColumn("_prev", F.lag("ok").over(by_run)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("ok")))
-    return changes.select("target", "ts", "probe_id",
-                          F.when(F.col("ok"), F.lit("healthy")).otherwise(F.lit("unhealthy")).alias("state"))
+    root = output_root(spark, "target_health_stream", output_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("target", "ts", "probe_id", "http_status", "latency_s"), f"{root}/probes", batch_id)
+        stored = batch.sparkSession.read.schema(PROBES).parquet(f"{root}/probes")
+        touched = stored.where(F.col("batch_id") == batch_id).select("target").distinct()
+        probes = stored.join(touched, "target", "left_semi").dropDuplicates(["probe_id"])
+        # A target without changes keeps a row, which replaces its earlier ones.
+        write_batch(touched.join(health_transitions(probes), "target", "left"), f"{root}/changes", batch_id)
+
+    run_batches(read_table_stream(spark, tables_dir, "probes", max_files_per_trigger), f"{root}/checkpoint", handle)
+    changes = spark.read.schema(CHANGES).parquet(f"{root}/changes")
+    latest = changes.groupBy("target").agg(F.max("batch_id").alias("batch_id"))
+    return changes.join(latest, ["target", "batch_id"]).where("state is not null").select("target", "ts", "probe_id", "state")
 
 
 def latency_percentiles(probes: DataFrame, percentages=(0.5, 0.95), accuracy: int = 10000) -> DataFrame:

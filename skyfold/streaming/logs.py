@@ -17,12 +17,12 @@ TAIL_SINCE = dt.timedelta(hours=1)
 
 def log_tail_stream(spark: SparkSession, tables_dir: str, group: str = TAIL_GROUP,
                     as_of: dt.datetime = TAIL_AS_OF, since: dt.timedelta = TAIL_SINCE,
-                    output_dir: str | None = None, dedup_within: str | None = None) -> DataFrame:
+                    output_dir: str | None = None) -> DataFrame:
     """Follow one log group from ``as_of - since`` onward, late-ingested
     events included, as a live tail shows it."""
     root = output_root(spark, "log_tail_stream", output_dir)
     logs = read_table_stream(spark, tables_dir, "log_records")
-    tail = dedupe(recent_events(logs, group, as_of, since), "event_id", "ts", dedup_within)
+    tail = dedupe(recent_events(logs, group, as_of, since), "event_id")
     out = tail.select("event_id", "log_stream", "ts", "message")
     run_to_files(out, f"{root}/tail", f"{root}/checkpoint")
     return spark.read.schema(out.schema).parquet(f"{root}/tail")

@@ -30,7 +30,7 @@ def build_notifications(spark: SparkSession, tables_dir: str, sender: str = "bui
     notification naming the job, repository and commit to the build queue.
     Events stream in; the messages land under the queue's folder."""
     root = output_root(spark, "build_notifications", output_dir)
-    events = dedupe(read_table_stream(spark, tables_dir, "ci_events"), "event_id", "received_at")
+    events = dedupe(read_table_stream(spark, tables_dir, "ci_events"), "event_id")
     jobs = ci_build_dispatch(events, keep=("repository", "head_sha", "received_at"))
     text = F.concat(F.col("job"), F.lit(" started for "), F.col("repository"), F.lit(" at "),
                     F.substring(F.col("head_sha"), 1, 8))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyfold.functions.json_text import json_value
 from skyfold.sources.tables import read_table_stream
 from skyfold.streaming.runner import dedupe, output_root, run_batches, run_to_files, write_batch
 
@@ -16,7 +17,10 @@ SERVER_FIELDS = ("socketId", "timestamp", "environment")
 
 def iso_millis(ts: Column) -> Column:
     """ISO-8601 UTC text with milliseconds and ``Z``."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    millis = F.floor(F.unix_micros(ts) / 1000)  # local clocks skip and repeat hours
+    day, rest = F.floor(millis / 86_400_000), F.pmod(millis, F.lit(86_400_000))
+    return F.format_string("%sT%02d:%02d:%02d.%03dZ", F.date_from_unix_date(day.cast("int")).cast("string"), F.floor(rest / 3_600_000),
+                           F.floor(rest / 60_000) % 60, F.floor(rest / 1000) % 60, rest % 1000)
 
 
 def queue_name(queue: Column, default: str = DEFAULT_QUEUE) -> Column:
@@ -31,7 +35,7 @@ def destination(queue: Column, default: str = DEFAULT_QUEUE) -> Column:
 def body_members(body: Column) -> Column:
     """The body's members as ``map<string, variant>``, null unless the body
     is a JSON object."""
-    return F.try_variant_get(F.try_parse_json(body), "$", "map<string,variant>")
+    return F.try_variant_get(json_value(body), "$", "map<string,variant>")
 
 
 def enrich_messages(messages: DataFrame, environment: str = "dev") -> DataFrame:
@@ -45,7 +49,7 @@ def enrich_messages(messages: DataFrame, environment: str = "dev") -> DataFrame:
         F.lit("timestamp"), iso_millis(F.col("ts")).cast("variant"),
         F.lit("environment"), F.lit(environment).cast("variant")))
     reason = (F.when(F.col("body").isNull() | (F.trim(F.col("body")) == ""), F.lit("empty body"))
-               .when(F.try_parse_json(F.col("body")).isNull(), F.lit("not valid JSON"))
+               .when(json_value(F.col("body")).isNull(), F.lit("not valid JSON"))
                .when(members.isNull(), F.lit("not a JSON object")))
     return messages.select("event_id", destination(F.col("queue")).alias("queue"),
                            queue_name(F.col("queue")).alias("queue_name"),
@@ -57,7 +61,7 @@ def _messages(df: DataFrame) -> DataFrame:
 
 
 def message_relay_stream(spark: SparkSession, tables_dir: str, environment: str = "dev",
-                         output_dir: str | None = None, dedup_within: str | None = None,
+                         output_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Relay chat messages to queue folders.
 
@@ -68,7 +72,7 @@ def message_relay_stream(spark: SparkSession, tables_dir: str, environment: str
     """
     root = output_root(spark, "message_relay_stream", output_dir)
     stream = read_table_stream(spark, tables_dir, "socket_events", max_files_per_trigger)
-    events = dedupe(_messages(stream), "event_id", "ts", dedup_within)
+    events = dedupe(_messages(stream), "event_id")
     route_to_queues(enrich_messages(events, environment), root)
     schema = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("queue", T.StringType()),
                            T.StructField("payload", T.StringType()), T.StructField("queue_name", T.StringType()),
@@ -102,12 +106,11 @@ def classify_consumed(messages: DataFrame) -> DataFrame:
                            F.when(empty, F.lit("empty")).otherwise(F.lit("received")).alias("status"))
 
 
-def consume_messages(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                     dedup_within: str | None = None, queue: str | None = None) -> DataFrame:
+def consume_messages(spark: SparkSession, tables_dir: str, output_dir: str | None = None, queue: str | None = None) -> DataFrame:
     """Consume relayed messages and classify each as received or empty; with
     ``queue`` (such as ``/queue/websocket``) only that queue is consumed."""
     root = output_root(spark, "consume_messages", output_dir)
-    events = dedupe(_messages(read_table_stream(spark, tables_dir, "socket_events")), "event_id", "ts", dedup_within)
+    events = dedupe(_messages(read_table_stream(spark, tables_dir, "socket_events")), "event_id")
     out = classify_consumed(events)
     if queue is not None:
         out = out.where(F.col("queue") == queue)
@@ -120,7 +123,7 @@ def chat_records(messages: DataFrame) -> DataFrame:
     bodies. ``text`` keeps a string member as is and writes other values as
     JSON text; ``user`` falls back to ``Anonymous`` unless it is a non-empty
     string."""
-    v = F.try_parse_json(F.col("body"))
+    v = json_value(F.col("body"))
     is_object = body_members(F.col("body")).isNotNull()
     text_v = F.variant_get(v, "$.text", "variant")
     text_is_string = F.schema_of_variant(text_v) == "STRING"
@@ -134,11 +137,10 @@ def chat_records(messages: DataFrame) -> DataFrame:
                                             user.alias("user"), F.col("ts").alias("timestamp"))
 
 
-def chat_message_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                        dedup_within: str | None = None) -> DataFrame:
+def chat_message_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Incoming chat messages as broadcast records of type user."""
     root = output_root(spark, "chat_message_stream", output_dir)
-    events = dedupe(_messages(read_table_stream(spark, tables_dir, "socket_events")), "event_id", "ts", dedup_within)
+    events = dedupe(_messages(read_table_stream(spark, tables_dir, "socket_events")), "event_id")
     out = chat_records(events)
     run_to_files(out, f"{root}/records", f"{root}/checkpoint")
     return spark.read.schema(out.schema).parquet(f"{root}/records")
@@ -158,11 +160,11 @@ def system_records(events: DataFrame, server: str = "chat-server") -> DataFrame:
 
 
 def connection_events(spark: SparkSession, tables_dir: str, server: str = "chat-server",
-                      output_dir: str | None = None, dedup_within: str | None = None) -> DataFrame:
+                      output_dir: str | None = None) -> DataFrame:
     """System records for socket connects and disconnects."""
     root = output_root(spark, "connection_events", output_dir)
     events = read_table_stream(spark, tables_dir, "socket_events").where(F.col("kind").isin("connect", "disconnect"))
-    out = system_records(dedupe(events, "event_id", "ts", dedup_within), server)
+    out = system_records(dedupe(events, "event_id"), server)
     run_to_files(out, f"{root}/records", f"{root}/checkpoint")
     return spark.read.schema(out.schema).parquet(f"{root}/records")
 
@@ -181,8 +183,7 @@ def session_summary(events: DataFrame) -> DataFrame:
         F.max_by(F.when(is_disconnect, F.col("reason")), latest).alias("last_reason"))
 
 
-def socket_sessions(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                    dedup_within: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def socket_sessions(spark: SparkSession, tables_dir: str, output_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Session table per socket, kept up to date as events stream in.
 
     The aggregation runs in update mode: each micro-batch writes only the
@@ -191,7 +192,7 @@ def socket_sessions(spark: SparkSession, tables_dir: str, output_dir: str | None
     """
     root = output_root(spark, "socket_sessions", output_dir)
     stream = read_table_stream(spark, tables_dir, "socket_events", max_files_per_trigger)
-    summary = session_summary(dedupe(stream, "event_id", "ts", dedup_within))
+    summary = session_summary(dedupe(stream, "event_id"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{root}/versions", batch_id)

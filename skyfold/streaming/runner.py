@@ -60,13 +60,8 @@ def write_batch(batch: DataFrame, path: str, batch_id: int, partition_by: Sequen
           .partitionBy(*partition_by, "batch_id").parquet(path))
 
 
-def dedupe(df: DataFrame, key: str, event_time: str | None = None, within: str | None = None) -> DataFrame:
-    """Count redelivered copies once.
-
-    Exact by default: the stream keeps every key seen in its state store.
-    With ``within`` (for example ``"1 day"``) copies are only looked for that
-    far apart in ``event_time``, which bounds the state.
-    """
-    if within:
-        return df.withWatermark(event_time, within).dropDuplicatesWithinWatermark([key])
+def dedupe(df: DataFrame, key: str) -> DataFrame:
+    """Count redelivered copies once, however late they come. The stream keeps
+    every key seen in its state store, so no event is ever taken for a copy
+    because of its age."""
     return df.dropDuplicates([key])

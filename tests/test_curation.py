@@ -27,7 +27,7 @@ def test_incremental_merge_equals_full_rebuild(spark, tmp_path):
     early = raw.where(F.unix_micros("billed_at") <= cut)
     late = raw.where(F.unix_micros("billed_at") > cut)
     merged = str(tmp_path / "merged")
-    cost_data.write_partitioned(cost_data.curate_lines(early), merged, ("usage_month",))
+    cost_data.write_curated_lines(cost_data.curate_lines(early), merged, [])
     months = cost_data.update_curated_lines(spark, merged, late)
     assert months
     full = cost_data.curate_lines(raw).select(*cost_data.CURATED_COLUMNS)
@@ -39,9 +39,23 @@ def test_restated_line_moves_month(spark, tmp_path):
     curated = str(tmp_path / "c")
     first = cost_lines(spark, [cost_line(1, "A", "db", "2025-11-03", 10, billed="2025-11-04T00:00:00"),
                                cost_line(2, "A", "db", "2025-11-05", 5, billed="2025-11-06T00:00:00")])
-    cost_data.write_partitioned(cost_data.curate_lines(first), curated, ("usage_month",))
+    cost_data.write_curated_lines(cost_data.curate_lines(first), curated, [])
     moved = cost_lines(spark, [cost_line(1, "A", "db", "2025-12-03", 7, billed="2025-12-10T00:00:00"),
                                cost_line(2, "A", "db", "2025-11-05", 99, billed="2025-11-05T00:00:00")])
     assert cost_data.update_curated_lines(spark, curated, moved) == ["2025-11", "2025-12"]
     got = {r.line_id: (r.usage_month, int(r.unblended_cost)) for r in cost_data.read_curated_lines(spark, curated).collect()}
     assert got == {1: ("2025-12", 7), 2: ("2025-11", 5)}
+
+
+def test_month_that_loses_its_only_line_is_emptied(spark, tmp_path):
+    old = cost_line(1, "A", "db", "2025-11-03", 10, billed="2025-11-04T00:00:00")
+    new = cost_line(1, "A", "db", "2025-12-03", 7, billed="2025-12-10T00:00:00")
+    source, full, merged = (str(tmp_path / name) for name in ("in", "full", "merged"))
+    cost_lines(spark, [old]).write.parquet(f"{source}/cost_lines.parquet")
+    for out in (full, merged):
+        cost_data.cost_lines_curation(spark, source, output_dir=out)
+    cost_lines(spark, [new]).write.mode("append").parquet(f"{source}/cost_lines.parquet")
+    rerun = cost_data.cost_lines_curation(spark, source, output_dir=full)
+    cost_data.update_curated_lines(spark, merged, cost_lines(spark, [new]))
+    for table in (rerun, cost_data.read_curated_lines(spark, merged)):
+        assert [(r.line_id, r.usage_month) for r in table.collect()] == [(1, "2025-12")]

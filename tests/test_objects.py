@@ -6,7 +6,7 @@ import subprocess
 import pytest
 import yaml
 
-from skyfold.operators.certificates import read_certificate
+from skyfold.operators.certificates import certificate_inventory, read_certificate
 from skyfold.operators.manifests import extract_manifest
 from skyfold.plans import objects as object_jobs
 from skyfold.sources.tables import read_table
@@ -105,7 +105,6 @@ def test_scan_objects_reads_a_folder(spark, tmp_path):
 
 
 def test_crlf_and_chained_certificates_read_the_first_block(spark):
-    from skyfold.operators.certificates import certificate_inventory
     from skyfold.sources.tables import SCHEMAS
     stored = read_table(spark, tables("sf0.001"), "objects").where("key like 'pki/%.pem'").collect()
     good = next(bytes(r.content) for r in stored if bytes(r.content).count(b"BEGIN CERTIFICATE") == 1)
@@ -117,3 +116,15 @@ def test_crlf_and_chained_certificates_read_the_first_block(spark):
     assert got["a.pem"].status == 200
     assert got["crlf.pem"].fingerprint == got["a.pem"].fingerprint == got["chain.crt"].fingerprint
     assert got["broken.pem"].status == 500 and got["broken.pem"].fingerprint is None
+
+
+@pytest.mark.skipif(shutil.which("openssl") is None, reason="openssl command not available")
+def test_certificate_that_practically_never_expires(spark, tmp_path):
+    # A certificate made up for the test.
+    subprocess.run(["openssl", "req", "-x509", "-newkey", "ec", "-pkeyopt", "ec_paramgen_curve:prime256v1", "-nodes",
+                    "-keyout", str(tmp_path / "key"), "-out", str(tmp_path / "made_up.pem"), "-subj", "/CN=made-up",
+                    "-days", "2900000"], check=True, capture_output=True)
+    objects = spark.createDataFrame([("pki/made_up.pem", bytearray((tmp_path / "made_up.pem").read_bytes()))],
+                                    "key string, content binary")
+    row = certificate_inventory(objects).selectExpr("status", "year(valid_to) AS year").first()
+    assert row.status == 200 and row.year > 9900

@@ -94,7 +94,7 @@ def test_stream_of_versions_equals_current_totals(spark, tmp_path_factory, drawn
        st.integers(1, 3))
 def test_health_stream_equals_run_based_changes(spark, tmp_path_factory, outcomes, files):
     from skyfold.sources.tables import SCHEMAS, read_table
-    from skyfold.streaming.health import health_transitions_by_runs, target_health_stream
+    from skyfold.streaming.health import health_transitions, target_health_stream
     base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     rows = [(i + 1, target, base + dt.timedelta(minutes=i), status, latency)
             for i, (target, (status, latency)) in enumerate(outcomes)]
@@ -104,5 +104,5 @@ def test_health_stream_equals_run_based_changes(spark, tmp_path_factory, outcome
         spark.createDataFrame(rows[start:start + size], SCHEMAS["probes"]).coalesce(1) \
             .write.mode("append").parquet(str(folder / "probes.parquet"))
     streamed = target_health_stream(spark, str(folder), output_dir=str(folder / "out"), max_files_per_trigger=1)
-    batch = health_transitions_by_runs(read_table(spark, str(folder), "probes"))
+    batch = health_transitions(read_table(spark, str(folder), "probes"))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))

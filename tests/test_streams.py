@@ -33,7 +33,7 @@ def test_health_changes_across_batches_and_restart(spark, tmp_path):
     append_file(spark, src, "probes", rows[6:])
     got = health.target_health_stream(spark, src, output_dir=out, max_files_per_trigger=1)
     assert sorted((r.probe_id, r.state) for r in got.collect()) == [(2, "healthy"), (8, "unhealthy")]
-    batch = health.health_transitions_by_runs(read_table(spark, src, "probes").dropDuplicates(["probe_id"]))
+    batch = health.health_transitions(read_table(spark, src, "probes").dropDuplicates(["probe_id"]))
     assert sorted(batch.collect()) == sorted(got.collect())
     append_file(spark, src, "probes", [probe(9, True), probe(10, True)])
     again = health.target_health_stream(spark, src, output_dir=out, max_files_per_trigger=1)
@@ -147,14 +147,32 @@ def test_webhook_filter_runs_on_a_stream(spark, tmp_path):
     assert got == sorted(map(tuple, batch.select("event_id", "repository", "group").collect()))
 
 
-def test_late_probe_is_recorded_apart(spark, tmp_path):
+def test_late_probe_counts_at_its_own_time(spark, tmp_path):
     src, out = str(tmp_path / "in"), str(tmp_path / "out")
-    append_file(spark, src, "probes", [probe(i, True) for i in (1, 2, 3)])
-    append_file(spark, src, "probes", [probe(4, False, minute=0)])     # older than every probe seen
-    got = health.target_health_stream(spark, src, output_dir=out, max_files_per_trigger=1)
-    assert [(r.probe_id, r.state) for r in got.collect()] == [(2, "healthy")]
-    late = spark.read.parquet(f"{out}/records").where("kind = 'late'").collect()
-    assert [r.probe_id for r in late] == [4]
+    append_file(spark, src, "probes", [probe(1, False, minute=1), probe(2, False, minute=2), probe(4, True, minute=4), probe(5, True, minute=5)])
+    first = health.target_health_stream(spark, src, output_dir=out)
+    assert [(r.probe_id, r.state) for r in first.collect()] == [(5, "healthy")]
+    append_file(spark, src, "probes", [probe(3, False, minute=3), probe(5, True, minute=5)])     # one late, one a copy
+    got = health.target_health_stream(spark, src, output_dir=out)
+    assert sorted((r.probe_id, r.state) for r in got.collect()) == [(3, "unhealthy"), (5, "healthy")]
+
+
+def test_runs_continue_across_days(spark):
+    day = 24 * 60
+    outcomes = [(1, True, 0), (2, True, day), (3, False, day + 1), (4, False, 2 * day), (5, False, 4 * day), (6, False, 4 * day + 1)]
+    got = health.health_transitions(table(spark, "probes", [probe(i, ok, minute=m) for i, ok, m in outcomes]))
+    assert sorted((r.probe_id, r.state) for r in got.collect()) == [(2, "healthy"), (5, "unhealthy")]
+
+
+def test_late_message_that_is_no_copy_is_relayed(spark, tmp_path):
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    # Made-up chat bodies for the test.
+    rows = [(i, "s1", ts(day), "message", "websocket", None, '{"n":1}', None)
+            for i, day in ((1, "2026-03-09T00:00:00"), (2, "2026-03-10T00:00:00"), (3, "2026-01-01T00:00:00"))]
+    for row in rows:
+        append_file(spark, src, "socket_events", [row])
+    got = relay.message_relay_stream(spark, src, output_dir=out, max_files_per_trigger=1)
+    assert sorted(r.event_id for r in got.collect()) == [1, 2, 3]
 
 
 def test_repeated_member_keeps_last_value(spark):
