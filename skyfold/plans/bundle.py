@@ -21,8 +21,7 @@ from skyfold.operators.pivots import service_month_pivot
 from skyfold.plans.common import END, START, period_lines
 from skyfold.plans.cost_reports import organization_report
 from skyfold.session import job_dir
-from skyfold.sinks.reports import (CSV_OPTIONS, directory_date, partition_schema, period_label, read_partitioned,
-                                   write_report_bundle)
+from skyfold.sinks.reports import ReportVersion
 from skyfold.sources.accounts import BARE, attach_account_names
 from skyfold.sources.tables import read_table
 
@@ -52,7 +51,7 @@ def report_sheets(base: DataFrame, accounts: DataFrame, start, end, n: int = 9,
         "monthly_breakdown": service_month_pivot(details, start, end),
         "chart_series": chart.select("month", "category", "cost"),
         "account_services": account_rows,
-        "account_summary": kpi_sheet(costs.cost_kpis(base, start, end, by=("account_id",)), ("account_id",)),
+        "account_summary": kpi_sheet(costs.account_kpis(base), ("account_id",)),
         "monthly_by_account": attach_account_names(folded, accounts, fallback=BARE),
         "top_services": ranking.shares_of_top(ranking.top_labels(folded, k)),
         "portfolio_summary": kpi_sheet(costs.portfolio_kpis(folded)),
@@ -68,25 +67,20 @@ def report_bundle_export(spark: SparkSession, tables_dir: str, start=START, end=
     base = (lines.groupBy("account_id", "month", "service", F.col("currency").alias("unit"))
                  .agg(*[money_sum(m).alias(m) for m in MEASURES]))
     root = output_dir or job_dir(spark, "report_bundle_export", source=tables_dir)
-    scope = "bundle"
-    write_report_bundle({"raw_data": base}, root, scope, start_d, end_d, fmt)
-    shown = directory_date(end_d)
-    parts = dict(scope=scope, year=f"{shown:%Y}", month_dir=f"{shown:%m}", period=period_label(start_d, end_d))
-    written = read_partitioned(spark, f"{root}/raw_data", partition_schema(base.schema), fmt, **parts)
-    written = written.select(*base.columns)
+    report = ReportVersion(spark, root, start_d, end_d, fmt=fmt)
+    report.write({"raw_data": base}, "bundle")
+    written = report.read("raw_data", base.schema).select(*base.columns)
     sheets = report_sheets(written, read_table(spark, tables_dir, "accounts"), start_d, end_d)
-    paths = write_report_bundle(sheets, root, scope, start_d, end_d, fmt)
-    paths = {"raw_data": f"{root}/raw_data", **paths}
-    def written_rows(item: tuple[str, str]) -> tuple[str, int, str]:
-        sheet, path = item
-        reader = spark.read.format(fmt)
-        table = (reader.options(**CSV_OPTIONS) if fmt == "csv" else reader).load(path)
-        for column, value in parts.items():
-            table = table.where(F.col(column) == value)
-        return sheet, table.count(), path
+    report.write(sheets, "bundle")
+    report.publish()
+    schemas = {"raw_data": base.schema} | {sheet: table.schema for sheet, table in sheets.items()}
+
+    def written_rows(item: tuple[str, T.StructType]) -> tuple[str, int, str]:
+        sheet, schema = item
+        return sheet, report.read(sheet, schema).count(), f"{report.path}/{sheet}"
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        index = list(pool.map(written_rows, paths.items()))
+        index = list(pool.map(written_rows, schemas.items()))
     schema = T.StructType([T.StructField("sheet", T.StringType()), T.StructField("rows", T.LongType()),
                            T.StructField("path", T.StringType())])
     return spark.createDataFrame(index, schema)

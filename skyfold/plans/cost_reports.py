@@ -15,8 +15,7 @@ from skyfold.operators.pivots import service_month_pivot
 from skyfold.plans.common import END, START, period_lines, staged
 from skyfold.plans.sql_common import AMORTIZED_CELLS_SQL, CURRENT_PERIOD_LINES_SQL, ORG_CELLS_SQL, TOP_NINE_SQL
 from skyfold.session import job_dir
-from skyfold.sinks.reports import (ORGANIZATION, directory_date, partition_schema, period_label, read_partitioned,
-                                   stage, write_report_bundle)
+from skyfold.sinks.reports import ORGANIZATION, PARTITIONS, ReportVersion
 from skyfold.sources.accounts import attach_account_names
 from skyfold.sources.tables import read_table
 
@@ -170,22 +169,20 @@ def org_cost_report(spark: SparkSession, tables_dir: str, start=START, end=END,
 
     Rejects a bad period, writes the detail rows, the service summary (with
     TOTAL) and the service-by-month breakdown under
-    ``organization_summary/YYYY/MM`` of the period, replacing an earlier run of
-    the same period, and returns the detail rows read back.
+    ``organization_summary/YYYY/MM`` of the period, replacing the report of an
+    earlier run as a whole, and returns the detail rows read back.
 
     The detail table is written first and the other sheets are derived from
     the written copy, so the line scan and its shuffle run once.
     """
     cells, start_d, end_d = _org_cells(spark, tables_dir, start, end, curated_dir)
     root = output_dir or job_dir(spark, "org_cost_report", source=tables_dir)
-    write_report_bundle({"details": organization_report(cells, start_d, end_d)}, root, ORGANIZATION,
-                        start_d, end_d, fmt)
-    shown = directory_date(end_d)
-    parts = dict(scope=ORGANIZATION, year=f"{shown:%Y}", month_dir=f"{shown:%m}", period=period_label(start_d, end_d))
-    details = read_partitioned(spark, f"{root}/details", partition_schema(ORG_ROWS_SCHEMA), fmt, **parts)
-    write_report_bundle({"summary": costs.service_summary_with_total(details),
-                         "breakdown": service_month_pivot(details, start_d, end_d)},
-                        root, ORGANIZATION, start_d, end_d, fmt)
+    report = ReportVersion(spark, root, start_d, end_d, fmt=fmt)
+    report.write({"details": organization_report(cells, start_d, end_d)}, ORGANIZATION)
+    details = report.read("details", ORG_ROWS_SCHEMA)
+    report.write({"summary": costs.service_summary_with_total(details),
+                  "breakdown": service_month_pivot(details, start_d, end_d)}, ORGANIZATION)
+    report.publish()
     return details.select(*ORG_COLUMNS)
 
 
@@ -196,17 +193,18 @@ def account_cost_reports(spark: SparkSession, tables_dir: str, start=START, end=
 
     The account id is part of every grouping key, and the write is
     partitioned by it, so each account with lines gets its own report folder
-    (``{account_id}/YYYY/MM``) from a single job; a rerun replaces each
-    account's partition of that period.
+    (``{account_id}/YYYY/MM``) from a single job; a rerun replaces the reports
+    of all accounts, those left without lines included.
     """
     lines, start_d, end_d = period_lines(spark, tables_dir, start, end, curated_dir)
     cells = costs.monthly_service_cost(lines, by=("account_id",))
     rows = attach_account_names(costs.with_refund(costs.with_month_bounds(cells, start_d, end_d)),
                                 read_table(spark, tables_dir, "accounts"))
     root = output_dir or job_dir(spark, "account_cost_reports", source=tables_dir)
-    staged = stage(rows.select(*ACCOUNT_COLUMNS), f"{root}/staged/{period_label(start_d, end_d)}", fmt)
-    write_report_bundle({"details": staged}, root, F.col("account_id"), start_d, end_d, fmt)
-    return staged
+    report = ReportVersion(spark, root, start_d, end_d, fmt=fmt)
+    report.write({"details": rows.select(*ACCOUNT_COLUMNS)}, F.col("account_id"))
+    report.publish()
+    return report.read("details", ACCOUNT_ROWS_SCHEMA).select(*ACCOUNT_COLUMNS)
 
 
 WRITTEN_SCHEMA = T.StructType([
@@ -219,17 +217,14 @@ def write_partitioned_report(spark: SparkSession, tables_dir: str, start=START,
                              output_dir: str | None = None,
         curated_dir: str | None = None) -> DataFrame:
     """Write the organization monthly service table partitioned by scope,
-    year, month and period, replacing only this period's partition, and read
-    the folder back with a declared schema."""
+    year, month and period, replacing this period's earlier report, and read
+    it back with a declared schema."""
     cells, start_d, end_d = _org_cells(spark, tables_dir, start, end, curated_dir)
     root = output_dir or job_dir(spark, "write_partitioned_report", source=tables_dir)
-    write_report_bundle({"monthly": cells.select(*[f.name for f in WRITTEN_SCHEMA.fields])}, root,
-                        ORGANIZATION, start_d, end_d, fmt)
-    shown = directory_date(end_d)
-    back = read_partitioned(spark, f"{root}/monthly", partition_schema(WRITTEN_SCHEMA), fmt,
-                            scope=ORGANIZATION, year=f"{shown:%Y}", month_dir=f"{shown:%m}",
-                            period=period_label(start_d, end_d))
-    return back.select("scope", "year", "month_dir", "period", *[f.name for f in WRITTEN_SCHEMA.fields])
+    report = ReportVersion(spark, root, start_d, end_d, fmt=fmt)
+    report.write({"monthly": cells.select(*[f.name for f in WRITTEN_SCHEMA.fields])}, ORGANIZATION)
+    report.publish()
+    return report.read("monthly", WRITTEN_SCHEMA).select(*PARTITIONS, *[f.name for f in WRITTEN_SCHEMA.fields])
 
 
 MONTHLY_CHARGES_SQL = "WITH " + AMORTIZED_CELLS_SQL + """

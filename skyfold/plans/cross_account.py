@@ -17,7 +17,7 @@ from skyfold.operators.lines import within_period
 from skyfold.plans.common import END, START, period_lines, staged
 from skyfold.plans.sql_common import CURRENT_PERIOD_LINES_SQL, FOLDED_SQL
 from skyfold.session import job_dir
-from skyfold.sinks.reports import write_report_bundle
+from skyfold.sinks.reports import ReportVersion
 from skyfold.sources.accounts import BARE, account_directory, attach_account_names
 from skyfold.sources.tables import read_table
 
@@ -67,15 +67,12 @@ def cross_account_cost_report(spark: SparkSession, tables_dir: str, start=START,
     folded, _, _ = _folded(spark, tables_dir, start_d, end_d, n, curated_dir)
     rows = cross_account_report_rows(folded, read_table(spark, tables_dir, "accounts"))
     root = output_dir or job_dir(spark, "cross_account_cost_report", source=tables_dir)
-    scope = "cross_account"
-    write_report_bundle({"monthly_by_account": rows}, root, scope, start_d, end_d, fmt)
-    from skyfold.sinks.reports import directory_date, partition_schema, period_label, read_partitioned
-    shown = directory_date(end_d)
-    parts = dict(scope=scope, year=f"{shown:%Y}", month_dir=f"{shown:%m}", period=period_label(start_d, end_d))
-    back = read_partitioned(spark, f"{root}/monthly_by_account", partition_schema(rows.schema), fmt, **parts)
-    back = back.select(*rows.columns)
-    write_report_bundle({"top_services": ranking.shares_of_top(ranking.top_labels(back, k)),
-                         "summary": costs.portfolio_kpis(back)}, root, scope, start_d, end_d, fmt)
+    report = ReportVersion(spark, root, start_d, end_d, fmt=fmt)
+    report.write({"monthly_by_account": rows}, "cross_account")
+    back = report.read("monthly_by_account", rows.schema).select(*rows.columns)
+    report.write({"top_services": ranking.shares_of_top(ranking.top_labels(back, k)),
+                  "summary": costs.portfolio_kpis(back)}, "cross_account")
+    report.publish()
     return back
 
 

@@ -1,16 +1,23 @@
-"""Partitioned report tables.
-
-A report lives under ``{root}/{sheet}/scope=.../year=YYYY/month_dir=MM/period=...``.
-``scope`` is ``organization_summary`` or an account id; year and month come
-from the report's display end date (an end on the 1st moves back a day) and
-``period`` is ``start_to_end``. Writes use dynamic partition overwrite, so a
-rerun of a period replaces exactly its own partitions and leaves every other
-period and scope alone.
+"""Partitioned report tables, replaced as a whole.
+
+Every run writes its report to a folder of its own,
+``{root}/{start}_to_{end}/versions/{id}``, and publishes it once all sheets are
+complete. Readers take the version of a period that was published last. So a
+rerun replaces all of a period's earlier report, also where it has fewer
+accounts or no rows at all, and a run that fails changes nothing for readers.
+Earlier versions stay until someone removes them.
+
+In a version, a sheet lies under
+``{sheet}/scope=.../year=YYYY/month_dir=MM/period=...``. ``scope`` is
+``organization_summary`` or an account id; year and month come from the report's
+display end date (an end on the 1st moves back a day).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,17 +75,13 @@ def write_partitioned(df: DataFrame, path: str, partitions=PARTITIONS, fmt: str
     return path
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
-                     **partition_values: str) -> DataFrame:
-    """Read a report back with its declared schema (partition columns as
-    strings, so ids keep their leading zeros), pruned to the given partitions."""
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a partitioned table with its declared schema (partition columns as
+    strings, so ids keep their leading zeros)."""
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
-    df = reader.load(path)
-    for column, value in partition_values.items():
-        df = df.where(F.col(column) == F.lit(value))
-    return df
+    return reader.load(path)
 
 
 def partition_schema(data: T.StructType) -> T.StructType:
@@ -86,23 +89,54 @@ def partition_schema(data: T.StructType) -> T.StructType:
     return T.StructType(list(data.fields) + [T.StructField(p, T.StringType()) for p in PARTITIONS])
 
 
-def write_report_bundle(tables: dict[str, DataFrame], root: str, scope: Column | str,
-                        start: dt.date, end: dt.date, fmt: str = "parquet", parallel: int = 4) -> dict[str, str]:
-    """Write each named sheet of a report under ``{root}/{sheet}`` with the
-    report partitions. A per-row scope (one report per account) is clustered
-    by scope first. Sheets are small and independent, so up to ``parallel``
-    of them are written as concurrent Spark jobs. Returns the sheet paths."""
-    cluster = () if isinstance(scope, str) else ("scope",)
+class ReportVersion:
+    """One run's report of the period ``[start, end)``, and its sheets."""
 
-    def write(item: tuple[str, DataFrame]) -> tuple[str, str]:
-        sheet, table = item
-        return sheet, write_partitioned(with_report_partitions(table, scope, start, end), f"{root}/{sheet}",
-                                        fmt=fmt, cluster_by=cluster)
+    def __init__(self, spark: SparkSession, root: str, start: dt.date, end: dt.date, name: str | None = None, fmt: str = "parquet"):
+        self.spark, self.start, self.end, self.fmt = spark, start, end, fmt
+        self.name = name or uuid.uuid4().hex
+        self.marks = f"{root}/{period_label(start, end)}/published"
+        self.path = f"{root}/{period_label(start, end)}/versions/{self.name}"
 
-    if len(tables) <= 1 or parallel <= 1:
-        return dict(map(write, tables.items()))
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        return dict(pool.map(write, tables.items()))
+    def write(self, tables: dict[str, DataFrame], scope: Column | str, parallel: int = 4) -> None:
+        """Write named sheets. A per-row scope (one report per account) is
+        clustered by scope first. Sheets are small and independent, so up to
+        ``parallel`` of them are written as concurrent Spark jobs."""
+        cluster = () if isinstance(scope, str) else ("scope",)
+
+        def write(item: tuple[str, DataFrame]) -> None:
+            sheet, table = item
+            write_partitioned(with_report_partitions(table, scope, self.start, self.end), f"{self.path}/{sheet}",
+                              fmt=self.fmt, cluster_by=cluster)
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+            list(pool.map(write, tables.items()))
+
+    def read(self, sheet: str, data: T.StructType) -> DataFrame:
+        """A sheet with its partition columns. ``data`` is its declared schema
+        without them, so that ids keep their leading zeros."""
+        return read_partitioned(self.spark, f"{self.path}/{sheet}", partition_schema(data), self.fmt)
+
+    def publish(self) -> None:
+        """Make this version the one that readers find. The new, empty file's
+        name says all, so readers never meet a half-written pointer."""
+        fs, path = _file_system(self.spark, f"{self.marks}/{time.time_ns():020d}-{self.name}")
+        fs.create(path, False).close()
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def published_version(spark: SparkSession, root: str, start: dt.date, end: dt.date, fmt: str = "parquet") -> ReportVersion | None:
+    """The version of a period's report that was published last, if any."""
+    version = ReportVersion(spark, root, start, end, fmt=fmt)
+    fs, marks = _file_system(spark, version.marks)
+    if not fs.exists(marks):
+        return None
+    last = max(status.getPath().getName() for status in fs.listStatus(marks))
+    return ReportVersion(spark, root, start, end, last.split("-", 1)[1], fmt)
 
 
 def stage(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:

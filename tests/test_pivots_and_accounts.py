@@ -101,10 +101,10 @@ def test_report_formats_round_trip(spark, tmp_path):
 
 def test_account_reports_keep_leading_zeros(spark, tmp_path):
     from .builders import cost_line, cost_lines
-    from skyfold.sinks.reports import write_report_bundle, partition_schema, read_partitioned
+    from skyfold.sinks.reports import ReportVersion
     import datetime as dt
     rows = cost_lines(spark, [cost_line(1, "000000000007", "db", "2025-08-03", 3)]).select("account_id", "service")
-    root = str(tmp_path / "r")
-    write_report_bundle({"d": rows}, root, F.col("account_id"), dt.date(2025, 7, 1), dt.date(2025, 9, 1))
-    back = read_partitioned(spark, f"{root}/d", partition_schema(rows.schema))
+    report = ReportVersion(spark, str(tmp_path), dt.date(2025, 7, 1), dt.date(2025, 9, 1))
+    report.write({"d": rows}, F.col("account_id"))
+    back = report.read("d", rows.schema)
     assert [r.scope for r in back.collect()] == ["000000000007"]
