@@ -56,25 +56,26 @@ def update_curated_lines(spark: SparkSession, curated_dir: str, delivery: DataFr
     read for three columns to find earlier versions of the delivered line
     ids; then only the month folders that lose a superseded version or gain a
     new one are rebuilt (staged, then written with dynamic overwrite). A
-    delivered version older than the curated one changes nothing. Returns the
-    months rewritten (a short list: months are the table's partitions).
+    delivered version older than the curated one changes nothing; of two billed
+    at the same time, the delivered one counts. Merging a delivery again gives
+    the same table, also after a merge that stopped halfway. Returns the months
+    rewritten (a short list: months are the table's partitions).
     """
     new = curate_lines(delivery)
     known = (read_curated_lines(spark, curated_dir)
-             .select("line_id", F.col("billed_at").alias("_known_at"), F.col("usage_month").alias("_known_month"))
-             .join(new.select("line_id"), "line_id", "left_semi"))
+             .select("line_id", "billed_at", "usage_month")
+             .join(new.select("line_id"), "line_id", "left_semi")
+             .groupBy("line_id").agg(F.max("billed_at").alias("_known_at"), F.collect_set("usage_month").alias("_known_months")))
     compared = new.join(known, "line_id", "left")
-    winners = compared.where(F.col("_known_at").isNull() | (F.col("billed_at") > F.col("_known_at")))
-    moves = winners.select("line_id", "usage_month", "_known_month")
-    months_rows = (moves.select(F.col("usage_month").alias("m"))
-                   .union(moves.where(F.col("_known_month").isNotNull()).select(F.col("_known_month").alias("m")))
-                   .distinct().collect())
+    winners = compared.where(F.col("_known_at").isNull() | (F.col("billed_at") >= F.col("_known_at")))
+    moves = winners.select("line_id", F.array_append(F.coalesce("_known_months", F.array().cast("array<string>")), F.col("usage_month")).alias("months"))
+    months_rows = moves.select(F.explode("months").alias("m")).distinct().collect()
     months = sorted(r.m for r in months_rows)
     if not months:
         return []
     kept = (read_curated_lines(spark, curated_dir).where(F.col("usage_month").isin(months))
             .join(moves.select("line_id"), "line_id", "left_anti"))
-    rebuilt = kept.unionByName(winners.drop("_known_at", "_known_month"))
+    rebuilt = kept.unionByName(winners.drop("_known_at", "_known_months"))
     staged_months = stage(rebuilt, f"{job_dir(spark, 'curation_merge', fresh=True)}/months")
     write_curated_lines(staged_months, curated_dir, months)
     return months

@@ -84,6 +84,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("tags", TAGS), ("outputs", TAGS), ("captured_at", T.TimestampType())),
 }
 
+#: Later deliveries of the export have its columns.
+SCHEMAS["cost_restatements"] = SCHEMAS["cost_lines"]
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root`` (``{root}/{name}.parquet``)."""

@@ -59,3 +59,18 @@ def test_month_that_loses_its_only_line_is_emptied(spark, tmp_path):
     cost_data.update_curated_lines(spark, merged, cost_lines(spark, [new]))
     for table in (rerun, cost_data.read_curated_lines(spark, merged)):
         assert [(r.line_id, r.usage_month) for r in table.collect()] == [(1, "2025-12")]
+
+
+def test_a_merge_can_be_repeated_and_prefers_the_delivery(spark, tmp_path):
+    curated = str(tmp_path / "c")
+    first = cost_lines(spark, [cost_line(1, "A", "db", "2025-11-03", 10), cost_line(2, "A", "db", "2025-11-03", 1)])
+    cost_data.write_curated_lines(cost_data.curate_lines(first), curated, [])
+    same_time = cost_lines(spark, [cost_line(1, "B", "db", "2025-12-03", 7)])
+    for _ in range(2):
+        cost_data.update_curated_lines(spark, curated, same_time)
+        assert sorted((r.line_id, r.account_id, r.usage_month) for r in cost_data.read_curated_lines(spark, curated).collect()) == [
+            (1, "B", "2025-12"), (2, "A", "2025-11")]
+    # A merge that stopped before it emptied the old month has left the line in both.
+    cost_data.curate_lines(first).write.partitionBy("usage_month").mode("append").parquet(curated)
+    cost_data.update_curated_lines(spark, curated, same_time)
+    assert [r.account_id for r in cost_data.read_curated_lines(spark, curated).where("line_id = 1").collect()] == ["B"]

@@ -104,6 +104,28 @@ def test_scan_objects_reads_a_folder(spark, tmp_path):
     assert extracted == {"manifests/p/run-1.yaml": (200, "1.1"), "manifests/p/bad.yaml": (500, None)}
 
 
+def test_scan_leaves_no_file_out(spark, tmp_path):
+    from skyfold.sources.objects import scan_objects, stored_files
+    files = {"_x": b"a", ".x": b"b", "empty": b"", "a%20b+c": b"\xef\xbb\xbfbom \r\n", "Ünï cødé": b"\xff", "_d/.e/f.txt": b"deep ", "UP": b"x\0y", "f.gz": b"plain"}
+    for name, content in files.items():
+        path = tmp_path / "a%2Db" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    (tmp_path / "a%2Db" / "gone").symlink_to(tmp_path / "nowhere")  # a file that can't be read
+    (tmp_path / "other").mkdir()
+    got = {r.key: tuple(r) for r in stored_files(spark, str(tmp_path / "a%2Db"), str(tmp_path / "other")).collect()}
+    gone = got.pop("gone", None)
+    assert gone is None or gone[3:] == (False, None)
+
+    def text(content):
+        try:
+            return content.decode()
+        except UnicodeDecodeError:
+            return None
+    assert got == {k: ("a%2Db", k, len(c), text(c) is not None, text(c)) for k, c in files.items()}
+    assert [r.key for r in scan_objects(spark, str(tmp_path / "a%2Db"), glob="*.txt").collect()] == ["_d/.e/f.txt"]
+
+
 def test_crlf_and_chained_certificates_read_the_first_block(spark):
     from skyfold.sources.tables import SCHEMAS
     stored = read_table(spark, tables("sf0.001"), "objects").where("key like 'pki/%.pem'").collect()

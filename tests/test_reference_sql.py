@@ -2,14 +2,24 @@
 same tables, on the small scale and on the copy with odd rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyfold.plans import cost_data, cost_reports, cross_account, operations
+from skyfold.plans import corrections, cost_data, cost_insights, cost_reports, cross_account, operations, service_health
 from skyfold.streaming import costs as cost_stream
 from skyfold.streaming import health, logs, relay
 
 from .compare import assert_same
 from .conftest import tables
 
+
+def rounded(job):
+    """The job's result with sums of doubles rounded, as their order may vary."""
+    def run(spark, folder):
+        df = job(spark, folder)
+        return df.select([(F.round(c, 6) + 0.0).alias(c) if kind == "double" else c for c, kind in df.dtypes])
+    return run
+
+
 CASES = {
     "monthly_charges": (cost_reports.monthly_charges, cost_reports.MONTHLY_CHARGES_SQL),
     "monthly_refunds": (cost_reports.monthly_refunds, cost_reports.MONTHLY_REFUNDS_SQL),
@@ -42,6 +52,14 @@ CASES = {
     "account_directory": (cross_account.account_directory_job, cross_account.ACCOUNT_DIRECTORY_SQL),
     "cost_lines_curation": (cost_data.cost_lines_curation, cost_data.CURATED_LINES_SQL),
     "cost_response_ingest": (cost_data.cost_response_ingest, cost_data.FLAT_COST_RESPONSES_SQL),
+    "curated_period_reports": (corrections.curated_period_reports, corrections.CURATED_PERIOD_REPORTS_SQL),
+    "report_corrections": (corrections.report_corrections, corrections.REPORT_CORRECTIONS_SQL),
+    "project_chargeback": (cost_insights.project_chargeback, cost_insights.PROJECT_CHARGEBACK_SQL),
+    "daily_cost_spikes": (cost_insights.daily_cost_spikes, cost_insights.DAILY_COST_SPIKES_SQL),
+    "monthly_cost_changes": (rounded(cost_insights.monthly_cost_changes), cost_insights.MONTHLY_COST_CHANGES_SQL),
+    "untagged_resources": (cost_insights.untagged_resources, cost_insights.UNTAGGED_RESOURCES_SQL),
+    "log_error_digest": (service_health.log_error_digest, service_health.LOG_ERROR_DIGEST_SQL),
+    "deployed_versions": (service_health.deployed_versions, service_health.DEPLOYED_VERSIONS_SQL),
     "cost_export_quality": (cost_data.cost_export_quality, cost_data.EXPORT_QUALITY_SQL),
     "cost_as_of_snapshot": (cost_data.cost_as_of_snapshot, cost_data.AS_OF_SNAPSHOT_SQL),
     "cost_by_project_tag": (cost_data.cost_by_project_tag, cost_data.COST_BY_PROJECT_TAG_SQL),
