@@ -67,25 +67,26 @@ def rank_categories(series: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def fold_labels(cells: DataFrame, n: int = 8, keep_refunds: bool = True, other: str = OTHER,
-                measure: str = "cost") -> DataFrame:
+                measure: str = "cost", per: tuple[str, ...] = ()) -> DataFrame:
     """Map each service to its label: the top ``n`` by total keep their name,
     the rest become ``other``, except (with ``keep_refunds``) names starting
-    with ``refund`` in any case. Returns ``(_service, label)``."""
-    ranked = rank_services(cells, measure)
+    with ``refund`` in any case. ``per`` ranks within each report (such as
+    ``("request_id",)``). Returns ``(*_per, _service, label)``."""
+    ranked = rank_services(cells, measure, by=per)
     keep = F.col("rank") <= n
     if keep_refunds:
         keep = keep | F.coalesce(F.lower(F.col("service")).startswith("refund"), F.lit(False))
-    return ranked.select(F.col("service").alias("_service"),
+    return ranked.select(*[F.col(c).alias(f"_{c}") for c in per], F.col("service").alias("_service"),
                          F.when(keep, F.col("service")).otherwise(F.lit(other)).alias("label"))
 
 
 def fold_services(cells: DataFrame, n: int = 8, keep_refunds: bool = True, other: str = OTHER,
-                  by: tuple[str, ...] = ("month", "account_id", "unit")) -> DataFrame:
+                  by: tuple[str, ...] = ("month", "account_id", "unit"), per: tuple[str, ...] = ()) -> DataFrame:
     """Relabel services by :func:`fold_labels` and re-sum ``cost`` per ``by``
     and label. The label replaces the ``service`` column."""
-    labels = fold_labels(cells, n, keep_refunds, other)
-    return (_apply_labels(cells, labels)
-            .groupBy(*by, F.col("label").alias("service"))
+    labels = fold_labels(cells, n, keep_refunds, other, per=per)
+    return (_apply_labels(cells, labels, by=per)
+            .groupBy(*per, *by, F.col("label").alias("service"))
             .agg(money_sum("cost").alias("cost")))
 
 

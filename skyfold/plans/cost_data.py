@@ -85,12 +85,10 @@ def cost_response_ingest(spark: SparkSession, tables_dir: str, output_dir: str |
     """Flatten saved answer pages into one table of period, service and
     account amounts; unreadable pages go to a quarantine table with a reason.
     Both are written; the flat table is returned read back."""
-    good, bad = responses.split_pages(read_table(spark, tables_dir, "cost_responses"))
-    flat = responses.flatten_cost_responses(good)
     root = output_dir or job_dir(spark, "cost_response_ingest", source=tables_dir)
-    flat.write.mode("overwrite").parquet(f"{root}/flat")
-    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
-    return spark.read.schema(flat.schema).parquet(f"{root}/flat").select(*responses.FLAT_COLUMNS)
+    pages = stage(responses.flatten_cost_responses(read_table(spark, tables_dir, "cost_responses")), f"{root}/pages")
+    stage(responses.problems(pages), f"{root}/quarantine")
+    return pages.where("group_index is not null").select(*responses.FLAT_COLUMNS)
 
 
 def cost_export_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -154,19 +154,19 @@ FROM levels WHERE cost * 28 > earlier * 3 AND (cost - 100) * 28 >= earlier"""
 
 MONTHLY_COST_CHANGES_SQL = _CURRENT_SQL + """,
 sums AS (
-    SELECT date_trunc('month', day)::DATE AS at, account_id, service, usage_type, pricing_unit,
+    SELECT date_trunc('month', day)::DATE AS first, account_id, service, usage_type, pricing_unit,
            SUM(unblended_cost) AS c, COALESCE(SUM(usage_quantity), 0) AS q FROM lines GROUP BY ALL
 ),
 pairs AS (
-    SELECT at, account_id, service, usage_type, pricing_unit, SUM(c) AS c, SUM(q) AS q, SUM(c0) AS c0, SUM(q0) AS q0 FROM (
-        SELECT at, account_id, service, usage_type, pricing_unit, c, q, 0 AS c0, 0 AS q0 FROM sums
-        UNION ALL SELECT (at + INTERVAL 1 MONTH)::DATE, account_id, service, usage_type, pricing_unit, 0, 0, c, q FROM sums)
-    WHERE at >= DATE '2025-07-01' AND at < DATE '2026-01-01' GROUP BY ALL
+    SELECT first, account_id, service, usage_type, pricing_unit, SUM(c) AS c, SUM(q) AS q, SUM(c0) AS c0, SUM(q0) AS q0 FROM (
+        SELECT first, account_id, service, usage_type, pricing_unit, c, q, 0 AS c0, 0 AS q0 FROM sums
+        UNION ALL SELECT (first + INTERVAL 1 MONTH)::DATE, account_id, service, usage_type, pricing_unit, 0, 0, c, q FROM sums)
+    WHERE first >= DATE '2025-07-01' AND first < DATE '2026-01-01' GROUP BY ALL
 ),
 effects AS (
     SELECT *, CASE WHEN q > 0 AND q0 > 0 THEN c0::DOUBLE * q::DOUBLE / q0::DOUBLE END AS e FROM pairs
 )
-SELECT strftime(at, '%Y-%m') AS month, account_id, service, SUM(c0)::DECIMAL(38,10) AS previous_cost, SUM(c)::DECIMAL(38,10) AS cost,
+SELECT strftime(first, '%Y-%m') AS month, account_id, service, SUM(c0)::DECIMAL(38,10) AS previous_cost, SUM(c)::DECIMAL(38,10) AS cost,
        round(SUM(CASE WHEN e IS NOT NULL THEN e - c0::DOUBLE WHEN q > 0 OR q0 > 0 THEN (c - c0)::DOUBLE ELSE 0 END), 6) AS usage_effect,
        round(SUM(CASE WHEN e IS NOT NULL THEN c::DOUBLE - e ELSE 0 END), 6) AS rate_effect,
        round(SUM(CASE WHEN q > 0 OR q0 > 0 THEN 0 ELSE (c - c0)::DOUBLE END), 6) AS other_effect

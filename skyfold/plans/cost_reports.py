@@ -3,6 +3,8 @@ summary, the KPIs and the partitioned organization and account reports."""
 
 from __future__ import annotations
 
+from hashlib import sha1
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -207,6 +209,28 @@ def account_cost_reports(spark: SparkSession, tables_dir: str, start=START, end=
     return report.read("details", ACCOUNT_ROWS_SCHEMA).select(*ACCOUNT_COLUMNS)
 
 
+def single_account_report(spark: SparkSession, tables_dir: str, start=START, end=END,
+                          account_name: str = "core-platform-prod", fmt: str = "parquet",
+                          output_dir: str | None = None, curated_dir: str | None = None) -> DataFrame:
+    """Cost report of the account with exactly this name, or of each that has it.
+
+    Writes the monthly rows and the account's own figures (total unblended cost,
+    its average over the months with data, number of services) under
+    ``{account_id}/YYYY/MM``, and returns the rows read back.
+    """
+    lines, start_d, end_d = period_lines(spark, tables_dir, start, end, curated_dir)
+    chosen = read_table(spark, tables_dir, "accounts").where(F.col("account_name") == account_name).select("account_id")
+    cells = costs.monthly_service_cost(lines.join(chosen, "account_id", "left_semi"), by=("account_id",))
+    root = output_dir or job_dir(spark, f"single_account_report/{sha1(account_name.encode()).hexdigest()}", source=tables_dir)
+    report = ReportVersion(spark, root, start_d, end_d, fmt=fmt)
+    rows = costs.with_refund(cells)
+    report.write({"details": rows}, F.col("account_id"))
+    details = report.read("details", rows.schema).select(*rows.columns)
+    report.write({"figures": costs.account_kpis(details)}, F.col("account_id"))
+    report.publish()
+    return details
+
+
 WRITTEN_SCHEMA = T.StructType([
     T.StructField("month", T.StringType()), T.StructField("service", T.StringType()),
     T.StructField("amortized_cost", SUM_TYPE), T.StructField("unblended_cost", SUM_TYPE),
@@ -306,6 +330,16 @@ SELECT c.account_id, COALESCE(d.account_name, 'Account ' || c.account_id) AS acc
        CASE WHEN amortized_cost < 0 THEN -amortized_cost ELSE 0 END::DECIMAL(38,10) AS refund
 FROM cells c LEFT JOIN directory d ON c.account_id = d.account_id"""
 
+SINGLE_ACCOUNT_REPORT_SQL = "WITH " + CURRENT_PERIOD_LINES_SQL + """,
+cells AS (
+    SELECT account_id, month, service,
+           COALESCE(SUM(amortized_cost), 0)::DECIMAL(38,10) AS amortized_cost,
+           COALESCE(SUM(unblended_cost), 0)::DECIMAL(38,10) AS unblended_cost,
+           COALESCE(SUM(usage_quantity), 0)::DECIMAL(38,10) AS usage_quantity
+    FROM period_lines WHERE account_id IN (SELECT account_id FROM accounts WHERE account_name = 'core-platform-prod') GROUP BY 1, 2, 3
+)
+SELECT *, CASE WHEN amortized_cost < 0 THEN -amortized_cost ELSE 0 END::DECIMAL(38,10) AS refund FROM cells"""
+
 WRITTEN_ORG_REPORT_SQL = "WITH " + ORG_CELLS_SQL + """
 SELECT 'organization_summary' AS scope, '2025' AS year, '12' AS month_dir,
        '2025-07-01_to_2026-01-01' AS period, month, service, amortized_cost, unblended_cost, usage_quantity

@@ -2,37 +2,20 @@
 
 Each saved page holds ``ResultsByTime[]`` of ``TimePeriod{Start,End}`` and
 ``Groups[]{Keys[], Metrics{name: {Amount, Unit}}}``. Each body is parsed once
-into a variant and read by fixed paths and types (the schema below documents
-the shape), flattened to one row per period and group, and pages of one
-request are simply concatenated (a group repeated across pages is kept).
-Unreadable pages are set aside with a reason instead of failing the job.
+into a variant and read by fixed paths and types, flattened to one row per
+period and group, and pages of one request are simply concatenated (a group
+repeated across pages is kept). Unreadable pages give one row with a reason
+instead of failing the job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skyfold.functions.json_text import json_value
 from skyfold.functions.money import SUM_TYPE
 
-METRIC = T.StructType([T.StructField("Amount", T.StringType()), T.StructField("Unit", T.StringType())])
-GROUP = T.StructType([
-    T.StructField("Keys", T.ArrayType(T.StringType())),
-    T.StructField("Metrics", T.MapType(T.StringType(), METRIC)),
-])
-RESULT = T.StructType([
-    T.StructField("TimePeriod", T.StructType([T.StructField("Start", T.StringType()),
-                                              T.StructField("End", T.StringType())])),
-    T.StructField("Groups", T.ArrayType(GROUP)),
-    T.StructField("Estimated", T.BooleanType()),
-])
-BODY = T.StructType([
-    T.StructField("ResultsByTime", T.ArrayType(RESULT)),
-    T.StructField("NextPageToken", T.StringType()),
-])
-
 FLAT_COLUMNS = ["request_id", "page", "result_index", "group_index", "account_id", "period_start", "period_end",
                 "service", "amortized_cost", "unblended_cost", "usage_quantity", "unit"]
 
@@ -45,33 +28,29 @@ def page_problem(body, parsed) -> F.Column:
              .when(results.isNull(), F.lit("not an object with a ResultsByTime list")))
 
 
-def split_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Exact repeated pages once, then ``(good, quarantined)``. Each body is
-    parsed once, into ``_parsed`` (a variant) on the good pages; quarantined
-    rows carry ``request_id``, ``page`` and ``reason``."""
-    unique = pages.dropDuplicates(["request_id", "page"])
-    checked = (unique.withColumn("_parsed", json_value(F.col("body")))
-                     .withColumn("reason", page_problem(F.col("body"), F.col("_parsed"))))
-    good = checked.where(F.col("reason").isNull()).drop("reason", "body")
-    bad = checked.where(F.col("reason").isNotNull()).select("request_id", "page", "reason")
-    return good, bad
-
-
 def _get(v, path: str, ddl: str = "string") -> F.Column:
     return F.try_variant_get(v, path, ddl)
 
 
-def flatten_cost_responses(good_pages: DataFrame) -> DataFrame:
+def flatten_cost_responses(pages: DataFrame) -> DataFrame:
     """One row per page, result and group, with exact decimal amounts (null
-    when a metric is absent). ``service`` is the first key; ``account_id`` is
-    the second key for service-and-account answers, else the page's account
-    (null for the whole organization). Fields are read from the parsed
-    variant, so a malformed entry only nulls its own fields."""
-    results = good_pages.select(
-        "request_id", "page", "request_kind", "account_id",
-        F.posexplode(_get(F.col("_parsed"), "$.ResultsByTime", "array<variant>")).alias("result_index", "result"))
+    when a metric is absent); repeated pages count once.
+
+    ``service`` is the first key; ``account_id`` is the second key for
+    service-and-account answers, else the page's account (null for the whole
+    organization). Fields are read from the parsed variant, so a malformed entry
+    only nulls its own fields. A page that can't be read gives one row with the
+    ``reason``; a page or result without entries one with null positions. All of
+    it comes from a single pass; write it once before splitting it.
+    """
+    parsed = json_value(F.col("body"))
+    checked = (pages.dropDuplicates(["request_id", "page"]).withColumn("_parsed", parsed)
+               .withColumn("reason", page_problem(F.col("body"), F.col("_parsed"))).drop("body"))
+    entries = F.when(F.col("reason").isNull(), _get(F.col("_parsed"), "$.ResultsByTime", "array<variant>"))
+    results = checked.select("request_id", "page", "request_kind", "account_id", "fetched_at", "reason",
+                             F.posexplode_outer(entries).alias("result_index", "result"))
     groups = results.select(
-        "*", F.posexplode(_get(F.col("result"), "$.Groups", "array<variant>")).alias("group_index", "group"))
+        "*", F.posexplode_outer(_get(F.col("result"), "$.Groups", "array<variant>")).alias("group_index", "group"))
     r, g = F.col("result"), F.col("group")
     keys = _get(g, "$.Keys", "array<string>")
 
@@ -91,13 +70,19 @@ def flatten_cost_responses(good_pages: DataFrame) -> DataFrame:
         amount("UnblendedCost").alias("unblended_cost"),
         amount("UsageQuantity").alias("usage_quantity"),
         _get(g, "$.Metrics.UnblendedCost.Unit").alias("unit"),
+        "request_kind", "fetched_at", "reason",
     )
 
 
-def flatten_service_account_responses(good_pages: DataFrame) -> DataFrame:
-    """Answers grouped by service and account as the cross-account report's
-    base table: ``(service, account_id, period, cost, unit)`` with the
-    unblended amount as cost and the period start as ``YYYY-MM``."""
-    flat = flatten_cost_responses(good_pages.where(F.col("request_kind") == "service_account"))
-    return flat.select("service", "account_id", F.date_format("period_start", "yyyy-MM").alias("period"),
+def problems(flat: DataFrame) -> DataFrame:
+    """Unreadable pages of flattened answers, with the reason."""
+    return flat.where("reason is not null").select("request_id", "page", "reason")
+
+
+def flatten_service_account_responses(flat: DataFrame) -> DataFrame:
+    """Answers grouped by service and account as the cross-account report's base
+    table: the unblended amount is the cost, the period start also reads
+    ``YYYY-MM``."""
+    rows = flat.where("request_kind = 'service_account' and group_index is not null")
+    return rows.select("request_id", "service", "account_id", "period_start", F.date_format("period_start", "yyyy-MM").alias("period"),
                        F.col("unblended_cost").alias("cost"), "unit")

@@ -130,7 +130,7 @@ def test_scope_filter_reaches_one_account(spark):
 
 
 def test_service_account_answers_flatten(spark):
-    from skyfold.sources.cost_responses import flatten_service_account_responses, split_pages
+    from skyfold.sources.cost_responses import flatten_cost_responses, flatten_service_account_responses, problems
     from skyfold.sources.tables import SCHEMAS
     import datetime as dt
     import json
@@ -143,8 +143,8 @@ def test_service_account_answers_flatten(spark):
          (2, 1, "service", "111111111111", dt.date(2025, 11, 1), dt.date(2025, 12, 1), None, body),
          (3, 1, "service", None, dt.date(2025, 11, 1), dt.date(2025, 12, 1), None, '{"ResultsByTime": ')],
         SCHEMAS["cost_responses"])
-    good, bad = split_pages(pages)
-    assert [r.request_id for r in bad.collect()] == [3]
-    rows = flatten_service_account_responses(good).collect()
+    flat = flatten_cost_responses(pages.union(pages))
+    assert [r.request_id for r in problems(flat).collect()] == [3]
+    rows = flatten_service_account_responses(flat).collect()
     assert [(r.service, r.account_id, r.period, r.cost, r.unit) for r in rows] == [
         ("db", "000000000007", "2025-11", d("1.5"), "USD")]

@@ -4,7 +4,7 @@ same tables, on the small scale and on the copy with odd rows."""
 import pytest
 from pyspark.sql import functions as F
 
-from skyfold.plans import corrections, cost_data, cost_insights, cost_reports, cross_account, operations, service_health
+from skyfold.plans import corrections, cost_data, cost_insights, cost_reports, cross_account, operations, saved_answers, service_health
 from skyfold.streaming import costs as cost_stream
 from skyfold.streaming import health, logs, relay
 
@@ -58,6 +58,9 @@ CASES = {
     "daily_cost_spikes": (cost_insights.daily_cost_spikes, cost_insights.DAILY_COST_SPIKES_SQL),
     "monthly_cost_changes": (rounded(cost_insights.monthly_cost_changes), cost_insights.MONTHLY_COST_CHANGES_SQL),
     "untagged_resources": (cost_insights.untagged_resources, cost_insights.UNTAGGED_RESOURCES_SQL),
+    "single_account_report": (cost_reports.single_account_report, cost_reports.SINGLE_ACCOUNT_REPORT_SQL),
+    "saved_answers_account_report": (saved_answers.saved_answers_account_report, saved_answers.SAVED_ANSWERS_ACCOUNT_REPORT_SQL),
+    "saved_answers_history": (saved_answers.saved_answers_history, saved_answers.SAVED_ANSWERS_HISTORY_SQL),
     "log_error_digest": (service_health.log_error_digest, service_health.LOG_ERROR_DIGEST_SQL),
     "deployed_versions": (service_health.deployed_versions, service_health.DEPLOYED_VERSIONS_SQL),
     "cost_export_quality": (cost_data.cost_export_quality, cost_data.EXPORT_QUALITY_SQL),
