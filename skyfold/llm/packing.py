@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -23,22 +24,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyfold.llm.common import read, written
-from skyfold.llm.shingles import word_hashes
 
 #: Tokens of a sequence, of the longest piece, and of a bucket, about.
 SEQUENCE, PIECE, BUCKET = 2048, 256, 8_000_000
 #: The id that ends every document.
 END = 1
 #: Distinct words whose ids a Python worker remembers.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 _WORKER: dict[str, WordIds] = {}
 
 
-#: Latin words with signs behind them, the bulk of most texts, and how the
-#: tokenizer writes their bytes (unprintable ones from 256 on).
-_PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([.,!?;:]*)")
+#: Latin words with signs behind them, the bulk of most texts, one a line, and how
+#: the tokenizer writes their bytes (unprintable ones from 256 on).
+_PLAIN = re.compile(r"^(?:([a-zß-öø-ÿ]+)([.,!?;:]*)|.*)$", re.M)
 _BYTES = {b: 256 + i for i, b in enumerate((*range(0x21), *range(0x7F, 0xA1), 0xAD))}
+_LINE = chr(_BYTES[ord("\n")])
 
 
 class WordIds:
@@ -47,7 +48,8 @@ class WordIds:
     The tokenizer ignores case and never joins tokens across white space or
     between letters and signs, so a text's ids are those of its words in a row,
     and a plain word's are those of its letters and of the signs behind them.
-    Texts that hold the tokenizer's special strings are tokenized whole.
+    Texts that hold the tokenizer's special strings are tokenized whole. Ids are
+    kept and joined as bytes, four for each.
     """
 
     def __init__(self, path: str):
@@ -56,87 +58,54 @@ class WordIds:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = Tokenizer(self.tokenizer.model)  # without the steps that plain words don't need
-        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
-        self.signs: dict[str, list[int]] = {"": []}
-        self._forget()
-
-    def _tokenize(self, words: list[str]) -> list[list[int]]:
-        split = [_PLAIN.fullmatch(w.lower()) for w in words]
-        stems = list(dict.fromkeys(m[1] for m in split if m))
-        coded = self.letters.encode_batch([w.encode().decode("latin-1").translate(_BYTES) for w in stems], add_special_tokens=False)
-        ids = dict(zip(stems, (x.ids for x in coded)))
-        rest = iter(self.tokenizer.encode_batch([w for w, m in zip(words, split) if not m], add_special_tokens=False))
-        for m in split:
-            if m and m[2] not in self.signs:
-                self.signs[m[2]] = self.tokenizer.encode(m[2], add_special_tokens=False).ids
-        return [ids[m[1]] + self.signs[m[2]] if m else next(rest).ids for m in split]
-
-    def _forget(self) -> None:
-        self.known, self.at = np.zeros(0, np.uint64), np.zeros((0, 2), np.int64)
-        self.ids, self.n_ids = np.zeros(1 << 16, np.uint32), 0
-
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        if len(self.known) + len(words) > REMEMBERED:
-            self._forget()
-        found = self._tokenize(words)
-        lengths = np.array([len(x) for x in found], np.int64)
-        flat = np.fromiter((i for x in found for i in x), np.uint32, lengths.sum())
-        if self.n_ids + len(flat) > len(self.ids):
-            self.ids = np.concatenate([self.ids[:self.n_ids], np.zeros(max(len(self.ids), len(flat)), np.uint32)])
-        self.ids[self.n_ids:self.n_ids + len(flat)] = flat
-        at = np.stack([self.n_ids + np.cumsum(lengths) - lengths, lengths], 1)
-        self.n_ids += len(flat)
-        place = np.searchsorted(self.known, hashes)
-        self.known, self.at = np.insert(self.known, place, hashes), np.insert(self.at, place, at, axis=0)
-
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text; null counts as empty."""
-        for first in range(0, len(texts), 200):
-            part = texts.slice(first, 200)
-            plain = part.to_pylist()
-            spans = [(h, a, b) for h, a, b, _ in word_hashes(part)]
-            hashes = np.concatenate([h for h, *_ in spans])
-            distinct, where = np.unique(hashes, return_index=True)
-            old = np.searchsorted(self.known, distinct)
-            new = np.append(self.known, np.uint64(0))[old] != distinct if len(self.known) else np.ones(len(distinct), bool)
-            new |= old == len(self.known)
-            if len(self.known) + new.sum() > REMEMBERED:
-                self._forget()
-                new[:] = True
-            if new.any():
-                ends = np.cumsum([len(h) for h, *_ in spans])
-                words, raw, last = [], b"", -1
-                at = where[new][order := np.argsort(where[new])]
-                of = np.searchsorted(ends, at, "right")
-                inside = at - ends[of] + np.array([len(h) for h, *_ in spans])[of]
-                for text, k in zip(of.tolist(), inside.tolist()):
-                    if text != last:
-                        raw, last = plain[text].encode(), text
-                    words.append(raw[spans[text][1][k]:spans[text][2][k]].decode())
-                fresh = distinct[new][order]
-                rank = np.argsort(fresh)
-                self._learn(fresh[rank], [words[i] for i in rank])
-            for (h, *_), text in zip(spans, plain):
-                if text and self.special.search(text):
-                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-                    continue
-                at = self.at[np.searchsorted(self.known, h)].reshape(-1, 2)
-                total = int(at[:, 1].sum())
-                step = np.arange(total) - np.repeat(np.cumsum(at[:, 1]) - at[:, 1], at[:, 1])
-                yield self.ids[np.repeat(at[:, 0], at[:, 1]) + step]
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[bytes, bytes] = {}
+        self.stems: dict[str, bytes] = {"": b""}
+        self.signs: dict[str, bytes] = {"": b""}
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _learn(self, new: list[bytes]) -> None:
+        words = b"\n".join(new).decode()
+        split = _PLAIN.findall(words.lower())
+        stems = list({stem for stem, _ in split}.difference(self.stems))
+        if stems:
+            written = "\n".join(stems).encode().decode("latin-1").translate(_BYTES).split(_LINE)
+            coded = self.letters.encode_batch_fast(written, add_special_tokens=False)
+            self.stems.update(zip(stems, [array("I", x.ids).tobytes() for x in coded]))
+        for signs in {signs for _, signs in split}.difference(self.signs):
+            self.signs[signs] = self._whole(signs)
+        for raw, word, (stem, signs) in zip(new, words.split("\n"), split):
+            self.known[raw] = self.stems[stem] + self.signs[signs] if stem else self._whole(word)
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text in UTF-8."""
+        if any(special in text for special in self.special):
+            return self._whole(text.decode())
+        words = text.split()  # of bytes: at ASCII white space only
+        new = set(words).difference(self.known)
+        if new:
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known.clear()
+                self.stems = {"": b""}
+                new = set(words)
+            self._learn(list(new))
+        return b"".join(map(self.known.__getitem__, words))
 
 
 def _pieces(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _WORKER.get(path) or _WORKER.setdefault(path, WordIds(path))  # kept while the worker lives
+        end = array("I", [END]).tobytes()
         for batch in batches:
             rows = ([], [], [], [], [], [])
-            for doc, source, ids in zip(batch.column("doc_id").to_pylist(), batch.column("source").to_pylist(),
-                                        coder.encode(batch.column("text"))):
-                ids = np.append(ids, np.uint32(END)).astype("<u4")
-                for start in range(0, len(ids), PIECE):
-                    piece = ids[start:start + PIECE]
-                    for column, value in zip(rows, (doc, source, start, len(piece), zlib.crc32(piece.tobytes()), len(ids))):
+            for doc, source, text in zip(batch.column("doc_id").to_pylist(), batch.column("source").to_pylist(),
+                                         batch.column("text").cast(pa.binary()).to_pylist()):
+                ids = coder.encode(text) + end
+                for start in range(0, len(ids), 4 * PIECE):
+                    piece = ids[start:start + 4 * PIECE]
+                    for column, value in zip(rows, (doc, source, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)):
                         column.append(value)
             yield pa.record_batch([pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.string()), *(pa.array(x, pa.int64()) for x in rows[2:])],
                                   ["doc_id", "source", "start", "length", "ids_crc32", "doc_tokens"])
