@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold.functions.money import money_sum, narrow
+from skyfold.session import job_dir
+from skyfold.sinks.reports import stage
 
 OTHERS = "Others"
 OTHER = "Other"
@@ -139,38 +141,21 @@ def account_monthly_top_services(cells: DataFrame, n: int = 8, other: str = OTHE
             .agg(money_sum("cost").alias("cost")))
 
 
-def row_number_split(df: DataFrame, group: str, newest: str, tie: str, rows_per_task: int = 2_000_000) -> DataFrame:
-    """Exact ``row_number`` per ``group`` ordered by ``newest`` descending then
-    ``tie`` ascending, without sorting a large group in one task.
+def row_numbers(df: DataFrame, group: str, *order: Column) -> DataFrame:
+    """Add ``row_number``, exact per ``group`` in ``order``, for groups of any size.
 
-    A group holding more than ``rows_per_task`` rows is cut into time buckets
-    at approximate quantiles of ``newest`` (at most 64 buckets); rows are
-    numbered inside their bucket, and each bucket adds the number of rows in
-    the newer buckets before it. Equal times always share a bucket, so the
-    numbering equals that of one window over the group. Small groups keep one
-    bucket, which is the plain window.
+    Rows are sorted by range over all tasks, so a large group spreads over many
+    of them, also when most of its rows tie in the first column of ``order``.
+    Each task numbers its own rows, and the few counts per task and group say
+    what to add. The sorted rows are written once under the shared folder.
     """
-    t = F.unix_micros(F.col(newest))
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    # At most (rows / rows_per_task) groups are hot, so the hot-group tables
-    # below are small by construction and are broadcast: joining them by
-    # shuffle would send a hot group to one task again.
-    hot = df.join(F.broadcast(sizes.where(F.col("_n") > rows_per_task)), group)
-    quantiles = F.percentile_approx(t, F.lit([i / 64 for i in range(1, 64)]), 10000)
-    step = F.greatest(F.lit(1), (F.lit(64) / F.ceil(F.col("_n") / F.lit(rows_per_task))).cast("int"))
-    cuts = (hot.groupBy(group, "_n").agg(quantiles.alias("_q"))
-               .select(group, F.array_distinct(F.filter("_q", lambda q, i: (i + 1) % step == 0)).alias("_bounds")))
-    # A row's bucket is the number of cut points at or after its time: 0 for
-    # the newest rows, increasing toward the oldest.
-    bounds = F.coalesce(F.col("_bounds"), F.array().cast("array<bigint>"))
-    rows = (df.join(F.broadcast(cuts), group, "left")
-              .withColumn("_bucket", F.size(F.filter(bounds, lambda q: q >= t)))
-              .drop("_bounds"))
-    local = Window.partitionBy(group, "_bucket").orderBy(F.col(newest).desc(), F.col(tie).asc())
-    rows = rows.withColumn("_local", F.row_number().over(local))
-    counts = rows.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    newer = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_c").over(newer), F.lit(0))).drop("_c")
-    return (rows.join(offsets, [group, "_bucket"])
-                .withColumn("row_number", (F.col("_offset") + F.col("_local")).cast("int"))
-                .drop("_bucket", "_local", "_offset"))
+    keys = [F.col(group).asc(), *order]
+    placed = stage(df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id()),
+                   f"{job_dir(df.sparkSession, 'row_numbers', fresh=True)}/rows")
+    placed = placed.withColumn("_task", F.shiftright("_at", 33))
+    earlier = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = (placed.groupBy(F.col(group).alias("_group"), F.col("_task").alias("_of")).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+             .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    return (placed.join(tasks, placed[group].eqNullSafe(F.col("_group")) & (F.col("_task") == F.col("_of")))
+            .withColumn("row_number", (F.col("_at") - F.col("_first") + F.col("_before") + 1).cast("int"))
+            .select(*df.columns, "row_number"))

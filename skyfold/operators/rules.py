@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.functions.network import in_any_cidr, ipv4_to_long
-from skyfold.operators.ranking import row_number_split
+from skyfold.operators.ranking import row_numbers
 
 # The API's resource policy: callers outside these ranges are denied.
 ALLOWED_RANGES = ("192.0.2.0/24", "198.51.100.0/24")
@@ -195,15 +195,16 @@ def ci_build_dispatch(events: DataFrame, jobs: Sequence[BuildJob] = BUILD_JOBS,
                   .select("event_id", "j.job", "j.instance_size", "j.project_name", *keep))
 
 
-def image_lifecycle_expiry(images: DataFrame, keep: int = 10, rows_per_task: int = 2_000_000) -> DataFrame:
+def image_lifecycle_expiry(images: DataFrame, keep: int = 10) -> DataFrame:
     """Per repository, keep the ``keep`` newest tagged images (ties by digest)
     and expire older tagged ones; untagged images are untouched.
 
-    The rank is exact; a repository holding a large share of the images is
-    numbered in time buckets across tasks (:func:`row_number_split`).
+    Ranks are exact, and a repository that holds a large share of the images is
+    numbered by many tasks (:func:`row_numbers`).
     """
     tagged = F.coalesce(F.size(F.col("tags")) > 0, F.lit(False))
-    ranked = (row_number_split(images.where(tagged), "repository", "pushed_at", "digest", rows_per_task)
+    ranked = (row_numbers(images.where(tagged).select("digest", "repository", "pushed_at"), "repository",
+                          F.col("pushed_at").desc(), F.col("digest").asc())
               .withColumnRenamed("row_number", "rank")
               .withColumn("action", F.when(F.col("rank") <= keep, F.lit("keep")).otherwise(F.lit("expire"))))
     untouched = (images.where(~tagged)

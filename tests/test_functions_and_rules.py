@@ -192,14 +192,14 @@ def test_project_mode_downloads(spark):
     assert got == {1: 200, 2: 400}
 
 
-def test_split_numbering_equals_one_window(spark):
+def test_numbering_by_many_tasks_equals_one_window(spark):
     from pyspark.sql import Window
-    from skyfold.operators.ranking import row_number_split
+    from skyfold.operators.ranking import row_numbers
     base = ts("2026-01-01T00:00:00")
-    rows = [(f"sha{i:05d}", "hot" if i % 3 else f"r{i % 7}", [f"t{i}"], base + dt.timedelta(minutes=(i * 37) % 500), 1)
-            for i in range(3000)]
+    rows = [(f"sha{i:05d}", "hot" if i % 3 else f"r{i % 7}", [f"t{i}"], base + dt.timedelta(minutes=(i * 37) % 500 if i < 2000 else 7), 1)
+            for i in range(3000)] + [(f"none{i}", None, [], base, 1) for i in range(5)]
     images = table(spark, "images", rows)
-    split = row_number_split(images, "repository", "pushed_at", "digest", rows_per_task=100)
+    split = row_numbers(images, "repository", F.col("pushed_at").desc(), F.col("digest").asc())
     window = Window.partitionBy("repository").orderBy(F.col("pushed_at").desc(), F.col("digest").asc())
     plain = images.withColumn("row_number", F.row_number().over(window))
     got = {r.digest: r.row_number for r in split.collect()}
