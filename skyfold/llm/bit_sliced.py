@@ -23,8 +23,8 @@ from skyfold.llm.common import read, written
 BLOCK_ROWS, BATCH_QUERIES = 16_384, 256
 #: Leading bits kept of attributes and of query weights.
 BITS = 6
-#: Components beyond this can't be summed in 64 bits for long vectors.
-LARGEST = 2.0**15
+#: Integer components and scores beyond these count as them.
+LARGEST, LIMIT = 2**62, 2**63 - 1
 
 _ALL = np.uint64(2**64 - 1)
 
@@ -88,8 +88,10 @@ class Block:
 
     def __init__(self, ids: np.ndarray, values: np.ndarray):
         self.ids, self.values = ids, values
-        self.low = values.min(0)
         self.largest = np.abs(values).max(0)
+        if self.largest.max() > 2**60:  # too large to slice; see ``top``
+            return
+        self.low = values.min(0)
         spread = int((values - self.low).max())
         self.shift = max(0, spread.bit_length() - BITS)
         lead = ((values - self.low) >> self.shift).astype(np.uint8)
@@ -103,6 +105,8 @@ class Block:
     def top(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and scores of at least the ``k`` best rows (all if fewer)."""
         at = np.arange(len(self.ids))
+        if len(query) * int(self.largest.max()) * int(np.abs(query).max()) > 2**60:  # more than 64 bits can add up safely
+            return at, np.clip(self.values.astype(object) @ query.astype(object), -LIMIT, LIMIT).astype(np.int64)
         if len(at) > k and query.any():
             shift = max(0, int(np.abs(query).max()).bit_length() - BITS)
             weight = np.abs(query) >> shift
@@ -132,19 +136,21 @@ def _build(block: pa.Table) -> pa.Table:
 
 def _search(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, block = None, None  # the rows of one block come together
         for batch in batches:
             for row in range(batch.num_rows):
                 one = {name: batch.column(name)[row] for name in batch.schema.names}
-                size = one["size"].as_py()
-                ids = np.frombuffer(one["ids"].as_buffer(), np.int64)
-                block = Block(ids, np.frombuffer(one["vectors"].as_buffer(), np.int64).reshape(-1, size))
+                key = one["size"].as_py(), one["block"].as_py()
+                if key != last:
+                    ids = np.frombuffer(one["ids"].as_buffer(), np.int64).copy()
+                    last, block = key, Block(ids, np.frombuffer(one["vectors"].as_buffer(), np.int64).reshape(-1, key[0]).copy())
                 found = []
                 for query in one["queries"].as_py():
                     at, scores = block.top(np.array(query["vector"], np.int64), k + 1)
-                    keep = ids[at] != query["id"]
+                    keep = block.ids[at] != query["id"]
                     at, scores = at[keep], scores[keep]
-                    best = np.lexsort((ids[at], -scores))[:k]
-                    found.append((np.full(len(best), query["id"]), ids[at][best], scores[best]))
+                    best = np.lexsort((block.ids[at], -scores))[:k]
+                    found.append((np.full(len(best), query["id"]), block.ids[at][best], scores[best]))
                 if found:
                     yield pa.record_batch([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found)],
                                           ["query_id", "vec_id", "score"])
@@ -158,16 +164,16 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int
 
     Components count as ``floor(scale * x)``. Returns ``query_id``, ``rank``
     from 1, ``vec_id``, ``score``; ties go to the smaller id, and a row never
-    finds its own id. Vectors that are null, empty, hold null, non-finite or
-    over-large components (``LARGEST``) take no part; queries meet vectors of
-    their own length. No rows give no result.
+    finds its own id. Vectors that are null, empty, or hold null or non-finite
+    components take no part; queries meet vectors of their own length. Numbers too
+    large for 64 bits count as the largest that fit. No rows give no result.
     """
     def integers(df: DataFrame) -> DataFrame:
         value = F.col("embedding").cast("array<double>")
         return (df.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0))
-                .where(F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) <= LARGEST)))
+                .where(F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
                 .select(F.col("vec_id").cast("long").alias("id"), F.size("embedding").alias("size"),
-                        F.transform(value, lambda x: F.floor(x * scale)).alias("vector")))
+                        F.transform(value, lambda x: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.floor(x * scale)))).alias("vector")))
 
     rows = integers(vectors)
     n_blocks, n_batches = (-(-df.count() // n) or 1 for df, n in ((vectors, block_rows), (queries, BATCH_QUERIES)))
@@ -175,10 +181,13 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int
                     .applyInArrow(_build, "size int, block long, ids binary, vectors binary"), "index")
     batches = (integers(queries).withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(n_batches)))
                .groupBy("size", "batch").agg(F.collect_list(F.struct("id", "vector")).alias("queries")))
-    # Every batch of queries meets every block once; both are of bounded size.
-    pairs = (index.withColumn("batch", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_batches - 1).cast("long"))))
-             .repartition(n_blocks * n_batches, "block", "batch").join(batches, ["size", "batch"]))
-    found = pairs.select("size", "ids", "vectors", "queries").mapInArrow(_search(k), "query_id long, vec_id long, score long")
+    # Every batch of queries meets every block once; both are of bounded size. The
+    # queries, which are fewer, are copied to the blocks, so work spreads with the index.
+    tasks = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), vectors.sparkSession.sparkContext.defaultParallelism)
+    asked = batches.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
+    pairs = asked.join(index.repartition(tasks, "size", "block").hint("merge"), ["size", "block"])
+    found = (pairs.select("size", "block", "ids", "vectors", "queries")
+             .mapInArrow(_search(k), "query_id long, vec_id long, score long"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -32,6 +32,7 @@ def test_block_keeps_every_best_row():
 
 def test_top_products_equal_a_full_scan(spark):
     rows = list(enumerate(made_up_vectors(900, 16).tolist()))
+    rows += [(1000, [40_000.0] + [0.0] * 15), (1001, [-3e6] * 16)]
     odd = [(2000, None), (2100, []), (2200, [float("nan")] * 16), (2300, [None] * 16), (2401, [float("inf")] * 16)]
     df = spark.createDataFrame([(i, v, "x") for i, v in rows + odd], VECTORS)
     found = top_products(df, df.where("vec_id % 100 = 0"), block_rows=250)
@@ -39,6 +40,12 @@ def test_top_products_equal_a_full_scan(spark):
     assert top_products(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_numbers_beyond_64_bits(spark):
+    df = spark.createDataFrame([(0, [1e30, 1.0]), (1, [1e30, 0.0]), (2, [-1e38, 0.0]), (3, [1.0, 2.0])], "vec_id long, embedding array<float>")
+    found = [(r.vec_id, r.score) for r in top_products(df, df.where("vec_id = 0")).orderBy("rank").collect()]
+    assert found == [(1, 2**63 - 1), (3, 2**63 - 1), (2, 1 - 2**63)]
+
+
 def plain_nearest(vectors, k):
     whole = {i: np.asarray(v, np.float64) for i, v in vectors}
     return {q: [i for _, i in sorted((np.sqrt(((whole[q] - v) ** 2).sum()), i) for i, v in whole.items() if i != q)[:k]]
