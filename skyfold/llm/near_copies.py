@@ -3,16 +3,19 @@ similarity, found by T-occurrence search over inverted lists.
 
 1. Every text becomes a set of shingle hashes. Equal sets share one node, so
    thousands of exact copies weigh as one.
-2. Sets that can be similar enough differ in at most ``d`` shingles. Cut by
-   hash range into more than ``d`` pieces, two such sets agree in a whole
-   piece. Sets that share a piece form blocks; nothing else needs comparing.
-3. Inside a block, an inverted index answers for each set which earlier sets
-   reach the needed overlap (DivideSkip: the short lists are merged by a heap,
-   the long ones probed by binary search). Only links that join two parts are
-   returned, never all pairs.
-4. The links' connected components are the groups.
-
-Blocks larger than a task should hold are cut into parts, and every pair of
+2. All shingles are counted in a table of fixed size. It ranks them from rare to
+   common; a set's keys are its rarest shingles, as many as it takes for two
+   similar sets to have one in common. Any ranking finds the same pairs, so the
+   counts may be rough, but rare keys are seldom shared by chance.
+3. The sets that hold a key and are alike enough in size meet at the smallest of
+   them. Near copies share most keys and so meet in few places.
+4. There, an inverted index answers for each set which earlier sets reach the
+   needed overlap (DivideSkip: the short lists are merged by a heap, the long ones
+   probed by binary search). Only links that join two parts are returned, never
+   all pairs.
+5. The links' connected components are the groups.
+
+Meetings larger than a task should hold are cut into parts, and every pair of
 parts is searched on its own, so all links are found at any size.
 """
 
@@ -20,9 +23,9 @@ from __future__ import annotations
 
 import heapq
 import math
+import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import cache
 from itertools import groupby
 
 import numpy as np
@@ -34,55 +37,23 @@ from skyfold.llm.common import read, written
 from skyfold.llm.components import connected_components
 from skyfold.llm.shingles import mix, shingle_sets
 
-#: Sizes of sets fall into ranges that grow by this factor.
-_RANGE = 1.5
-#: Documents that common shingles are taken from, chosen by a hash of their ids,
-#: and in how many of them a shingle is common. Results don't depend on these.
-SAMPLE_ROWS, COMMON_IN = 8000, 5
+#: Places of the table that counts shingles, and slices that it is summed in, as
+#: powers of two.
+TABLE_BITS, SLICE_BITS = 22, 4
 #: Shingles that one search task holds, about.
 BLOCK_SHINGLES = 100_000
 
 
-@cache
-def _cuts(lower: int, upper: int, percent: int) -> tuple[int, int]:
-    """Largest difference of two sets of at most ``upper`` shingles that are
-    similar enough, and how many pieces may be empty without losing a pair:
-    more than chance leaves empty in sets that pair with ``lower`` shingles."""
-    differ, spare = 2 * upper * (100 - percent) // (100 + percent), 1
-    while True:
-        n = differ + 1 + spare
-        empty = n * math.exp(-lower * percent / 100 / n)
-        if spare > empty + 5 * math.sqrt(empty) or n >= upper:
-            return differ, spare
-        spare += 1
-
-
-def pieces(shingles: np.ndarray, percent: int, common: np.ndarray = np.zeros(0, np.uint64)) -> np.ndarray:
-    """Keys of which two similar, unequal sets share at least one.
-
-    A pair is cut as the range of its larger set says, so a set also cuts
-    itself for the ranges above that can hold a partner. Pieces that are empty
-    or hold only ``common`` shingles say little and are left out; sets with more
-    of them than planned for keep them, and share a key of their own. So any
-    choice of common shingles finds the same pairs.
-    """
-    size, keys = len(shingles), []
-    rare = np.concatenate([[0], np.cumsum(np.searchsorted(common, shingles) == np.searchsorted(common, shingles, "right"))])
-    level = int(math.log(size, _RANGE)) if size else 0
-    while size and 100 * size >= percent * math.ceil(_RANGE**level):
-        differ, spare = _cuts(math.ceil(_RANGE**level), math.ceil(_RANGE**(level + 1)) - 1, percent)
-        if differ:
-            n = differ + 1 + spare
-            edges = (np.arange(1, n, dtype=np.uint64) * np.uint64(2**64 // n))
-            at = np.concatenate([[0], np.searchsorted(shingles, edges), [size]])
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)])
-            telling = np.diff(rare[at]) > 0
-            full = np.flatnonzero(telling if n - telling.sum() <= spare else np.diff(at) > 0)
-            keys.append(mix((sums[at[full + 1]] - sums[at[full]]) ^ mix(full.astype(np.uint64) + np.uint64(level << 32))))
-            if n - telling.sum() > spare:
-                keys.append(mix(np.array([(level << 32) + 2**31], np.uint64)))
-        level += 1
-    return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+def keys(shingles: np.ndarray, percent: int, ranks: np.ndarray) -> np.ndarray:
+    """The rarest of a set's shingles, of which two similar sets share at least
+    one: a set may lack all the others of its keys, but not one more. ``ranks``
+    says how common the shingles of each place in the table are."""
+    if not len(shingles):
+        return np.zeros(0, np.int64)
+    bits = np.uint64(64 - (len(ranks) - 1).bit_length())
+    ranked = ranks[(shingles >> bits).astype(np.int64)].astype(np.uint64) << np.uint64(56) | shingles & np.uint64(2**56 - 1)
+    n = len(shingles) - -(-percent * len(shingles) // 100) + 1
+    return np.partition(ranked, n - 1)[:n].view(np.int64)
 
 
 def overlapping(sets: list[np.ndarray], percent: int, parts: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
@@ -126,34 +97,58 @@ def overlapping(sets: list[np.ndarray], percent: int, parts: np.ndarray | None =
             index.setdefault(h, []).append(place)
 
 
-def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
-    """Shingles that many of a sample of ``docs`` (``doc``, ``text``) hold, ascending."""
+def _count(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << TABLE_BITS, np.uint32)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
-                found = [np.zeros(0, np.uint64), *shingle_sets(batch.column(0).slice(first, 500), words)]
-                yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64))], ["shingle"])
+                found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0).slice(first, 500), words)])
+                np.add.at(table, (found >> np.uint64(64 - TABLE_BITS)).astype(np.int64), np.uint32(1))
+        if table.any():
+            slices = table.reshape(1 << SLICE_BITS, -1)
+            yield pa.record_batch([pa.array(range(len(slices)), pa.int32()), pa.array([zlib.compress(x.tobytes(), 1) for x in slices], pa.binary())],
+                                  ["slice", "counts"])
+    return run
+
+
+def _sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the tasks' counts and put them on a scale of eight steps a doubling."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for at, counts in zip(batch.column("slice").to_pylist(), batch.column("counts")):
+            more = np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint32).astype(np.float64)
+            total[at] = total.get(at, 0) + more
+    ranks = [np.minimum(8 * np.log2(counts + 1), 255).astype(np.uint8).tobytes() for counts in total.values()]
+    yield pa.record_batch([pa.array(total.keys(), pa.int32()), pa.array(ranks, pa.binary())], ["slice", "ranks"])
 
-    ids = docs.select("doc").orderBy(F.xxhash64("doc"), "doc").limit(SAMPLE_ROWS).distinct()
-    held = docs.join(F.broadcast(ids), "doc").select("text").mapInArrow(run, "shingle long").groupBy("shingle").count()
-    return np.sort(held.where(F.col("count") >= COMMON_IN).select("shingle").toArrow().column(0).to_numpy().astype(np.int64).view(np.uint64))
 
+def shingle_ranks(docs: DataFrame, words: int) -> np.ndarray:
+    """How common the shingles of all documents are, by their first bits."""
+    counts = docs.select("text").mapInArrow(_count(words), "slice int, counts binary").repartition(1 << SLICE_BITS, "slice")
+    rows = sorted(counts.mapInArrow(_sum, "slice int, ranks binary").collect())  # 4 MB at any size
+    return np.frombuffer(b"".join(bytes(r.ranks) for r in rows) or bytes(1 << TABLE_BITS), np.uint8)
 
-def _describe(words: int, percent: int, common: np.ndarray):
+
+def node_of(shingles: np.ndarray) -> int:
+    """One number for a set."""
+    return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
+
+
+def _describe(words: int, percent: int, ranks: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()  # equal sets of one task need their pieces once
+        seen: set[int] = set()  # equal sets of one task need their keys once
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
-                sizes, nodes, keys = [], [], []
+                sizes, nodes, found_keys = [], [], []
                 for found in shingle_sets(part.column(1), words):
-                    node = int(mix(np.array([mix(found).sum(dtype=np.uint64) + np.uint64(len(found))])).view(np.int64)[0])
+                    node = node_of(found)
                     sizes.append(len(found))
                     nodes.append(node if len(found) else None)
-                    keys.append([] if node in seen else pieces(found, percent, common))
+                    found_keys.append([] if node in seen else keys(found, percent, ranks))
                     seen.add(node)
                 yield pa.record_batch([part.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                                       pa.array(keys, pa.list_(pa.int64()))], ["doc", "n_shingles", "node", "keys"])
+                                       pa.array(found_keys, pa.list_(pa.int64()))], ["doc", "n_shingles", "node", "keys"])
     return run
 
 
@@ -162,6 +157,7 @@ def _search(words: int, percent: int):
         block = block.combine_chunks()
         nodes = block.column("node").to_pylist()
         sets = [s for chunk in block.column("text").chunks for s in shingle_sets(chunk, words)]
+        sets = [s if node_of(s) == node else s[:0] for s, node in zip(sets, nodes)]  # one id may have several texts
         across = block.column("across")[0].as_py()
         parts = block.column("part").to_numpy() if across else None
         least = {}  # of each node's part: its smallest node, so that most blocks need no further round
@@ -181,29 +177,35 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, block_shingl
     Returns per document ``doc_id``, ``n_shingles`` and ``component_id``, the
     smallest id reachable by links. A text of fewer words is one shingle; null
     texts and texts without words have no shingle and stand alone. Repeated
-    rows link like any equal texts. Other columns are ignored.
+    rows link like any equal texts, and rows of one id may differ in text. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
-    sets = written(docs.mapInArrow(_describe(words, percent, common_shingles(docs, words)), "doc long, n_shingles long, node long, keys array<long>"), "sets")
-
-    # The first node of each shared piece stands for the others.
-    keyed = sets.select("node", F.explode("keys").alias("key"))
-    first = F.first("node").over(Window.partitionBy("key").orderBy("node"))
-    blocks = connected_components(keyed.select(F.col("node").alias("a"), first.alias("b")).where("a <> b").distinct())
+    sets = written(docs.mapInArrow(_describe(words, percent, shingle_ranks(docs, words)), "doc long, n_shingles long, node long, keys array<long>"), "sets")
+
+    # A key's holders by size; where the next is too large for the one before, nobody
+    # before is similar to anybody after.
+    holders = Window.partitionBy("key").orderBy("n", "node")
+    apart = F.coalesce(100 * F.lag("n").over(holders) < percent * F.col("n"), F.lit(False))
+    alike = Window.partitionBy("key", "run")
+    met = (sets.select("node", F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
+           .withColumn("last", F.lag("node").over(holders)).withColumn("apart", apart.cast("int"))
+           .where("last is null or last <> node").withColumn("run", F.sum("apart").over(holders))
+           .withColumn("place", F.min("node").over(alike)).withColumn("other", F.max("node").over(alike)).where("place <> other"))
+    members = written(met.select("place", "node", "n").distinct(), "members")
 
-    one = sets.where("node is not null").groupBy("node").agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n"))
-    members = written(blocks.join(one, "node"), "members")
     total = members.agg(F.sum("n")).first()[0] or 0
-    sizes = (members.groupBy("component").agg(F.sum("n").alias("size"))
+    sizes = (members.groupBy("place").agg(F.sum("n").alias("size"))
              .withColumn("n_parts", F.ceil(F.col("size") / block_shingles).cast("int")))
-    shared = F.pmod(F.xxhash64("component"), F.lit(total // block_shingles + 1))
+    shared = F.pmod(F.xxhash64("place"), F.lit(total // block_shingles + 1))
     part = F.pmod(F.xxhash64("node", F.lit(1)), F.col("n_parts")).cast("int")
-    cells = (members.join(sizes, "component").withColumn("part", part)
+    one = sets.where("node is not null").groupBy("node").agg(F.min("doc").alias("doc"))
+    cells = (members.join(sizes, "place").withColumn("part", part)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-             .select("doc", "node", "part", (F.col("other") != F.col("part")).alias("across"),
-                     F.when(F.col("n_parts") == 1, F.struct(F.lit(-1).alias("c"), F.lit(0).alias("i"), shared.alias("j")))
-                     .otherwise(F.struct(F.col("component").alias("c"), F.least("part", "other").alias("i"),
-                                         F.greatest("part", "other").cast("long").alias("j"))).alias("cell")))
+             .select("node", "part", (F.col("other") != F.col("part")).alias("across"),
+                     F.when(F.col("n_parts") == 1, F.struct(F.lit(None).cast("long").alias("c"), F.lit(0).alias("i"), shared.alias("j")))
+                     .otherwise(F.struct(F.col("place").alias("c"), F.least("part", "other").alias("i"),
+                                         F.greatest("part", "other").cast("long").alias("j"))).alias("cell"))
+             .distinct().join(one, "node"))
     # The hint keeps one plan at every size: ids in shared blocks grow with the documents.
     links = (cells.hint("merge").join(docs, "doc").select("cell", "node", "part", "across", "text")
              .groupBy("cell").applyInArrow(_search(words, percent), "a long, b long"))

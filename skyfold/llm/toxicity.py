@@ -142,7 +142,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_score(model), "doc_id long, score double")
 
 
-def without_toxic(docs: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
+def without_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
     """The documents whose ``text`` scores below ``threshold``, as they are."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

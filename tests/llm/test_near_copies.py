@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from skyfold.llm.near_copies import near_copies, overlapping, pieces
+from skyfold.llm.near_copies import keys, near_copies, overlapping
 from skyfold.llm.shingles import shingle_sets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -62,8 +62,9 @@ def test_no_documents_give_no_groups(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_similar_sets_share_a_piece():
+def test_similar_sets_share_a_key():
     rng = np.random.default_rng(3)
+    rankings = [np.zeros(1024, np.uint8), rng.integers(0, 256, 1024).astype(np.uint8)]
     for _ in range(3000):
         size, percent = int(rng.integers(2, 120)), int(rng.choice([80, 90]))
         a = np.unique(rng.integers(0, 2**64, size, np.uint64))
@@ -71,8 +72,8 @@ def test_similar_sets_share_a_piece():
         b = np.unique(np.concatenate([a[drop:], rng.integers(0, 2**64, int(rng.integers(0, 1 + size // 10)), np.uint64)]))
         both = len(np.intersect1d(a, b))
         if 100 * both >= percent * len(np.union1d(a, b)) and both < max(len(a), len(b)):
-            for common in (a[:0], a[::2], a):
-                assert set(pieces(a, percent, common)) & set(pieces(b, percent, common))
+            for ranks in rankings:
+                assert set(keys(a, percent, ranks)) & set(keys(b, percent, ranks))
 
 
 def test_search_counts_overlap_exactly():
