@@ -26,9 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = near_copies(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies, and
+    one row of each id. Rows without an id can't be told apart and stay."""
+    ids = near_copies(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
+    ids = written(ids.where("first < doc_id or n > 1"), "found_copies")
+    kept = docs.join(ids.where("first < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = ids.where("first = doc_id").select("doc_id")
+    return (kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+            .unionAll(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,8 +43,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def repeat_small_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document at least once, those of small sources up to 1.25 times."""
-    dealt = mix_sources(docs, repeats=1.25, keep_all=True).select("doc_id")
-    return docs.join(dealt, "doc_id").select(docs.columns)
+    dealt = mix_sources(docs, repeats=1.25, keep_all=True)  # pass 0 holds every row
+    again = (dealt.groupBy(F.col("doc_id").alias("id")).agg(F.floor(F.count_if(F.col("pass") > 0) / F.count_if(F.col("pass") == 0)).alias("again"))
+             .where("again > 0"))
+    times = F.sequence(F.lit(0), F.coalesce("again", F.lit(0)).cast("int"))
+    return docs.join(again, docs["doc_id"].eqNullSafe(F.col("id")), "left").withColumn("id", F.explode(times)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
