@@ -17,6 +17,7 @@ import zlib
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ _WORKER: dict[str, WordIds] = {}
 
 #: Latin words with signs behind them, the bulk of most texts, one a line, and how
 #: the tokenizer writes their bytes (unprintable ones from 256 on).
-_PLAIN = re.compile(r"^(?:([a-zß-öø-ÿ]+)([.,!?;:]*)|.*)$", re.M)
+_PLAIN = re.compile(r"^(?:([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)|.*)$", re.M)
 _BYTES = {b: 256 + i for i, b in enumerate((*range(0x21), *range(0x7F, 0xA1), 0xAD))}
 _LINE = chr(_BYTES[ord("\n")])
 
@@ -76,15 +77,16 @@ class WordIds:
             self.stems.update(zip(stems, [array("I", x.ids).tobytes() for x in coded]))
         for signs in {signs for _, signs in split}.difference(self.signs):
             self.signs[signs] = self._whole(signs)
-        for raw, word, (stem, signs) in zip(new, words.split("\n"), split):
-            self.known[raw] = self.stems[stem] + self.signs[signs] if stem else self._whole(word)
+        odd = [word for word, (stem, _) in zip(words.split("\n"), split) if not stem]
+        rest = iter(self.tokenizer.encode_batch_fast(odd, add_special_tokens=False))
+        self.known.update(zip(new, [self.stems[stem] + self.signs[signs] if stem else array("I", next(rest).ids).tobytes() for stem, signs in split]))
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text in UTF-8."""
         if any(special in text for special in self.special):
             return self._whole(text.decode())
         words = text.split()  # of bytes: at ASCII white space only
-        new = set(words).difference(self.known)
+        new = set(filterfalse(self.known.__contains__, words))
         if new:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known.clear()

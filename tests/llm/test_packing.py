@@ -12,7 +12,7 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_every_token_is_packed_once(spark):
     rng = np.random.default_rng(2)
-    texts = [" ".join(rng.choice(["It's", "Größe,", "42nd", "a", "STRASSE", "…x", "<|endoftext|>", "é"], int(n))) for n in rng.integers(0, 900, 120)]
+    texts = [" ".join(rng.choice(["It's", "Größe,", "42nd", "a", "STRASSE", "…x", "don't'", "x-ray--", "a$$$", "<|endoftext|>", "é"], int(n))) for n in rng.integers(0, 900, 120)]
     texts += [None, "", " \n", "x" * 30_000, "a b c"]
     rows = [(i, t, None if i % 9 == 0 else f"s{i % 3}", "other") for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, length string")
