@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.functions.dates import check_period, report_locations, validate_periods
+from skyfold.functions.dates import check_period, report_locations, utc_date, validate_periods
 from skyfold.operators import quality
 from skyfold.operators.lines import current_lines, with_usage_month
 from skyfold.plans.common import END, START, read_curated_lines, write_curated_lines
@@ -129,7 +129,7 @@ def validate_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "cost_responses")
     periods = pages.select(F.col("period_start").cast("string").alias("start_text"),
                            F.col("period_end").cast("string").alias("end_text"),
-                           F.to_date("fetched_at").alias("as_of")).distinct()
+                           utc_date("fetched_at").alias("as_of")).distinct()
     return validate_periods(periods, "start_text", "end_text", "as_of")
 
 

@@ -150,10 +150,10 @@ def log_retention(spark: SparkSession, tables_dir: str, as_of: dt.datetime = RET
                   retention: dt.timedelta = rules.RETENTION, output_dir: str | None = None) -> DataFrame:
     """Seven-day retention per log group: counts kept and expired. The kept
     events are written as the new stored log table (expired ones removed)."""
-    logs = copies_once(read_table(spark, tables_dir, "log_records"))
+    logs = read_table(spark, tables_dir, "log_records")
     root = output_dir or job_dir(spark, "log_retention", source=tables_dir)
-    logs.where(F.col("ts") >= rules.retention_cutoff(as_of, retention)).write.mode("overwrite").parquet(f"{root}/kept")
-    return rules.log_retention(logs, as_of, retention)
+    copies_once(logs.where(F.col("ts") >= rules.retention_cutoff(as_of, retention))).write.mode("overwrite").parquet(f"{root}/kept")
+    return rules.log_retention(copies_once(logs, "event_id", "log_group", "ts"), as_of, retention)  # counting needs no messages
 
 
 def probe_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,6 +69,12 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False, source: str | No
     return f"{path}/run-{uuid.uuid4().hex[:12]}" if fresh else path
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 _SHIPPED: set[str] = set()
 
 

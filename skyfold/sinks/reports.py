@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyfold.session import file_system
+
 ORGANIZATION = "organization_summary"
 PARTITIONS = ("scope", "year", "month_dir", "period")
 FORMATS = ("parquet", "json", "csv")
@@ -120,19 +122,14 @@ class ReportVersion:
     def publish(self) -> None:
         """Make this version the one that readers find. The new, empty file's
         name says all, so readers never meet a half-written pointer."""
-        fs, path = _file_system(self.spark, f"{self.marks}/{time.time_ns():020d}-{self.name}")
+        fs, path = file_system(self.spark, f"{self.marks}/{time.time_ns():020d}-{self.name}")
         fs.create(path, False).close()
 
 
-def _file_system(spark: SparkSession, path: str):
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
 def published_version(spark: SparkSession, root: str, start: dt.date, end: dt.date, fmt: str = "parquet") -> ReportVersion | None:
     """The version of a period's report that was published last, if any."""
     version = ReportVersion(spark, root, start, end, fmt=fmt)
-    fs, marks = _file_system(spark, version.marks)
+    fs, marks = file_system(spark, version.marks)
     if not fs.exists(marks):
         return None
     last = max(status.getPath().getName() for status in fs.listStatus(marks))

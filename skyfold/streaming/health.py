@@ -5,8 +5,10 @@ a timeout included, is a failure. A target starts ``initial``, turns
 ``healthy`` at its second consecutive pass and ``unhealthy`` at its third
 consecutive failure, and each change is reported once.
 
-The stream stores every probe and works out anew the changes of the targets
-that a micro-batch touches, so a late probe counts at its own time.
+The stream stores probes by day, and for each target and day a short summary:
+its runs of equal outcomes. A micro-batch reads only the days that it adds probes
+to, and finds the changes from the summaries. So a late probe counts at its own
+time, and a long history costs a batch next to nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ HEALTHY_AFTER = 2
 UNHEALTHY_AFTER = 3
 MAX_LATENCY_S = 5.0
 
-PROBES = "target string, ts timestamp, probe_id long, http_status int, latency_s double, batch_id long"
+PROBES = "target string, ts timestamp, probe_id long, http_status int, latency_s double, day long, batch_id long"
+RUNS = ("target string, day long, piece long, ok boolean, length long, first array<struct<ts:timestamp,probe_id:long>>, "
+        "batch_id long")
 CHANGES = "target string, ts timestamp, probe_id long, state string, batch_id long"
 
 
@@ -30,28 +34,27 @@ def passed(http_status: Column, latency_s: Column, max_latency: float = MAX_LATE
     return F.coalesce((http_status == 200) & (latency_s <= max_latency), F.lit(False))
 
 
-def health_transitions(probes: DataFrame, healthy_after: int = HEALTHY_AFTER,
-                       unhealthy_after: int = UNHEALTHY_AFTER) -> DataFrame:
-    """State changes per target: ``target``, ``ts``, ``probe_id``, ``state``.
+def _day(ts: str = "ts") -> Column:
+    return F.floor(F.unix_micros(ts) / 86_400_000_000)
 
-    Probes form runs of equal outcome. A run long enough to qualify changes the
-    state unless the previous qualifying run had the same outcome; the change
-    happens at the run's qualifying probe. Runs are first formed within each
-    target's days and then joined across them, so the whole history of a busy
-    target is never ordered in one task.
-    """
-    day = F.floor(F.unix_micros("ts") / 86_400_000_000)
-    scored = probes.select("target", "ts", "probe_id", day.alias("day"),
+
+def daily_runs(probes: DataFrame, healthy_after: int = HEALTHY_AFTER, unhealthy_after: int = UNHEALTHY_AFTER) -> DataFrame:
+    """Each target's runs of equal outcomes by day: their length and their first
+    probes, as many as a change of state can need."""
+    scored = probes.select("target", "ts", "probe_id", _day().alias("day"),
                            passed(F.col("http_status"), F.col("latency_s")).alias("ok"))
     in_day = Window.partitionBy("target", "day").orderBy("ts", "probe_id")
     in_piece = Window.partitionBy("target", "day", "piece").orderBy("ts", "probe_id")
     changed = F.coalesce(F.col("ok") != F.lag("ok").over(in_day), F.lit(True)).cast("int")
     place = F.when(F.col("pos") <= max(healthy_after, unhealthy_after), F.struct("ts", "probe_id"))
-    pieces = (scored.withColumn("changed", changed).withColumn("piece", F.sum("changed").over(in_day))
+    return (scored.withColumn("changed", changed).withColumn("piece", F.sum("changed").over(in_day))
                     .withColumn("pos", F.row_number().over(in_piece))
                     .groupBy("target", "day", "piece", "ok")
                     .agg(F.count(F.lit(1)).alias("length"), F.sort_array(F.collect_list(place)).alias("first")))
 
+
+def changes_of_runs(pieces: DataFrame, healthy_after: int = HEALTHY_AFTER, unhealthy_after: int = UNHEALTHY_AFTER) -> DataFrame:
+    """State changes from :func:`daily_runs`, joined across days."""
     across = Window.partitionBy("target").orderBy("day", "piece")
     in_run = Window.partitionBy("target", "run").orderBy("day", "piece").rowsBetween(Window.unboundedPreceding, -1)
     need = F.when(F.col("ok"), F.lit(healthy_after)).otherwise(F.lit(unhealthy_after))
@@ -65,23 +68,48 @@ def health_transitions(probes: DataFrame, healthy_after: int = HEALTHY_AFTER,
                     .select("target", "at.ts", "at.probe_id", F.when(F.col("ok"), "healthy").otherwise("unhealthy").alias("state")))
 
 
+def health_transitions(probes: DataFrame, healthy_after: int = HEALTHY_AFTER,
+                       unhealthy_after: int = UNHEALTHY_AFTER) -> DataFrame:
+    """State changes per target: ``target``, ``ts``, ``probe_id``, ``state``.
+
+    Probes form runs of equal outcome. A run long enough to qualify changes the
+    state unless the previous qualifying run had the same outcome; the change
+    happens at the run's qualifying probe. Runs are first formed within each
+    target's days and then joined across them, so the whole history of a busy
+    target is never ordered in one task.
+    """
+    return changes_of_runs(daily_runs(probes, healthy_after, unhealthy_after), healthy_after, unhealthy_after)
+
+
 def target_health_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Follow probe results as a stream and record every health change.
 
-    Each micro-batch adds its probes to ``probes`` and writes all changes of its
-    targets to ``changes``; a target's latest batch holds. Redelivered probes
-    count once.
+    Each micro-batch adds its probes to ``probes``, writes the ``runs`` of the days
+    it touched, and all changes of its targets to ``changes``; the latest batch of a
+    target's day, and of a target, holds. Redelivered probes count once.
     """
     root = output_root(spark, "target_health_stream", output_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("target", "ts", "probe_id", "http_status", "latency_s"), f"{root}/probes", batch_id)
-        stored = batch.sparkSession.read.schema(PROBES).parquet(f"{root}/probes")
-        touched = stored.where(F.col("batch_id") == batch_id).select("target").distinct()
-        probes = stored.join(touched, "target", "left_semi").dropDuplicates(["probe_id"])
+        session = batch.sparkSession
+        added = batch.select("target", "ts", "probe_id", "http_status", "latency_s", _day().alias("day")).persist()
+        touched = added.select("target", "day").distinct().persist()
+        days = [r.day for r in touched.select("day").distinct().collect()]
+        write_batch(added.hint("rebalance", "day"), f"{root}/probes", batch_id, ("day",))
+        stored = session.read.schema(PROBES).parquet(f"{root}/probes").where(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
+        probes = stored.join(touched, ["target", "day"], "left_semi").dropDuplicates(["probe_id"])
+        write_batch(daily_runs(probes), f"{root}/runs", batch_id)
+
+        runs = session.read.schema(RUNS).parquet(f"{root}/runs").where(F.col("batch_id") <= batch_id)
+        targets = touched.select("target").distinct()
+        runs = runs.join(targets, "target", "left_semi")
+        newest = F.max("batch_id").over(Window.partitionBy("target", "day"))
+        runs = runs.withColumn("newest", newest).where("batch_id = newest")
         # A target without changes keeps a row, which replaces its earlier ones.
-        write_batch(touched.join(health_transitions(probes), "target", "left"), f"{root}/changes", batch_id)
+        write_batch(targets.join(changes_of_runs(runs), "target", "left"), f"{root}/changes", batch_id)
+        added.unpersist()
+        touched.unpersist()
 
     run_batches(read_table_stream(spark, tables_dir, "probes", max_files_per_trigger), f"{root}/checkpoint", handle)
     changes = spark.read.schema(CHANGES).parquet(f"{root}/changes")

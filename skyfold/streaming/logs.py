@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyfold.operators.rules import recent_events
 from skyfold.sources.tables import read_table_stream
-from skyfold.streaming.runner import dedupe, output_root, run_to_files
+from skyfold.streaming.runner import new_events_to_files, output_root
 
 TAIL_GROUP = "/svc/chat-relay"
 TAIL_AS_OF = dt.datetime(2026, 6, 30, 12, 0, tzinfo=dt.timezone.utc)
@@ -22,10 +22,8 @@ def log_tail_stream(spark: SparkSession, tables_dir: str, group: str = TAIL_GROU
     events included, as a live tail shows it."""
     root = output_root(spark, "log_tail_stream", output_dir)
     logs = read_table_stream(spark, tables_dir, "log_records")
-    tail = dedupe(recent_events(logs, group, as_of, since), "event_id")
-    out = tail.select("event_id", "log_stream", "ts", "message")
-    run_to_files(out, f"{root}/tail", f"{root}/checkpoint")
-    return spark.read.schema(out.schema).parquet(f"{root}/tail")
+    return new_events_to_files(recent_events(logs, group, as_of, since), root, "tail",
+                               lambda events: events.select("event_id", "log_stream", "ts", "message"))
 
 
 LOG_TAIL_SQL = """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyfold.operators.rules import ci_build_dispatch
 from skyfold.sources.tables import read_table_stream
 from skyfold.streaming.relay import destination, iso_millis, queue_name
-from skyfold.streaming.runner import dedupe, output_root, run_to_files
+from skyfold.streaming.runner import new_events_to_files, output_root
 
 NOTIFY_QUEUE = "build-notifications"
 
@@ -30,11 +30,13 @@ def build_notifications(spark: SparkSession, tables_dir: str, sender: str = "bui
     notification naming the job, repository and commit to the build queue.
     Events stream in; the messages land under the queue's folder."""
     root = output_root(spark, "build_notifications", output_dir)
-    events = dedupe(read_table_stream(spark, tables_dir, "ci_events"), "event_id")
-    jobs = ci_build_dispatch(events, keep=("repository", "head_sha", "received_at"))
-    text = F.concat(F.col("job"), F.lit(" started for "), F.col("repository"), F.lit(" at "),
-                    F.substring(F.col("head_sha"), 1, 8))
-    out = notification_messages(jobs, text, sender, F.col("received_at"), queue) \
-        .select("event_id", "job", "destination", "headers", "body", "queue_name")
-    run_to_files(out, f"{root}/queues", f"{root}/checkpoint", partition_by=("queue_name",))
-    return spark.read.schema(out.schema).parquet(f"{root}/queues").drop("queue_name")
+
+    def messages(events: DataFrame) -> DataFrame:
+        jobs = ci_build_dispatch(events, keep=("repository", "head_sha", "received_at"))
+        text = F.concat(F.col("job"), F.lit(" started for "), F.col("repository"), F.lit(" at "),
+                        F.substring(F.col("head_sha"), 1, 8))
+        return notification_messages(jobs, text, sender, F.col("received_at"), queue) \
+            .select("event_id", "job", "destination", "headers", "body", "queue_name")
+
+    events = read_table_stream(spark, tables_dir, "ci_events")
+    return new_events_to_files(events, root, "queues", messages, ("queue_name",), ts="received_at").drop("queue_name")

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from skyfold.functions.json_text import json_value
 from skyfold.sources.tables import read_table_stream
-from skyfold.streaming.runner import dedupe, output_root, run_batches, run_to_files, write_batch
+from skyfold.streaming.runner import dedupe, new_events_to_files, output_root, run_batches, run_new_events, write_batch
 
 DEFAULT_QUEUE = "websocket"
 SERVER_FIELDS = ("socketId", "timestamp", "environment")
@@ -72,31 +72,26 @@ def message_relay_stream(spark: SparkSession, tables_dir: str, environment: str
     """
     root = output_root(spark, "message_relay_stream", output_dir)
     stream = read_table_stream(spark, tables_dir, "socket_events", max_files_per_trigger)
-    events = dedupe(_messages(stream), "event_id")
-    route_to_queues(enrich_messages(events, environment), root)
+    route_to_queues(_messages(stream), root, environment)
     schema = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("queue", T.StringType()),
                            T.StructField("payload", T.StringType()), T.StructField("queue_name", T.StringType()),
                            T.StructField("batch_id", T.LongType())])
     return spark.read.schema(schema).parquet(f"{root}/queues").select("event_id", "queue", "payload")
 
 
-def route_to_queues(enriched: DataFrame, root: str, once: bool = True) -> None:
-    """Write each accepted payload under ``{root}/queues/queue_name=...`` and
-    each rejected body with its reason under ``{root}/rejected``, one
-    idempotent write per micro-batch, with progress in ``{root}/checkpoint``.
-    ``enriched`` is the output of :func:`enrich_messages` (stream or batch)."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+def route_to_queues(messages: DataFrame, root: str, environment: str = "dev", once: bool = True) -> None:
+    """Write each new message's payload under ``{root}/queues/queue_name=...``
+    and each rejected body with its reason under ``{root}/rejected``, one
+    idempotent write per micro-batch, with progress in ``{root}/checkpoint``."""
+    def handle(new: DataFrame, batch_id: int) -> None:
+        batch = enrich_messages(new, environment).persist()
         write_batch(batch.where(F.col("reason").isNull()).select("event_id", "queue", "payload", "queue_name"),
                     f"{root}/queues", batch_id, ("queue_name",))
         write_batch(batch.where(F.col("reason").isNotNull()).select("event_id", "reason"),
                     f"{root}/rejected", batch_id)
         batch.unpersist()
 
-    if enriched.isStreaming:
-        run_batches(enriched, f"{root}/checkpoint", handle, once=once)
-    else:
-        handle(enriched, 0)
+    run_new_events(messages, root, handle, once=once)
 
 
 def classify_consumed(messages: DataFrame) -> DataFrame:
@@ -110,12 +105,9 @@ def consume_messages(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """Consume relayed messages and classify each as received or empty; with
     ``queue`` (such as ``/queue/websocket``) only that queue is consumed."""
     root = output_root(spark, "consume_messages", output_dir)
-    events = dedupe(_messages(read_table_stream(spark, tables_dir, "socket_events")), "event_id")
-    out = classify_consumed(events)
-    if queue is not None:
-        out = out.where(F.col("queue") == queue)
-    run_to_files(out, f"{root}/consumed", f"{root}/checkpoint")
-    return spark.read.schema(out.schema).parquet(f"{root}/consumed")
+    chosen = F.lit(True) if queue is None else F.col("queue") == queue
+    return new_events_to_files(_messages(read_table_stream(spark, tables_dir, "socket_events")), root, "consumed",
+                               lambda events: classify_consumed(events).where(chosen))
 
 
 def chat_records(messages: DataFrame) -> DataFrame:
@@ -140,10 +132,7 @@ def chat_records(messages: DataFrame) -> DataFrame:
 def chat_message_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Incoming chat messages as broadcast records of type user."""
     root = output_root(spark, "chat_message_stream", output_dir)
-    events = dedupe(_messages(read_table_stream(spark, tables_dir, "socket_events")), "event_id")
-    out = chat_records(events)
-    run_to_files(out, f"{root}/records", f"{root}/checkpoint")
-    return spark.read.schema(out.schema).parquet(f"{root}/records")
+    return new_events_to_files(_messages(read_table_stream(spark, tables_dir, "socket_events")), root, "records", chat_records)
 
 
 def system_records(events: DataFrame, server: str = "chat-server") -> DataFrame:
@@ -164,9 +153,7 @@ def connection_events(spark: SparkSession, tables_dir: str, server: str = "chat-
     """System records for socket connects and disconnects."""
     root = output_root(spark, "connection_events", output_dir)
     events = read_table_stream(spark, tables_dir, "socket_events").where(F.col("kind").isin("connect", "disconnect"))
-    out = system_records(dedupe(events, "event_id"), server)
-    run_to_files(out, f"{root}/records", f"{root}/checkpoint")
-    return spark.read.schema(out.schema).parquet(f"{root}/records")
+    return new_events_to_files(events, root, "records", lambda new: system_records(new, server))
 
 
 def session_summary(events: DataFrame) -> DataFrame:

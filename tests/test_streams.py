@@ -181,3 +181,17 @@ def test_repeated_member_keeps_last_value(spark):
     got = relay.enrich_messages(table(spark, "socket_events", rows)).collect()
     assert json.loads(got[0].payload) == {"n": 2, "socketId": "s", "environment": "dev",
                                           "timestamp": "2026-03-01T00:00:00.000Z"}
+
+
+def test_copies_are_found_in_later_batches_without_stream_state(spark, tmp_path):
+    import os
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    # Made-up chat bodies for the test.
+    row = lambda i, day: (i, "s1", ts(day), "message", "websocket", None, '{"n":1}', None)
+    for rows in ([row(1, "2026-03-01T00:00:00"), row(1, "2026-03-01T00:00:00")], [row(2, "2026-03-02T00:00:00")],
+                 [row(1, "2026-03-01T00:00:00"), row(3, "2026-03-01T05:00:00")]):
+        append_file(spark, src, "socket_events", rows)
+    got = relay.consume_messages(spark, src, output_dir=out)
+    again = relay.consume_messages(spark, src, output_dir=out)
+    assert sorted(r.event_id for r in got.collect()) == sorted(r.event_id for r in again.collect()) == [1, 2, 3]
+    assert not os.path.exists(f"{out}/checkpoint/state")
