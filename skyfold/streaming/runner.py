@@ -92,7 +92,7 @@ def new_events_to_files(stream: DataFrame, root: str, name: str, transform: Call
     store, path = file_system(stream.sparkSession, f"{root}/{name}")
     store.mkdirs(path)  # a stream without events writes nothing
     run_new_events(stream, root, lambda new, batch_id: write_batch(transform(new), f"{root}/{name}", batch_id, partition_by), ts=ts)
-    return stream.sparkSession.read.schema(schema).parquet(f"{root}/{name}")
+    return stream.sparkSession.read.schema(schema).parquet(f"{root}/{name}").select(schema.names)
 
 
 def dedupe(df: DataFrame, key: str) -> DataFrame:
