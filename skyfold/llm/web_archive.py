@@ -8,17 +8,21 @@ framing. Pages with equal content are stored once; the others revisit it.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import io
 import re
+import zlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm.common import read
+from skyfold.llm.common import read, written
 from skyfold.session import job_dir
 
 #: Content from this size on is stored once, in bytes.
@@ -30,6 +34,8 @@ FILE_RECORDS = 20_000
 
 _ID = "<urn:page:%s>"
 _CHUNKED = "Transfer-Encoding: chunked"
+#: The line before a transfer chunk: its size in hex, and extensions.
+_CHUNK = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(;[^\n]*)?\r\n")
 
 
 def _cut(text: Column, size: int) -> Column:
@@ -83,111 +89,205 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
 
 def parse_records(file: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Fields (lower-case names) and block of each record of an open archive."""
+    """Fields (lower-case names) and block of each record of an open archive.
+
+    Raises ValueError where no record can be read on: at text that is no record,
+    or at one without a length. A block that ends early comes back as it is.
+    """
     while line := file.readline():
         if not line.strip():
             continue
-        fields = {}
-        while (line := file.readline().decode().rstrip("\r\n")):
+        if not line.startswith(b"WARC/"):
+            raise ValueError("no record starts here")
+        fields, name = {}, ""
+        while (line := file.readline().decode(errors="replace").rstrip("\r\n")):
+            if line[0] in " \t" and name:  # a folded line goes on with the last field
+                fields[name] += " " + line.strip()
+                continue
             name, _, value = line.partition(":")
-            fields[name.strip().lower()] = value.strip()
-        yield fields, file.read(int(fields["content-length"]))
+            name = name.strip().lower()
+            fields[name] = value.strip()
+        yield fields, file.read(_number(fields.get("content-length", "")))
+
+
+def _number(text: str) -> int:
+    if not re.fullmatch("[0-9]{1,18}", text):
+        raise ValueError(f"not a length: {text[:40]!r}")
+    return int(text)
+
+
+_RECORD = "id string, type string, digest string, refers_to string, segment int, total long, http boolean, complete boolean, block binary"
+_RESPONSE = "id string, record_type string, payload_digest string, refers_to string, payload_bytes long, intact boolean, payload binary"
+_ARROW = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    names, types = zip(*(x.split() for x in schema.split(", ")))
+    columns = zip(*rows) if rows else [[]] * len(names)
+    return pa.record_batch([pa.array(x, _ARROW[t]) for x, t in zip(columns, types)], names)
+
+
+class _Unpacked(io.RawIOBase):
+    """A gzip file up to where it can't be unpacked any further."""
+
+    def __init__(self, raw: io.BytesIO):
+        self.file, self.broken = gzip.GzipFile(fileobj=raw), False
+
+    def readable(self) -> bool:
+        return True
 
+    def readinto(self, room: memoryview) -> int:
+        try:
+            data = self.file.read1(len(room))
+        except (EOFError, OSError, zlib.error):
+            data, self.broken = b"", True
+        room[:len(data)] = data
+        return len(data)
 
-_RECORD = "id string, type string, digest string, refers_to string, segment int, total long, block binary"
+
+def _rows(path: str, content: pa.Buffer) -> Iterator[tuple]:
+    """The records of one archive that may belong to a response or revisit, and
+    one of type ``unreadable`` if the archive breaks off."""
+    raw = io.BytesIO(content)
+    file = _Unpacked(raw) if content[:2] == b"\x1f\x8b" else raw
+    try:
+        for fields, block in parse_records(io.BufferedReader(file)):
+            kind, segment = fields.get("warc-type", "").lower(), fields.get("warc-segment-number")
+            if kind in ("response", "revisit") or segment is not None:
+                total = fields.get("warc-segment-total-length")
+                yield (fields.get("warc-segment-origin-id") or fields.get("warc-record-id"), kind, fields.get("warc-payload-digest"),
+                       fields.get("warc-refers-to"), None if segment is None else _number(segment), None if total is None else _number(total),
+                       fields.get("content-type", "application/http").lower().startswith("application/http"),
+                       len(block) == int(fields["content-length"]), block)
+        broken = getattr(file, "broken", False)
+    except ValueError:
+        broken = True
+    if broken:
+        yield path, "unreadable", None, None, None, None, False, False, b""
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = [pa.string()] * 4 + [pa.int32(), pa.int64(), pa.binary()]
-    names = [x.split()[0] for x in _RECORD.split(", ")]
     for batch in batches:
-        for content in batch.column("content"):
-            raw = io.BytesIO(content.as_buffer())
-            file = gzip.GzipFile(fileobj=raw) if content.as_buffer()[:2] == b"\x1f\x8b" else raw
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
             rows, held = [], 0
-            for fields, block in parse_records(io.BufferedReader(file)):
-                rows.append((fields.get("warc-segment-origin-id") or fields["warc-record-id"], fields["warc-type"],
-                             fields.get("warc-payload-digest", "").removeprefix("sha1:") or None, fields.get("warc-refers-to"),
-                             int(fields["warc-segment-number"]) if "warc-segment-number" in fields else None,
-                             int(fields["warc-segment-total-length"]) if "warc-segment-total-length" in fields else None, block))
-                held += len(block)
+            for row in _rows(path, content.as_buffer()):
+                rows.append(row)
+                held += len(row[-1])
                 if held > 4_000_000:
-                    yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
+                    yield _batch(rows, _RECORD)
                     rows, held = [], 0
-            if rows:
-                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
+            yield _batch(rows, _RECORD)
 
 
-def payload_of(block: bytes) -> bytes:
-    """The body of an HTTP response, without its transfer framing."""
-    head, _, body = block.partition(b"\r\n\r\n")
-    if not re.search(rb"\r\nTransfer-Encoding:\s*chunked\s*(\r\n|$)", head, re.I):
-        return body
+def _body(block: bytes) -> tuple[bytes, bool]:
+    """The body of an HTTP response as it was sent, and whether it is in chunks."""
+    end = re.search(rb"\r?\n\r?\n", block)
+    head = block[:end.start()] if end else block
+    return block[end.end():] if end else b"", bool(re.search(rb"\nTransfer-Encoding:[^\n]*\bchunked\s*(\n|$)", head, re.I))
+
+
+def unchunked(body: bytes) -> bytes:
+    """A body without its chunked transfer framing; ValueError if that is broken."""
     at, parts = 0, []
-    while True:
-        end = body.index(b"\r\n", at)
-        size = int(body[at:end].split(b";")[0], 16)
+    while line := _CHUNK.match(body, at):
+        size = int(line[1], 16)
         if not size:
             return b"".join(parts)
-        parts.append(body[end + 2:end + 2 + size])
-        at = end + 2 + size + 2
+        at = line.end() + size + 2
+        if body[at - 2:at] != b"\r\n":
+            break
+        parts.append(body[line.end():at - 2])
+    raise ValueError("broken chunk")
+
+
+def payload_of(block: bytes) -> bytes:
+    """The body of an HTTP response, without its transfer framing."""
+    body, chunked = _body(block)
+    return unchunked(body) if chunked else body
+
+
+def agrees(stated: str | None, data: bytes) -> bool:
+    """Whether a stated digest (``sha1:`` and hex or Base32, or another algorithm)
+    is that of ``data``; one that can't be checked counts as right."""
+    algorithm, _, value = (stated or "").rpartition(":")
+    algorithm = algorithm.lower().replace("-", "") or "sha1"
+    if not value or algorithm not in ("md5", "sha1", "sha256", "sha384", "sha512"):
+        return True
+    found = hashlib.new(algorithm, data)
+    return value.rstrip("=").lower() in (found.hexdigest(), base64.b32encode(found.digest()).decode().rstrip("=").lower())
+
+
+def _sha1_hex(stated: str | None) -> str | None:
+    """A stated SHA-1 in lower-case hex, null if it is none."""
+    algorithm, _, value = (stated or "").rpartition(":")
+    if algorithm.lower().replace("-", "") in ("", "sha1"):
+        if re.fullmatch("[0-9A-Fa-f]{40}", value):
+            return value.lower()
+        if re.fullmatch("[A-Za-z2-7]{32}", value):
+            return base64.b32decode(value.upper()).hex()
+    return None
+
+
+def _response(parts: list[tuple]) -> tuple | None:
+    """The row of one response or revisit from its records, ordered by segment;
+    None if they are part of something else."""
+    segments = list({p[4]: p for p in reversed(parts)}.values())[::-1]  # a segment stored twice counts once
+    identity, kind, digest, refers_to, number, _, http, _, _ = segments[0]
+    if kind not in ("response", "revisit", "continuation", "unreadable"):
+        return None
+    block = b"".join(p[8] for p in segments)
+    intact = kind in ("response", "revisit") and all(p[7] for p in segments)
+    if number is not None:
+        intact = intact and [p[4] for p in segments] == list(range(1, len(segments) + 1)) and segments[-1][5] == len(block)
+    if kind == "continuation":  # the first segment is lost
+        kind = "response"
+    if not intact or kind == "revisit":
+        return identity, kind, _sha1_hex(digest), refers_to, 0, intact, b""
+    payload, chunked = _body(block) if http else (block, False)
+    if chunked:
+        # Some archives state the digest of the framed body, others store the
+        # body without its framing but keep the field that announces it.
+        sent = payload
+        try:
+            payload = unchunked(sent)
+            intact = agrees(digest, payload) or agrees(digest, sent)
+        except ValueError:
+            intact = digest is not None and agrees(digest, sent)
+    else:
+        intact = agrees(digest, payload)
+    if not intact:
+        return identity, kind, _sha1_hex(digest), refers_to, 0, False, b""
+    return identity, kind, hashlib.sha1(payload).hexdigest(), refers_to, len(payload), True, payload
+
+
+def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _batch([_response([row]) for row in zip(*(c.to_pylist() for c in batch.columns))], _RESPONSE)
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records sorted by origin and segment in, one row per response out."""
-    open_id, first, blocks, total = None, None, [], None
-    out: list[tuple] = []
-
-    def close():
-        block = b"".join(blocks)
-        whole = first is not None and (total is None or total == len(block)) and (len(blocks) == 1 or total is not None)
-        kind, digest, refers_to = first or ("response", None, None)
-        payload = b""
-        if whole and kind == "response":
-            try:
-                payload = payload_of(block)
-            except ValueError:  # broken framing
-                whole = False
-            whole = whole and digest in (None, hashlib.sha1(payload).hexdigest())
-        out.append((open_id, kind, digest, refers_to, len(payload), whole, payload))
-
-    def flush():
-        names = ["id", "record_type", "payload_digest", "refers_to", "payload_bytes", "intact", "payload"]
-        types = [pa.string()] * 4 + [pa.int64(), pa.bool_(), pa.binary()]
-        return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out), types)], names)
-
-    for batch in batches:
-        for identity, kind, digest, refers_to, _, length, block in zip(*(c.to_pylist() for c in batch.columns)):
-            if identity != open_id:
-                if open_id is not None:
-                    close()
-                open_id, first, blocks, total = identity, None, [], None
-            if kind != "continuation":
-                first = (kind, digest, refers_to)
-            total = length if length is not None else total
-            blocks.append(block)
-        if out:
-            yield flush()
-            out.clear()
-    if open_id is not None:
-        close()
-        yield flush()
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for _, parts in groupby(rows, itemgetter(0)):
+        if row := _response(list(parts)):
+            yield _batch([row], _RESPONSE)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every response and revisit of the WARC files under ``path``.
 
-    Returns ``id``, ``record_type``, ``payload_digest``, ``refers_to``,
-    ``payload_bytes``, ``intact`` and ``payload``. A response that lacks a
-    segment, has another length or digest than stated, or broken framing is
-    not ``intact`` and has no payload.
+    Returns ``id``, ``record_type``, ``payload_digest`` (SHA-1 in hex),
+    ``refers_to``, ``payload_bytes``, ``intact`` and ``payload``. Records of
+    other types are passed over. A response that lacks a segment, ends early, has
+    another length or digest than stated, or broken framing is not ``intact`` and
+    has no payload. An archive that can't be read to its end gives the records
+    before that place and a row of the type ``unreadable`` with its path as ``id``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
     records = files.mapInArrow(_records, _RECORD)
-    out = "id string, record_type string, payload_digest string, refers_to string, payload_bytes long, intact boolean, payload binary"
     # Most responses are one record; only segments need to meet.
     segments = records.where("segment is not null").repartition("id").sortWithinPartitions("id", "segment")
-    return records.where("segment is null").mapInArrow(_assemble, out).unionAll(segments.mapInArrow(_assemble, out))
+    return records.where("segment is null").mapInArrow(_single, _RESPONSE).unionAll(segments.mapInArrow(_assemble, _RESPONSE))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,9 +296,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = job_dir(spark, "llm/archives", fresh=True)
     write_archives(read(spark, tables_dir, "pages"), path)
     number = lambda name: F.regexp_extract(name, r"(-?\d+)", 1).cast("long")
-    found = (read_archives(spark, path).where("intact")
-             .select(number("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-                     F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to")))
+    found = written(read_archives(spark, path).where("intact")
+                    .select(number("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                            F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to")), "archived")
     whole = found.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("shared"))
     revisits = found.where("record_type = 'revisit'").join(whole, "refers_to")
     return (found.where("record_type = 'response'")
