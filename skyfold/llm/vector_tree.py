@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample; every vector is then filed under a leaf.
 A query walks the tree best-bin-first: a priority queue holds the branches by
 their distance, so leaves come up nearest first. How many leaves a query visits
 is calibrated on sampled queries whose true neighbours are known: visits widen
-until the wanted recall is reached.
+until the wanted recall is reached. Queries far from all others need more visits
+than those in a crowd, so each such group of queries has its own number.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 from skyfold.llm.common import read, written
 
-#: The most vectors that the tree and its calibration are fitted on.
-SAMPLE_ROWS = 16_384
+#: The most vectors, and numbers in them, that the tree and its calibration are
+#: fitted on.
+SAMPLE_ROWS, SAMPLE_NUMBERS = 16_384, 4_194_304
 #: Share of true neighbours that calibration asks for.
 RECALL = 0.97
 #: Rows of a leaf, and queries, that one search task holds at a time.
@@ -84,22 +86,26 @@ class Tree:
                     heapq.heappush(queue, (float(distance), below))
 
 
-def calibrated_visits(tree: Tree, sample: np.ndarray, k: int, recall: float, n_queries: int = 200) -> int:
-    """The fewest leaves per query that find ``recall`` of the ``k`` nearest
-    vectors of the sample."""
+def calibrated_visits(tree: Tree, sample: np.ndarray, k: int, recall: float, n_queries: int = 640, groups: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest leaves to visit that find ``recall`` of the ``k`` nearest vectors
+    of the sample, by how far the last of these is: the least such distance of each
+    group of queries, and the visits of that group."""
     queries = sample[:n_queries]
-    distances = _distances(queries, sample)
-    np.fill_diagonal(distances, np.inf)
-    k = min(k, len(sample) - 1)
-    if k < 1:
-        return tree.n_leaves
+    if len(sample) <= k:
+        return np.zeros(1), np.array([tree.n_leaves])
     leaves = tree.leaf_of(sample)
-    found = np.zeros(tree.n_leaves)
-    for query, near in zip(queries, np.argpartition(distances, k - 1, 1)[:, :k]):
+    places, reach = np.empty((len(queries), k), int), np.empty(len(queries))
+    for i, query in enumerate(queries):
+        distances = ((sample - query) ** 2).sum(1)
+        distances[i] = np.inf
+        near = np.argpartition(distances, k - 1)[:k]
+        reach[i] = np.sqrt(distances[near].max())
         order = np.empty(tree.n_leaves, int)
         order[list(tree.visit(query, tree.n_leaves))] = np.arange(tree.n_leaves)
-        np.add.at(found, order[leaves[near]], 1)
-    return int(np.searchsorted(np.cumsum(found) / found.sum(), recall)) + 1
+        places[i] = order[leaves[near]]
+    parts = np.array_split(np.argsort(reach), min(groups, -(-len(queries) // 20)))
+    return (np.array([reach[part[0]] for part in parts]),
+            np.array([np.quantile(places[part], recall, method="higher") + 1 for part in parts], int))
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -116,12 +122,29 @@ def _file(tree: Tree):
     return run
 
 
-def _route(tree: Tree, visits: int):
+def _route(tree: Tree, visits: tuple[np.ndarray, np.ndarray], ids: np.ndarray, sample: np.ndarray, k: int):
+    leaf_of = tree.leaf_of(sample) if len(sample) else np.zeros(0, int)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                leaves = [list(tree.visit(query, visits)) for query in _matrix(batch.column("vector"))]
-                yield pa.record_batch([*batch.columns, pa.array(leaves, pa.list_(pa.int32()))], [*batch.schema.names, "leaves"])
+            if not batch.num_rows:
+                continue
+            leaves, reach = [], []
+            for query, vector in zip(batch.column("id").to_numpy(), _matrix(batch.column("vector"))):
+                distances = np.sqrt(((sample - vector) ** 2).sum(1))
+                distances[ids == query] = np.inf
+                if np.isfinite(distances).sum() < k:
+                    leaves.append(list(range(tree.n_leaves)))
+                    reach.append(np.inf)
+                    continue
+                # The nearest of the sample are among the candidates, so nothing
+                # farther away can be in the result.
+                near = np.argpartition(distances, k - 1)[:k]
+                reach.append(distances[near].max())
+                group = max(0, np.searchsorted(visits[0], reach[-1], "right") - 1)
+                leaves.append(list({*tree.visit(vector, visits[1][group]), *leaf_of[near].tolist()}))
+            yield pa.record_batch([*batch.columns, pa.array(reach, pa.float64()), pa.array(leaves, pa.list_(pa.int32()))],
+                                  [*batch.schema.names, "reach", "leaves"])
     return run
 
 
@@ -130,12 +153,12 @@ def _search(k: int):
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if rows.num_rows and queries.num_rows:
             ids, vectors = rows.column("id").to_numpy(), _matrix(rows.column("vector"))
-            for query, vector in zip(queries.column("id").to_numpy(), _matrix(queries.column("vector"))):
+            for query, vector, reach in zip(queries.column("id").to_numpy(), _matrix(queries.column("vector")), queries.column("reach").to_numpy()):
                 distance = np.sqrt(((vectors - vector) ** 2).sum(1))
-                distance[ids == query] = np.inf
-                near = np.flatnonzero(distance <= np.partition(distance, min(k, len(ids)) - 1)[min(k, len(ids)) - 1])
+                near = np.flatnonzero((distance <= reach * (1 + 1e-9)) & (ids != query))
+                if len(near) > k:
+                    near = near[distance[near] <= np.partition(distance[near], k - 1)[k - 1]]
                 best = near[np.lexsort((ids[near], distance[near]))][:k]
-                best = best[ids[best] != query]
                 found.append((np.full(len(best), query), ids[best], distance[best]))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
     return run
@@ -162,24 +185,25 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, recall:
     rows = usable(vectors)
     size = rows.select(F.mode(F.size("vector"))).first()[0]
     rows, asked = (df.where(F.size("vector") == (size or 0)) for df in (rows, usable(queries)))
-    sample = np.array([r.vector for r in rows.orderBy(F.xxhash64("id")).limit(sample_rows).collect()]).reshape(-1, size or 1)
-    tree = Tree(sample, leaf_rows=max(8, len(sample) // 64))
+    drawn = rows.orderBy(F.xxhash64("id")).limit(min(sample_rows, SAMPLE_NUMBERS // (size or 1) + 1)).toArrow()
+    ids, sample = drawn.column("id").to_numpy(), drawn.column("vector").combine_chunks().flatten().to_numpy().reshape(-1, size or 1)
+    tree = Tree(sample, leaf_rows=max(8, len(sample) // 256))
     visits = calibrated_visits(tree, sample, k, recall)
 
     filed = written(rows.mapInArrow(_file(tree), "id long, vector array<double>, leaf int"), "leaves")
-    n_batches = -(-queries.count() // BATCH_QUERIES) or 1
-    # A leaf of many rows is cut into parts, and many queries into batches; every
-    # batch meets every part of the leaves it visits.
-    parts = filed.groupBy("leaf").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("n_parts"))
-    blocks = (filed.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("id"), "n_parts").cast("int"))
-              .withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1)))))
-    visiting = (asked.repartition(max(1, min(n_batches * 8, 64)), "id")
-                .mapInArrow(_route(tree, visits), "id long, vector array<double>, leaves array<int>")
-                .withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(n_batches)).cast("int"))
-                .withColumn("leaf", F.explode("leaves")).join(parts, "leaf")
-                .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))))
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    routed = written(asked.repartition(n_tasks, "id").mapInArrow(_route(tree, visits, ids, sample, k), "id long, vector array<double>, reach double, leaves array<int>"), "visits")
+    # A leaf of many rows is cut into parts, and its visitors into batches; every
+    # batch meets every part. Leaves without visitors stay where they are.
+    parts = (filed.groupBy("leaf").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("n_parts"))
+             .join(routed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / BATCH_QUERIES).cast("int").alias("n_batches")), "leaf"))
+    share = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    blocks = filed.join(parts, "leaf").withColumn("part", share("n_parts")).withColumn("batch", each("n_batches"))
+    visiting = (routed.select("id", "vector", "reach", F.explode("leaves").alias("leaf")).join(parts, "leaf")
+                .withColumn("batch", share("n_batches")).withColumn("part", each("n_parts")))
     keys = ("leaf", "part", "batch")
-    found = (blocks.select(*keys, "id", "vector").groupBy(*keys).cogroup(visiting.select(*keys, "id", "vector").groupBy(*keys))
+    found = (blocks.select(*keys, "id", "vector").groupBy(*keys).cogroup(visiting.select(*keys, "id", "vector", "reach").groupBy(*keys))
              .applyInArrow(_search(k), "query_id long, vec_id long, score double"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -73,3 +73,19 @@ def test_tree_visits_leaves_nearest_first():
     assert len(set(leaves)) > 10
     assert sorted(tree.visit(vectors[3], tree.n_leaves)) == list(range(tree.n_leaves))
     assert np.mean([leaves[i] in list(tree.visit(vectors[i], 2)) for i in range(600)]) > 0.9
+
+
+def test_lonely_queries_reach_the_recall_too(spark):
+    # Most rows crowd together; the queries sit in groups of three far from them.
+    rng = np.random.default_rng(4)
+    crowd = rng.normal(size=(20, 12))[rng.integers(0, 20, 3000)] * 4 + rng.normal(size=(3000, 12))
+    lonely = (rng.normal(size=(60, 12)) * 6).repeat(3, 0) + rng.normal(size=(180, 12)) * 0.1
+    vectors = np.concatenate([crowd, lonely]).astype(np.float32)
+    ids = [100 * i + 1 for i in range(3000)] + [100 * i for i in range(180)]
+    rows = list(zip(ids, vectors.tolist()))
+    df = spark.createDataFrame([(i, v, "x") for i, v in rows], VECTORS)
+    best, found = plain_nearest(rows, 10), {}
+    for r in nearest_vectors(df, df.where("vec_id % 100 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert {len(f) for f in found.values()} == {10}
+    assert np.mean([len(found[q] & set(best[q])) / 10 for q in best]) >= 0.9
