@@ -1,5 +1,5 @@
-"""How services fare: availability of targets, errors by pattern, and the versions
-that are deployed."""
+"""How services fare: availability of targets, errors by pattern, the versions that
+are deployed, and how many chat connections are open at once."""
 
 from __future__ import annotations
 
@@ -86,6 +86,50 @@ def deployed_versions(spark: SparkSession, tables_dir: str, catalog=SERVICE_CATA
             .select("stack_name", "deployments", "image_tag", "deployed_at", "previous_tag", F.coalesce("found", F.lit(False)).alias("in_inventory")))
 
 
+_MICROS_PER_SECOND, _MICROS_PER_HOUR = 1_000_000, 3_600_000_000
+
+
+def hourly_peaks(spans: DataFrame) -> DataFrame:
+    """Per UTC hour, the most spans open at one moment and the first such moment.
+
+    ``spans`` holds ``start`` and ``end`` in microseconds since 1970, both
+    included. Changes are summed per moment, and running sums are formed within
+    seconds, then over the seconds of an hour, then over hours. So no task gets
+    more rows than a second has moments, however many spans share an hour.
+    """
+    hour_of = lambda at: F.floor(at / F.lit(_MICROS_PER_HOUR))
+    row = lambda at, change, opened, closed: F.struct(
+        at.alias("at"), *(F.lit(n).cast("long").alias(name) for n, name in ((change, "change"), (opened, "opened"), (closed, "closed"))))
+    start, end = F.col("start"), F.col("end")
+    moves = spans.select(F.inline(F.array(row(start, 1, 1, 0), row(end, 0, 0, 1), row(end + 1, -1, 0, 0))))
+    # Each hour also has its first moment, for what is still open from before.
+    hours = (spans.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+             .select(F.explode(F.sequence(hour_of(start), hour_of(end))).alias("hour"))
+             .select(F.inline(F.array(row(F.col("hour") * _MICROS_PER_HOUR, 0, 0, 0)))))
+    moments = (moves.unionByName(hours).groupBy("at").agg(*(F.sum(c).alias(c) for c in ("change", "opened", "closed")))
+               .withColumn("second", F.floor(F.col("at") / F.lit(_MICROS_PER_SECOND))).withColumn("hour", hour_of(F.col("at"))))
+
+    before = lambda window: F.coalesce(F.sum("change").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    seconds = moments.groupBy("hour", "second").agg(F.sum("change").alias("change"))
+    carried = seconds.groupBy("hour").agg(F.sum("change").alias("change")).select("hour", before(Window.orderBy("hour")).alias("carried"))  # a row an hour
+    levels = (seconds.withColumn("before", before(Window.partitionBy("hour").orderBy("second"))).join(carried, "hour")
+              .select("second", (F.col("before") + F.col("carried")).alias("before")))
+    opened = F.col("before") + F.sum("change").over(Window.partitionBy("second").orderBy("at"))
+    return (moments.join(levels, "second").withColumn("level", opened)
+            .groupBy("hour").agg(F.max(F.struct("level", (-F.col("at")).alias("at"))).alias("top"), F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+            .where("top.level > 0")
+            .select(F.timestamp_micros(F.col("hour") * _MICROS_PER_HOUR).alias("hour"), F.col("top.level").alias("peak"),
+                    F.timestamp_micros(-F.col("top.at")).alias("peak_at"), "opened", "closed"))
+
+
+def peak_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most chat sockets open at once in each hour, to size the message relay.
+    A socket is open from its first to its last event of any kind."""
+    events = read_table(spark, tables_dir, "socket_events").where("socket_id is not null and ts is not null")
+    at = F.unix_micros("ts")
+    return hourly_peaks(events.groupBy("socket_id").agg(F.min(at).alias("start"), F.max(at).alias("end")))
+
+
 LOG_ERROR_DIGEST_SQL = """
 WITH errors AS (
     SELECT DISTINCT ON (event_id) *, regexp_replace(split_part(message, chr(10), 1), '[0-9]+', '#', 'g') AS pattern
@@ -121,3 +165,15 @@ SELECT l.stack_name, deployments, image_tag, deployed_at,
        (SELECT arg_max(t.tag, (t.requested_at, t.request_id)) FROM tagged t WHERE t.stack_name = l.stack_name AND t.tag <> l.image_tag) AS previous_tag,
        l.stack_name IN (SELECT name FROM resources WHERE kind = 'stack' AND name IS NOT NULL) AS in_inventory
 FROM latest l"""
+
+
+PEAK_CONNECTIONS_SQL = """
+WITH sockets AS (
+    SELECT MIN(epoch_us(ts)) AS a, MAX(epoch_us(ts)) AS b FROM socket_events WHERE socket_id IS NOT NULL AND ts IS NOT NULL GROUP BY socket_id
+),
+hours AS (SELECT unnest(generate_series(MIN(a) // 3600000000, MAX(b) // 3600000000)) AS h FROM sockets),
+moments AS (SELECT h, h * 3600000000 AS moment FROM hours UNION SELECT a // 3600000000, a FROM sockets),
+counted AS (SELECT h, moment, COUNT(*) AS n FROM moments JOIN sockets ON a <= moment AND b >= moment GROUP BY h, moment)
+SELECT make_timestamp(h * 3600000000) AS hour, MAX(n) AS peak, make_timestamp(arg_max(moment, (n, -moment))) AS peak_at,
+       (SELECT COUNT(*) FROM sockets WHERE a // 3600000000 = h) AS opened, (SELECT COUNT(*) FROM sockets WHERE b // 3600000000 = h) AS closed
+FROM counted GROUP BY h"""

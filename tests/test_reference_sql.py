@@ -63,6 +63,7 @@ CASES = {
     "saved_answers_history": (saved_answers.saved_answers_history, saved_answers.SAVED_ANSWERS_HISTORY_SQL),
     "log_error_digest": (service_health.log_error_digest, service_health.LOG_ERROR_DIGEST_SQL),
     "deployed_versions": (service_health.deployed_versions, service_health.DEPLOYED_VERSIONS_SQL),
+    "peak_connections": (service_health.peak_connections, service_health.PEAK_CONNECTIONS_SQL),
     "cost_export_quality": (cost_data.cost_export_quality, cost_data.EXPORT_QUALITY_SQL),
     "cost_as_of_snapshot": (cost_data.cost_as_of_snapshot, cost_data.AS_OF_SNAPSHOT_SQL),
     "cost_by_project_tag": (cost_data.cost_by_project_tag, cost_data.COST_BY_PROJECT_TAG_SQL),
