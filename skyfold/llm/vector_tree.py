@@ -197,6 +197,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, recall:
     # batch meets every part. Leaves without visitors stay where they are.
     parts = (filed.groupBy("leaf").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("n_parts"))
              .join(routed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / BATCH_QUERIES).cast("int").alias("n_batches")), "leaf"))
+    parts = F.broadcast(parts)  # a row for each leaf, of which the sample allows at most sample_rows
     share = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     blocks = filed.join(parts, "leaf").withColumn("part", share("n_parts")).withColumn("batch", each("n_batches"))
