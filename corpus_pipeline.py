@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Toxic documents go, one document of each group of near copies stays, personal
-data is masked, small sources are repeated a little, and the rest is packed.
+data is masked, sources are evened out by repeating the small ones, and the rest
+is packed.
 """
 
 from __future__ import annotations
@@ -42,8 +43,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def repeat_small_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document at least once, those of small sources up to 1.25 times."""
-    dealt = mix_sources(docs, repeats=1.25, keep_all=True)  # pass 0 holds every row
+    """Every document at least once, those of small sources as often as it takes to
+    even out the sources, within the mixing's own limit on repeats."""
+    dealt = mix_sources(docs, keep_all=True)  # pass 0 holds every row
     again = (dealt.groupBy(F.col("doc_id").alias("id")).agg(F.floor(F.count_if(F.col("pass") > 0) / F.count_if(F.col("pass") == 0)).alias("again"))
              .where("again > 0"))
     times = F.sequence(F.lit(0), F.coalesce("again", F.lit(0)).cast("int"))

@@ -53,6 +53,12 @@ def test_repeated_rows_are_not_multiplied(spark, corpus):
     assert 2 <= corpus_pipeline.repeat_small_sources(spark, docs, corpus).where("doc_id = 40").count() <= 4
 
 
+def test_small_sources_are_evened_out(spark):
+    rows = [(i, words(random.Random(i), 20), "en", "big" if i < 90 else "small", 1, "x") for i in range(120)]
+    mixed = Counter(r.source for r in corpus_pipeline.repeat_small_sources(spark, spark.createDataFrame(rows, SCHEMA), "").collect())
+    assert mixed == {"big": 90, "small": 90}
+
+
 def test_an_empty_corpus_gives_nothing(spark, corpus):
     docs = corpus_pipeline.read(spark, corpus, "documents").limit(0)
     for name, stage in corpus_pipeline.STAGES[1:]:
