@@ -77,3 +77,11 @@ def test_rare_kinds_reach_the_trees(spark):
     finder = fitted_finder(spark.createDataFrame([*rows, (None, "a"), (1, None)], "doc_id long, text string"), 1500)
     text = f"call {phone()} about item 123456789"
     assert [text[s:e] for _, s, e in finder.find(text)[1]] == [text[5:19]]
+
+
+def test_all_documents_count(spark):
+    rng = random.Random(12)
+    phone = lambda: f"({rng.randrange(100, 999)}) {rng.randrange(100, 999)}-{rng.randrange(1000, 9999)}"  # made-up numbers
+    texts = [f"reach us on {'+1 ' if rng.randrange(3) else ''}{phone()} or see item {rng.randrange(10**6, 10**rng.randrange(7, 12))} today" for _ in range(9000)]
+    found, want = fitted_finder(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), Finder(texts)
+    assert found.trees.start == want.trees.start and list(found.least) == list(want.least)
