@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyfold.llm.common import read, written
+from skyfold.llm.common import in_parts, read, written
 
 #: Tokens of a sequence, of the longest piece, and of a bucket, about.
 SEQUENCE, PIECE, BUCKET = 2048, 256, 8_000_000
@@ -100,7 +100,7 @@ def _pieces(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _WORKER.get(path) or _WORKER.setdefault(path, WordIds(path))  # kept while the worker lives
         end = array("I", [END]).tobytes()
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = ([], [], [], [], [], [])
             for doc, source, text in zip(batch.column("doc_id").to_pylist(), batch.column("source").to_pylist(),
                                          batch.column("text").cast(pa.binary()).to_pylist()):

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm.common import read
+from skyfold.llm.common import in_parts, read
 
 KINDS = ("email", "ip", "card", "phone")
 #: Formats that a task counts before it passes them on.
@@ -263,7 +263,7 @@ def redact(docs: DataFrame, finder: Finder) -> DataFrame:
     clean = redacted(finder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             at = batch.schema.get_field_index("text")
             texts = pa.array([None if (t := x.as_py()) is None else clean(t) for x in batch.column(at)], batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays([texts if i == at else c for i, c in enumerate(batch.columns)], schema=batch.schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm.common import read
+from skyfold.llm.common import in_parts, read
 from skyfold.llm.shingles import LETTERS, word_hashes
 
 #: The most labelled documents that the model is fitted on, chosen by a hash of their ids.
@@ -122,7 +122,7 @@ def fit(texts: list[str], toxic: np.ndarray, penalty: float = 1.0, ridge: float
 
 def _score(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             yield pa.record_batch([batch.column(0), pa.array(model.score(batch.column(1)))], ["doc_id", "score"])
     return run
 
@@ -145,7 +145,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
 def without_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
     """The documents whose ``text`` scores below ``threshold``, as they are."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             yield batch.filter(pa.array(model.score(batch.column("text")) < threshold))
     return docs.mapInArrow(run, docs.schema)
 

@@ -1,9 +1,10 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
-from skyfold.llm.toxicity import fit, fitted_model, score_toxicity, swap_terms
+from skyfold.llm.toxicity import Model, fit, fitted_model, score_toxicity, swap_terms
 
 
 def made_up_labels(seed, n=600):
@@ -45,3 +46,13 @@ def test_scores_on_unseen_and_odd_rows(spark):
 
 def test_swapping_keeps_the_rest():
     assert swap_terms("A Muslim and a womanly man") == "A christian and a womanly woman"
+
+
+def test_scoring_holds_little_beside_the_texts():
+    texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(400)) for i in range(4000)])  # 8 MB
+    model = Model(np.arange(0, 1 << 20, 300), np.full(3498, 0.01))
+    tracemalloc.start()
+    model.score(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 80e6
