@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +20,8 @@ from skyfold.sources.tables import SCHEMAS, read_table
 START = dt.date(2025, 7, 1)
 END = dt.date(2026, 1, 1)
 
+#: The most lines in one file of the curated line table, about.
+FILE_LINES = 500_000
 
 # The curated line table: every delivered column plus the UTC usage date,
 # partitioned by usage month.
@@ -37,12 +40,40 @@ def write_curated_lines(lines: DataFrame, path: str, months: list[str]) -> None:
     """Write lines by usage month, replacing the months they hold and ``months``.
 
     Each of ``months`` also gets one row that only marks it, so a month that has
-    lost its last line is replaced like any other. Rows are spread by month and
-    size, so a month has few files.
+    lost its last line is replaced like any other. Lines are written as they are
+    spread; :func:`newest_by_month` gathers them so that a month has few files.
     """
     marks = lines.sparkSession.createDataFrame([(m, True) for m in months], "usage_month string, month_mark boolean")
-    rows = lines.hint("rebalance", F.col("usage_month")).unionByName(marks, allowMissingColumns=True)
-    write_partitioned(rows, path, ("usage_month",))
+    write_partitioned(lines.unionByName(marks, allowMissingColumns=True), path, ("usage_month",))
+
+
+def newest_by_month(lines: DataFrame, gone: DataFrame, later: DataFrame | None = None) -> DataFrame:
+    """The newest version of every line in each usage month, gathered by month.
+
+    ``gone`` (``line_id``, ``usage_month``) names lines that are no longer in a
+    month; lines of ``later`` are current whatever the others hold. Whole lines
+    are wide, so they are shuffled once: to the task that picks the versions of
+    its part of a month and also writes them.
+    """
+    rows = lines if later is None else lines.unionByName(later)
+    parts, first, many = 0, {}, {}
+    for month, n in rows.where("usage_month is not null").groupBy("usage_month").count().orderBy("usage_month").collect():
+        first[month], many[month] = parts, -(-n // FILE_LINES)
+        parts += many[month]
+    if not parts:
+        return lines
+
+    def of_month(numbers: dict[str, int]) -> Column:
+        return F.create_map(*(F.lit(x) for pair in numbers.items() for x in pair))[F.col("usage_month")]
+
+    turns = [lines.withColumn("_turn", F.lit(0)), gone.withColumn("_turn", F.lit(1))]
+    turns += [] if later is None else [later.withColumn("_turn", F.lit(2))]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), turns)
+    part = F.coalesce(of_month(first) + F.pmod(F.xxhash64("line_id"), of_month(many)), F.lit(0)).cast("int")
+    latest_first = Window.partitionBy("_part", "usage_month", "line_id").orderBy(F.col("_turn").desc(), F.col("billed_at").desc())
+    return (rows.withColumn("_part", part).repartitionById(parts, F.col("_part"))
+            .withColumn("_version", F.row_number().over(latest_first))
+            .where("_version = 1 and _turn <> 1").select(lines.columns))
 
 
 def period_lines(spark: SparkSession, tables_dir: str, start=START, end=END,

@@ -6,13 +6,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyfold.functions.dates import check_period, report_locations, utc_date, validate_periods
 from skyfold.operators import quality
 from skyfold.operators.lines import current_lines, with_usage_month
-from skyfold.plans.common import END, START, read_curated_lines, write_curated_lines
+from skyfold.plans.common import END, START, newest_by_month, read_curated_lines, write_curated_lines
 from skyfold.session import job_dir
 from skyfold.sinks.reports import stage
 from skyfold.sources import cost_responses as responses
@@ -23,9 +23,14 @@ CURATED_COLUMNS = ["line_id", "account_id", "line_type", "service", "usage_date"
 
 
 def curate_lines(lines: DataFrame) -> DataFrame:
-    """Current version of every line with its UTC usage date and month; every
-    delivered column is kept so that all reports can read the curated table."""
-    return with_usage_month(current_lines(lines)).withColumnRenamed("month", "usage_month")
+    """Current version of every line with its UTC usage date and month, gathered
+    by month; every delivered column is kept so that all reports can read the
+    curated table. Only ids, months and times are shuffled to find lines whose
+    current version lies in another month."""
+    dated = with_usage_month(lines).withColumnRenamed("month", "usage_month")
+    latest_first = Window.partitionBy("line_id").orderBy(F.col("billed_at").desc())
+    places = dated.select("line_id", "usage_month", "billed_at").withColumn("_current", F.first("usage_month").over(latest_first))
+    return newest_by_month(dated, places.where("usage_month <> _current").select("line_id", "usage_month"))
 
 
 def cost_lines_curation(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,32 +57,29 @@ def cost_lines_curation(spark: SparkSession, tables_dir: str, output_dir: str |
 def update_curated_lines(spark: SparkSession, curated_dir: str, delivery: DataFrame) -> list[str]:
     """Merge a new delivery of raw lines into the curated table.
 
-    Only the new rows are deduplicated with a shuffle. The curated table is
-    read for three columns to find earlier versions of the delivered line
-    ids; then only the month folders that lose a superseded version or gain a
-    new one are rebuilt (staged, then written with dynamic overwrite). A
+    The curated table is read for three columns to find earlier versions of the
+    delivered line ids; then only the month folders that lose a superseded
+    version or gain a new one are rebuilt, with one shuffle of their lines. They
+    replace the old folders once all are written. A
     delivered version older than the curated one changes nothing; of two billed
     at the same time, the delivered one counts. Merging a delivery again gives
     the same table, also after a merge that stopped halfway. Returns the months
     rewritten (a short list: months are the table's partitions).
     """
-    new = curate_lines(delivery)
+    new = with_usage_month(current_lines(delivery)).withColumnRenamed("month", "usage_month")
     known = (read_curated_lines(spark, curated_dir)
              .select("line_id", "billed_at", "usage_month")
              .join(new.select("line_id"), "line_id", "left_semi")
              .groupBy("line_id").agg(F.max("billed_at").alias("_known_at"), F.collect_set("usage_month").alias("_known_months")))
     compared = new.join(known, "line_id", "left")
     winners = compared.where(F.col("_known_at").isNull() | (F.col("billed_at") >= F.col("_known_at")))
-    moves = winners.select("line_id", F.array_append(F.coalesce("_known_months", F.array().cast("array<string>")), F.col("usage_month")).alias("months"))
-    months_rows = moves.select(F.explode("months").alias("m")).distinct().collect()
-    months = sorted(r.m for r in months_rows)
+    winners = stage(winners.drop("_known_at"), f"{job_dir(spark, 'curation_merge', fresh=True)}/current")
+    before = winners.select("line_id", F.explode("_known_months").alias("usage_month"))
+    months = sorted(r.usage_month for r in winners.select("usage_month").union(before.select("usage_month")).distinct().collect())
     if not months:
         return []
-    kept = (read_curated_lines(spark, curated_dir).where(F.col("usage_month").isin(months))
-            .join(moves.select("line_id"), "line_id", "left_anti"))
-    rebuilt = kept.unionByName(winners.drop("_known_at", "_known_months"))
-    staged_months = stage(rebuilt, f"{job_dir(spark, 'curation_merge', fresh=True)}/months")
-    write_curated_lines(staged_months, curated_dir, months)
+    held = read_curated_lines(spark, curated_dir).where(F.col("usage_month").isin(months))
+    write_curated_lines(newest_by_month(held, before, winners.drop("_known_months")), curated_dir, months)
     return months
 
 

@@ -1,9 +1,11 @@
 """Curation: a rerun gives the same table, and merging deliveries one after
 another gives the table a full rebuild gives."""
 
+import re
+
 from pyspark.sql import functions as F
 
-from skyfold.plans import cost_data
+from skyfold.plans import common, cost_data
 from skyfold.sources.tables import read_table
 
 from .builders import cost_line, cost_lines
@@ -74,3 +76,13 @@ def test_a_merge_can_be_repeated_and_prefers_the_delivery(spark, tmp_path):
     cost_data.curate_lines(first).write.partitionBy("usage_month").mode("append").parquet(curated)
     cost_data.update_curated_lines(spark, curated, same_time)
     assert [r.account_id for r in cost_data.read_curated_lines(spark, curated).where("line_id = 1").collect()] == ["B"]
+
+
+def test_whole_lines_are_shuffled_once(spark, monkeypatch, capsys):
+    written = []
+    monkeypatch.setattr(common, "write_partitioned", lambda rows, *_: written.append(rows))
+    lines = cost_lines(spark, [cost_line(1, "A", "db", "2025-11-03", 10), cost_line(1, "A", "db", "2025-12-03", 7, billed="2025-12-10T00:00:00")])
+    common.write_curated_lines(cost_data.curate_lines(lines), "", [])
+    written[0].explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum("resource_id" in columns for columns in shuffles) == 1
