@@ -3,6 +3,8 @@ line table that took it in, and as corrections of reports already published."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,21 +12,29 @@ from pyspark.sql import types as T
 from skyfold.functions.money import SUM_TYPE, money_sum
 from skyfold.operators import costs
 from skyfold.plans.common import END, START, period_lines, staged, write_curated_lines
-from skyfold.plans.cost_data import curate_lines, update_curated_lines
+from skyfold.plans.cost_data import LINE_COLUMNS, curate_lines, update_curated_lines
 from skyfold.session import job_dir
 from skyfold.sinks.reports import ORGANIZATION, ReportVersion, published_version
 from skyfold.sources.tables import read_table
 
 DELIVERIES = ("cost_lines", "cost_restatements")
 
+#: What a report needs of every line besides its amounts.
+REPORT_KEYS = ("line_id", "account_id", "service", "usage_start", "billed_at")
+
 
-def curate_deliveries(spark: SparkSession, tables_dir: str, curated_dir: str, deliveries=DELIVERIES) -> None:
+def curate_deliveries(spark: SparkSession, tables_dir: str, curated_dir: str, deliveries=DELIVERIES,
+                      columns: Sequence[str] = LINE_COLUMNS) -> None:
     """Write the first delivery's current lines by usage month, then merge the
-    others into them, in order."""
+    others into them, in order.
+
+    A table that serves one report needs only that report's ``columns``: tags and
+    resource ids are most of a line, and every write shuffles the lines it holds.
+    """
     first, *later = (read_table(spark, tables_dir, name) for name in deliveries)
-    write_curated_lines(curate_lines(first), curated_dir, [])
+    write_curated_lines(curate_lines(first.select(*columns)), curated_dir, [])
     for delivery in later:
-        update_curated_lines(spark, curated_dir, delivery)
+        update_curated_lines(spark, curated_dir, delivery, columns)
 
 
 def curated_period_reports(spark: SparkSession, tables_dir: str, start=START, end=END,
@@ -38,7 +48,7 @@ def curated_period_reports(spark: SparkSession, tables_dir: str, start=START, en
     """
     if curated_dir is None:
         curated_dir = job_dir(spark, "curated_period_reports", fresh=True)
-        curate_deliveries(spark, tables_dir, curated_dir)
+        curate_deliveries(spark, tables_dir, curated_dir, columns=(*REPORT_KEYS, *costs.COST_MEASURES))
     lines, _, _ = period_lines(spark, tables_dir, start, end, curated_dir)
     cells = staged(spark, costs.monthly_service_cost(lines, by=("account_id",)), "account_cells")
     organization = costs.monthly_service_cost(cells).withColumn("scope", F.lit(ORGANIZATION))
@@ -83,10 +93,11 @@ def report_corrections(spark: SparkSession, tables_dir: str, start=START, end=EN
     """
     work = job_dir(spark, "report_corrections", fresh=True)
     root = output_dir or f"{work}/reports"
-    curate_deliveries(spark, tables_dir, f"{work}/lines", DELIVERIES[:1])
+    columns = (*REPORT_KEYS, "unblended_cost")
+    curate_deliveries(spark, tables_dir, f"{work}/lines", DELIVERIES[:1], columns)
     old = publish_account_figures(spark, root, f"{work}/lines", start, end)
     for name in DELIVERIES[1:]:
-        update_curated_lines(spark, f"{work}/lines", read_table(spark, tables_dir, name))
+        update_curated_lines(spark, f"{work}/lines", read_table(spark, tables_dir, name), columns)
     new = publish_account_figures(spark, root, f"{work}/lines", start, end)
     return changed_figures(old, new)
 

@@ -4,6 +4,7 @@ answer pages, quality and as-of audits, tag allocation and period checks."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,8 +17,9 @@ from skyfold.plans.common import END, START, newest_by_month, read_curated_lines
 from skyfold.session import job_dir
 from skyfold.sinks.reports import stage
 from skyfold.sources import cost_responses as responses
-from skyfold.sources.tables import read_table
+from skyfold.sources.tables import SCHEMAS, read_table
 
+LINE_COLUMNS = tuple(SCHEMAS["cost_lines"].names)
 CURATED_COLUMNS = ["line_id", "account_id", "line_type", "service", "usage_date", "usage_month", "billed_at",
                    "unblended_cost", "amortized_cost", "usage_quantity", "resource_id"]
 
@@ -54,8 +56,10 @@ def cost_lines_curation(spark: SparkSession, tables_dir: str, output_dir: str |
     return read_curated_lines(spark, root).select(*CURATED_COLUMNS)
 
 
-def update_curated_lines(spark: SparkSession, curated_dir: str, delivery: DataFrame) -> list[str]:
-    """Merge a new delivery of raw lines into the curated table.
+def update_curated_lines(spark: SparkSession, curated_dir: str, delivery: DataFrame,
+                         columns: Sequence[str] = LINE_COLUMNS) -> list[str]:
+    """Merge a new delivery of raw lines into the curated table, whose lines
+    were written with these delivered ``columns``.
 
     The curated table is read for three columns to find earlier versions of the
     delivered line ids; then only the month folders that lose a superseded
@@ -66,7 +70,7 @@ def update_curated_lines(spark: SparkSession, curated_dir: str, delivery: DataFr
     the same table, also after a merge that stopped halfway. Returns the months
     rewritten (a short list: months are the table's partitions).
     """
-    new = with_usage_month(current_lines(delivery)).withColumnRenamed("month", "usage_month")
+    new = with_usage_month(current_lines(delivery.select(*columns))).withColumnRenamed("month", "usage_month")
     known = (read_curated_lines(spark, curated_dir)
              .select("line_id", "billed_at", "usage_month")
              .join(new.select("line_id"), "line_id", "left_semi")
@@ -78,7 +82,7 @@ def update_curated_lines(spark: SparkSession, curated_dir: str, delivery: DataFr
     months = sorted(r.usage_month for r in winners.select("usage_month").union(before.select("usage_month")).distinct().collect())
     if not months:
         return []
-    held = read_curated_lines(spark, curated_dir).where(F.col("usage_month").isin(months))
+    held = read_curated_lines(spark, curated_dir).where(F.col("usage_month").isin(months)).select(new.columns)
     write_curated_lines(newest_by_month(held, before, winners.drop("_known_months")), curated_dir, months)
     return months
 

@@ -3,9 +3,10 @@ another gives the table a full rebuild gives."""
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from skyfold.plans import common, cost_data
+from skyfold.plans import common, corrections, cost_data
 from skyfold.sources.tables import read_table
 
 from .builders import cost_line, cost_lines
@@ -86,3 +87,23 @@ def test_whole_lines_are_shuffled_once(spark, monkeypatch, capsys):
     written[0].explain("formatted")
     shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
     assert sum("resource_id" in columns for columns in shuffles) == 1
+
+
+@pytest.mark.parametrize("job", [corrections.report_corrections, corrections.curated_period_reports])
+def test_reports_carry_only_the_columns_they_need(spark, tmp_path, monkeypatch, job):
+    written, write = [], common.write_partitioned
+    monkeypatch.setattr(common, "write_partitioned", lambda rows, *rest: written.append(rows.columns) or write(rows, *rest))
+    cost_lines(spark, [cost_line(1, "A", "db", "2025-08-03", 10)]).write.parquet(f"{tmp_path}/cost_lines.parquet")
+    cost_lines(spark, [cost_line(1, "A", "db", "2025-09-03", 7, billed="2025-12-10T00:00:00")]).write.parquet(f"{tmp_path}/cost_restatements.parquet")
+    assert {(r.month, r.service) for r in job(spark, str(tmp_path)).collect()} >= {("2025-09", "db")}
+    assert len(written) == 2 and not {"tags", "resource_id", "usage_end"} & {c for columns in written for c in columns}
+
+
+def test_a_merge_keeps_every_delivered_column(spark, tmp_path):
+    curated = str(tmp_path / "c")
+    tags = [("project", "x")]
+    kept = cost_lines(spark, [cost_line(1, "A", "db", "2025-11-03", 10, tags=tags, resource="r-1")])
+    cost_data.write_curated_lines(cost_data.curate_lines(kept), curated, [])
+    cost_data.update_curated_lines(spark, curated, cost_lines(spark, [cost_line(2, "A", "db", "2025-11-04", 5, tags=tags, resource="r-2")]))
+    got = cost_data.read_curated_lines(spark, curated)
+    assert [tuple(r) for r in got.select("line_id", "resource_id", "tags.value").orderBy("line_id").collect()] == [(1, "r-1", ["x"]), (2, "r-2", ["x"])]
